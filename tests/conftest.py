@@ -5,11 +5,12 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from tidemark.session import build_session  # noqa: E402
 
 
 @pytest.fixture(scope="session")
 def spark():
+    from tidemark.session import build_session
+
     session = build_session(
         "tidemark-tests",
         master="local[4]",
