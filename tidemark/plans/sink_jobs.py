@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.records import event_line
+from tidemark.operators.layout import distribute_by, distribute_evenly
 from tidemark.sources.tables import read_table
 
 
@@ -81,9 +82,9 @@ def view_wide_cells(spark: SparkSession, tables: str, family: str = "info") -> D
 
 def layout_views_by_user(spark: SparkSession, tables: str, n_files: int = 16) -> DataFrame:
     """Views laid out so that each user's rows share one of ``n_files`` partitions."""
-    return _views(spark, tables).repartition(n_files, "user")
+    return distribute_by(_views(spark, tables), n_files, "user")
 
 
 def compact_view_files(spark: SparkSession, tables: str, n_files: int = 8) -> DataFrame:
     """Views spread round-robin over ``n_files`` partitions of near-equal size."""
-    return _views(spark, tables).repartition(n_files)
+    return distribute_evenly(_views(spark, tables), n_files)
