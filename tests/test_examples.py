@@ -234,7 +234,7 @@ def test_changelog_metrics_example(spark, tmp_path):
     spark.createDataFrame(rows, "seq long, msg_key string, value string, broker_ts timestamp").write.parquet(str(tmp_path / "visit_log.parquet"))
     out = {(r.target_name, r.org_code): r.target_value for r in changelog_jobs.therapy_daily_metrics(spark, str(tmp_path)).collect()}
     assert out == {("therapy_cnt_1d", None): 2, ("therapy_org_cnt_1d", "A"): 2, ("therapy_org_cnt_1d", "B"): 1}
-    rejects = changelog_jobs.changelog_rejects(spark, str(tmp_path), "visit_log")
+    rejects = changelog_jobs.log_rejects(spark, str(tmp_path), "visit_log")
     assert [r.seq for r in rejects.collect()] == [7]
 
 

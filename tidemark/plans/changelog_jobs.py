@@ -60,7 +60,7 @@ def prescription_insert_rows(spark: SparkSession, tables: str) -> DataFrame:
 
     Kept: an ``after`` object, no ``before``, a shard table named
     ``prescription_*`` and a numeric ``pres_time``; everything else is left
-    to :func:`changelog_rejects`.
+    to :func:`log_rejects`.
     """
     env = _parsed(spark, tables, "rx_log", PRESCRIPTION_ROW, ["id", "org_code", "pres_time"])
     return env.where(
@@ -288,9 +288,9 @@ def decode_prescription_changes(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def changelog_rejects(spark: SparkSession, tables: str, log: str = "rx_log") -> DataFrame:
-    """Quarantine: non-null messages that are unreadable or lack the image their
-    operation needs, with ``seq`` and the raw text."""
+def log_rejects(spark: SparkSession, tables: str, log: str = "rx_log") -> DataFrame:
+    """Quarantine of one log: non-null messages that are unreadable or lack the
+    image their operation needs, with ``seq`` and the raw text."""
     env = parse_envelopes(
         read_table(spark, tables, log), "before STRUCT<x: STRING>, after STRUCT<x: STRING>, op STRING"
     )
@@ -301,6 +301,15 @@ def changelog_rejects(spark: SparkSession, tables: str, log: str = "rx_log") ->
     )
 
 
+def changelog_rejects(spark: SparkSession, tables: str, logs=("rx_log", "visit_log", "doctor_log")) -> DataFrame:
+    """Quarantine of every change log: ``(log, seq, value)``."""
+    parts = [log_rejects(spark, tables, log).select(F.lit(log).alias("log"), "seq", "value") for log in logs]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def prescription_inserts(spark: SparkSession, tables: str) -> DataFrame:
     """Messages with an ``after`` object and no ``before`` image, op as written."""
     env = _parsed(spark, tables, "rx_log", PRESCRIPTION_ROW, ["id"])

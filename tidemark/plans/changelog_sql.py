@@ -254,3 +254,18 @@ SELECT '{log}' AS log, measure, n FROM (
 
 
 CHANGELOG_QUALITY_REPORT_SQL = "\nUNION ALL\n".join(_quality(t) for t in ("rx_log", "visit_log", "doctor_log"))
+
+
+def _rejects(log: str) -> str:
+    return _with(log) + f"""
+SELECT DISTINCT '{log}' AS log, seq, value FROM parsed
+WHERE value IS NOT NULL AND NOT (
+  json_type(j) = 'OBJECT' AND coalesce(j->>'$.op' IN ('r', 'c', 'u', 'd'), false)
+  AND ((j->>'$.op' IN ('r', 'c', 'u') AND {is_object('$.after')})
+    OR (j->>'$.op' = 'd' AND {is_object('$.before')})))
+"""
+
+
+CHANGELOG_REJECTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT * FROM ({_rejects(t)})" for t in ("rx_log", "visit_log", "doctor_log")
+)

@@ -10,3 +10,8 @@ h(path, node, root, depth) AS (
 )
 SELECT DISTINCT path, node, root, depth::INTEGER AS depth FROM h
 """
+
+API_DOC_REJECTS_SQL = """
+SELECT doc_id, body FROM api_docs
+WHERE NOT coalesce(try(json_valid(body)) AND json_type(CASE WHEN try(json_valid(body)) THEN body END::JSON) = 'OBJECT', false)
+"""

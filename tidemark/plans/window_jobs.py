@@ -80,7 +80,7 @@ def split_late_views(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def late_views_side_output(spark: SparkSession, tables: str) -> DataFrame:
+def late_view_side_output(spark: SparkSession, tables: str) -> DataFrame:
     """The side output of :func:`split_late_views`: the late rows themselves."""
     return split_late_views(spark, tables).where("is_late").drop("is_late")
 
@@ -91,12 +91,13 @@ def _classified_ticks(spark: SparkSession, tables: str, size: int, delay: int, l
 
 def window_late_side_output(spark: SparkSession, tables: str, size: int = 5_000) -> DataFrame:
     """Counts per key and window from ticks; rows of windows already closed
-    when they arrive go to :func:`closed_window_ticks`."""
+    when they arrive go to :func:`closed_window_tick_side_output`."""
     rows = _classified_ticks(spark, tables, size, 0, 0).where(F.col("tier") == ON_TIME)
     return rows.groupBy("key", "window_start", "window_end").agg(F.count(F.lit(1)).alias("count"))
 
 
-def closed_window_ticks(spark: SparkSession, tables: str, size: int = 5_000) -> DataFrame:
+def closed_window_tick_side_output(spark: SparkSession, tables: str, size: int = 5_000) -> DataFrame:
+    """Tick rows whose window had closed when they arrived."""
     return _classified_ticks(spark, tables, size, 0, 0).where(F.col("tier") != ON_TIME).select("seq", "key", "ts")
 
 
@@ -117,15 +118,20 @@ def url_window_late_tiers(
     spark: SparkSession, tables: str, size: int = 10_000, delay: int = 2_000, lateness: int = 60_000
 ) -> DataFrame:
     """Url counts per window: first results, late updates; too-late rows go to
-    :func:`too_late_views`. The three tiers partition the input."""
+    :func:`too_late_url_views`. The three tiers partition the input."""
     classified = _classified_views(spark, tables, size, delay, lateness)
     return window_revisions(classified, ["url"], "seq").select("url", "window_start", "window_end", "count", "is_update")
 
 
-def too_late_views(
+def too_late_url_views(
     spark: SparkSession, tables: str, size: int = 10_000, delay: int = 2_000, lateness: int = 60_000
 ) -> DataFrame:
-    return _classified_views(spark, tables, size, delay, lateness).where(F.col("tier") == TOO_LATE)
+    """Views too late for any result of their url window (the side output)."""
+    return (
+        _classified_views(spark, tables, size, delay, lateness)
+        .where(F.col("tier") == TOO_LATE)
+        .select("seq", "url", "ts", "window_start", "window_end")
+    )
 
 
 __all__ = [

@@ -113,3 +113,19 @@ URL_WINDOW_LATE_TIERS_SQL = (
     + _tiers("v", "url", 10000, 2000, 60000).strip()
     + _revisions("url").replace("SIZE", "10000")
 )
+
+LATE_VIEW_SIDE_OUTPUT_SQL = f"""
+WITH m AS (SELECT seq, user, url, ts, {_PRIOR_MAX} - 1 AS watermark FROM page_views)
+SELECT seq, user, url, ts, watermark FROM m WHERE ts < watermark
+"""
+
+CLOSED_WINDOW_TICK_SIDE_OUTPUT_SQL = (
+    f"WITH {_TICKS.strip()}, {_tiers('ticks', 'key', 5000, 0, 0).strip()}"
+    + "\nSELECT seq, k AS key, ts FROM t WHERE tier <> 'on_time'"
+)
+
+TOO_LATE_URL_VIEWS_SQL = (
+    "WITH v AS (SELECT seq, url, ts FROM page_views WHERE url IS NOT NULL), "
+    + _tiers("v", "url", 10000, 2000, 60000).strip()
+    + "\nSELECT seq, k AS url, ts, ws AS window_start, we AS window_end FROM t WHERE tier = 'too_late'"
+)
