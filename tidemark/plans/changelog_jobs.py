@@ -55,14 +55,16 @@ def _parsed(spark: SparkSession, tables: str, log: str, row: str, fields: list[s
 # --------------------------------------------------------------------------
 
 
-def prescription_insert_rows(spark: SparkSession, tables: str) -> DataFrame:
-    """Usable prescription inserts with ``business_date``, ``org_code``, ``id``.
+def prescription_inserts_of(log: DataFrame) -> DataFrame:
+    """Usable prescription inserts of a log (batch or stream) with
+    ``business_date``, ``org_code``, ``id``.
 
     Kept: an ``after`` object, no ``before``, a shard table named
     ``prescription_*`` and a numeric ``pres_time``; everything else is left
     to :func:`log_rejects`.
     """
-    env = _parsed(spark, tables, "rx_log", PRESCRIPTION_ROW, ["id", "org_code", "pres_time"])
+    schema = envelope_schema(row_fields(PRESCRIPTION_ROW, ["id", "org_code", "pres_time"]))
+    env = parse_envelopes(log, schema)
     return env.where(
         insert_images()
         & F.col("env.source.table").startswith(RX_SHARD_PREFIX)
@@ -77,8 +79,9 @@ def prescription_insert_rows(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def visit_insert_rows(spark: SparkSession, tables: str) -> DataFrame:
-    env = _parsed(spark, tables, "visit_log", VISIT_ROW, ["id", "org_code", "visit_time"])
+def visit_inserts_of(log: DataFrame) -> DataFrame:
+    """Usable visit inserts of a log with ``business_date``, ``org_code``, ``id``."""
+    env = parse_envelopes(log, envelope_schema(row_fields(VISIT_ROW, ["id", "org_code", "visit_time"])))
     return env.where(insert_images() & F.col("env.after.visit_time").isNotNull()).select(
         "seq",
         "broker_ts",
@@ -88,10 +91,11 @@ def visit_insert_rows(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def doctor_insert_rows(spark: SparkSession, tables: str) -> DataFrame:
-    env = _parsed(
-        spark, tables, "doctor_log", DOCTOR_ROW, ["org_code", "in_doc_code", "hos_opinion_date"]
-    )
+def doctor_inserts_of(log: DataFrame) -> DataFrame:
+    """Usable doctor registrations of a log with ``business_date``,
+    ``org_code``, ``in_doc_code``."""
+    fields = ["org_code", "in_doc_code", "hos_opinion_date"]
+    env = parse_envelopes(log, envelope_schema(row_fields(DOCTOR_ROW, fields)))
     return env.where(insert_images() & F.col("env.after.hos_opinion_date").isNotNull()).select(
         "seq",
         "broker_ts",
@@ -101,6 +105,18 @@ def doctor_insert_rows(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def prescription_insert_rows(spark: SparkSession, tables: str) -> DataFrame:
+    return prescription_inserts_of(read_table(spark, tables, "rx_log"))
+
+
+def visit_insert_rows(spark: SparkSession, tables: str) -> DataFrame:
+    return visit_inserts_of(read_table(spark, tables, "visit_log"))
+
+
+def doctor_insert_rows(spark: SparkSession, tables: str) -> DataFrame:
+    return doctor_inserts_of(read_table(spark, tables, "doctor_log"))
+
+
 def prescription_daily_metrics(spark: SparkSession, tables: str) -> DataFrame:
     """Distinct prescriptions per business date, in total and per organisation."""
     rows = prescription_insert_rows(spark, tables).where(F.col("id").isNotNull())
