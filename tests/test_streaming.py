@@ -74,3 +74,59 @@ def test_window_stream_equals_batch(spark, sf01, tmp_path):
     _run([q])
     got = spark.table("sliding_counts_stream").where("url <> '__flush__'")
     assert rows_of_spark(got.select("url", "count", "window_start", "window_end")) == rows_of_spark(window_jobs.sliding_url_counts(spark, sf01))
+
+
+def _stream_table(spark, sf01, name, tmp_path, order, n_parts=4, extra=None):
+    folder = str(tmp_path / name)
+    _split(os.path.join(sf01, f"{name}.parquet"), order, n_parts, folder)
+    schema = spark.read.parquet(os.path.join(sf01, f"{name}.parquet")).schema
+    if extra is not None:
+        extra.toPandas().to_parquet(os.path.join(folder, "part-9999.parquet"), index=False)
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(folder)
+
+
+def _collect_stream(df, name, tmp_path):
+    q = (
+        df.writeStream.outputMode("append")
+        .format("memory")
+        .queryName(name)
+        .option("checkpointLocation", str(tmp_path / f"ckpt-{name}"))
+        .trigger(availableNow=True)
+        .start()
+    )
+    _run([q])
+    return df.sparkSession.table(name)
+
+
+def test_sustained_rise_stream_equals_batch(spark, sf01, tmp_path):
+    from tidemark.plans.join_jobs import sustained_rise_alerts
+    from tidemark.streaming.stateful import sustained_rise_stream
+
+    readings = spark.read.parquet(os.path.join(sf01, "sensor_readings.parquet"))
+    far = readings.agg(F.max("ts")).first()[0] + 30 * 86_400_000
+    # A made-up reading of an unused sensor far in the future, so the watermark passes every pending timer.
+    flush = readings.limit(1).withColumn("sensor_id", F.lit("__flush__")).withColumn("seq", F.lit(2**62).cast("long")).withColumn("ts", F.lit(far).cast("long"))
+    stream = _stream_table(spark, sf01, "sensor_readings", tmp_path, "seq", extra=flush)
+    got = _collect_stream(sustained_rise_stream(stream, 1000, delay_ms=7 * 86_400_000), "rise_stream", tmp_path)
+    assert rows_of_spark(got.where("sensor_id <> '__flush__'")) == rows_of_spark(sustained_rise_alerts(spark, sf01))
+
+
+def test_latest_lookup_stream_equals_batch(spark, sf01, tmp_path):
+    from tidemark.plans.line_jobs import _users_and_cities, city_lookup_latest
+    from tidemark.sources import lines as L
+    from tidemark.streaming.stateful import latest_lookup_stream
+
+    stream = _stream_table(spark, sf01, "raw_lines", tmp_path, "seq")
+    users = L.parse_users(stream.where("feed = 'users'").select("seq", "line"))[0]
+    cities = L.parse_cities(stream.where("feed = 'cities'").select("seq", "line"))[0]
+    got = _collect_stream(latest_lookup_stream(users, cities), "latest_city_stream", tmp_path)
+    assert rows_of_spark(got.select("seq", "name", "city_id", "city_name")) == rows_of_spark(city_lookup_latest(spark, sf01))
+
+
+def test_transaction_alert_stream_equals_batch(spark, sf01, tmp_path):
+    from tidemark.plans.stream_jobs import transaction_alerts
+    from tidemark.streaming.stateful import transaction_alert_stream
+
+    stream = _stream_table(spark, sf01, "card_txns", tmp_path, "txn_id")
+    got = _collect_stream(transaction_alert_stream(stream), "txn_alert_stream", tmp_path)
+    assert rows_of_spark(got) == rows_of_spark(transaction_alerts(spark, sf01))
