@@ -204,7 +204,9 @@ def flatten_keep_arrays(parsed: DataFrame, max_depth: int = DEFAULT_MAX_DEPTH) -
     An empty-object member is dropped; when nothing else is left in its
     object, that object renders as ``{}``.
     """
-    leaves = all_leaves(parsed, max_depth).withColumn("path", merge_key_runs(F.col("path")))
+    checkpoint_dir(parsed.sparkSession)
+    # The leaves feed three branches below; checkpointing them runs the walk once.
+    leaves = all_leaves(parsed, max_depth).withColumn("path", merge_key_runs(F.col("path"))).checkpoint(eager=True)
     empty_member = (F.col("value") == "{}") & F.element_at("path", -1)["key"].isNotNull()
     kept = leaves.where(~empty_member)
     markers = (

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.documents import json_string
+from tidemark.session import checkpoint_dir
 
 DEFAULT_MAX_DEPTH = 64
 
@@ -62,10 +63,13 @@ def render_nested(nodes: DataFrame, order: Column, max_depth: int | None = None)
     (any sortable expression over the node's columns). Returns ``(root, doc)``,
     one row per top-level path.
 
-    The depth is read from the data with one small aggregate; each level then
-    groups the rendered children by their parent path and joins them to it.
+    The nodes are checkpointed first, so the levels read them without
+    recomputing their lineage; the depth is read with one small aggregate;
+    each level then groups the rendered children by their parent path and
+    joins them to it.
     """
-    data = nodes.select("path", "name", order.alias("__order"), (F.size("path") - 1).alias("__depth"))
+    checkpoint_dir(nodes.sparkSession)
+    data = nodes.select("path", "name", order.alias("__order"), (F.size("path") - 1).alias("__depth")).checkpoint(eager=True)
     depth = max_depth if max_depth is not None else (data.agg(F.max("__depth")).first()[0] or 0)
     empty = F.array().cast(f"array<struct<o: {data.schema['__order'].dataType.simpleString()}, t: string>>")
     texts = None

@@ -58,11 +58,16 @@ def daily_distinct_metrics(
     if total_ids_include_org:
         total = reduced.groupBy("business_date").agg(F.count(F.lit(1)).alias("target_value"))
     else:
+        # The total counts the (date, id) groups of ``reduced`` that hold at
+        # least one organisation row, i.e. all of them. Reading the per-group
+        # count keeps this aggregate on top of ``reduced``; a plain distinct
+        # would be folded by the optimizer into a second read and parse of
+        # the input, while this way both outputs reuse one exchange.
         total = (
-            reduced.select("business_date", *ids)
-            .distinct()
+            reduced.groupBy("business_date", *ids)
+            .agg(F.count(F.lit(1)).alias("__orgs"))
             .groupBy("business_date")
-            .agg(F.count(F.lit(1)).alias("target_value"))
+            .agg(F.count(F.when(F.col("__orgs") > 0, 1)).alias("target_value"))
         )
     return _shape(total, business_type, total_name, False).unionByName(
         _shape(per_org, business_type, org_name, True)

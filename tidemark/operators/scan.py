@@ -72,6 +72,7 @@ def prefix_scan(
     partition_by: Sequence[str] = (),
     inclusive: bool = True,
     buckets: int | None = None,
+    bounds: tuple | None = None,
 ) -> DataFrame:
     """Add one column per measure: its aggregate over the rows of the same
     ``partition_by`` key that come before the row in ``order_by`` order, the
@@ -81,11 +82,17 @@ def prefix_scan(
     tie on the whole ``order_by`` list are ordered arbitrarily, so callers pass
     a unique tiebreak (usually an arrival sequence number). Keys compare null
     equal to null. A count over an empty prefix is 0; other measures are null.
+
+    ``bounds`` gives ``(lo, hi)`` covering ``order_by[0]``; without it they are
+    read with one aggregate over ``df``. Pass bounds taken from a cheaper
+    source (say the raw table's column) when ``df`` is costly to compute.
     """
     buckets = buckets or _default_buckets(df)
     first = order_by[0]
-    bounds = df.agg(F.min(first).alias("lo"), F.max(first).alias("hi")).first()
-    lo, hi = bounds["lo"], bounds["hi"]
+    if bounds is None:
+        row = df.agg(F.min(first).alias("lo"), F.max(first).alias("hi")).first()
+        bounds = (row["lo"], row["hi"])
+    lo, hi = bounds
     if lo is None:
         return df.select("*", *[F.lit(None).cast("long").alias(m.name) for m in measures])
     width = (float(hi) - float(lo) + 1.0) / buckets

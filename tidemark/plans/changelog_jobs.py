@@ -228,7 +228,9 @@ def today_prescription_count_approx(
 
 def visit_running_distinct(spark: SparkSession, tables: str) -> DataFrame:
     """After each visit insert, distinct visit ids so far in its (date, org)."""
-    rows = visit_insert_rows(spark, tables).select("seq", "business_date", "org_code", "id").distinct()
+    log = read_table(spark, tables, "visit_log")
+    seq_bounds = tuple(log.agg(F.min("seq"), F.max("seq")).first())
+    rows = visit_inserts_of(log).select("seq", "business_date", "org_code", "id").distinct()
     first_seen = Window.partitionBy("business_date", "org_code", "id")
     flagged = rows.withColumn(
         "__new",
@@ -239,6 +241,7 @@ def visit_running_distinct(spark: SparkSession, tables: str) -> DataFrame:
         [Measure("distinct_so_far", "sum", F.col("__new"))],
         ["seq"],
         ["business_date", "org_code"],
+        bounds=seq_bounds,
     )
     return out.select("seq", "business_date", "org_code", "id", F.col("distinct_so_far").cast("long"))
 

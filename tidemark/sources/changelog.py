@@ -108,7 +108,11 @@ def parse_envelopes(log: DataFrame, schema: str, keep: Sequence[str] = ("seq", "
     that is not a JSON object with ``op`` one of r, c, u, d, else ``ok``.
     """
     env = F.from_json(F.col("value"), schema)
-    parsed = log.select(*keep, F.col("value"), env.alias("env"))
+    # Parsing inside a one-element generator keeps the parse in one place:
+    # filters on the parsed fields cannot be pushed below a generator, whereas
+    # through a projection the optimizer would copy from_json into every
+    # predicate and parse each message once per predicate.
+    parsed = log.select(*keep, F.col("value"), F.explode(F.array(env)).alias("env"))
     status = (
         F.when(F.col("value").isNull(), F.lit("tombstone"))
         .when(F.col("env.op").isin(*OPERATIONS), F.lit("ok"))
