@@ -51,7 +51,7 @@ def sustained_rise_alerts(df: DataFrame, key: str, value: str, time: str, seq: s
     flagged = prev.withColumn("__rise", F.coalesce(F.col(value) > F.col("__prev.v"), F.lit(False))).withColumn(
         "__fall", F.coalesce(F.col(value) < F.col("__prev.v"), F.lit(False))
     )
-    runs = prefix_scan(flagged, [Measure("__run", "sum", F.col("__fall").cast("int"))], [seq], [key])
+    runs = prefix_scan(flagged, [Measure("__run", "sum", F.col("__fall").cast("int"))], [seq], [key], materialize=True)
     per_run = runs.groupBy(key, "__run").agg(
         F.array_sort(F.collect_list(F.struct(F.col(seq).alias("s"), F.col(time).cast("long").alias("ts"), F.col("__rise").alias("rise")))).alias("events"),
     )

@@ -7,7 +7,8 @@ whole job. The scan here splits the order into ``buckets`` ranges instead:
 
 1. rows are shuffled once by ``(key, bucket)``, so a hot key spreads over many
    tasks, and the aggregate is computed inside each bucket;
-2. each bucket's total is taken from the same shuffle output (no second read);
+2. each bucket's total is aggregated map-side before its own shuffle, which
+   then carries one partial row per task and bucket;
 3. an exclusive prefix over the bucket totals runs on that small table, one row
    per non-empty ``(key, bucket)``;
 4. the prefix is joined back on ``(key, bucket)`` and combined with the
@@ -25,6 +26,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.session import checkpoint_dir
+
 _BUCKET = "__bucket"
 _KEY = "__key"
 
@@ -73,6 +76,7 @@ def prefix_scan(
     inclusive: bool = True,
     buckets: int | None = None,
     bounds: tuple | None = None,
+    materialize: bool = False,
 ) -> DataFrame:
     """Add one column per measure: its aggregate over the rows of the same
     ``partition_by`` key that come before the row in ``order_by`` order, the
@@ -86,7 +90,12 @@ def prefix_scan(
     ``bounds`` gives ``(lo, hi)`` covering ``order_by[0]``; without it they are
     read with one aggregate over ``df``. Pass bounds taken from a cheaper
     source (say the raw table's column) when ``df`` is costly to compute.
+    ``materialize`` checkpoints ``df`` first (to ``spark.checkpoint.dir``), so a
+    costly input is computed once rather than once per branch.
     """
+    if materialize:
+        checkpoint_dir(df.sparkSession)
+        df = df.checkpoint(eager=True)
     buckets = buckets or _default_buckets(df)
     first = order_by[0]
     if bounds is None:
@@ -100,17 +109,17 @@ def prefix_scan(
     # Keys travel as one struct: struct equality treats null fields as equal,
     # and joining on the same struct keeps the shuffle's partitioning.
     keys = [_KEY] if partition_by else []
-    spread = df.withColumn(_BUCKET, bucket)
+    base = df.withColumn(_BUCKET, bucket)
     if keys:
-        spread = spread.withColumn(_KEY, F.struct(*[F.col(k) for k in partition_by]))
-    spread = spread.repartition(*keys, _BUCKET)
+        base = base.withColumn(_KEY, F.struct(*[F.col(k) for k in partition_by]))
+    spread = base.repartition(*keys, _BUCKET)
 
     upto = Window.unboundedPreceding, (Window.currentRow if inclusive else -1)
     inner = Window.partitionBy(*keys, _BUCKET).orderBy(*order_by).rowsBetween(*upto)
     inside_cols = [_agg(m.kind, m.expr).over(inner).alias(f"__in_{m.name}") for m in measures]
     with_inside = spread.select("*", *inside_cols)
 
-    totals = spread.groupBy(*keys, _BUCKET).agg(
+    totals = base.groupBy(*keys, _BUCKET).agg(
         *[_agg(m.kind, m.expr).alias(f"__tot_{m.name}") for m in measures]
     )
     earlier = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
