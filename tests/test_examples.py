@@ -244,3 +244,28 @@ def test_wall_clock_and_calendar(spark):
     df = spark.createDataFrame([(1659524400000,)], "t long")
     row = df.select(epoch_to_wall_clock(F.col("t")).cast("string").alias("s")).first()
     assert row.s == "2022-08-03 11:00:00"
+
+
+def test_snapshot_rows_join_the_log_as_reads(spark, tmp_path):
+    from tidemark.plans.changelog_jobs import prescription_inserts_of
+    from tidemark.sources.changelog import read_changelog
+
+    snap = spark.createDataFrame([(7, "A", 1_706_000_000_000)], "id long, org_code string, pres_time long")
+    log = spark.createDataFrame([(1, "{}", None, None)], "seq long, msg_key string, value string, broker_ts timestamp")
+    rows = prescription_inserts_of(read_changelog(log, snap, "prescription_202401")).collect()
+    assert [(r.id, r.org_code, r.business_date) for r in rows] == [(7, "A", "2024-01-23")]
+
+
+def test_current_day_rows_half_open(spark):
+    from tidemark.sources.changelog import current_day_rows
+
+    df = spark.createDataFrame(
+        [("2024-02-04 23:59:59",), ("2024-02-05 00:00:00",), ("2024-02-05 23:59:59",), ("2024-02-06 00:00:00",)], "t string"
+    ).select(F.col("t").cast("timestamp_ntz").alias("t"))
+    assert current_day_rows(df, "t", "2024-02-05").count() == 2
+
+
+def test_calendar_helpers():
+    from tidemark.functions.dates import local_midnight_epoch_ms, wall_clock_epoch_ms
+
+    assert local_midnight_epoch_ms("2024-02-05 12:00:00", 8) == wall_clock_epoch_ms("2024-02-04 16:00:00")

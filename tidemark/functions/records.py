@@ -19,3 +19,9 @@ def event_line(user: Column, url: Column, ts: Column) -> Column:
 def null_tokens(col: Column, tokens: tuple[str, ...] = ("", "null")) -> Column:
     """Null when the text is one of ``tokens`` (exact match), else the text."""
     return F.when(~col.isin(*tokens), col)
+
+
+def render_records(template: str, *cols: Column) -> Column:
+    """Text of each record from a ``format_string`` template; a null value is
+    written ``null``, as a record's text form shows it."""
+    return F.format_string(template, *[F.coalesce(c.cast("string"), F.lit("null")) for c in cols])

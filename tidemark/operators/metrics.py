@@ -101,3 +101,11 @@ def daily_distinct_metrics_approx(
 def count_by_period(rows: DataFrame, period_col: str, out_name: str = "row_count") -> DataFrame:
     """Plain row count per period value."""
     return rows.groupBy(period_col).agg(F.count(F.lit(1)).alias(out_name))
+
+
+def latest_per_key(df: DataFrame, keys: Sequence[str], seq: str, cols: Sequence[str]) -> DataFrame:
+    """The ``cols`` of the row with the largest ``seq`` per key: the rows an
+    update-else-insert sink ends up holding. ``max`` of a struct aggregates
+    partially before the shuffle, so a hot key sends one row per task."""
+    latest = df.groupBy(*keys).agg(F.max(F.struct(F.col(seq), *[F.col(c) for c in cols])).alias("__last"))
+    return latest.select(*keys, *[F.col(f"__last.{c}").alias(c) for c in cols])

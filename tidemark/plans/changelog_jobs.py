@@ -18,6 +18,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.dates import add_calendar_columns
 from tidemark.operators.metrics import (
     METRIC_COLUMNS,
     count_by_period,
@@ -428,25 +429,11 @@ def prescription_calendar_columns(
 ) -> DataFrame:
     """Prescription inserts with day bounds, month, next day, whole days to
     ``as_of`` and the epoch milliseconds of ``as_of``'s local midnight."""
-    as_of_local = _dt.datetime.fromisoformat(as_of)
-    as_of_wall_ms = int(as_of_local.replace(tzinfo=_dt.timezone.utc).timestamp() * 1000)
-    midnight_local = as_of_local.replace(hour=0, minute=0, second=0, microsecond=0)
-    midnight_ms = int(
-        (midnight_local - _dt.timedelta(hours=offset_hours)).replace(tzinfo=_dt.timezone.utc).timestamp() * 1000
-    )
     rows = prescription_insert_rows(spark, tables).select("seq", "id", "pres_time_ms").distinct()
-    pres = epoch_to_wall_clock(F.col("pres_time_ms"))
-    day_start = F.date_trunc("DAY", pres)
-    return rows.select(
-        "seq",
-        "id",
-        pres.alias("pres_time"),
-        day_start.alias("day_start"),
-        F.timestamp_add("SECOND", F.lit(86_399), day_start).alias("day_end"),
-        F.date_format(pres, "yyyyMM").alias("month"),
-        F.date_add(F.to_date(pres), 1).cast("string").alias("next_day"),
-        (F.abs(F.col("pres_time_ms") - F.lit(as_of_wall_ms)) / F.lit(86_400_000)).cast("long").alias("days_between"),
-        F.lit(midnight_ms).cast("long").alias("as_of_day_start_ms"),
+    timed = rows.withColumn("pres_time", epoch_to_wall_clock(F.col("pres_time_ms")))
+    out = add_calendar_columns(timed, "pres_time", "pres_time_ms", as_of, offset_hours)
+    return out.select(
+        "seq", "id", "pres_time", "day_start", "day_end", "month", "next_day", "days_between", "as_of_day_start_ms"
     )
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.records import event_line
 from tidemark.operators.layout import distribute_by, distribute_evenly
+from tidemark.operators.metrics import latest_per_key
 from tidemark.sources.tables import read_table
 
 
@@ -23,6 +24,11 @@ def _line():
     return event_line(F.col("user"), F.col("url"), F.col("ts"))
 
 
+def render_view_lines(df: DataFrame) -> DataFrame:
+    """``(seq, line)`` of any page-view frame, batch or stream."""
+    return df.select("seq", _line().alias("line"))
+
+
 def latest_temperature_upsert(spark: SparkSession, tables: str) -> DataFrame:
     """Latest temperature per sensor by arrival, for update-else-insert on ``id``.
 
@@ -30,8 +36,8 @@ def latest_temperature_upsert(spark: SparkSession, tables: str) -> DataFrame:
     so a hot sensor sends one row per task.
     """
     rows = read_table(spark, tables, "sensor_readings").where(F.col("temperature").isNotNull())
-    latest = rows.groupBy("sensor_id").agg(F.max(F.struct("seq", "temperature")).alias("last"))
-    return latest.select(F.col("sensor_id").alias("id"), F.col("last.temperature").alias("temp"))
+    latest = latest_per_key(rows, ["sensor_id"], "seq", ["temperature"])
+    return latest.select(F.col("sensor_id").alias("id"), F.col("temperature").alias("temp"))
 
 
 def view_rows_append(spark: SparkSession, tables: str) -> DataFrame:
@@ -52,8 +58,8 @@ def view_messages_out(spark: SparkSession, tables: str) -> DataFrame:
 def last_url_per_user(spark: SparkSession, tables: str, hash_name: str = "clicks") -> DataFrame:
     """Hash fields user -> last viewed url (by arrival)."""
     rows = _views(spark, tables).where(F.col("user").isNotNull())
-    last = rows.groupBy("user").agg(F.max(F.struct("seq", "url")).alias("last"))
-    return last.select(F.lit(hash_name).alias("hash_name"), F.col("user").alias("field"), F.col("last.url").alias("value"))
+    last = latest_per_key(rows, ["user"], "seq", ["url"])
+    return last.select(F.lit(hash_name).alias("hash_name"), F.col("user").alias("field"), F.col("url").alias("value"))
 
 
 def view_search_documents(spark: SparkSession, tables: str, index_name: str = "my-index") -> DataFrame:

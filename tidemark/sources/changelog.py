@@ -161,3 +161,36 @@ def epoch_to_date_text(col: Column) -> Column:
 def iso_instant(col: Column) -> Column:
     """An ISO-8601 instant such as ``2024-01-20T11:31:41Z`` as a ``TIMESTAMP``."""
     return F.try_to_timestamp(col, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSS]XXX"))
+
+
+def snapshot_as_changes(snapshot: DataFrame, table: str, seq_col: str | None = None) -> DataFrame:
+    """Rows of a table snapshot (for instance a parallel JDBC read) as change
+    messages with ``op = 'r'``, so they can be unioned with a streamed log and
+    parsed by the same jobs. ``seq`` is taken from ``seq_col`` or left null
+    (snapshot reads come before every streamed change)."""
+    after = F.to_json(F.struct(*[F.col(c) for c in snapshot.columns]))
+    value = F.concat(
+        F.lit('{"before":null,"after":'),
+        after,
+        F.lit(',"source":{"table":'),
+        F.to_json(F.array(F.lit(table))).substr(F.lit(2), F.length(F.to_json(F.array(F.lit(table)))) - 2),
+        F.lit(',"snapshot":"true"},"op":"r","ts_ms":0}'),
+    )
+    seq = F.col(seq_col).cast("long") if seq_col else F.lit(None).cast("long")
+    return snapshot.select(seq.alias("seq"), F.lit(None).cast("string").alias("msg_key"), value.alias("value"), F.lit(None).cast("timestamp").alias("broker_ts"))
+
+
+def read_changelog(log: DataFrame, snapshot: DataFrame | None = None, table: str | None = None) -> DataFrame:
+    """A change log, optionally preceded by a table snapshot wrapped as
+    ``op = 'r'`` messages, as one input of ``(seq, msg_key, value, broker_ts)``."""
+    log = log.select("seq", "msg_key", "value", "broker_ts")
+    if snapshot is None:
+        return log
+    return snapshot_as_changes(snapshot, table or "snapshot").unionByName(log)
+
+
+def current_day_rows(df: DataFrame, ts_col: str, as_of_date: str) -> DataFrame:
+    """Rows whose wall-clock ``ts_col`` (``TIMESTAMP_NTZ``) falls on
+    ``as_of_date``, as a half-open range that pushes down to the scan."""
+    start = F.lit(as_of_date).cast("timestamp_ntz")
+    return df.where((F.col(ts_col) >= start) & (F.col(ts_col) < F.timestamp_add("DAY", F.lit(1), start)))
