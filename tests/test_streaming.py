@@ -130,3 +130,71 @@ def test_transaction_alert_stream_equals_batch(spark, sf01, tmp_path):
     stream = _stream_table(spark, sf01, "card_txns", tmp_path, "txn_id")
     got = _collect_stream(transaction_alert_stream(stream), "txn_alert_stream", tmp_path)
     assert rows_of_spark(got) == rows_of_spark(transaction_alerts(spark, sf01))
+
+
+def test_line_parsing_stream_quarantines(spark, sf01, tmp_path):
+    from tidemark.plans.line_jobs import click_line_rejects, parse_click_lines
+    from tidemark.sources.lines import parse_clicks
+    from tidemark.streaming.lines import start_parsing
+    from tidemark.streaming.outputs import read_unique
+
+    stream = _stream_table(spark, sf01, "raw_lines", tmp_path, "seq").where("feed = 'clicks'").select("seq", "line")
+    ok_path, bad_path = str(tmp_path / "ok"), str(tmp_path / "bad")
+    q = start_parsing(stream, parse_clicks, ok_path, bad_path, str(tmp_path / "ckpt-lines"), trigger={"availableNow": True})
+    _run([q])
+    assert rows_of_spark(read_unique(spark, ok_path, ["seq"]).select("seq", "user", "url", "ts")) == rows_of_spark(parse_click_lines(spark, sf01))
+    assert rows_of_spark(read_unique(spark, bad_path, ["seq"]).select("seq", "line")) == rows_of_spark(click_line_rejects(spark, sf01))
+
+
+def test_arrival_day_stream_equals_batch(spark, sf01, tmp_path):
+    from tidemark.plans.changelog_jobs import arrival_day_prescription_metrics
+
+    stream = _stream_table(spark, sf01, "rx_log", tmp_path, "seq")
+    path = str(tmp_path / "arrival")
+    q = (
+        M.arrival_day_stream(stream)
+        .writeStream.outputMode("update")
+        .foreachBatch(M.versioned_table_writer(path))
+        .option("checkpointLocation", str(tmp_path / "ckpt-arrival"))
+        .trigger(availableNow=True)
+        .start()
+    )
+    _run([q])
+    cols = ("arrival_day", "business_date", "distinct_ids")
+    got = M.current_rows(spark, path, ("arrival_day", "business_date"), cols)
+    assert rows_of_spark(got) == rows_of_spark(arrival_day_prescription_metrics(spark, sf01))
+
+
+def test_temporal_join_stream_equals_batch(spark, sf01, tmp_path):
+    from tidemark.plans.line_jobs import user_city_enrichment
+    from tidemark.sources.messages import parse_profile_messages
+    from tidemark.streaming.joins import temporal_join_stream
+
+    msgs = spark.read.parquet(os.path.join(sf01, "topic_messages.parquet"))
+    far = 4_000_000_000_000
+    # A made-up city message far in the future, for an unused id, moves the watermark past every fact.
+    flush = msgs.limit(1).withColumn("seq", F.lit(2**62).cast("long")).withColumn("topic", F.lit("city_info")).withColumn(
+        "value", F.lit('{"cityId": -999, "cityName": "flush", "ts": %d}' % far)
+    )
+    stream = _stream_table(spark, sf01, "topic_messages", tmp_path, "seq", extra=flush)
+    accepted = parse_profile_messages(stream)[0]
+    users = accepted.where("topic = 'user_info'").select("seq", "user_name", "city_id", "ts")
+    cities = accepted.where("topic = 'city_info'").select("seq", "city_id", "city_name", "ts")
+    got = _collect_stream(temporal_join_stream(users, cities, delay_ms=3650 * 86_400_000), "temporal_stream", tmp_path)
+    assert rows_of_spark(got) == rows_of_spark(user_city_enrichment(spark, sf01))
+
+
+def test_late_split_stream_equals_batch(spark, sf01, tmp_path):
+    from tidemark.plans.window_jobs import split_late_views
+    from tidemark.streaming.lateness import start_late_split
+    from tidemark.streaming.outputs import read_unique
+
+    stream = _stream_table(spark, sf01, "page_views", tmp_path, "seq", n_parts=5).select("seq", "user", "url", "ts")
+    main, late = str(tmp_path / "main"), str(tmp_path / "late")
+    q = start_late_split(stream, main, late, str(tmp_path / "state"), str(tmp_path / "ckpt-late"), trigger={"availableNow": True})
+    _run([q])
+    got = read_unique(spark, main, ["seq"]).withColumn("is_late", F.lit(False)).unionByName(
+        read_unique(spark, late, ["seq"]).withColumn("is_late", F.lit(True))
+    )
+    want = split_late_views(spark, sf01)
+    assert rows_of_spark(got.select(*want.columns)) == rows_of_spark(want)

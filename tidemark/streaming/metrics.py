@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.operators.metrics import METRIC_COLUMNS
 from tidemark.plans.changelog_jobs import doctor_inserts_of, prescription_inserts_of, visit_inserts_of
+from tidemark.sources.changelog import epoch_to_date_text
 
 TOTAL_KEYS = ("business_date", "business_type", "target_type", "target_name")
 ORG_KEYS = ("business_date", "business_type", "org_code", "target_type", "target_name")
@@ -139,3 +140,17 @@ def read_log_files(spark: SparkSession, path: str, schema, max_files_per_trigger
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path)
+
+
+def arrival_day_stream(log: DataFrame, offset_hours: int = 8) -> DataFrame:
+    """Distinct prescriptions per (arrival day, business date) over one-day
+    arrival windows that start at local midnight (``offset_hours`` east of
+    UTC), as a streaming aggregate to run in update mode with a 10-second
+    trigger, so each open day's running totals are re-emitted as they change."""
+    rows = prescription_inserts_of(log).where(F.col("id").isNotNull())
+    start = f"{(24 - offset_hours) % 24} hours"
+    day = F.window("broker_ts", "1 day", "1 day", start)
+    deduped = rows.select(day.alias("w"), "business_date", "id").dropDuplicates(["w", "business_date", "id"])
+    counted = deduped.groupBy("w", "business_date").agg(F.count(F.lit(1)).alias("distinct_ids"))
+    local_day = epoch_to_date_text(F.unix_millis(F.col("w.start")) + F.lit(offset_hours * 3_600_000))
+    return counted.select(local_day.alias("arrival_day"), "business_date", "distinct_ids")
