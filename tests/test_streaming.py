@@ -112,7 +112,7 @@ def test_sustained_rise_stream_equals_batch(spark, sf01, tmp_path):
 
 
 def test_latest_lookup_stream_equals_batch(spark, sf01, tmp_path):
-    from tidemark.plans.line_jobs import _users_and_cities, city_lookup_latest
+    from tidemark.plans.line_jobs import city_lookup_latest
     from tidemark.sources import lines as L
     from tidemark.streaming.stateful import latest_lookup_stream
 

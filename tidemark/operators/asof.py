@@ -37,6 +37,7 @@ def as_of_join(
     how: str = "left",
     strict: bool = False,
     tie_first: bool = False,
+    materialize: bool = False,
 ) -> DataFrame:
     """Add ``payload`` columns of the latest version with ``version_time <=
     fact_time`` (``<`` when ``strict``); among equal times the largest
@@ -46,7 +47,8 @@ def as_of_join(
     null payload. Times must be numeric. With ``tie_first`` rows order by
     ``(time, tiebreak)`` across both sides, so a version matches a fact only if
     it precedes it in that order (both tiebreaks must then be comparable, such
-    as one arrival sequence).
+    as one arrival sequence). ``materialize`` checkpoints the combined input
+    first, for inputs that are costly to recompute (parsed messages).
     """
     keys = list(keys)
     fact_cols = facts.columns
@@ -74,7 +76,7 @@ def as_of_join(
         F.struct(F.col(_T).alias("t"), F.col(_TIE).alias("tie"), F.col("__ver").alias("p")),
     )
     order = [_T, _TIE, _SIDE] if tie_first else [_T, _SIDE, _TIE]
-    scanned = prefix_scan(both, [Measure("__latest", "max", latest)], order, keys)
+    scanned = prefix_scan(both, [Measure("__latest", "max", latest)], order, keys, materialize=materialize)
     out = scanned.where(F.col(_SIDE) == fact_side)
     if how == "inner":
         out = out.where(F.col("__latest").isNotNull())

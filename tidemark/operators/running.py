@@ -58,6 +58,7 @@ def running_leader(df: DataFrame, key: str, seq: str) -> DataFrame:
         counted,
         [Measure("__lead", "max", F.struct(F.col("__count").alias("n"), F.col(seq).alias("s"), F.col(key).alias("k")))],
         [seq],
+        materialize=True,
     )
     return lead.select(
         *df.columns,

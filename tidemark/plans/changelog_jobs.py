@@ -26,7 +26,6 @@ from tidemark.operators.metrics import (
     daily_distinct_metrics_approx,
 )
 from tidemark.operators.scan import Measure, prefix_scan
-from tidemark.plans._sql import PARSED, is_null_or_absent, is_object, json_int, json_text
 from tidemark.sources.changelog import (
     DOCTOR_ROW,
     PRESCRIPTION_ROW,
@@ -243,6 +242,7 @@ def visit_running_distinct(spark: SparkSession, tables: str) -> DataFrame:
         ["seq"],
         ["business_date", "org_code"],
         bounds=seq_bounds,
+        materialize=True,
     )
     return out.select("seq", "business_date", "org_code", "id", F.col("distinct_so_far").cast("long"))
 

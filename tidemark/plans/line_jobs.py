@@ -60,7 +60,9 @@ def user_city_enrichment(spark: SparkSession, tables: str) -> DataFrame:
     cities = profiles.where(F.col("topic") == "city_info").select(
         "city_id", F.col("ts").alias("v_ts"), F.col("seq").alias("v_seq"), "city_name"
     )
-    return as_of_join(users, cities, ["city_id"], "ts", "v_ts", "v_seq", ["city_name"], fact_tiebreak="seq", how="inner")
+    return as_of_join(
+        users, cities, ["city_id"], "ts", "v_ts", "v_seq", ["city_name"], fact_tiebreak="seq", how="inner", materialize=True
+    )
 
 
 def word_count(spark: SparkSession, tables: str) -> DataFrame:

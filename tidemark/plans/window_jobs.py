@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators.lateness import LATE, ON_TIME, TOO_LATE, classify, window_revisions, with_watermark
+from tidemark.operators.lateness import ON_TIME, TOO_LATE, classify, window_revisions, with_watermark
 from tidemark.operators.windows import (
     cumulative_window,
     early_and_final,
@@ -133,18 +133,3 @@ def too_late_url_views(
         .select("seq", "url", "ts", "window_start", "window_end")
     )
 
-
-__all__ = [
-    "LATE",
-    "tumbling_user_counts",
-    "sliding_url_counts",
-    "window_unique_visitors",
-    "views_per_visitor",
-    "cumulative_url_counts",
-    "early_and_final_url_counts",
-    "watermark_audit",
-    "split_late_views",
-    "window_late_side_output",
-    "window_late_revisions",
-    "url_window_late_tiers",
-]
