@@ -198,3 +198,31 @@ def test_late_split_stream_equals_batch(spark, sf01, tmp_path):
     )
     want = split_late_views(spark, sf01)
     assert rows_of_spark(got.select(*want.columns)) == rows_of_spark(want)
+
+
+def test_followup_stream_equals_batch(spark, sf01, tmp_path):
+    from tidemark.plans.stream_jobs import event_time_followups
+    from tidemark.streaming.stateful import followup_stream
+
+    views = spark.read.parquet(os.path.join(sf01, "page_views.parquet"))
+    far = views.agg(F.max("ts")).first()[0] + 30 * 86_400_000
+    # A made-up view of an unused user far in the future, so the watermark passes every timer.
+    flush = views.limit(1).withColumn("user", F.lit("__flush__")).withColumn("seq", F.lit(2**62).cast("long")).withColumn("ts", F.lit(far).cast("long"))
+    stream = _stream_table(spark, sf01, "page_views", tmp_path, "seq", extra=flush)
+    got = _collect_stream(followup_stream(stream, "ts", 10_000, delay_ms=7 * 86_400_000), "followup_stream", tmp_path)
+    got = got.where("user <> '__flush__'")
+    assert rows_of_spark(got) == rows_of_spark(event_time_followups(spark, sf01))
+
+
+def test_gate_stream_equals_batch(spark, sf01, tmp_path):
+    from tidemark.plans.join_jobs import gated_readings
+    from tidemark.streaming.stateful import gate_stream
+
+    readings = spark.read.parquet(os.path.join(sf01, "sensor_readings.parquet"))
+    far = readings.agg(F.max("ts")).first()[0] + 30 * 86_400_000
+    # A made-up reading of an unused sensor far in the future, so the watermark passes every reading.
+    flush = readings.limit(1).withColumn("sensor_id", F.lit("__flush__")).withColumn("seq", F.lit(2**62).cast("long")).withColumn("ts", F.lit(far).cast("long"))
+    r = _stream_table(spark, sf01, "sensor_readings", tmp_path, "seq", extra=flush)
+    c = _stream_table(spark, sf01, "gate_commands", tmp_path, "seq", n_parts=2)
+    got = _collect_stream(gate_stream(r.select("seq", "sensor_id", "ts", "temperature"), c, delay_ms=7 * 86_400_000), "gate_stream", tmp_path)
+    assert rows_of_spark(got.where("sensor_id <> '__flush__'")) == rows_of_spark(gated_readings(spark, sf01))

@@ -181,3 +181,141 @@ def transaction_alert_stream(txns: DataFrame) -> DataFrame:
     return txns.select("account_id", "txn_id").groupBy("account_id").transformWithStateInPandas(
         AccountAlertProcessor(), "txn_id LONG, account_id LONG", "append", "None"
     )
+
+
+class FollowupProcessor(StatefulProcessor):
+    """Per user: report each row on arrival and register a timer ``after`` ms
+    past its time; equal timers merge, and each fires once as a follow-up when
+    the event-time watermark passes it.
+
+    Input ``(user, seq, at)``; output ``(kind, seq, user, at)``.
+    """
+
+    def __init__(self, after: int):
+        self.after = int(after)
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+
+    def _frame(self, kinds, seqs, users, ats) -> pd.DataFrame:
+        return pd.DataFrame(
+            {"kind": _text(kinds), "seq": pd.Series(seqs, dtype="Int64"), "user": _text(users), "at": pd.Series(ats, dtype="int64")}
+        )
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        df = _ordered(rows, "seq")
+        seqs = [int(s) for s in df.get("seq", [])]
+        ats = [int(a) for a in df.get("at", [])]
+        for at in set(ats):
+            self.handle.registerTimer(at + self.after)
+        yield self._frame(["arrival"] * len(seqs), seqs, [key[0]] * len(seqs), ats)
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        yield self._frame(["timer"], [None], [key[0]], [expiredTimerInfo.getExpiryTimeInMs()])
+
+    def close(self) -> None:
+        pass
+
+
+def followup_stream(views: DataFrame, at: str = "ts", after: int = 10_000, delay_ms: int = 0) -> DataFrame:
+    """Stream form of the follow-up jobs: ``at`` is the event-time column in
+    ms (``ts``, or the arrival time in ms for arrival-time follow-ups)."""
+    use_rocksdb_state(views.sparkSession)
+    timed = (
+        views.where(F.col("user").isNotNull())
+        .select("user", "seq", F.col(at).cast("long").alias("at"), F.timestamp_millis(F.col(at)).alias("event_time"))
+        .withWatermark("event_time", f"{delay_ms} milliseconds")
+    )
+    return timed.groupBy("user").transformWithStateInPandas(
+        FollowupProcessor(after), "kind STRING, seq LONG, user STRING, at LONG", "append", "EventTime"
+    )
+
+
+class GateProcessor(StatefulProcessor):
+    """Per sensor: keep the open and close events of the commands and buffer
+    readings until the event-time watermark passes them; a reading then
+    passes when the latest event at or before it (opens before closes at equal
+    times) is an open. Events older than the latest one at or before the
+    watermark are evicted.
+
+    Input ``(sensor_id, kind, seq, ts, duration_ms, temperature)`` with kind
+    ``command`` or ``reading``.
+    """
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.events = handle.getListState("events", "t LONG, kind INT")
+        self.readings = handle.getListState("readings", "seq LONG, ts LONG, temperature DOUBLE")
+
+    def _load(self, state):
+        return list(state.get()) if state.exists() else []
+
+    def _store(self, state, items):
+        state.clear()
+        if items:
+            state.put(items)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        df = _ordered(rows, "seq")
+        events = self._load(self.events)
+        readings = self._load(self.readings)
+        for kind, seq, ts, dur, temp in zip(df["kind"], df["seq"], df["ts"], df["duration_ms"], df["temperature"]):
+            if kind == "command":
+                if dur is None or pd.isna(dur):
+                    continue
+                events.append((int(ts), 0))
+                events.append((int(ts) + int(dur), 1))
+            else:
+                readings.append((int(seq), int(ts), None if temp is None or pd.isna(temp) else float(temp)))
+                self.handle.registerTimer(int(ts))
+        self._store(self.events, events)
+        self._store(self.readings, readings)
+        yield self._out([])
+
+    def _out(self, rows) -> pd.DataFrame:
+        return pd.DataFrame(
+            {
+                "seq": pd.Series([r[0] for r in rows], dtype="int64"),
+                "sensor_id": _text([r[1] for r in rows]),
+                "ts": pd.Series([r[2] for r in rows], dtype="int64"),
+                "temperature": pd.Series([r[3] for r in rows], dtype="float64"),
+            }
+        )
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        watermark = timerValues.getCurrentWatermarkInMs()
+        events = sorted(self._load(self.events))
+        readings = self._load(self.readings)
+        passed, waiting = [], []
+        for seq, ts, temp in readings:
+            if ts > watermark:
+                waiting.append((seq, ts, temp))
+                continue
+            last = None
+            for e in events:
+                if e[0] <= ts:
+                    last = e
+                else:
+                    break
+            if last is not None and last[1] == 0:
+                passed.append((seq, key[0], ts, temp))
+        settled = [e for e in events if e[0] <= watermark]
+        self._store(self.events, ([settled[-1]] if settled else []) + [e for e in events if e[0] > watermark])
+        self._store(self.readings, waiting)
+        yield self._out(passed)
+
+    def close(self) -> None:
+        pass
+
+
+def gate_stream(readings: DataFrame, commands: DataFrame, delay_ms: int = 0) -> DataFrame:
+    """Stream form of :func:`tidemark.operators.alerts.gate_by_control` over
+    ``readings (seq, sensor_id, ts, temperature)`` and ``commands (seq,
+    sensor_id, ts, duration_ms)``."""
+    use_rocksdb_state(readings.sparkSession)
+    r = readings.select("sensor_id", F.lit("reading").alias("kind"), "seq", "ts", F.lit(None).cast("long").alias("duration_ms"), "temperature")
+    c = commands.select("sensor_id", F.lit("command").alias("kind"), "seq", "ts", "duration_ms", F.lit(None).cast("double").alias("temperature"))
+    both = r.unionByName(c).withColumn("event_time", F.timestamp_millis("ts")).withWatermark("event_time", f"{delay_ms} milliseconds")
+    return both.groupBy("sensor_id").transformWithStateInPandas(
+        GateProcessor(), "seq LONG, sensor_id STRING, ts LONG, temperature DOUBLE", "append", "EventTime"
+    )
