@@ -226,3 +226,52 @@ def test_gate_stream_equals_batch(spark, sf01, tmp_path):
     c = _stream_table(spark, sf01, "gate_commands", tmp_path, "seq", n_parts=2)
     got = _collect_stream(gate_stream(r.select("seq", "sensor_id", "ts", "temperature"), c, delay_ms=7 * 86_400_000), "gate_stream", tmp_path)
     assert rows_of_spark(got.where("sensor_id <> '__flush__'")) == rows_of_spark(gated_readings(spark, sf01))
+
+
+def test_signal_alert_stream_equals_batch(spark, sf01, tmp_path):
+    from tidemark.plans.join_jobs import smoke_heat_alerts
+    from tidemark.streaming.lookups import start_signal_alerts
+    from tidemark.streaming.outputs import read_unique
+
+    stream = _stream_table(spark, sf01, "sensor_readings", tmp_path, "seq")
+    out = str(tmp_path / "smoke_alerts")
+    q = start_signal_alerts(
+        stream, lambda: spark.read.parquet(os.path.join(sf01, "smoke_levels.parquet")), out, str(tmp_path / "ckpt-smoke"), trigger={"availableNow": True}
+    )
+    _run([q])
+    assert rows_of_spark(read_unique(spark, out, ["seq"]).select("seq", "sensor_id", "ts", "temperature")) == rows_of_spark(smoke_heat_alerts(spark, sf01))
+
+
+def test_refreshing_dimension_reloads_after_ttl(spark):
+    from tidemark.streaming.lookups import RefreshingDimension
+
+    now = [0.0]
+    dim = RefreshingDimension(lambda: spark.createDataFrame([(1, "a")], "city_id int, city_name string"), 600_000, clock=lambda: now[0])
+    dim.get()
+    now[0] = 599.0
+    dim.get()
+    assert dim.loads == 1
+    now[0] = 600.0
+    dim.get()
+    assert dim.loads == 2
+
+
+def test_refreshing_lookup_stream(spark, sf01, tmp_path):
+    from tidemark.plans.line_jobs import city_lookup_static
+    from tidemark.sources import lines as L
+    from tidemark.streaming.lookups import RefreshingDimension, start_refreshing_lookup
+    from tidemark.streaming.outputs import read_unique
+
+    raw = spark.read.parquet(os.path.join(sf01, "raw_lines.parquet"))
+
+    def load():
+        cities = L.parse_cities(raw.where("feed = 'cities'").select("seq", "line"))[0]
+        return cities.groupBy("city_id").agg(F.min_by("city_name", "seq").alias("city_name"))
+
+    stream = _stream_table(spark, sf01, "raw_lines", tmp_path, "seq")
+    users = L.parse_users(stream.where("feed = 'users'").select("seq", "line"))[0]
+    out = str(tmp_path / "refreshing")
+    q = start_refreshing_lookup(users, RefreshingDimension(load, 600_000), "city_id", "city_name", out, str(tmp_path / "ckpt-ref"), trigger={"availableNow": True})
+    _run([q])
+    got = read_unique(spark, out, ["seq"]).select("seq", "name", "city_id", "city_name")
+    assert rows_of_spark(got) == rows_of_spark(city_lookup_static(spark, sf01))
