@@ -81,7 +81,9 @@ def _stream_table(spark, sf01, name, tmp_path, order, n_parts=4, extra=None):
     _split(os.path.join(sf01, f"{name}.parquet"), order, n_parts, folder)
     schema = spark.read.parquet(os.path.join(sf01, f"{name}.parquet")).schema
     if extra is not None:
-        extra.toPandas().to_parquet(os.path.join(folder, "part-9999.parquet"), index=False)
+        extra.toPandas().to_parquet(
+            os.path.join(folder, "part-9999.parquet"), index=False, coerce_timestamps="us", allow_truncated_timestamps=True
+        )
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(folder)
 
 
@@ -275,3 +277,25 @@ def test_refreshing_lookup_stream(spark, sf01, tmp_path):
     _run([q])
     got = read_unique(spark, out, ["seq"]).select("seq", "name", "city_id", "city_name")
     assert rows_of_spark(got) == rows_of_spark(city_lookup_static(spark, sf01))
+
+
+def test_window_revisions_stream_equals_batch(spark, sf01, tmp_path):
+    from tidemark.plans.window_jobs import too_late_url_views, url_window_late_tiers
+    from tidemark.streaming.lateness import start_window_revisions
+    from tidemark.streaming.outputs import read_unique
+
+    views = spark.read.parquet(os.path.join(sf01, "page_views.parquet"))
+    far = views.agg(F.max("ts")).first()[0] + 30 * 86_400_000
+    # A made-up view far in the future closes every real window.
+    flush = views.limit(1).withColumn("url", F.lit("__flush__")).withColumn("seq", F.lit(2**62).cast("long")).withColumn("ts", F.lit(far).cast("long"))
+    stream = _stream_table(spark, sf01, "page_views", tmp_path, "seq", n_parts=5, extra=flush).where("url IS NOT NULL")
+    out, side = str(tmp_path / "rev"), str(tmp_path / "rev_side")
+    q = start_window_revisions(
+        stream, "url", 10_000, 2_000, 60_000, out, side, str(tmp_path / "rev_state"), str(tmp_path / "ckpt-rev"), trigger={"availableNow": True}
+    )
+    _run([q])
+    got = read_unique(spark, out, ["url", "window_start", "count"]).where("url <> '__flush__'")
+    want = url_window_late_tiers(spark, sf01)
+    assert rows_of_spark(got.select(*want.columns)) == rows_of_spark(want)
+    too_late = read_unique(spark, side, ["seq"]).select("seq")
+    assert rows_of_spark(too_late) == rows_of_spark(too_late_url_views(spark, sf01).select("seq"))
