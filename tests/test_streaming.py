@@ -114,7 +114,7 @@ def test_sustained_rise_stream_equals_batch(spark, sf01, tmp_path):
 
 
 def test_latest_lookup_stream_equals_batch(spark, sf01, tmp_path):
-    from tidemark.plans.line_jobs import city_lookup_latest
+    from tidemark.plans.line_jobs import city_join_arrival_time, city_lookup_latest
     from tidemark.sources import lines as L
     from tidemark.streaming.stateful import latest_lookup_stream
 
@@ -123,6 +123,8 @@ def test_latest_lookup_stream_equals_batch(spark, sf01, tmp_path):
     cities = L.parse_cities(stream.where("feed = 'cities'").select("seq", "line"))[0]
     got = _collect_stream(latest_lookup_stream(users, cities), "latest_city_stream", tmp_path)
     assert rows_of_spark(got.select("seq", "name", "city_id", "city_name")) == rows_of_spark(city_lookup_latest(spark, sf01))
+    inner = _collect_stream(latest_lookup_stream(users, cities, drop_misses=True), "arrival_city_stream", tmp_path)
+    assert rows_of_spark(inner.select("seq", "name", "city_id", "city_name")) == rows_of_spark(city_join_arrival_time(spark, sf01))
 
 
 def test_transaction_alert_stream_equals_batch(spark, sf01, tmp_path):
@@ -299,3 +301,27 @@ def test_window_revisions_stream_equals_batch(spark, sf01, tmp_path):
     assert rows_of_spark(got.select(*want.columns)) == rows_of_spark(want)
     too_late = read_unique(spark, side, ["seq"]).select("seq")
     assert rows_of_spark(too_late) == rows_of_spark(too_late_url_views(spark, sf01).select("seq"))
+
+
+def test_trigger_style_windows_on_a_stream(spark, sf01, tmp_path):
+    from tidemark.operators.windows import cumulative_window, early_and_final
+    from tidemark.plans.window_jobs import cumulative_url_counts, early_and_final_url_counts
+
+    stream = _stream_table(spark, sf01, "page_views", tmp_path, "seq").where("url IS NOT NULL")
+    cases = [
+        ("cumulative", cumulative_window(stream, "url", "ts", 10_000, 1_000), ("url", "window_start", "step_end"), cumulative_url_counts),
+        ("early_final", early_and_final(stream, "url", "ts", 5_000, 1_000), ("url", "window_start", "step_end"), early_and_final_url_counts),
+    ]
+    for name, df, keys, batch_job in cases:
+        path = str(tmp_path / name)
+        q = (
+            df.writeStream.outputMode("update")
+            .foreachBatch(M.versioned_table_writer(path))
+            .option("checkpointLocation", str(tmp_path / f"ckpt-{name}"))
+            .trigger(availableNow=True)
+            .start()
+        )
+        _run([q])
+        want = batch_job(spark, sf01)
+        got = M.current_rows(spark, path, keys, tuple(want.columns))
+        assert rows_of_spark(got) == rows_of_spark(want), name

@@ -112,8 +112,12 @@ def sustained_rise_stream(readings: DataFrame, hold: int = 1_000, delay_ms: int
 
 class LatestValueProcessor(StatefulProcessor):
     """Per key: remember the latest version value by ``seq``; each fact row
-    is answered with the value known when it arrived ('' when none) and
-    never revised. Input ``(key, seq, is_version, fact_name, value)``."""
+    is answered with the value known when it arrived ('' when none, or no row
+    with ``drop_misses``) and never revised. Input ``(key, seq, is_version,
+    fact_name, value)``."""
+
+    def __init__(self, drop_misses: bool = False):
+        self.drop_misses = drop_misses
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.state = handle.getValueState("latest", "seq LONG, value STRING")
@@ -126,7 +130,7 @@ class LatestValueProcessor(StatefulProcessor):
             if is_version:
                 if seq is None or r_seq > seq:
                     seq, value = int(r_seq), v
-            else:
+            elif value is not None or not self.drop_misses:
                 out_seq.append(int(r_seq))
                 out_name.append(name)
                 out_value.append(value if value is not None else "")
@@ -145,15 +149,17 @@ class LatestValueProcessor(StatefulProcessor):
         pass
 
 
-def latest_lookup_stream(facts: DataFrame, versions: DataFrame) -> DataFrame:
+def latest_lookup_stream(facts: DataFrame, versions: DataFrame, drop_misses: bool = False) -> DataFrame:
     """Stream form of ``city_lookup_latest``: ``facts (seq, name, city_id)``
-    and ``versions (seq, city_id, city_name)`` tagged and keyed by city."""
+    and ``versions (seq, city_id, city_name)`` tagged and keyed by city. With
+    ``drop_misses`` it is the arrival-time join (``city_join_arrival_time``):
+    facts with no version yet are dropped."""
     use_rocksdb_state(facts.sparkSession)
     tagged = facts.select("city_id", "seq", F.lit(False).alias("is_version"), F.col("name").alias("fact_name"), F.lit(None).cast("string").alias("value")).unionByName(
         versions.select("city_id", "seq", F.lit(True).alias("is_version"), F.lit(None).cast("string").alias("fact_name"), F.col("city_name").alias("value"))
     )
     return tagged.groupBy("city_id").transformWithStateInPandas(
-        LatestValueProcessor(), "seq LONG, name STRING, city_id INT, city_name STRING", "append", "None"
+        LatestValueProcessor(drop_misses), "seq LONG, name STRING, city_id INT, city_name STRING", "append", "None"
     )
 
 
