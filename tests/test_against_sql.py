@@ -1,4 +1,4 @@
-"""Every job that has DuckDB reference SQL, compared with it on the sf0.01
+"""Every job that has DuckDB expected-result SQL, compared with it on the sf0.01
 tables and on the small tables with nulls, repeats and repeated keys."""
 
 import importlib

@@ -15,9 +15,9 @@ def _lines(spark, texts):
 
 
 def test_word_count_and_running_form(spark):
-    toks = L.words(_lines(spark, ["hello flink", "hello world", "hello java"]))
+    toks = L.words(_lines(spark, ["hello spark", "hello world", "hello java"]))
     counts = {r.word: r["count"] for r in toks.groupBy("word").agg(F.count(F.lit(1)).alias("count")).collect()}
-    assert counts == {"hello": 3, "flink": 1, "world": 1, "java": 1}
+    assert counts == {"hello": 3, "spark": 1, "world": 1, "java": 1}
     run = prefix_scan(toks, [Measure("n", "count", F.lit(1))], ["seq", "pos"], ["word"]).collect()
     assert len(run) == 6
     assert sorted(r.n for r in run if r.word == "hello") == [1, 2, 3]
@@ -269,3 +269,32 @@ def test_calendar_helpers():
     from tidemark.functions.dates import local_midnight_epoch_ms, wall_clock_epoch_ms
 
     assert local_midnight_epoch_ms("2024-02-05 12:00:00", 8) == wall_clock_epoch_ms("2024-02-04 16:00:00")
+
+
+def test_merge_statement_shape():
+    from tidemark.sinks.jdbc import merge_statement
+
+    sql = merge_statement("metrics", "stage", ["d", "k"], ["d", "k", "v"])
+    assert sql == (
+        "MERGE INTO metrics t USING stage s ON t.d = s.d AND t.k = s.k "
+        "WHEN MATCHED THEN UPDATE SET v = s.v "
+        "WHEN NOT MATCHED THEN INSERT (d, k, v) VALUES (s.d, s.k, s.v)"
+    )
+    append_only = merge_statement("clicks", "stage", ["seq"], ["seq", "user"], update=False)
+    assert "WHEN MATCHED" not in append_only
+
+
+def test_clean_nulls_and_time_normalization(spark):
+    from tidemark.functions.records import clean_nulls
+    from tidemark.sources.changelog import normalize_times
+
+    df = spark.createDataFrame([(None, "null", "", 1659524400000, "2024-01-20T11:31:41Z")], "org string, a string, b string, t long, u string")
+    row = normalize_times(clean_nulls(df, {"org": ""}, ("a", "b")), epoch_datetimes=["t"], instants=["u"]).first()
+    assert (row.org, row.a, row.b) == ("", None, None)
+    assert str(row.t) == "2022-08-03 11:00:00" and str(row.u) == "2024-01-20 19:31:41"
+
+
+def test_parse_delimited_counts_fields_exactly(spark):
+    ok, bad = L.parse_delimited(_lines(spark, ["a|1", "b|x", "c|2|", "d|-3"]), "|", [("k", "string"), ("n", "int")])
+    assert [(r.k, r.n) for r in ok.orderBy("seq").collect()] == [("a", 1), ("d", -3)]
+    assert bad.count() == 2

@@ -1,4 +1,4 @@
-"""Shared pieces of the DuckDB reference SQL used to check the change-log jobs.
+"""Shared pieces of the DuckDB expected-result SQL used to check the change-log jobs.
 
 Each piece is text; the per-query constants beside the jobs assemble them.
 """

@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for the change-log jobs, over views named like the tables.
+"""DuckDB expected-result SQL for the change-log jobs, over views named like the tables.
 
 Each constant states what the job of the same name returns; the tests compare
 the Spark job with it.

@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for the hierarchy jobs."""
+"""DuckDB expected-result SQL for the hierarchy jobs."""
 
 BUILD_HIERARCHY_SQL = """
 WITH RECURSIVE e AS (SELECT DISTINCT name, parent FROM node_edges WHERE name IS NOT NULL),

@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for the join and alert jobs."""
+"""DuckDB expected-result SQL for the join and alert jobs."""
 
 CLICK_BROWSE_INTERVAL_JOIN_SQL = """
 WITH v AS (SELECT * FROM page_views WHERE user IS NOT NULL)

@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for the line and message jobs."""
+"""DuckDB expected-result SQL for the line and message jobs."""
 
 from tidemark.plans._sql import PARSED, json_text
 

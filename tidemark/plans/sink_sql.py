@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for the sink payloads."""
+"""DuckDB expected-result SQL for the sink payloads."""
 
 _LINE = (
     "'Event{user=''' || coalesce(user, 'null') || ''', url=''' || coalesce(url, 'null') || "

@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for the page-view, sensor and transaction jobs."""
+"""DuckDB expected-result SQL for the page-view, sensor and transaction jobs."""
 
 _RUN = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 

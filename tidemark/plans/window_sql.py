@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for the window and late-data jobs."""
+"""DuckDB expected-result SQL for the window and late-data jobs."""
 
 
 def _ws(size: int, col: str = "ts") -> str:

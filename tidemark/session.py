@@ -36,11 +36,15 @@ def build_session(app: str = "tidemark", master: str | None = None, **conf: str)
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster (``spark.checkpoint.dir``).
 
-    When the setting is absent, as in a local test session, a fresh folder is
-    created and recorded in the setting, so later calls agree.
+    On a cluster the setting is required: executors write checkpoints that
+    must outlive any one machine. Only a local session without the setting
+    gets a fresh temporary folder, recorded in the setting so later calls
+    agree.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
         path = tempfile.mkdtemp(prefix="tidemark-ckpt-")
         spark.conf.set("spark.checkpoint.dir", path)
     spark.sparkContext.setCheckpointDir(path)

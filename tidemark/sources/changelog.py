@@ -194,3 +194,24 @@ def current_day_rows(df: DataFrame, ts_col: str, as_of_date: str) -> DataFrame:
     ``as_of_date``, as a half-open range that pushes down to the scan."""
     start = F.lit(as_of_date).cast("timestamp_ntz")
     return df.where((F.col(ts_col) >= start) & (F.col(ts_col) < F.timestamp_add("DAY", F.lit(1), start)))
+
+
+def normalize_times(
+    df: DataFrame,
+    epoch_datetimes: Sequence[str] = (),
+    epoch_dates: Sequence[str] = (),
+    instants: Sequence[str] = (),
+    offset_hours: int = 8,
+) -> DataFrame:
+    """Typed time columns from a change row: epoch-millisecond wall-clock
+    fields as ``TIMESTAMP_NTZ`` (``epoch_datetimes``) or ``DATE``
+    (``epoch_dates``), and ISO-8601 instants shown as wall-clock time of the
+    business zone (``instants``). Unparseable values become null."""
+    out = df
+    for c in epoch_datetimes:
+        out = out.withColumn(c, epoch_to_wall_clock(F.col(c)))
+    for c in epoch_dates:
+        out = out.withColumn(c, F.to_date(epoch_to_wall_clock(F.col(c))))
+    for c in instants:
+        out = out.withColumn(c, epoch_to_wall_clock(F.unix_millis(iso_instant(F.col(c))) + F.lit(offset_hours * 3_600_000)))
+    return out

@@ -9,6 +9,9 @@ it runs inside the scan stage with no Python.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,20 +49,35 @@ def _split(df: DataFrame, ok: Column, accepted_cols: list[Column]) -> tuple[Data
     )
 
 
+def parse_delimited(
+    lines: DataFrame, sep: str, fields: Sequence[tuple[str, str]], trim: bool = False, keep: Sequence[str] = ("seq",)
+) -> tuple[DataFrame, DataFrame]:
+    """Typed rows from ``line``: exactly ``len(fields)`` fields split on the
+    literal ``sep``, each ``(name, kind)`` with kind ``string``, ``long`` (a
+    signed 64-bit decimal) or ``int`` (optional minus and digits, 32-bit).
+    ``trim`` strips spaces around every field. Returns ``(accepted,
+    rejected)``; rejected rows keep ``seq`` and the line."""
+    parts = _fields(F.col("line"), re.escape(sep))
+    ok = F.size(parts) == len(fields)
+    cols = []
+    for i, (name, kind) in enumerate(fields):
+        text = F.trim(parts.getItem(i)) if trim else parts.getItem(i)
+        if kind == "long":
+            value = _long_or_null(text)
+        elif kind == "int":
+            value = F.when(text.rlike(_INT_TEXT), text.try_cast("int"))
+        else:
+            value = text
+        if kind != "string":
+            ok = ok & value.isNotNull()
+        cols.append(value.alias(name))
+    return _split(lines, ok, [*keep, *cols])
+
+
 def parse_clicks(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``user, url, millis`` lines: exactly three comma-separated fields, each
     trimmed of spaces; the third a signed 64-bit decimal integer."""
-    parts = _fields(F.col("line"), ",")
-
-    def trimmed(i: int) -> Column:
-        return F.trim(parts.getItem(i))
-
-    ts = _long_or_null(trimmed(2))
-    return _split(
-        lines,
-        (F.size(parts) == 3) & ts.isNotNull(),
-        ["seq", trimmed(0).alias("user"), trimmed(1).alias("url"), ts.alias("ts")],
-    )
+    return parse_delimited(lines, ",", [("user", "string"), ("url", "string"), ("ts", "long")], trim=True)
 
 
 def parse_ticks(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -75,26 +93,18 @@ def parse_ticks(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
 
 
-def _pair(lines: DataFrame, id_first: bool, name_col: str) -> tuple[DataFrame, DataFrame]:
-    parts = _fields(F.col("line"), ",")
-    id_text = parts.getItem(0 if id_first else 1)
-    name = parts.getItem(1 if id_first else 0)
-    city_id = F.when(id_text.rlike(_INT_TEXT), id_text.try_cast("int"))
-    return _split(
-        lines,
-        (F.size(parts) == 2) & city_id.isNotNull(),
-        ["seq", *[c for c in lines.columns if c not in ("seq", "line", "feed")], name.alias(name_col), city_id.alias("city_id")],
-    )
+def _extra(lines: DataFrame) -> list[str]:
+    return ["seq", *[c for c in lines.columns if c not in ("seq", "line", "feed")]]
 
 
 def parse_users(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``name,city_id`` lines; city_id an optional minus and digits fitting 32 bits."""
-    return _pair(lines, False, "name")
+    return parse_delimited(lines, ",", [("name", "string"), ("city_id", "int")], keep=_extra(lines))
 
 
 def parse_cities(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``city_id,name`` lines, with the same rules as :func:`parse_users`."""
-    return _pair(lines, True, "city_name")
+    return parse_delimited(lines, ",", [("city_id", "int"), ("city_name", "string")], keep=_extra(lines))
 
 
 def words(lines: DataFrame) -> DataFrame:
