@@ -356,6 +356,29 @@ def prescription_current_state(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def prescription_status_by_org(spark: SparkSession, tables: str) -> DataFrame:
+    """Current prescriptions per organisation and handling status, from the
+    mirror of the prescription table (deleted prescriptions excluded)."""
+    mirror = prescription_current_state(spark, tables)
+    return mirror.groupBy("org_code", "handle_status").agg(F.count(F.lit(1)).alias("prescriptions"))
+
+
+def insert_arrival_delay(spark: SparkSession, tables: str, late_after_hours: int = 1) -> DataFrame:
+    """Per business date of the prescription inserts: how many arrived, how
+    many reached the log more than ``late_after_hours`` after their business
+    time, and the largest delay in whole hours. Business times are local
+    (UTC+8) wall-clock values, so arrival instants are shifted to the same
+    clock before comparing. Replayed copies count once."""
+    rows = prescription_insert_rows(spark, tables).select("seq", "business_date", "pres_time_ms", "broker_ts").distinct()
+    arrival_local_ms = F.unix_millis("broker_ts") + F.lit(8 * 3_600_000)
+    delay_ms = arrival_local_ms - F.col("pres_time_ms")
+    return rows.groupBy("business_date").agg(
+        F.count(F.lit(1)).alias("inserts"),
+        F.count(F.when(delay_ms > F.lit(late_after_hours * 3_600_000), 1)).alias("late_inserts"),
+        F.floor(F.max(delay_ms) / F.lit(3_600_000)).cast("long").alias("max_delay_hours"),
+    )
+
+
 def doctor_latest_registration(spark: SparkSession, tables: str) -> DataFrame:
     """Latest registration image per doctor ``(org_code, in_doc_code)``."""
     fields = ["org_code", "in_doc_code", "doc_name", "title_code", "hos_opinion_date", "handle_status"]

@@ -269,3 +269,17 @@ WHERE value IS NOT NULL AND NOT (
 CHANGELOG_REJECTS_SQL = "\nUNION ALL\n".join(
     f"SELECT * FROM ({_rejects(t)})" for t in ("rx_log", "visit_log", "doctor_log")
 )
+
+PRESCRIPTION_STATUS_BY_ORG_SQL = (
+    "SELECT org_code, handle_status, count(*) AS prescriptions FROM ("
+    + PRESCRIPTION_CURRENT_STATE_SQL
+    + ") GROUP BY org_code, handle_status"
+)
+
+INSERT_ARRIVAL_DELAY_SQL = _with("rx_log", _RX_INSERTS) + """
+, d AS (SELECT DISTINCT seq, business_date, pres_time_ms, broker_ts FROM rows)
+SELECT business_date, count(*) AS inserts,
+       count(*) FILTER (WHERE epoch_ms(broker_ts) + 28800000 - pres_time_ms > 3600000) AS late_inserts,
+       floor(max(epoch_ms(broker_ts) + 28800000 - pres_time_ms) / 3600000)::BIGINT AS max_delay_hours
+FROM d GROUP BY business_date
+"""
