@@ -325,3 +325,19 @@ def test_trigger_style_windows_on_a_stream(spark, sf01, tmp_path):
         want = batch_job(spark, sf01)
         got = M.current_rows(spark, path, keys, tuple(want.columns))
         assert rows_of_spark(got) == rows_of_spark(want), name
+
+
+def test_approximate_metric_stream_within_bounds(spark, sf01, tmp_path):
+    stream = _stream_table(spark, sf01, "rx_log", tmp_path, "seq")
+    total_path, org_path = str(tmp_path / "a_total"), str(tmp_path / "a_org")
+    qs = M.start_metric_job(
+        stream, M.PRESCRIPTION, str(tmp_path / "ckpt-approx"), M.versioned_table_writer(total_path), M.versioned_table_writer(org_path),
+        trigger={"availableNow": True}, approximate=True,
+    )
+    _run(qs)
+    key = ("target_name", "business_date", "org_code")
+    got = M.current_rows(spark, total_path, M.TOTAL_KEYS).unionByName(M.current_rows(spark, org_path, M.ORG_KEYS))
+    est = {tuple(r[k] for k in key): r.target_value for r in got.collect()}
+    exact = {tuple(r[k] for k in key): r.target_value for r in changelog_jobs.prescription_daily_metrics(spark, sf01).collect()}
+    assert est.keys() == exact.keys()
+    assert all(abs(est[k] - n) <= max(2, 0.05 * n) for k, n in exact.items())

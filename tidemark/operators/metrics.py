@@ -74,25 +74,27 @@ def daily_distinct_metrics(
     )
 
 
+def approx_distinct(col: str, lg_k: int = 14):
+    """Estimated distinct count of ``col`` from an HLL sketch with ``2**lg_k``
+    buckets: fixed memory per group whatever the number of values (about
+    ``2**lg_k / 2`` bytes), exact while the group is small, and a relative
+    standard error near ``0.8 / sqrt(2**lg_k)`` beyond. Sketches are partial
+    aggregates, merged after the shuffle."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), lg_k))
+
+
 def daily_distinct_metrics_approx(
     rows: DataFrame,
     id_col: str,
     business_type: str,
     total_name: str,
     org_name: str,
-    rsd: float = 0.01,
+    lg_k: int = 14,
 ) -> DataFrame:
-    """HyperLogLog estimates of distinct ``id_col`` per date and per (date, org).
-
-    State per group is a fixed register array set by ``rsd`` whatever the
-    number of ids, and partial sketches merge before the shuffle.
-    """
-    total = rows.groupBy("business_date").agg(
-        F.approx_count_distinct(id_col, rsd).alias("target_value")
-    )
-    per_org = rows.groupBy("business_date", "org_code").agg(
-        F.approx_count_distinct(id_col, rsd).alias("target_value")
-    )
+    """Sketch estimates of distinct ``id_col`` per date and per (date, org),
+    with a fixed-size sketch per group."""
+    total = rows.groupBy("business_date").agg(approx_distinct(id_col, lg_k).alias("target_value"))
+    per_org = rows.groupBy("business_date", "org_code").agg(approx_distinct(id_col, lg_k).alias("target_value"))
     return _shape(total, business_type, total_name, False).unionByName(
         _shape(per_org, business_type, org_name, True)
     )

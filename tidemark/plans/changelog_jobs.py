@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.dates import add_calendar_columns
 from tidemark.operators.metrics import (
     METRIC_COLUMNS,
+    approx_distinct,
     count_by_period,
     daily_distinct_metrics,
     daily_distinct_metrics_approx,
@@ -155,11 +156,13 @@ def supervise_metric_tables(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def prescription_daily_distinct_approx(spark: SparkSession, tables: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog form of :func:`prescription_daily_metrics` with fixed state per group."""
+def prescription_daily_distinct_approx(spark: SparkSession, tables: str, lg_k: int = 14) -> DataFrame:
+    """Sketch form of :func:`prescription_daily_metrics` with fixed state per
+    group; ``lg_k`` 14 keeps the error near 0.6 %, so a 5 % bound is several
+    standard errors away."""
     rows = prescription_insert_rows(spark, tables).where(F.col("id").isNotNull())
     return daily_distinct_metrics_approx(
-        rows, "id", "prescription", "prescription_cnt_1d", "prescription_org_cnt_1d", rsd
+        rows, "id", "prescription", "prescription_cnt_1d", "prescription_org_cnt_1d", lg_k
     )
 
 
@@ -214,14 +217,15 @@ def today_prescription_count(spark: SparkSession, tables: str, as_of_date: str =
 
 
 def today_prescription_count_approx(
-    spark: SparkSession, tables: str, as_of_date: str = "2024-02-05", rsd: float = 0.005
+    spark: SparkSession, tables: str, as_of_date: str = "2024-02-05", lg_k: int = 16
 ) -> DataFrame:
-    """HyperLogLog form of :func:`today_prescription_count` with fixed memory."""
+    """Sketch form of :func:`today_prescription_count` with fixed memory;
+    ``lg_k`` 16 keeps the error near 0.3 %, well inside a 2 % bound."""
     stamp = as_of_date.replace("-", "")
     return (
         _today_rows(spark, tables, as_of_date)
         .groupBy(F.lit(stamp).alias("date"))
-        .agg(F.approx_count_distinct("id", rsd).alias("today_pre_count"))
+        .agg(approx_distinct("id", lg_k).alias("today_pre_count"))
         .select("today_pre_count", "date")
     )
 

@@ -9,8 +9,8 @@ whose counts changed. ``foreachBatch`` hands those rows to an upsert writer:
 :func:`versioned_table_writer` for files.
 
 State grows with the number of distinct identities. The ``approximate``
-option replaces the exact count by a HyperLogLog sketch per group, whose size
-is fixed.
+option replaces the exact count by an HLL sketch per group, whose size is
+fixed.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.operators.metrics import METRIC_COLUMNS
+from tidemark.operators.metrics import METRIC_COLUMNS, approx_distinct
 from tidemark.plans.changelog_jobs import doctor_inserts_of, prescription_inserts_of, visit_inserts_of
 from tidemark.sources.changelog import epoch_to_date_text
 
@@ -61,7 +61,7 @@ def _shape(df: DataFrame, spec: MetricSpec, name: str, with_org: bool) -> DataFr
     )
 
 
-def metric_streams(log: DataFrame, spec: MetricSpec, approximate: bool = False, rsd: float = 0.01) -> tuple[DataFrame, DataFrame]:
+def metric_streams(log: DataFrame, spec: MetricSpec, approximate: bool = False, lg_k: int = 14) -> tuple[DataFrame, DataFrame]:
     """``(totals, per_org)`` streaming aggregates of a change-log stream."""
     rows = spec.inserts(log)
     ids = list(spec.ids)
@@ -69,10 +69,13 @@ def metric_streams(log: DataFrame, spec: MetricSpec, approximate: bool = False,
         rows = rows.where(F.col(ids[0]).isNotNull())
     total_ids = ["org_code", *ids] if spec.total_includes_org else ids
     if approximate:
-        ident = F.xxhash64(*[F.col(c) for c in ids]) if len(ids) > 1 else F.col(ids[0])
-        total_ident = F.xxhash64(*[F.coalesce(F.col(c).cast("string"), F.lit("\u0000")) for c in total_ids])
-        per_org = rows.groupBy("business_date", "org_code").agg(F.approx_count_distinct(ident, rsd).alias("target_value"))
-        totals = rows.groupBy("business_date").agg(F.approx_count_distinct(total_ident, rsd).alias("target_value"))
+        # One text identity per row: null-safe, so null parts count as values.
+        def ident(cols):
+            return F.to_json(F.array(*[F.col(c).cast("string") for c in cols]))
+
+        keyed = rows.withColumn("__id", ident(ids)).withColumn("__total_id", ident(total_ids))
+        per_org = keyed.groupBy("business_date", "org_code").agg(approx_distinct("__id", lg_k).alias("target_value"))
+        totals = keyed.groupBy("business_date").agg(approx_distinct("__total_id", lg_k).alias("target_value"))
     else:
         per_org = (
             rows.select("business_date", "org_code", *ids)
