@@ -37,8 +37,10 @@ def parse_documents(docs: DataFrame, id_col: str, json_col: str, wrap_non_object
     ``{wrap_non_objects: document}``.
     """
     v = F.try_parse_json(F.col(json_col))
-    parsed = docs.select(F.col(id_col).alias("doc_id"), F.col(json_col).alias("__raw"), v.alias("v"))
-    is_object = F.coalesce(F.to_json(F.col("v")).startswith("{"), F.lit(False))
+    # Parsed inside a one-element generator so filters cannot copy the parse.
+    parsed = docs.select(F.col(id_col).alias("doc_id"), F.col(json_col).alias("__raw"), F.explode(F.array(v)).alias("v"))
+    # Valid JSON whose first non-blank character is a brace is an object.
+    is_object = F.col("v").isNotNull() & F.col("__raw").rlike(r"^[ \t\n\r]*\{")
     if wrap_non_objects:
         wrapped = F.when(is_object, F.col("v")).when(
             F.col("v").isNotNull(), F.parse_json(F.concat(F.lit('{"'), F.lit(wrap_non_objects), F.lit('":'), F.to_json(F.col("v")), F.lit("}")))
@@ -73,7 +75,9 @@ def walk(parsed: DataFrame, through_arrays: bool, max_depth: int = DEFAULT_MAX_D
           FROM node n, LATERAL variant_explode(n.v) e
           {descend}
         )
-        SELECT doc_id, path, to_json(v) AS value FROM node WHERE size(path) > 0
+        SELECT doc_id, path, value
+        FROM node LATERAL VIEW explode(array(to_json(v))) rendered AS value
+        WHERE size(path) > 0
         """,
         docs=parsed,
     )
