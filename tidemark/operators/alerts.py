@@ -109,9 +109,9 @@ def alert_on_signal(
     """
     hits = readings.where(reading_predicate)
     joined = as_of_join(
-        hits.withColumn("__g", F.lit(0)),
-        signals.select(F.lit(0).alias("__g"), F.col(ts).alias("__sig_ts"), F.col(seq).alias("__sig_seq"), F.col(level).alias("__level")),
-        ["__g"],
+        hits,
+        signals.select(F.col(ts).alias("__sig_ts"), F.col(seq).alias("__sig_seq"), F.col(level).alias("__level")),
+        [],
         fact_time=ts,
         version_time="__sig_ts",
         version_tiebreak="__sig_seq",

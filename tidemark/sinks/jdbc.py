@@ -42,10 +42,21 @@ def merge_statement(target: str, staging: str, keys: Sequence[str], columns: Seq
 
 
 def _stage_and_merge(
-    df: DataFrame, url: str, table: str, keys: Sequence[str], props: dict[str, str], batch_size: int, update: bool
+    df: DataFrame,
+    url: str,
+    table: str,
+    keys: Sequence[str],
+    props: dict[str, str],
+    batch_size: int,
+    update: bool,
+    max_connections: int | None = None,
 ) -> None:
     staging = f"{table}_stage_{uuid.uuid4().hex[:12]}"
     writer_props = dict(props, batchsize=str(batch_size))
+    if max_connections:
+        # Spark coalesces to this many partitions, so at most this many
+        # connections write at once.
+        writer_props["numPartitions"] = str(max_connections)
     df.write.jdbc(url, staging, mode="errorifexists", properties=writer_props)
     try:
         _execute(df.sparkSession, url, [merge_statement(table, staging, keys, df.columns, update)], props)
@@ -54,18 +65,30 @@ def _stage_and_merge(
 
 
 def jdbc_append(
-    df: DataFrame, url: str, table: str, key: Sequence[str], props: dict[str, str] | None = None, batch_size: int = 10_000
+    df: DataFrame,
+    url: str,
+    table: str,
+    key: Sequence[str],
+    props: dict[str, str] | None = None,
+    batch_size: int = 10_000,
+    max_connections: int | None = None,
 ) -> None:
     """Append rows in JDBC batches of ``batch_size``; rows whose ``key`` is
     already present are skipped, so a retried batch adds nothing twice."""
-    _stage_and_merge(df, url, table, key, props or {}, batch_size, update=False)
+    _stage_and_merge(df, url, table, key, props or {}, batch_size, False, max_connections)
 
 
 def jdbc_upsert(
-    df: DataFrame, url: str, table: str, keys: Sequence[str], props: dict[str, str] | None = None, batch_size: int = 1_000
+    df: DataFrame,
+    url: str,
+    table: str,
+    keys: Sequence[str],
+    props: dict[str, str] | None = None,
+    batch_size: int = 1_000,
+    max_connections: int | None = None,
 ) -> None:
     """Update the row of each key, or insert it when none matched."""
-    _stage_and_merge(df, url, table, keys, props or {}, batch_size, update=True)
+    _stage_and_merge(df, url, table, keys, props or {}, batch_size, True, max_connections)
 
 
 def upsert_each_batch(url: str, table: str, keys: Sequence[str], props: dict[str, str] | None = None):
