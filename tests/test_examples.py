@@ -298,3 +298,18 @@ def test_parse_delimited_counts_fields_exactly(spark):
     ok, bad = L.parse_delimited(_lines(spark, ["a|1", "b|x", "c|2|", "d|-3"]), "|", [("k", "string"), ("n", "int")])
     assert [(r.k, r.n) for r in ok.orderBy("seq").collect()] == [("a", 1), ("d", -3)]
     assert bad.count() == 2
+
+
+def test_scan_ranges_stay_balanced_with_an_outlier(spark):
+    from tidemark.operators.scan import _bucket_splits
+    from pyspark.ml.feature import Bucketizer
+
+    # Made-up event times: 10,000 rows a second apart and one far-future outlier.
+    df = spark.range(10_000).select((F.col("id") * 1000).alias("ts")).union(spark.range(1).select(F.lit(10**15).alias("ts")))
+    splits = _bucket_splits(df, "ts", 16, None)
+    sizes = (
+        Bucketizer(splits=splits, inputCol="v", outputCol="b")
+        .transform(df.withColumn("v", F.col("ts").cast("double")))
+        .groupBy("b").count().collect()
+    )
+    assert max(r["count"] for r in sizes) < 2 * 10_001 / 16

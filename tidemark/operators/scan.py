@@ -23,6 +23,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -68,6 +69,30 @@ def _default_buckets(df: DataFrame) -> int:
     return max(64, 4 * partitions)
 
 
+def _bucket_splits(df: DataFrame, col: str, buckets: int, bounds: tuple | None) -> list[float] | None:
+    """Increasing split points for ``buckets`` ranges of ``col``.
+
+    From ``bounds`` the ranges are equal-width; otherwise they are
+    approximate quantiles, so each range holds about the same number of rows
+    however the values are spread (an outlier far from the rest cannot pull
+    every row into one range). Returns None when ``col`` has no values.
+    """
+    if buckets <= 1:
+        return [float("-inf"), float("inf")]
+    if bounds is not None:
+        lo, hi = bounds
+        if lo is None:
+            return None
+        width = (float(hi) - float(lo) + 1.0) / buckets
+        inner = [float(lo) + width * i for i in range(1, buckets)]
+    else:
+        probs = [i / buckets for i in range(1, buckets)]
+        inner = df.approxQuantile(col, probs, 1.0 / (4 * buckets))
+        if not inner and df.where(F.col(col).isNotNull()).limit(1).count() == 0:
+            return None
+    return [float("-inf"), *sorted(set(inner)), float("inf")]
+
+
 def prefix_scan(
     df: DataFrame,
     measures: Sequence[Measure],
@@ -87,9 +112,9 @@ def prefix_scan(
     a unique tiebreak (usually an arrival sequence number). Keys compare null
     equal to null. A count over an empty prefix is 0; other measures are null.
 
-    ``bounds`` gives ``(lo, hi)`` covering ``order_by[0]``; without it they are
-    read with one aggregate over ``df``. Pass bounds taken from a cheaper
-    source (say the raw table's column) when ``df`` is costly to compute.
+    Ranges of ``order_by[0]`` come from approximate quantiles (one pass over
+    that column), so they hold similar row counts. ``bounds=(lo, hi)`` uses
+    equal-width ranges instead, with no pass.
     ``materialize`` checkpoints ``df`` first (to ``spark.checkpoint.dir``), so a
     costly input is computed once rather than once per branch.
     """
@@ -98,18 +123,22 @@ def prefix_scan(
         df = df.checkpoint(eager=True)
     buckets = buckets or _default_buckets(df)
     first = order_by[0]
-    if bounds is None:
-        row = df.agg(F.min(first).alias("lo"), F.max(first).alias("hi")).first()
-        bounds = (row["lo"], row["hi"])
-    lo, hi = bounds
-    if lo is None:
+    splits = _bucket_splits(df, first, buckets, bounds)
+    if splits is None:
         return df.select("*", *[F.lit(None).cast("long").alias(m.name) for m in measures])
-    width = (float(hi) - float(lo) + 1.0) / buckets
-    bucket = F.floor((F.col(first) - F.lit(lo)).cast("double") / F.lit(width)).cast("long")
+    if len(splits) < 3:
+        bucketed = df.withColumn(_BUCKET, F.lit(0).cast("long"))
+    else:
+        bucketed = (
+            Bucketizer(splits=splits, inputCol="__order_value", outputCol=_BUCKET, handleInvalid="keep")
+            .transform(df.withColumn("__order_value", F.col(first).cast("double")))
+            .withColumn(_BUCKET, F.col(_BUCKET).cast("long"))
+            .drop("__order_value")
+        )
     # Keys travel as one struct: struct equality treats null fields as equal,
     # and joining on the same struct keeps the shuffle's partitioning.
     keys = [_KEY] if partition_by else []
-    base = df.withColumn(_BUCKET, bucket)
+    base = bucketed
     if keys:
         base = base.withColumn(_KEY, F.struct(*[F.col(k) for k in partition_by]))
     spread = base.repartition(*keys, _BUCKET)
