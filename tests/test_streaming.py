@@ -341,3 +341,25 @@ def test_approximate_metric_stream_within_bounds(spark, sf01, tmp_path):
     exact = {tuple(r[k] for k in key): r.target_value for r in changelog_jobs.prescription_daily_metrics(spark, sf01).collect()}
     assert est.keys() == exact.keys()
     assert all(abs(est[k] - n) <= max(2, 0.05 * n) for k, n in exact.items())
+
+
+def test_text_file_stream_survives_restart(spark, sf01, tmp_path):
+    from tidemark.plans.sink_jobs import render_view_lines, view_text_files
+    from tidemark.sinks.files import stream_text_lines
+
+    staged = str(tmp_path / "staged_views")
+    _split(os.path.join(sf01, "page_views.parquet"), "seq", 4, staged)
+    incoming = str(tmp_path / "incoming_views")
+    os.makedirs(incoming)
+    schema = spark.read.parquet(os.path.join(sf01, "page_views.parquet")).schema
+    out, ckpt = str(tmp_path / "lines_out"), str(tmp_path / "ckpt-lines-out")
+    files = sorted(os.listdir(staged))
+    for half in (files[:2], files[2:]):
+        for f in half:
+            shutil.copy(os.path.join(staged, f), os.path.join(incoming, f))
+        views = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(incoming)
+        q = stream_text_lines(render_view_lines(views), out, ckpt, interval="1 second", max_rows_per_file=500)
+        q.processAllAvailable()
+        q.stop()
+    written = sorted(r.value for r in spark.read.text(out).collect())
+    assert written == sorted(r.line for r in view_text_files(spark, sf01).collect())

@@ -107,14 +107,17 @@ def doctor_inserts_of(log: DataFrame) -> DataFrame:
 
 
 def prescription_insert_rows(spark: SparkSession, tables: str) -> DataFrame:
+    """Usable prescription inserts of the ``rx_log`` table."""
     return prescription_inserts_of(read_table(spark, tables, "rx_log"))
 
 
 def visit_insert_rows(spark: SparkSession, tables: str) -> DataFrame:
+    """Usable visit inserts of the ``visit_log`` table."""
     return visit_inserts_of(read_table(spark, tables, "visit_log"))
 
 
 def doctor_insert_rows(spark: SparkSession, tables: str) -> DataFrame:
+    """Usable doctor registrations of the ``doctor_log`` table."""
     return doctor_inserts_of(read_table(spark, tables, "doctor_log"))
 
 

@@ -30,6 +30,7 @@ def parse_click_lines(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def click_line_rejects(spark: SparkSession, tables: str) -> DataFrame:
+    """Quarantine of the click lines: ``(seq, line)`` of malformed lines."""
     return L.parse_clicks(_feed(spark, tables, "clicks").select("seq", "line"))[1]
 
 
@@ -39,6 +40,7 @@ def parse_tick_lines(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def tick_line_rejects(spark: SparkSession, tables: str) -> DataFrame:
+    """Quarantine of the tick lines: ``(seq, line)`` of malformed lines."""
     return L.parse_ticks(_feed(spark, tables, "ticks").select("seq", "line"))[1]
 
 
@@ -48,6 +50,7 @@ def parse_profile_messages(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def profile_message_rejects(spark: SparkSession, tables: str) -> DataFrame:
+    """Quarantine of the profile topics, with topic, partition, offset and value."""
     return _parse_profiles(read_table(spark, tables, "topic_messages"))[1]
 
 

@@ -62,6 +62,7 @@ def cold_reading_warnings(spark: SparkSession, tables: str, threshold: float = 3
 
 
 def split_cold_readings(spark: SparkSession, tables: str, threshold: float = 32.0) -> tuple[DataFrame, DataFrame]:
+    """Main output (every reading) and side output (readings below ``threshold``)."""
     readings = _readings(spark, tables).select("seq", "sensor_id", "ts", "temperature")
     return side_output(readings, F.col("temperature") < F.lit(threshold))
 
