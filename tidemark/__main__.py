@@ -16,6 +16,8 @@ import importlib
 import inspect
 import sys
 
+from pyspark.sql import DataFrame
+
 from tidemark.session import build_session
 
 JOB_MODULES = (
@@ -30,15 +32,16 @@ JOB_MODULES = (
 
 
 def jobs() -> dict:
-    """Public job functions of the plan modules: those taking ``(spark, tables)``."""
+    """Public job functions of the plan modules: those taking ``(spark,
+    tables)`` and returning one DataFrame."""
     found = {}
     for name in JOB_MODULES:
         module = importlib.import_module(f"tidemark.plans.{name}")
         for fname, fn in inspect.getmembers(module, inspect.isfunction):
             if fname.startswith("_") or fn.__module__ != module.__name__:
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "tables"]:
+            sig = inspect.signature(fn)
+            if list(sig.parameters)[:2] == ["spark", "tables"] and sig.return_annotation in ("DataFrame", DataFrame):
                 found[fname] = fn
     return found
 
