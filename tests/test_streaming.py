@@ -363,3 +363,68 @@ def test_text_file_stream_survives_restart(spark, sf01, tmp_path):
         q.stop()
     written = sorted(r.value for r in spark.read.text(out).collect())
     assert written == sorted(r.line for r in view_text_files(spark, sf01).collect())
+
+
+def test_mirror_stream_equals_batch(spark, sf01, tmp_path):
+    from tidemark.plans import changelog_jobs as C
+    from tidemark.streaming.mirror import current_changes, start_mirror_job
+
+    stream = _stream_table(spark, sf01, "rx_log", tmp_path, "seq", n_parts=5)
+    path = str(tmp_path / "mirror")
+    q = start_mirror_job(C.prescription_changes_of(stream), C.prescription_mirror_rows, path, str(tmp_path / "ckpt-mirror"), trigger={"availableNow": True})
+    _run([q])
+    got = C.prescription_mirror_view(current_changes(spark, path, ["id"]))
+    assert rows_of_spark(got) == rows_of_spark(C.prescription_current_state(spark, sf01))
+
+
+def test_today_count_stream_and_metric_rejects(spark, sf01, tmp_path):
+    from tidemark.plans import changelog_jobs as C
+
+    stream = _stream_table(spark, sf01, "rx_log", tmp_path, "seq")
+    path = str(tmp_path / "today")
+    q = (
+        M.today_count_stream(stream, "2024-02-05")
+        .writeStream.outputMode("update")
+        .foreachBatch(M.versioned_table_writer(path))
+        .option("checkpointLocation", str(tmp_path / "ckpt-today"))
+        .trigger(availableNow=True)
+        .start()
+    )
+    _run([q])
+    got = M.current_rows(spark, path, ("date",), ("today_pre_count", "date"))
+    assert rows_of_spark(got) == rows_of_spark(C.today_prescription_count(spark, sf01))
+
+    rejects_path = str(tmp_path / "rejects")
+    stream2 = _stream_table(spark, sf01, "rx_log", tmp_path / "again", "seq")
+    qs = M.start_metric_job(
+        stream2, M.PRESCRIPTION, str(tmp_path / "ckpt-m2"), M.versioned_table_writer(str(tmp_path / "t2")),
+        M.versioned_table_writer(str(tmp_path / "o2")), trigger={"availableNow": True}, rejects_path=rejects_path,
+    )
+    _run(qs)
+    batch_rejects = C.metric_rejects_of(spark.read.parquet(os.path.join(sf01, "rx_log.parquet")), "pres_time")
+    assert rows_of_spark(spark.read.parquet(rejects_path)) == rows_of_spark(batch_rejects)
+    assert spark.read.parquet(rejects_path).where("reason = 'undated'").count() > 0
+
+
+def test_side_output_stream_reads_once_and_keeps_every_row(spark, sf01, tmp_path):
+    from tidemark.plans.stream_jobs import cold_reading_warnings
+    from tidemark.streaming.lines import start_side_output
+    from tidemark.streaming.outputs import read_unique
+
+    stream = _stream_table(spark, sf01, "sensor_readings", tmp_path, "seq").select("seq", "sensor_id", "ts", "temperature")
+    main, side = str(tmp_path / "main_r"), str(tmp_path / "cold_r")
+    q = start_side_output(stream, F.col("temperature") < 32, main, side, str(tmp_path / "ckpt-side"), trigger={"availableNow": True})
+    _run([q])
+    assert read_unique(spark, main, ["seq"]).count() == spark.read.parquet(os.path.join(sf01, "sensor_readings.parquet")).count()
+    assert rows_of_spark(read_unique(spark, side, ["seq"]).select("seq", "sensor_id", "ts", "temperature")) == rows_of_spark(cold_reading_warnings(spark, sf01))
+
+
+def test_word_count_of_text_files(spark, tmp_path):
+    from tidemark.plans.line_jobs import word_count_of_text
+
+    folder = tmp_path / "text"
+    folder.mkdir()
+    (folder / "a.txt").write_text("hello spark\nhello  world \n")
+    (folder / "b.txt").write_text("hello java\n")
+    got = {r.word: r["count"] for r in word_count_of_text(spark, str(folder)).collect()}
+    assert got == {"hello": 3, "spark": 1, "world": 1, "java": 1}

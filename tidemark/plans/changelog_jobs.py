@@ -197,9 +197,14 @@ def arrival_day_prescription_metrics(spark: SparkSession, tables: str, offset_ho
 
 
 def _today_rows(spark: SparkSession, tables: str, as_of_date: str) -> DataFrame:
+    return today_rows_of(read_table(spark, tables, "rx_log"), as_of_date)
+
+
+def today_rows_of(log: DataFrame, as_of_date: str) -> DataFrame:
+    """Ids of the usable inserts of ``as_of_date``'s monthly shard dated that day."""
     day = _dt.date.fromisoformat(as_of_date)
     shard = f"{RX_SHARD_PREFIX}{day:%Y%m}"
-    env = _parsed(spark, tables, "rx_log", PRESCRIPTION_ROW, ["id", "pres_time"])
+    env = parse_envelopes(log, envelope_schema(row_fields(PRESCRIPTION_ROW, ["id", "pres_time"])))
     return env.where(
         insert_images()
         & (F.col("env.source.table") == shard)
@@ -283,7 +288,14 @@ _DECODE_FIELDS = ["id", "org_code", "pres_time", "handle_status", "updated_last"
 
 
 def _decoded_prescriptions(spark: SparkSession, tables: str) -> DataFrame:
-    env = _parsed(spark, tables, "rx_log", PRESCRIPTION_ROW, _DECODE_FIELDS, source_ddl="table STRING")
+    return prescription_changes_of(read_table(spark, tables, "rx_log"))
+
+
+def prescription_changes_of(log: DataFrame) -> DataFrame:
+    """Usable prescription changes of a log (batch or stream): ``seq``,
+    ``op``, ``source_table``, ``change_ts`` and ``img``, the image the
+    operation needs (``before`` for deletes, else ``after``)."""
+    env = parse_envelopes(log, envelope_schema(row_fields(PRESCRIPTION_ROW, _DECODE_FIELDS), source_ddl="table STRING"))
     image = F.when(F.col("env.op") == "d", F.col("env.before")).otherwise(F.col("env.after"))
     return env.where((F.col("status") == "ok") & needed_image_present()).select(
         "seq",
@@ -325,6 +337,17 @@ def log_rejects(spark: SparkSession, tables: str, log: str = "rx_log") -> DataFr
     )
 
 
+def metric_rejects_of(log: DataFrame, date_field: str, row_schema: str = PRESCRIPTION_ROW) -> DataFrame:
+    """Quarantine of a metric job: messages that are unreadable, and inserts
+    whose business time ``date_field`` is missing or not a number, with
+    ``seq``, the raw text and a ``reason``."""
+    env = parse_envelopes(log, envelope_schema(row_fields(row_schema, [date_field])))
+    unreadable = (F.col("status") == "unreadable") | ((F.col("status") == "ok") & ~needed_image_present())
+    undated = (F.col("status") == "ok") & insert_images() & F.col(f"env.after.{date_field}").isNull()
+    reason = F.when(unreadable, F.lit("unreadable")).when(undated, F.lit("undated"))
+    return env.select("seq", "value", reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
 def changelog_rejects(spark: SparkSession, tables: str, logs=("rx_log", "visit_log", "doctor_log")) -> DataFrame:
     """Quarantine of every change log: ``(log, seq, value)``."""
     parts = [log_rejects(spark, tables, log).select(F.lit(log).alias("log"), "seq", "value") for log in logs]
@@ -344,12 +367,16 @@ def prescription_inserts(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def prescription_current_state(spark: SparkSession, tables: str) -> DataFrame:
-    """Mirror of the prescription table: the latest change per id, deletes removed."""
-    changes = _decoded_prescriptions(spark, tables).where(F.col("img.id").isNotNull())
-    latest = changes.groupBy(F.col("img.id").alias("id")).agg(
-        F.max_by(F.struct("seq", "op", "img"), F.col("seq")).alias("last")
-    )
+def prescription_mirror_rows(changes: DataFrame) -> DataFrame:
+    """Latest change per id of decoded changes: ``(id, last)`` with ``last`` a
+    struct of ``seq``, ``op`` and ``img``. Applying it to a mirror keyed by id
+    (newest ``seq`` wins, deletes remove) is idempotent."""
+    keyed = changes.where(F.col("img.id").isNotNull())
+    return keyed.groupBy(F.col("img.id").alias("id")).agg(F.max_by(F.struct("seq", "op", "img"), F.col("seq")).alias("last"))
+
+
+def prescription_mirror_view(latest: DataFrame) -> DataFrame:
+    """The mirror's rows from latest changes per id: deletes drop the id."""
     return latest.where(F.col("last.op") != "d").select(
         "id",
         F.col("last.seq").alias("last_seq"),
@@ -360,6 +387,11 @@ def prescription_current_state(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def prescription_current_state(spark: SparkSession, tables: str) -> DataFrame:
+    """Mirror of the prescription table: the latest change per id, deletes removed."""
+    return prescription_mirror_view(prescription_mirror_rows(_decoded_prescriptions(spark, tables)))
+
+
 def prescription_status_by_org(spark: SparkSession, tables: str) -> DataFrame:
     """Current prescriptions per organisation and handling status, from the
     mirror of the prescription table (deleted prescriptions excluded)."""

@@ -74,6 +74,13 @@ def word_count(spark: SparkSession, tables: str) -> DataFrame:
     return tokens.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
+def word_count_of_text(spark: SparkSession, path: str) -> DataFrame:
+    """Word counts over the lines of a text file or folder, tokens as in
+    :func:`word_count`."""
+    lines = L.read_lines(spark, path).select(F.monotonically_increasing_id().alias("seq"), F.col("value").alias("line"))
+    return L.words(lines).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+
+
 def running_word_count(spark: SparkSession, tables: str) -> DataFrame:
     """A count after every occurrence of a word, in (seq, position) order."""
     tokens = L.words(_feed(spark, tables, "words").select("seq", "line"))

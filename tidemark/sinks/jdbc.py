@@ -98,3 +98,34 @@ def upsert_each_batch(url: str, table: str, keys: Sequence[str], props: dict[str
         jdbc_upsert(batch, url, table, keys, props)
 
     return write
+
+
+def jdbc_merge_changes(
+    df: DataFrame,
+    url: str,
+    table: str,
+    keys: Sequence[str],
+    columns: Sequence[str],
+    props: dict[str, str] | None = None,
+    batch_size: int = 1_000,
+) -> None:
+    """Apply the newest change per key to a mirror table: ``df`` holds
+    ``keys``, ``columns``, ``last_seq`` and ``op``. A delete removes the row; any
+    other change updates it when newer than what the row holds, or inserts it.
+    Older or replayed changes leave the table unchanged."""
+    props = props or {}
+    staging = f"{table}_stage_{uuid.uuid4().hex[:12]}"
+    df.write.jdbc(url, staging, mode="errorifexists", properties=dict(props, batchsize=str(batch_size)))
+    on = " AND ".join(f"t.{k} = s.{k}" for k in keys)
+    cols = [*keys, *columns, "last_seq"]
+    sets = ", ".join(f"{c} = s.{c}" for c in [*columns, "last_seq"])
+    sql = (
+        f"MERGE INTO {table} t USING {staging} s ON {on} "
+        f"WHEN MATCHED AND s.op = 'd' AND s.last_seq > t.last_seq THEN DELETE "
+        f"WHEN MATCHED AND s.op <> 'd' AND s.last_seq > t.last_seq THEN UPDATE SET {sets} "
+        f"WHEN NOT MATCHED AND s.op <> 'd' THEN INSERT ({', '.join(cols)}) VALUES ({', '.join('s.' + c for c in cols)})"
+    )
+    try:
+        _execute(df.sparkSession, url, [sql], props)
+    finally:
+        _execute(df.sparkSession, url, [f"DROP TABLE {staging}"], props)

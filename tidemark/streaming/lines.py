@@ -28,3 +28,27 @@ def start_parsing(
         .trigger(**(trigger or {"processingTime": "1 second"}))
         .start()
     )
+
+
+def start_side_output(
+    rows: DataFrame,
+    predicate,
+    main_path: str,
+    side_path: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Every row to ``main_path`` and the rows matching ``predicate`` to
+    ``side_path`` (for example readings below 32 degrees), both written from
+    one read of each micro-batch."""
+    from pyspark.sql import functions as F
+
+    def split(batch: DataFrame):
+        return batch, batch.where(F.coalesce(predicate, F.lit(False)))
+
+    return (
+        rows.writeStream.foreachBatch(split_writer(split, [main_path, side_path]))
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or {"processingTime": "1 second"}))
+        .start()
+    )

@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.operators.metrics import METRIC_COLUMNS, approx_distinct
-from tidemark.plans.changelog_jobs import doctor_inserts_of, prescription_inserts_of, visit_inserts_of
-from tidemark.sources.changelog import epoch_to_date_text
+from tidemark.plans.changelog_jobs import doctor_inserts_of, metric_rejects_of, prescription_inserts_of, visit_inserts_of
+from tidemark.sources.changelog import DOCTOR_ROW, PRESCRIPTION_ROW, VISIT_ROW, epoch_to_date_text
 
 TOTAL_KEYS = ("business_date", "business_type", "target_type", "target_name")
 ORG_KEYS = ("business_date", "business_type", "org_code", "target_type", "target_name")
@@ -39,14 +39,26 @@ class MetricSpec:
     ids: tuple[str, ...]
     total_name: str
     org_name: str
+    date_field: str
+    row_schema: str
     total_includes_org: bool = False
     drop_null_ids: bool = True
 
 
-PRESCRIPTION = MetricSpec("prescription", prescription_inserts_of, ("id",), "prescription_cnt_1d", "prescription_org_cnt_1d")
-THERAPY = MetricSpec("therapy", visit_inserts_of, ("id",), "therapy_cnt_1d", "therapy_org_cnt_1d")
+PRESCRIPTION = MetricSpec(
+    "prescription", prescription_inserts_of, ("id",), "prescription_cnt_1d", "prescription_org_cnt_1d", "pres_time", PRESCRIPTION_ROW
+)
+THERAPY = MetricSpec("therapy", visit_inserts_of, ("id",), "therapy_cnt_1d", "therapy_org_cnt_1d", "visit_time", VISIT_ROW)
 DOCTOR = MetricSpec(
-    "doctor", doctor_inserts_of, ("in_doc_code",), "doctor_cnt_1d", "doctor_org_cnt_1d", total_includes_org=True, drop_null_ids=False
+    "doctor",
+    doctor_inserts_of,
+    ("in_doc_code",),
+    "doctor_cnt_1d",
+    "doctor_org_cnt_1d",
+    "hos_opinion_date",
+    DOCTOR_ROW,
+    total_includes_org=True,
+    drop_null_ids=False,
 )
 
 
@@ -100,8 +112,11 @@ def start_metric_job(
     write_org: Callable[[DataFrame, int], None],
     trigger: dict | None = None,
     approximate: bool = False,
+    rejects_path: str | None = None,
 ) -> list[StreamingQuery]:
-    """Start the two queries of a metric; ``trigger`` defaults to every 10 s."""
+    """Start the two queries of a metric; ``trigger`` defaults to every 10 s.
+    With ``rejects_path`` a third query appends the quarantined messages
+    (unreadable or undated) there, exactly once, through the file sink."""
     totals, per_org = metric_streams(log, spec, approximate)
     trigger = trigger or {"processingTime": "10 seconds"}
     queries = []
@@ -114,6 +129,14 @@ def start_metric_job(
             .start()
         )
         queries.append(q)
+    if rejects_path:
+        rejects = metric_rejects_of(log, spec.date_field, spec.row_schema)
+        queries.append(
+            rejects.writeStream.format("parquet")
+            .option("checkpointLocation", f"{checkpoint_root.rstrip('/')}/{spec.business_type}_rejects")
+            .trigger(**trigger)
+            .start(rejects_path)
+        )
     return queries
 
 
@@ -157,3 +180,14 @@ def arrival_day_stream(log: DataFrame, offset_hours: int = 8) -> DataFrame:
     counted = deduped.groupBy("w", "business_date").agg(F.count(F.lit(1)).alias("distinct_ids"))
     local_day = epoch_to_date_text(F.unix_millis(F.col("w.start")) + F.lit(offset_hours * 3_600_000))
     return counted.select(local_day.alias("arrival_day"), "business_date", "distinct_ids")
+
+
+def today_count_stream(log: DataFrame, as_of_date: str) -> DataFrame:
+    """Distinct prescriptions dated ``as_of_date`` in that month's shard, as a
+    streaming aggregate for update mode: late messages for the day count
+    whenever they arrive, and a restarted query keeps the ids it has seen."""
+    from tidemark.plans.changelog_jobs import today_rows_of
+
+    stamp = as_of_date.replace("-", "")
+    ids = today_rows_of(log, as_of_date).where(F.col("id").isNotNull()).dropDuplicates(["id"])
+    return ids.groupBy(F.lit(stamp).alias("date")).agg(F.count(F.lit(1)).alias("today_pre_count")).select("today_pre_count", "date")
