@@ -31,7 +31,8 @@ def add_calendar_columns(df: DataFrame, ts: str, ts_ms: str, as_of: str, offset_
     """Add day bounds, month, next day, whole days to ``as_of`` and the epoch
     milliseconds of ``as_of``'s local midnight for wall-clock column ``ts``
     (``TIMESTAMP_NTZ``, with ``ts_ms`` its epoch-ms form)."""
-    day_start = F.date_trunc("DAY", F.col(ts))
+    # Midnight as a wall-clock value: date_trunc would return a zoned timestamp.
+    day_start = F.to_date(F.col(ts)).cast("timestamp_ntz")
     return df.select(
         "*",
         day_start.alias(f"{prefix}day_start"),
