@@ -313,3 +313,15 @@ def test_scan_ranges_stay_balanced_with_an_outlier(spark):
         .groupBy("b").count().collect()
     )
     assert max(r["count"] for r in sizes) < 2 * 10_001 / 16
+
+
+def test_shard_layout_prunes_to_the_current_month(spark, sf01, tmp_path):
+    from tidemark.plans import changelog_jobs as C
+    from tidemark.sources.changelog import write_log_by_shard
+
+    folder = str(tmp_path / "rx_by_shard")
+    write_log_by_shard(spark.read.parquet(f"{sf01}/rx_log.parquet"), folder)
+    df = C.today_prescription_count_from_shards(spark, folder)
+    assert df.collect() == C.today_prescription_count(spark, sf01).collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(shard" in plan and "prescription_202402" in plan

@@ -39,6 +39,7 @@ from tidemark.sources.changelog import (
     iso_instant,
     needed_image_present,
     parse_envelopes,
+    read_log_shards,
     row_fields,
 )
 from tidemark.sources.tables import read_table
@@ -224,6 +225,21 @@ def today_prescription_count(spark: SparkSession, tables: str, as_of_date: str =
     )
 
 
+def today_prescription_count_from_shards(spark: SparkSession, shard_folder: str, as_of_date: str = "2024-02-05") -> DataFrame:
+    """:func:`today_prescription_count` over a log laid out by
+    :func:`tidemark.sources.changelog.write_log_by_shard`: only the current
+    month's shard folder is read."""
+    day = _dt.date.fromisoformat(as_of_date)
+    log = read_log_shards(spark, shard_folder, [f"{RX_SHARD_PREFIX}{day:%Y%m}"])
+    stamp = as_of_date.replace("-", "")
+    return (
+        today_rows_of(log, as_of_date)
+        .groupBy(F.lit(stamp).alias("date"))
+        .agg(F.count_distinct("id").alias("today_pre_count"))
+        .select("today_pre_count", "date")
+    )
+
+
 def today_prescription_count_approx(
     spark: SparkSession, tables: str, as_of_date: str = "2024-02-05", lg_k: int = 16
 ) -> DataFrame:

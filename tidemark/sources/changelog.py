@@ -215,3 +215,24 @@ def normalize_times(
     for c in instants:
         out = out.withColumn(c, epoch_to_wall_clock(F.unix_millis(iso_instant(F.col(c))) + F.lit(offset_hours * 3_600_000)))
     return out
+
+
+def write_log_by_shard(log: DataFrame, path: str, max_rows_per_file: int | None = None) -> None:
+    """Write a change log to a new folder partitioned by its source table
+    (``shard=...``), so jobs that need some shards read only their folders.
+
+    Only ``source.table`` is parsed; the message text is kept as it is.
+    Within each shard, rows are clustered by ``seq`` for range pruning.
+    """
+    shard = F.from_json(F.col("value"), "source STRUCT<table: STRING>")["source"]["table"]
+    laid = log.select("seq", "msg_key", "value", "broker_ts", F.coalesce(shard, F.lit("__unknown__")).alias("shard"))
+    writer = laid.repartition("shard").sortWithinPartitions("seq").write.mode("errorifexists").partitionBy("shard")
+    if max_rows_per_file:
+        writer = writer.option("maxRecordsPerFile", max_rows_per_file)
+    writer.parquet(path)
+
+
+def read_log_shards(spark, path: str, shards: Sequence[str]) -> DataFrame:
+    """The messages of ``shards`` from a folder written by
+    :func:`write_log_by_shard`; the filter prunes the other partitions."""
+    return spark.read.parquet(path).where(F.col("shard").isin(*shards)).drop("shard")
