@@ -428,3 +428,29 @@ def test_word_count_of_text_files(spark, tmp_path):
     (folder / "b.txt").write_text("hello java\n")
     got = {r.word: r["count"] for r in word_count_of_text(spark, str(folder)).collect()}
     assert got == {"hello": 3, "spark": 1, "world": 1, "java": 1}
+
+
+def _views_with_flush(spark, sf01, tmp_path):
+    views = spark.read.parquet(os.path.join(sf01, "page_views.parquet"))
+    far = views.agg(F.max("ts")).first()[0] + 30 * 86_400_000
+    # A made-up view of an unused user far in the future moves the watermark past every real window.
+    flush = views.limit(1).withColumn("user", F.lit("__flush__")).withColumn("seq", F.lit(2**62).cast("long")).withColumn("ts", F.lit(far).cast("long"))
+    return _stream_table(spark, sf01, "page_views", tmp_path, "seq", extra=flush), far
+
+
+def test_unique_visitors_stream_equals_batch(spark, sf01, tmp_path):
+    from tidemark.plans.window_jobs import window_unique_visitors
+
+    stream, far = _views_with_flush(spark, sf01, tmp_path)
+    got = _collect_stream(SW.window_unique(stream, "user", "ts", 10_000, delay_ms=4 * 3_600_000), "unique_stream", tmp_path)
+    got = got.where(F.col("window_start") < far - 10_000)
+    assert rows_of_spark(got) == rows_of_spark(window_unique_visitors(spark, sf01))
+
+
+def test_views_per_visitor_stream_equals_batch(spark, sf01, tmp_path):
+    from tidemark.plans.window_jobs import views_per_visitor
+
+    stream, far = _views_with_flush(spark, sf01, tmp_path)
+    got = _collect_stream(SW.views_per_visitor(stream, "user", "ts", 10_000, 2_000, delay_ms=4 * 3_600_000), "vpv_stream", tmp_path)
+    got = got.where(F.col("window_start") < far - 10_000)
+    assert rows_of_spark(got) == rows_of_spark(views_per_visitor(spark, sf01))
