@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.asof import as_of_join
-from tidemark.operators.scan import Measure, prefix_scan
+from tidemark.operators.scan import Measure, order_splits, prefix_scan
 
 # Folds one run of non-falling readings, in arrival order, into the times of
 # the alerts its timers raise. State: the pending timer's due time (or null)
@@ -45,13 +45,21 @@ def sustained_rise_alerts(df: DataFrame, key: str, value: str, time: str, seq: s
     of the next run that can still fire the last timer).
     """
     rows = df.where(F.col(value).isNotNull()).select(key, value, time, seq)
+    splits = order_splits(rows, seq)
     prev = prefix_scan(
-        rows, [Measure("__prev", "max", F.struct(F.col(seq).alias("s"), F.col(value).alias("v")))], [seq], [key], inclusive=False
+        rows,
+        [Measure("__prev", "max", F.struct(F.col(seq).alias("s"), F.col(value).alias("v")))],
+        [seq],
+        [key],
+        inclusive=False,
+        splits=splits,
     )
     flagged = prev.withColumn("__rise", F.coalesce(F.col(value) > F.col("__prev.v"), F.lit(False))).withColumn(
         "__fall", F.coalesce(F.col(value) < F.col("__prev.v"), F.lit(False))
     )
-    runs = prefix_scan(flagged, [Measure("__run", "sum", F.col("__fall").cast("int"))], [seq], [key], materialize=True)
+    runs = prefix_scan(
+        flagged, [Measure("__run", "sum", F.col("__fall").cast("int"))], [seq], [key], materialize=True, splits=splits
+    )
     per_run = runs.groupBy(key, "__run").agg(
         F.array_sort(F.collect_list(F.struct(F.col(seq).alias("s"), F.col(time).cast("long").alias("ts"), F.col("__rise").alias("rise")))).alias("events"),
     )

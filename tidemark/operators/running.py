@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.scan import Measure, prefix_scan
+from tidemark.operators.scan import Measure, order_splits, prefix_scan
 
 
 def running_sum(df: DataFrame, key: str, col: str, seq: str, out: str = "sum_so_far") -> DataFrame:
@@ -53,12 +53,14 @@ def running_leader(df: DataFrame, key: str, seq: str) -> DataFrame:
     leader is the prefix maximum of ``(count so far, seq, key)`` over all rows,
     computed with a global two-level scan.
     """
-    counted = running_count(df, key, seq, "__count")
+    splits = order_splits(df, seq)
+    counted = prefix_scan(df, [Measure("__count", "count", F.lit(1))], [seq], [key], splits=splits)
     lead = prefix_scan(
         counted,
         [Measure("__lead", "max", F.struct(F.col("__count").alias("n"), F.col(seq).alias("s"), F.col(key).alias("k")))],
         [seq],
         materialize=True,
+        splits=splits,
     )
     return lead.select(
         *df.columns,

@@ -93,6 +93,12 @@ def _bucket_splits(df: DataFrame, col: str, buckets: int, bounds: tuple | None)
     return [float("-inf"), *sorted(set(inner)), float("inf")]
 
 
+def order_splits(df: DataFrame, col: str, buckets: int | None = None) -> list[float] | None:
+    """Quantile split points of ``col`` for :func:`prefix_scan`, to share
+    between scans over the same order."""
+    return _bucket_splits(df, col, buckets or _default_buckets(df), None)
+
+
 def prefix_scan(
     df: DataFrame,
     measures: Sequence[Measure],
@@ -102,6 +108,7 @@ def prefix_scan(
     buckets: int | None = None,
     bounds: tuple | None = None,
     materialize: bool = False,
+    splits: list[float] | None = None,
 ) -> DataFrame:
     """Add one column per measure: its aggregate over the rows of the same
     ``partition_by`` key that come before the row in ``order_by`` order, the
@@ -116,14 +123,17 @@ def prefix_scan(
     that column), so they hold similar row counts. ``bounds=(lo, hi)`` uses
     equal-width ranges instead, with no pass.
     ``materialize`` checkpoints ``df`` first (to ``spark.checkpoint.dir``), so a
-    costly input is computed once rather than once per branch.
+    costly input is computed once rather than once per branch. ``splits``
+    (from :func:`order_splits`) reuses ranges computed for an earlier scan
+    over the same order column.
     """
     if materialize:
         checkpoint_dir(df.sparkSession)
         df = df.checkpoint(eager=True)
     buckets = buckets or _default_buckets(df)
     first = order_by[0]
-    splits = _bucket_splits(df, first, buckets, bounds)
+    if splits is None:
+        splits = _bucket_splits(df, first, buckets, bounds)
     if splits is None:
         return df.select("*", *[F.lit(None).cast("long").alias(m.name) for m in measures])
     if len(splits) < 3:
