@@ -129,11 +129,25 @@ def test_latest_lookup_stream_equals_batch(spark, sf01, tmp_path):
 
 def test_transaction_alert_stream_equals_batch(spark, sf01, tmp_path):
     from tidemark.plans.stream_jobs import transaction_alerts
-    from tidemark.streaming.stateful import transaction_alert_stream
+    from tidemark.streaming.stateful import account_state_stream, transaction_alert_stream
 
     stream = _stream_table(spark, sf01, "card_txns", tmp_path, "txn_id")
     got = _collect_stream(transaction_alert_stream(stream), "txn_alert_stream", tmp_path)
     assert rows_of_spark(got) == rows_of_spark(transaction_alerts(spark, sf01))
+    path = str(tmp_path / "accounts")
+    q = (
+        account_state_stream(stream)
+        .writeStream.outputMode("update")
+        .foreachBatch(M.versioned_table_writer(path))
+        .option("checkpointLocation", str(tmp_path / "ckpt-accounts"))
+        .trigger(availableNow=True)
+        .start()
+    )
+    _run([q])
+    got_state = M.current_rows(spark, path, ("account_id",), ("account_id", "transactions", "last_ts"))
+    txns = spark.read.parquet(os.path.join(sf01, "card_txns.parquet"))
+    want = txns.groupBy("account_id").agg(F.count(F.lit(1)).alias("transactions"), F.max("ts").alias("last_ts"))
+    assert rows_of_spark(got_state) == rows_of_spark(want)
 
 
 def test_line_parsing_stream_quarantines(spark, sf01, tmp_path):

@@ -163,30 +163,22 @@ def latest_lookup_stream(facts: DataFrame, versions: DataFrame, drop_misses: boo
     )
 
 
-class AccountAlertProcessor(StatefulProcessor):
-    """Per account: count the transactions seen (kept across restarts) and
-    emit one alert per transaction, carrying the account id."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.seen = handle.getValueState("seen", "n LONG")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        df = _ordered(rows, "txn_id")
-        n = self.seen.get()[0] if self.seen.exists() else 0
-        self.seen.update((int(n) + len(df),))
-        txn = df["txn_id"] if "txn_id" in df else pd.Series([], dtype="int64")
-        yield pd.DataFrame({"txn_id": pd.Series(txn.to_numpy(), dtype="int64"), "account_id": pd.Series([key[0]] * len(df), dtype="int64")})
-
-    def close(self) -> None:
-        pass
-
-
-def transaction_alert_stream(txns: DataFrame) -> DataFrame:
-    """Stream form of ``transaction_alerts``."""
-    use_rocksdb_state(txns.sparkSession)
-    return txns.select("account_id", "txn_id").groupBy("account_id").transformWithStateInPandas(
-        AccountAlertProcessor(), "txn_id LONG, account_id LONG", "append", "None"
-    )
+def transaction_alert_stream(txns: DataFrame, predicate=None) -> DataFrame:
+    """Stream form of ``transaction_alerts``: one alert per transaction that
+    matches ``predicate`` (every one by default). The alert needs no state,
+    so it is a filter and a hot account spreads over all tasks; the
+    per-account state lives in :func:`account_state_stream`."""
+    if predicate is not None:
+        txns = txns.where(predicate)
+    return txns.select("txn_id", "account_id")
+
+
+def account_state_stream(txns: DataFrame) -> DataFrame:
+    """Per-account state kept across micro-batches and restarts in the
+    checkpoint: transactions seen and the latest event time, as a streaming
+    aggregate for update mode. Partial aggregation before the shuffle keeps a
+    hot account to one row per task."""
+    return txns.groupBy("account_id").agg(F.count(F.lit(1)).alias("transactions"), F.max("ts").alias("last_ts"))
 
 
 class FollowupProcessor(StatefulProcessor):
