@@ -468,3 +468,25 @@ def test_views_per_visitor_stream_equals_batch(spark, sf01, tmp_path):
     got = _collect_stream(SW.views_per_visitor(stream, "user", "ts", 10_000, 2_000, delay_ms=4 * 3_600_000), "vpv_stream", tmp_path)
     got = got.where(F.col("window_start") < far - 10_000)
     assert rows_of_spark(got) == rows_of_spark(views_per_visitor(spark, sf01))
+
+
+def test_latest_lookup_batches_equal_batch(spark, sf01, tmp_path):
+    from tidemark.plans.line_jobs import city_lookup_latest
+    from tidemark.sources import lines as L
+    from tidemark.streaming.lookups import start_latest_lookup
+    from tidemark.streaming.outputs import read_unique
+
+    stream = _stream_table(spark, sf01, "raw_lines", tmp_path, "seq", n_parts=5).where("feed IN ('users', 'cities')")
+    out = str(tmp_path / "latest_b")
+    q = start_latest_lookup(
+        stream,
+        lambda b: L.parse_users(b.where("feed = 'users'").select("seq", "line"))[0],
+        lambda b: L.parse_cities(b.where("feed = 'cities'").select("seq", "line"))[0],
+        out,
+        str(tmp_path / "latest_state"),
+        str(tmp_path / "ckpt-latest-b"),
+        trigger={"availableNow": True},
+    )
+    _run([q])
+    got = read_unique(spark, out, ["seq"]).select("seq", "name", "city_id", "city_name")
+    assert rows_of_spark(got) == rows_of_spark(city_lookup_latest(spark, sf01))

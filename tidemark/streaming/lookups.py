@@ -95,3 +95,58 @@ def start_signal_alerts(
         .trigger(**(trigger or {"processingTime": "1 second"}))
         .start()
     )
+
+
+def start_latest_lookup(
+    lines: DataFrame,
+    parse_facts: Callable[[DataFrame], DataFrame],
+    parse_versions: Callable[[DataFrame], DataFrame],
+    out_path: str,
+    state_path: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Enrich each fact line with the latest version that arrived before it,
+    over one stream carrying both kinds of lines (``seq`` order).
+
+    Per micro-batch the facts ``(seq, name, city_id)`` are matched against
+    the versions ``(seq, city_id, city_name)`` of the batch plus the latest
+    version per key carried from earlier batches, with the parallel as-of
+    scan, so a hot key is spread over tasks; a miss gives ''. The carried
+    state holds one row per key, stored per batch id under ``state_path``.
+    """
+    from pyspark.errors import AnalysisException
+
+    from tidemark.operators.asof import as_of_join
+
+    spark = lines.sparkSession
+
+    def carried(batch_id: int) -> DataFrame | None:
+        try:
+            written = spark.read.parquet(state_path)
+        except AnalysisException:
+            return None
+        last = written.where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
+        return None if last is None else written.where(F.col("batch_id") == last).drop("batch_id")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            facts = parse_facts(batch).select("seq", "name", "city_id")
+            versions = parse_versions(batch).select(F.col("seq").alias("v_seq"), "city_id", "city_name")
+            before = carried(batch_id)
+            if before is not None:
+                versions = before.select("v_seq", "city_id", "city_name").unionByName(versions)
+            matched = as_of_join(facts, versions, ["city_id"], "seq", "v_seq", "v_seq", ["city_name"], strict=True)
+            append_batch(matched.withColumn("city_name", F.coalesce("city_name", F.lit(""))), out_path, batch_id)
+            latest = versions.groupBy("city_id").agg(F.max(F.struct("v_seq", "city_name")).alias("__l"))
+            append_batch(latest.select("city_id", "__l.v_seq", "__l.city_name"), state_path, batch_id)
+        finally:
+            batch.unpersist()
+
+    return (
+        lines.writeStream.foreachBatch(write)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or {"processingTime": "1 second"}))
+        .start()
+    )
