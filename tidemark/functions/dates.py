@@ -44,6 +44,17 @@ def add_calendar_columns(df: DataFrame, ts: str, ts_ms: str, as_of: str, offset_
     )
 
 
-def parse_any_format(text: Column, formats: tuple[str, ...] = ("yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd'T'HH:mm:ss", "yyyy/MM/dd HH:mm:ss", "yyyy-MM-dd", "yyyyMMdd", "yyyy/MM/dd")) -> Column:
+# Input formats tried, in order, when the format of a date text is unknown.
+GUESSED_FORMATS = (
+    "yyyy-MM-dd HH:mm:ss",
+    "yyyy-MM-dd'T'HH:mm:ss",
+    "yyyy/MM/dd HH:mm:ss",
+    "yyyy-MM-dd",
+    "yyyyMMdd",
+    "yyyy/MM/dd",
+)
+
+
+def parse_any_format(text: Column, formats: tuple[str, ...] = GUESSED_FORMATS) -> Column:
     """A wall-clock timestamp from text in the first of ``formats`` that parses."""
     return F.coalesce(*[F.try_to_timestamp(text, F.lit(f)).cast("timestamp_ntz") for f in formats])

@@ -61,7 +61,9 @@ def sustained_rise_alerts(df: DataFrame, key: str, value: str, time: str, seq: s
         flagged, [Measure("__run", "sum", F.col("__fall").cast("int"))], [seq], [key], materialize=True, splits=splits
     )
     per_run = runs.groupBy(key, "__run").agg(
-        F.array_sort(F.collect_list(F.struct(F.col(seq).alias("s"), F.col(time).cast("long").alias("ts"), F.col("__rise").alias("rise")))).alias("events"),
+        F.array_sort(
+            F.collect_list(F.struct(F.col(seq).alias("s"), F.col(time).cast("long").alias("ts"), F.col("__rise").alias("rise")))
+        ).alias("events"),
     )
     starts = per_run.select(
         F.col(key).alias("__k"), (F.col("__run") - 1).alias("__prev_run"), F.col("events")[0]["ts"].alias("next_ts")
@@ -88,9 +90,15 @@ def gate_by_control(
     opens = cmds.select(key, F.col(ts).alias("__t"), F.lit(0).alias("__kind"))
     closes = cmds.select(key, (F.col(ts) + F.col(duration)).alias("__t"), F.lit(1).alias("__kind"))
     control = opens.unionByName(closes).select(
-        key, "__t", "__kind", F.lit(None).cast("long").alias("__seq"), F.lit(None).cast(readings.select(F.struct(*readings.columns)).schema[0].dataType).alias("__row")
+        key,
+        "__t",
+        "__kind",
+        F.lit(None).cast("long").alias("__seq"),
+        F.lit(None).cast(readings.select(F.struct(*readings.columns)).schema[0].dataType).alias("__row"),
+    )
+    reads = readings.select(
+        key, F.col(ts).alias("__t"), F.lit(2).alias("__kind"), F.col(seq).alias("__seq"), F.struct(*readings.columns).alias("__row")
     )
-    reads = readings.select(key, F.col(ts).alias("__t"), F.lit(2).alias("__kind"), F.col(seq).alias("__seq"), F.struct(*readings.columns).alias("__row"))
     both = control.unionByName(reads)
     last = F.when(F.col("__kind") < 2, F.struct(F.col("__t").alias("t"), F.col("__kind").alias("kind")))
     scanned = prefix_scan(both, [Measure("__last", "max", last)], ["__t", "__kind", "__seq"], [key])

@@ -37,7 +37,8 @@ def build_hierarchy(edges: DataFrame, name: str = "name", parent: str = "parent"
         )
         SELECT DISTINCT path, node, root,
                CASE WHEN depth > {max_depth}
-                    THEN raise_error(concat('hierarchy deeper than max_depth {max_depth}: ', array_join(slice(path, 1, 5), ' > '), ' > ...'))
+                    THEN raise_error(concat('hierarchy deeper than max_depth {max_depth}: ',
+                                            array_join(slice(path, 1, 5), ' > '), ' > ...'))
                     ELSE depth END AS depth
         FROM h
         """,

@@ -177,7 +177,12 @@ def snapshot_as_changes(snapshot: DataFrame, table: str, seq_col: str | None = N
         F.lit(',"snapshot":"true"},"op":"r","ts_ms":0}'),
     )
     seq = F.col(seq_col).cast("long") if seq_col else F.lit(None).cast("long")
-    return snapshot.select(seq.alias("seq"), F.lit(None).cast("string").alias("msg_key"), value.alias("value"), F.lit(None).cast("timestamp").alias("broker_ts"))
+    return snapshot.select(
+        seq.alias("seq"),
+        F.lit(None).cast("string").alias("msg_key"),
+        value.alias("value"),
+        F.lit(None).cast("timestamp").alias("broker_ts"),
+    )
 
 
 def read_changelog(log: DataFrame, snapshot: DataFrame | None = None, table: str | None = None) -> DataFrame:

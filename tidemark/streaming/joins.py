@@ -16,6 +16,18 @@ from tidemark.streaming.stateful import _ordered, _text, use_rocksdb_state
 _OUT = "seq LONG, user_name STRING, city_id INT, ts LONG, city_name STRING"
 
 
+def _empty_output() -> pd.DataFrame:
+    return pd.DataFrame(
+        {
+            "seq": pd.Series([], dtype="int64"),
+            "user_name": _text([]),
+            "city_id": pd.Series([], dtype="int32"),
+            "ts": pd.Series([], dtype="int64"),
+            "city_name": _text([]),
+        }
+    )
+
+
 class TemporalJoinProcessor(StatefulProcessor):
     """Per key: keep versions ``(ts, seq, name)`` and buffer facts until the
     event-time watermark passes them; then answer each fact with the version
@@ -50,7 +62,7 @@ class TemporalJoinProcessor(StatefulProcessor):
         self.facts.clear()
         if facts:
             self.facts.put(facts)
-        yield pd.DataFrame({"seq": pd.Series([], dtype="int64"), "user_name": _text([]), "city_id": pd.Series([], dtype="int32"), "ts": pd.Series([], dtype="int64"), "city_name": _text([])})
+        yield _empty_output()
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
         watermark = timerValues.getCurrentWatermarkInMs()

@@ -155,8 +155,13 @@ def latest_lookup_stream(facts: DataFrame, versions: DataFrame, drop_misses: boo
     ``drop_misses`` it is the arrival-time join (``city_join_arrival_time``):
     facts with no version yet are dropped."""
     use_rocksdb_state(facts.sparkSession)
-    tagged = facts.select("city_id", "seq", F.lit(False).alias("is_version"), F.col("name").alias("fact_name"), F.lit(None).cast("string").alias("value")).unionByName(
-        versions.select("city_id", "seq", F.lit(True).alias("is_version"), F.lit(None).cast("string").alias("fact_name"), F.col("city_name").alias("value"))
+    no_text = F.lit(None).cast("string")
+    tagged = facts.select(
+        "city_id", "seq", F.lit(False).alias("is_version"), F.col("name").alias("fact_name"), no_text.alias("value")
+    ).unionByName(
+        versions.select(
+            "city_id", "seq", F.lit(True).alias("is_version"), no_text.alias("fact_name"), F.col("city_name").alias("value")
+        )
     )
     return tagged.groupBy("city_id").transformWithStateInPandas(
         LatestValueProcessor(drop_misses), "seq LONG, name STRING, city_id INT, city_name STRING", "append", "None"
