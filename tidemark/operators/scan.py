@@ -135,7 +135,9 @@ def prefix_scan(
     if splits is None:
         splits = _bucket_splits(df, first, buckets, bounds)
     if splits is None:
-        return df.select("*", *[F.lit(None).cast("long").alias(m.name) for m in measures])
+        # No rows to order: keep the columns and the measures' result types.
+        typed = [F.lit(None).cast(df.select(_agg(m.kind, m.expr)).schema[0].dataType).alias(m.name) for m in measures]
+        return df.select("*", *typed)
     if len(splits) < 3:
         bucketed = df.withColumn(_BUCKET, F.lit(0).cast("long"))
     else:
