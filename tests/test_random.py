@@ -115,3 +115,92 @@ def test_late_revisions_match_sequential(spark, ts, keys):
         for rank, _ in enumerate(late.get(key, []), start=1):
             want.append((key[0], key[1], base + rank, base > 0 or rank > 1))
     assert got == sorted(want)
+
+
+@SETTINGS
+@given(
+    facts=st.lists(st.tuples(st.sampled_from([1, 2]), st.integers(0, 20)), min_size=1, max_size=15),
+    versions=st.lists(st.tuples(st.sampled_from([1, 2, 3]), st.integers(0, 20), st.sampled_from(["x", "y", None])), max_size=15),
+)
+def test_as_of_join_matches_brute_force(spark, facts, versions):
+    from tidemark.operators.asof import as_of_join
+
+    f = spark.createDataFrame([(i, k, t) for i, (k, t) in enumerate(facts)], "seq long, k int, ts long")
+    v = spark.createDataFrame([(k, t, 100 + j, n) for j, (k, t, n) in enumerate(versions)] or [(9, 0, 0, None)], "k int, v_ts long, v_seq long, name string")
+    got = {r.seq: r.name for r in as_of_join(f, v, ["k"], "ts", "v_ts", "v_seq", ["name"]).collect()}
+    for i, (k, t) in enumerate(facts):
+        cands = [(vt, 100 + j, n) for j, (vk, vt, n) in enumerate(versions) if vk == k and vt <= t]
+        assert got[i] == (max(cands)[2] if cands else None)
+
+
+@SETTINGS
+@given(
+    left=st.lists(st.tuples(st.sampled_from(["u", "v"]), st.integers(0, 3000)), min_size=1, max_size=12),
+    right=st.lists(st.tuples(st.sampled_from(["u", "v"]), st.integers(0, 3000)), min_size=1, max_size=12),
+)
+def test_interval_join_matches_brute_force(spark, left, right):
+    from tidemark.operators.joins import join_interval
+
+    l = spark.createDataFrame([(i, k, t) for i, (k, t) in enumerate(left)], "l long, user string, lt long")
+    r = spark.createDataFrame([(j, k, t) for j, (k, t) in enumerate(right)], "r long, user string, rt long")
+    got = sorted((x.l, x.r) for x in join_interval(l, r, ["user"], "lt", "rt", -700, 0).collect())
+    want = sorted((i, j) for i, (k, t) in enumerate(left) for j, (k2, t2) in enumerate(right) if k == k2 and t - 700 <= t2 <= t)
+    assert got == want
+
+
+json_values = st.recursive(
+    st.one_of(st.none(), st.booleans(), st.integers(-1000, 1000), st.text(alphabet="ab.[]\"é ", max_size=4)),
+    lambda children: st.one_of(
+        st.lists(children, max_size=3), st.dictionaries(st.text(alphabet="ab.[]\"k ", min_size=1, max_size=3), children, max_size=3)
+    ),
+    max_leaves=12,
+)
+
+
+@SETTINGS
+@given(docs=st.lists(st.dictionaries(st.text(alphabet="abk.", min_size=1, max_size=3), json_values, min_size=1, max_size=3), min_size=1, max_size=4))
+def test_flatten_then_unflatten_restores_documents(spark, docs):
+    import json
+
+    from tidemark.operators import documents as D
+    from tidemark.plans.document_jobs import unflatten
+
+    # Made-up JSON documents whose keys include dots, brackets and quotes.
+    raw = spark.createDataFrame([(i, json.dumps(d)) for i, d in enumerate(docs)], "doc_id long, body string")
+    parsed = D.parse_documents(raw, "doc_id", "body")[0]
+    rows = D.all_leaves(parsed).select("doc_id", D.render_key(F.col("path")).alias("key"), "value")
+    got = {r.doc_id: json.loads(r.doc) for r in unflatten(rows).collect()}
+    has_leaves = {r.doc_id for r in rows.select("doc_id").distinct().collect()}
+    assert got == {i: d for i, d in enumerate(docs) if i in has_leaves}
+
+
+@SETTINGS
+@given(edges=st.lists(st.tuples(st.sampled_from(list("abcdef")), st.one_of(st.none(), st.sampled_from(list("abcdef") + [""]))), max_size=10))
+def test_hierarchy_matches_breadth_first_walk(spark, edges):
+    import pytest
+
+    from tidemark.operators.hierarchy import build_hierarchy
+
+    pairs = {(n, p) for n, p in edges}
+    children = defaultdict(set)
+    for n, p in pairs:
+        if p is not None:
+            children[p].add(n)
+    frontier = [(n,) for n in {n for n, p in pairs if p is None}]
+    want, too_deep = set(), False
+    while frontier and not too_deep:
+        nxt = []
+        for path in frontier:
+            if len(path) - 1 > 6:
+                too_deep = True
+                break
+            want.add(path)
+            nxt.extend(path + (c,) for c in children.get(path[-1], ()))
+        frontier = nxt
+    df = spark.createDataFrame([(i, n, p) for i, (n, p) in enumerate(edges)] or [(0, None, None)], "seq long, name string, parent string")
+    if too_deep:
+        with pytest.raises(Exception, match="max_depth 6"):
+            build_hierarchy(df, max_depth=6).collect()
+    else:
+        got = {tuple(r.path) for r in build_hierarchy(df, max_depth=6).collect()}
+        assert got == want
