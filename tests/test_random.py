@@ -204,3 +204,31 @@ def test_hierarchy_matches_breadth_first_walk(spark, edges):
     else:
         got = {tuple(r.path) for r in build_hierarchy(df, max_depth=6).collect()}
         assert got == want
+
+
+@SETTINGS
+@given(rows=st.lists(st.tuples(st.sampled_from(["p", "q"]), st.integers(-3000, 25_000)), min_size=1, max_size=25))
+def test_step_window_reports_match_brute_force(spark, rows):
+    from tidemark.operators.windows import cumulative_window, early_and_final
+
+    df = spark.createDataFrame(rows, "url string, ts long")
+    cum = sorted((r.url, r.window_start, r.step_end, r["count"]) for r in cumulative_window(df, "url", "ts", 10_000, 1_000).collect())
+    want_cum = []
+    for url, ws in {(u, t - t % 10_000) for u, t in rows}:
+        ts = [t for u, t in rows if u == url and ws <= t < ws + 10_000]
+        for j in range(1, 11):
+            end = ws + 1000 * j
+            if end > min(ts):
+                want_cum.append((url, ws, end, sum(1 for t in ts if t < end)))
+    assert cum == sorted(want_cum)
+
+    ef = sorted((r.url, r.window_start, r.step_end, r["count"], r.is_final) for r in early_and_final(df, "url", "ts", 5_000, 1_000).collect())
+    want_ef = []
+    for url, ws in {(u, t - t % 5_000) for u, t in rows}:
+        ts = [t for u, t in rows if u == url and ws <= t < ws + 5_000]
+        for j in range(1, 5):
+            end = ws + 1000 * j
+            if any(end - 1000 <= t < end for t in ts):
+                want_ef.append((url, ws, end, sum(1 for t in ts if t < end), False))
+        want_ef.append((url, ws, ws + 5_000, len(ts), True))
+    assert ef == sorted(want_ef)
