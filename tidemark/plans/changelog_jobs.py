@@ -415,6 +415,24 @@ def prescription_status_by_org(spark: SparkSession, tables: str) -> DataFrame:
     return mirror.groupBy("org_code", "handle_status").agg(F.count(F.lit(1)).alias("prescriptions"))
 
 
+def org_daily_change_activity(spark: SparkSession, tables: str, offset_hours: int = 8) -> DataFrame:
+    """Per organisation and local day of the change (the change instant
+    ``ts_ms`` in the UTC+8 business zone): prescription rows read or created,
+    updated and deleted, from the usable change messages (replayed copies
+    once). The organisation is taken from the image the change carries."""
+    changes = _decoded_prescriptions(spark, tables).select(
+        "seq",
+        "op",
+        F.col("img.org_code").alias("org_code"),
+        epoch_to_date_text(F.unix_millis("change_ts") + F.lit(offset_hours * 3_600_000)).alias("change_day"),
+    ).distinct()
+    return changes.groupBy("org_code", "change_day").agg(
+        F.count(F.when(F.col("op").isin("r", "c"), 1)).alias("inserted"),
+        F.count(F.when(F.col("op") == "u", 1)).alias("updated"),
+        F.count(F.when(F.col("op") == "d", 1)).alias("deleted"),
+    )
+
+
 def insert_arrival_delay(spark: SparkSession, tables: str, late_after_hours: int = 1) -> DataFrame:
     """Per business date of the prescription inserts: how many arrived, how
     many reached the log more than ``late_after_hours`` after their business

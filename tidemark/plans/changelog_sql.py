@@ -283,3 +283,12 @@ SELECT business_date, count(*) AS inserts,
        floor(max(epoch_ms(broker_ts) + 28800000 - pres_time_ms) / 3600000)::BIGINT AS max_delay_hours
 FROM d GROUP BY business_date
 """
+
+ORG_DAILY_CHANGE_ACTIVITY_SQL = _with("rx_log", _RX_CHANGES) + """
+, d AS (SELECT DISTINCT seq, op, org_code, strftime(epoch_ms(epoch_ms(change_ts) + 28800000), '%Y-%m-%d') AS change_day FROM typed)
+SELECT org_code, change_day,
+       count(*) FILTER (WHERE op IN ('r', 'c')) AS inserted,
+       count(*) FILTER (WHERE op = 'u') AS updated,
+       count(*) FILTER (WHERE op = 'd') AS deleted
+FROM d GROUP BY org_code, change_day
+"""
