@@ -8,6 +8,11 @@ from collections import Counter
 import pandas as pd
 import pytest
 
+
+@pytest.fixture(params=["sf0.01", "odd"])
+def tables(request, data_root):
+    return os.path.join(data_root, request.param)
+
 from tidemark.plans import document_jobs as J
 
 
@@ -81,35 +86,35 @@ def _keep_list(xs):
     return [_keep_arrays(x) if isinstance(x, dict) else (_keep_list(x) if isinstance(x, list) else x) for x in xs]
 
 
-def test_flatten_api_objects(spark, sf01):
-    got = Counter((r.doc_id, tuple(r.path), _canon(r.value)) for r in J.flatten_api_objects(spark, sf01).collect())
+def test_flatten_api_objects(spark, tables):
+    got = Counter((r.doc_id, tuple(r.path), _canon(r.value)) for r in J.flatten_api_objects(spark, tables).collect())
     want = Counter(
-        (d, p, json.dumps(x, sort_keys=True)) for d, v in _objects(sf01).items() for p, x in _object_leaves(v)
+        (d, p, json.dumps(x, sort_keys=True)) for d, v in _objects(tables).items() for p, x in _object_leaves(v)
     )
     assert got == want
 
 
-def test_flatten_api_indexed(spark, sf01):
-    got = Counter((r.doc_id, r.key, _canon(r.value)) for r in J.flatten_api_indexed(spark, sf01).collect())
-    want = Counter((d, _key(p), json.dumps(x, sort_keys=True)) for d, v in _objects(sf01).items() for p, x in _all_leaves(v))
+def test_flatten_api_indexed(spark, tables):
+    got = Counter((r.doc_id, r.key, _canon(r.value)) for r in J.flatten_api_indexed(spark, tables).collect())
+    want = Counter((d, _key(p), json.dumps(x, sort_keys=True)) for d, v in _objects(tables).items() for p, x in _all_leaves(v))
     assert got == want
 
 
-def test_flatten_keep_arrays(spark, sf01):
-    got = {r.doc_id: json.loads(r.flat) for r in J.flatten_keep_arrays(spark, sf01).collect()}
-    want = {d: _keep_arrays(v if isinstance(v, dict) else {"root": v}) for d, v in _bodies(sf01).items()}
+def test_flatten_keep_arrays(spark, tables):
+    got = {r.doc_id: json.loads(r.flat) for r in J.flatten_keep_arrays(spark, tables).collect()}
+    want = {d: _keep_arrays(v if isinstance(v, dict) else {"root": v}) for d, v in _bodies(tables).items()}
     assert got == want
 
 
-def test_unflatten_restores_documents(spark, sf01):
-    got = {r.doc_id: json.loads(r.doc) for r in J.unflatten_api_docs(spark, sf01).collect()}
-    assert got == _objects(sf01)
+def test_unflatten_restores_documents(spark, tables):
+    got = {r.doc_id: json.loads(r.doc) for r in J.unflatten_api_docs(spark, tables).collect()}
+    assert got == _objects(tables)
 
 
-def test_api_key_tree_edges(spark, sf01):
-    got = {(tuple(r.node_path), r.name, tuple(r.parent_path) if r.parent_path else None) for r in J.api_key_tree_edges(spark, sf01).collect()}
+def test_api_key_tree_edges(spark, tables):
+    got = {(tuple(r.node_path), r.name, tuple(r.parent_path) if r.parent_path else None) for r in J.api_key_tree_edges(spark, tables).collect()}
     want = set()
-    for v in _objects(sf01).values():
+    for v in _objects(tables).values():
         for p, _ in _all_leaves(v):
             keys = tuple(s for s in p if isinstance(s, str))
             for i in range(1, len(keys) + 1):
@@ -117,14 +122,14 @@ def test_api_key_tree_edges(spark, sf01):
     assert got == want
 
 
-def test_api_key_hierarchy_json(spark, sf01):
-    nodes = {tuple(r.node_path) for r in J.api_key_tree_edges(spark, sf01).collect()}
+def test_api_key_hierarchy_json(spark, tables):
+    nodes = {tuple(r.node_path) for r in J.api_key_tree_edges(spark, tables).collect()}
 
     def render(path):
         kids = sorted((n for n in nodes if len(n) == len(path) + 1 and n[: len(path)] == path), key=lambda n: n[-1].encode())
         return {"name": path[-1], "children": [render(k) for k in kids]}
 
-    got = {r.root: json.loads(r.doc) for r in J.api_key_hierarchy_json(spark, sf01).collect()}
+    got = {r.root: json.loads(r.doc) for r in J.api_key_hierarchy_json(spark, tables).collect()}
     assert got == {n[0]: render(n) for n in nodes if len(n) == 1}
 
 
@@ -151,14 +156,14 @@ def _reachable(edges, max_depth=64):
     return out
 
 
-def test_build_hierarchy(spark, sf01):
-    got = Counter((tuple(r.path), r.node, r.root, r.depth) for r in J.build_hierarchy(spark, sf01).collect())
-    want = Counter((p, p[-1], p[0], len(p) - 1) for p in _reachable(_edges(sf01)))
+def test_build_hierarchy(spark, tables):
+    got = Counter((tuple(r.path), r.node, r.root, r.depth) for r in J.build_hierarchy(spark, tables).collect())
+    want = Counter((p, p[-1], p[0], len(p) - 1) for p in _reachable(_edges(tables)))
     assert got == want
 
 
-def test_hierarchy_json(spark, sf01):
-    edges = _edges(sf01)
+def test_hierarchy_json(spark, tables):
+    edges = _edges(tables)
     first = {}
     for s, n, p in zip(edges.seq, edges.name, edges.parent):
         if n is not None:
@@ -171,7 +176,7 @@ def test_hierarchy_json(spark, sf01):
         kids.sort(key=lambda k: (first[(k[-1], k[-2])], k[-1]))
         return {"name": path[-1], "children": [render(k) for k in kids]}
 
-    got = {r.root: json.loads(r.doc) for r in J.hierarchy_json(spark, sf01).collect()}
+    got = {r.root: json.loads(r.doc) for r in J.hierarchy_json(spark, tables).collect()}
     assert got == {p[0]: render(p) for p in paths if len(p) == 1}
 
 
