@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import quality_model, quality_rules, simhash
+from tidemark.llm import language, mixing, quality_model, quality_rules, secrets, simhash
 from tidemark.sources.tables import read_table
 
 
@@ -18,6 +18,16 @@ def _fold(folds: int, chosen: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == chosen, F.lit(False)).alias("held_out")
 
 
+def document_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """Language of every document, learnt from the labelled ones of two folds."""
+    return language.identify(read_table(spark, tables, "documents"), held_out=_fold(3, 1))
+
+
+def document_secrets(spark: SparkSession, tables: str) -> DataFrame:
+    """Credentials in every document."""
+    return secrets.scan_documents(read_table(spark, tables, "documents"))
+
+
 def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     groups = simhash.near_duplicate_groups(read_table(spark, tables, "documents"), shingle=3, radius=3)
@@ -31,6 +41,11 @@ def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     return judged.select("doc_id", *counts, "base_failed", "kept", "distance")
 
 
+def source_mix(spark: SparkSession, tables: str) -> DataFrame:
+    """Words that a weighted mix of the sources takes from every document."""
+    return mixing.mix(read_table(spark, tables, "documents")).drop("source")
+
+
 def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Quality score of every document, learnt from the labelled ones of four folds."""
     docs, labels = read_table(spark, tables, "documents"), read_table(spark, tables, "labels")
