@@ -6,10 +6,13 @@ settings used in production, and returns the full result.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import language, mixing, quality_model, quality_rules, secrets, simhash
+from tidemark.llm import language, mixing, quality_model, quality_rules, secrets, simhash, token_files, warc
+from tidemark.session import scratch_path
 from tidemark.sources.tables import read_table
 
 
@@ -23,6 +26,25 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
     return language.identify(read_table(spark, tables, "documents"), held_out=_fold(3, 1))
 
 
+def token_file_digests(spark: SparkSession, tables: str, end_id: int = 2) -> DataFrame:
+    """Place, length and checksum of every document's token ids, as read back
+    from token files. The vocabulary file lies in ``TOKENIZER_DIR``."""
+    folder = scratch_path(spark, "token-files")
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    token_files.write_token_files(read_table(spark, tables, "documents"), folder, vocabulary, end_id)
+    return token_files.read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def page_captures(spark: SparkSession, tables: str) -> DataFrame:
+    """Payload size, digest and kind of record of every page, as read back from
+    WARC files."""
+    folder = scratch_path(spark, "warc")
+    warc.write_captures(read_table(spark, tables, "pages"), folder, least_shared=1000)
+    return warc.read_captures(spark, folder).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", F.col("refers_to.page_id").alias("refers_to")
+    )
+
+
 def document_secrets(spark: SparkSession, tables: str) -> DataFrame:
     """Credentials in every document."""
     return secrets.scan_documents(read_table(spark, tables, "documents"))
