@@ -11,7 +11,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import language, mixing, quality_model, quality_rules, secrets, simhash, token_files, warc
+from tidemark.llm import (
+    class_model,
+    decontamination,
+    language,
+    mixing,
+    quality_model,
+    quality_rules,
+    secrets,
+    simhash,
+    token_files,
+    warc,
+)
 from tidemark.session import scratch_path
 from tidemark.sources.tables import read_table
 
@@ -26,6 +37,17 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
     return language.identify(read_table(spark, tables, "documents"), held_out=_fold(3, 1))
 
 
+def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
+    """Benchmark items found in documents."""
+    return decontamination.contaminated(read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark"))
+
+
+def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Log probability of every document under word counts and under a class
+    model, both learnt from four folds."""
+    return class_model.score_documents(read_table(spark, tables, "documents"), held_out=_fold(5, 1))
+
+
 def token_file_digests(spark: SparkSession, tables: str, end_id: int = 2) -> DataFrame:
     """Place, length and checksum of every document's token ids, as read back
     from token files. The vocabulary file lies in ``TOKENIZER_DIR``."""
