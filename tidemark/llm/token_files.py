@@ -9,9 +9,11 @@ number of ids before each of them.
 
 from __future__ import annotations
 
+import functools
 import io
 import os
 import re
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,41 +36,91 @@ _BEFORE_SPACE = re.compile(r"(?<=\S)(?=\s)")
 _REMEMBERED = 400_000
 
 
-class ChunkTokenizer:
+#: Marks that may follow a word without changing how it is encoded.
+_MARKS = ".,;:!?*#%$&()"
+
+
+def _byte_characters() -> dict[int, int]:
+    """The character that stands for each byte in a byte-level vocabulary: itself
+    if it is printable and no space, else the next unused one from 256."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = [b for b in range(256) if b not in printable]
+    return {b: 256 + others.index(b) if b in others else b for b in range(256)}
+
+
+class ChunkTokenizer(dict):
     """Ids of texts from a byte-level BPE file, each distinct chunk encoded once.
 
-    The tokenizer never joins a character and the white space after it, so a
-    text's ids are those of its chunks, cut before each run of white space.
-    Special tokens written out in a text are ordinary text.
+    The tokenizer never joins a character and the white space after it, nor a
+    letter and a mark, so a text's ids are those of its chunks, cut before each
+    run of white space. Special tokens written out in a text are ordinary text.
+
+    As a dictionary it has the ids of a chunk by its key: the chunk without its
+    leading space, the chunk itself if it begins with a line break, or a zero
+    character and any other chunk. Unknown chunks are encoded when asked for.
     """
 
     def __init__(self, description: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
+        super().__init__()
         self.tokenizer = Tokenizer.from_str(description)
         self.tokenizer.encode_special_tokens = True
+        self.model = self.tokenizer.model
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.known: dict[str, bytes] = {}
+        self.characters = _byte_characters()
+        self.space = chr(self.characters[32])
+        self.marks: dict[str, bytes] = {"": b""}
+        self.earlier: dict[str, bytes] = {}
 
     @staticmethod
-    def chunks(text: str) -> list[str]:
-        if _TWO_SPACES.search(text):
-            return _BEFORE_SPACE.split(text)
-        first, *rest = text.replace("\n", " \n").split(" ")
-        return [first, *(x if x[:1] == "\n" else " " + x for x in rest)] if first else [x if x[:1] == "\n" else " " + x for x in rest]
+    def keys_of(text: str) -> list[str]:
+        if "\0" in text or _TWO_SPACES.search(text):
+            return ["\0" + chunk for chunk in _BEFORE_SPACE.split(text)]
+        keys = text.replace("\n", " \n").split(" ")
+        keys[0] = "\0" + keys[0]
+        return keys
+
+    def _packed(self, ids: list[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}{self.kind.char}", *ids)
+
+    def _piece(self, piece: str) -> bytes:
+        """Ids of a word or a run of marks, which the tokenizer doesn't split."""
+        if piece.isascii():
+            written = piece.replace(" ", self.space)
+        else:
+            written = piece.encode().decode("latin-1").translate(self.characters)
+        return self._packed([t.id for t in self.model.tokenize(written)])
+
+    def __missing__(self, key: str) -> bytes:
+        found = self.earlier.get(key)
+        if found is None:
+            word = key.rstrip(_MARKS)
+            # Later alphabets may be news to one of the two libraries.
+            if word.isalpha() and (word.isascii() or max(word) < "\u0500"):
+                marks = key[len(word) :]
+                if marks not in self.marks:
+                    self.marks[marks] = self._piece(marks)
+                found = (self[word] if marks else self._piece(" " + word)) + self.marks[marks]
+            else:
+                chunk = key[1:] if key[:1] == "\0" else key if key[:1] == "\n" else " " + key
+                found = self._packed(self.tokenizer.encode(chunk, add_special_tokens=False).ids)
+        self[key] = found
+        return found
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Little-endian ids of each text, of type ``kind``."""
-        split = [self.chunks(t) if t else [] for t in texts]
-        if len(self.known) > _REMEMBERED:
-            self.known.clear()
-        new = list({c for chunks in split for c in chunks if c not in self.known})
-        for start in range(0, len(new), 10_000):
-            part = new[start : start + 10_000]
-            for chunk, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.known[chunk] = np.array(found.ids, dtype=self.kind).tobytes()
-        return [b"".join(map(self.known.__getitem__, chunks)) for chunks in split]
+        if len(self) > _REMEMBERED:
+            self.earlier = dict(self)
+            self.clear()
+        return [b"".join(map(self.__getitem__, self.keys_of(t))) if t else b"" for t in texts]
+
+
+@functools.lru_cache(maxsize=1)
+def _tokenizer(description: str) -> ChunkTokenizer:
+    """One for all tasks of a Python worker, with the chunks it knows."""
+    return ChunkTokenizer(description)
 
 
 def _tokenized(docs: DataFrame, description: str, end_id: int, file_tokens: int) -> DataFrame:
@@ -77,7 +129,7 @@ def _tokenized(docs: DataFrame, description: str, end_id: int, file_tokens: int)
     names = ["part", "run", "doc_id", "n_tokens", "ids"]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = ChunkTokenizer(shared.value)
+        tokenizer = _tokenizer(shared.value)
         end = np.array([end_id], dtype=tokenizer.kind).tobytes()
         part, run, size = TaskContext.get().partitionId(), 0, 0
         doc_ids, counts, ids = [], [], []
@@ -140,7 +192,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
     """
     with open(tokenizer, encoding="utf-8") as file:
         description = file.read()
-    own = ChunkTokenizer(description)
+    own = _tokenizer(description)
     kind, size = own.kind, max(own.tokenizer.get_vocab_size(), end_id + 1)
     with Scratch(docs.sparkSession) as scratch:
         runs = scratch.write(_tokenized(docs, description, end_id, file_tokens), "tokens")
