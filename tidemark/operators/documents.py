@@ -17,10 +17,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.json import enclosed
 from tidemark.session import checkpoint_dir
 
 SEGMENT = "struct<key: string, pos: int>"
-DEFAULT_MAX_DEPTH = 64
+#: The JSON parser reads no deeper documents.
+DEFAULT_MAX_DEPTH = 1000
 
 
 def _allow_large_recursion(spark: SparkSession) -> None:
@@ -36,9 +38,11 @@ def parse_documents(docs: DataFrame, id_col: str, json_col: str, wrap_non_object
     With ``wrap_non_objects`` a valid non-object document is accepted as
     ``{wrap_non_objects: document}``.
     """
-    v = F.try_parse_json(F.col(json_col))
+    v = F.try_parse_json(enclosed(F.col(json_col), "0"))
     # Parsed inside a one-element generator so filters cannot copy the parse.
     parsed = docs.select(F.col(id_col).alias("doc_id"), F.col(json_col).alias("__raw"), F.explode(F.array(v)).alias("v"))
+    whole = F.try_variant_get("v", "$[1]", "int").isNotNull() & F.try_variant_get("v", "$[2]", "int").isNull()
+    parsed = parsed.withColumn("v", F.when(whole, F.try_variant_get("v", "$[0]", "variant")))
     # Valid JSON whose first non-blank character is a brace is an object.
     is_object = F.col("v").isNotNull() & F.col("__raw").rlike(r"^[ \t\n\r]*\{")
     if wrap_non_objects:
@@ -111,12 +115,12 @@ _SPECIAL = r'[.\[\]"]'
 
 
 def render_key(path: Column) -> Column:
-    """``a.b[0].c`` from segments; a key containing ``.``, ``[``, ``]`` or a
-    quote is written ``["key"]`` with JSON escaping."""
+    """``a.b[0].c`` from segments; an empty key, or one containing ``.``, ``[``,
+    ``]`` or a quote, is written ``["key"]`` with JSON escaping."""
     parts = F.transform(
         path,
         lambda s, i: F.when(s["key"].isNull(), F.concat(F.lit("["), s["pos"].cast("string"), F.lit("]")))
-        .when(s["key"].rlike(_SPECIAL), F.to_json(F.array(s["key"])))
+        .when(s["key"].rlike(_SPECIAL) | (s["key"] == ""), F.to_json(F.array(s["key"])))
         .when(i == 0, s["key"])
         .otherwise(F.concat(F.lit("."), s["key"])),
     )
@@ -198,6 +202,16 @@ def scope_of(path: Column) -> Column:
     return F.when(F.coalesce(last, F.lit(0)) == 0, F.array().cast(f"array<{SEGMENT}>")).otherwise(F.slice(path, 1, last))
 
 
+def scopes_above(path: Column, itself: bool) -> Column:
+    """The document and every array element that ``path`` lies in; ``itself``
+    adds the path if it is an element."""
+    cuts = F.filter(
+        F.sequence(F.lit(0), F.size(path) - (0 if itself else 1)),
+        lambda i: (i == 0) | F.get(path, i - 1)["pos"].isNotNull(),
+    )
+    return F.when((F.size(path) > 0) | F.lit(itself), F.transform(cuts, lambda i: F.slice(path, F.lit(1), i)))
+
+
 def flatten_keep_arrays(parsed: DataFrame, max_depth: int = DEFAULT_MAX_DEPTH) -> DataFrame:
     """Each document with nested object members flattened to dotted keys,
     arrays kept, and objects inside arrays flattened by the same rule; empty
@@ -213,13 +227,12 @@ def flatten_keep_arrays(parsed: DataFrame, max_depth: int = DEFAULT_MAX_DEPTH) -
     leaves = all_leaves(parsed, max_depth).withColumn("path", merge_key_runs(F.col("path"))).checkpoint(eager=True)
     empty_member = (F.col("value") == "{}") & F.element_at("path", -1)["key"].isNotNull()
     kept = leaves.where(~empty_member)
-    markers = (
-        leaves.where(empty_member)
-        .select("doc_id", scope_of(F.col("path")).alias("path"))
-        .distinct()
-        .join(kept.select("doc_id", scope_of(F.col("path")).alias("path")).distinct(), ["doc_id", "path"], "left_anti")
-        .withColumn("value", F.lit("{}"))
+    emptied = leaves.where(empty_member).select("doc_id", scope_of(F.col("path")).alias("path")).distinct()
+    # An object stays visible through whatever is left at any depth below it.
+    filled = kept.select("doc_id", F.explode(scopes_above(F.col("path"), True)).alias("path")).unionByName(
+        emptied.select("doc_id", F.explode(scopes_above(F.col("path"), False)).alias("path"))
     )
+    markers = emptied.join(filled.distinct(), ["doc_id", "path"], "left_anti").withColumn("value", F.lit("{}"))
     rebuilt = assemble(kept.unionByName(markers))
     empty_docs = parsed.select("doc_id").join(rebuilt.select("doc_id"), ["doc_id"], "left_anti").withColumn("doc", F.lit("{}"))
     return rebuilt.unionByName(empty_docs).select("doc_id", F.col("doc").alias("flat"))

@@ -9,20 +9,6 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.windows import window_start
 
-DEFAULT_BROADCAST_ROWS = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows. A larger side is returned
-    unmarked and joins by shuffle, where adaptive execution may still convert
-    it at run time from the measured size.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def lookup_static(
     facts: DataFrame,
@@ -30,11 +16,11 @@ def lookup_static(
     on: Sequence[str],
     default=None,
     value_cols: Sequence[str] = (),
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Left join of ``facts`` to a dimension with one row per key; a miss gives
-    ``default`` in each of ``value_cols``."""
-    joined = facts.join(broadcast_if_small(dim, max_broadcast_rows), list(on), "left")
+    ``default`` in each of ``value_cols``. Spark broadcasts the dimension if its
+    measured size allows."""
+    joined = facts.join(dim, list(on), "left")
     if default is None:
         return joined
     for c in value_cols:

@@ -13,6 +13,8 @@ reuses the shared exchange instead of reading and parsing the log twice.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,29 +47,31 @@ def daily_distinct_metrics(
     total_name: str,
     org_name: str,
     total_ids_include_org: bool = False,
+    count_nulls: bool = False,
 ) -> DataFrame:
     """Exact distinct counts of ``id_cols`` per date and per (date, org_code).
 
-    ``rows`` has ``business_date`` and ``org_code``. Ids compare null equal to
-    null; drop null ids first where they must not count. With
-    ``total_ids_include_org`` the identity in the total is ``(org_code, *ids)``.
+    ``rows`` has ``business_date`` and ``org_code``. Null ids aren't counted, and a
+    group with no others shows 0; with ``count_nulls`` null is an id like any
+    other. With ``total_ids_include_org`` the identity in the total is ``(org_code, *ids)``.
     """
     ids = list(id_cols)
+    counted = F.count(F.lit(1)) if count_nulls else F.count(F.when(reduce(and_, [F.col(c).isNotNull() for c in ids]), 1))
     reduced = rows.select("business_date", "org_code", *ids).distinct()
-    per_org = reduced.groupBy("business_date", "org_code").agg(F.count(F.lit(1)).alias("target_value"))
+    per_org = reduced.groupBy("business_date", "org_code").agg(counted.alias("target_value"))
     if total_ids_include_org:
-        total = reduced.groupBy("business_date").agg(F.count(F.lit(1)).alias("target_value"))
+        total = reduced.groupBy("business_date").agg(counted.alias("target_value"))
     else:
         # The total counts the (date, id) groups of ``reduced`` that hold at
-        # least one organisation row, i.e. all of them. Reading the per-group
+        # least one organisation row with an id to count. Reading the per-group
         # count keeps this aggregate on top of ``reduced``; a plain distinct
         # would be folded by the optimizer into a second read and parse of
         # the input, while this way both outputs reuse one exchange.
         total = (
             reduced.groupBy("business_date", *ids)
-            .agg(F.count(F.lit(1)).alias("__orgs"))
+            .agg(counted.alias("__orgs"))
             .groupBy("business_date")
-            .agg(F.count(F.when(F.col("__orgs") > 0, 1)).alias("target_value"))
+            .agg(F.sum(F.when(F.col("__orgs") > 0, 1).otherwise(0)).alias("target_value"))
         )
     return _shape(total, business_type, total_name, False).unionByName(
         _shape(per_org, business_type, org_name, True)
@@ -80,7 +84,7 @@ def approx_distinct(col: str, lg_k: int = 14):
     ``2**lg_k / 2`` bytes), exact while the group is small, and a relative
     standard error near ``0.8 / sqrt(2**lg_k)`` beyond. Sketches are partial
     aggregates, merged after the shuffle."""
-    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), lg_k))
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), lg_k)), F.lit(0))
 
 
 def daily_distinct_metrics_approx(

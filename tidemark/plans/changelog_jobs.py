@@ -41,6 +41,7 @@ from tidemark.sources.changelog import (
     parse_envelopes,
     read_log_shards,
     row_fields,
+    whole_number,
 )
 from tidemark.sources.tables import read_table
 
@@ -65,26 +66,26 @@ def prescription_inserts_of(log: DataFrame) -> DataFrame:
     ``prescription_*`` and a numeric ``pres_time``; everything else is left
     to :func:`log_rejects`.
     """
-    schema = envelope_schema(row_fields(PRESCRIPTION_ROW, ["id", "org_code", "pres_time"]))
+    schema = envelope_schema(row_fields(PRESCRIPTION_ROW, ["id", "org_code", "pres_time"]), before_as_text=True)
     env = parse_envelopes(log, schema)
     return env.where(
         insert_images()
         & F.col("env.source.table").startswith(RX_SHARD_PREFIX)
-        & F.col("env.after.pres_time").isNotNull()
+        & whole_number(F.col("env.after.pres_time")).isNotNull()
     ).select(
         "seq",
         "broker_ts",
         epoch_to_date_text(F.col("env.after.pres_time")).alias("business_date"),
         F.col("env.after.org_code").alias("org_code"),
         F.col("env.after.id").alias("id"),
-        F.col("env.after.pres_time").alias("pres_time_ms"),
+        whole_number(F.col("env.after.pres_time")).alias("pres_time_ms"),
     )
 
 
 def visit_inserts_of(log: DataFrame) -> DataFrame:
     """Usable visit inserts of a log with ``business_date``, ``org_code``, ``id``."""
-    env = parse_envelopes(log, envelope_schema(row_fields(VISIT_ROW, ["id", "org_code", "visit_time"])))
-    return env.where(insert_images() & F.col("env.after.visit_time").isNotNull()).select(
+    env = parse_envelopes(log, envelope_schema(row_fields(VISIT_ROW, ["id", "org_code", "visit_time"]), before_as_text=True))
+    return env.where(insert_images() & whole_number(F.col("env.after.visit_time")).isNotNull()).select(
         "seq",
         "broker_ts",
         epoch_to_date_text(F.col("env.after.visit_time")).alias("business_date"),
@@ -97,8 +98,8 @@ def doctor_inserts_of(log: DataFrame) -> DataFrame:
     """Usable doctor registrations of a log with ``business_date``,
     ``org_code``, ``in_doc_code``."""
     fields = ["org_code", "in_doc_code", "hos_opinion_date"]
-    env = parse_envelopes(log, envelope_schema(row_fields(DOCTOR_ROW, fields)))
-    return env.where(insert_images() & F.col("env.after.hos_opinion_date").isNotNull()).select(
+    env = parse_envelopes(log, envelope_schema(row_fields(DOCTOR_ROW, fields), before_as_text=True))
+    return env.where(insert_images() & whole_number(F.col("env.after.hos_opinion_date")).isNotNull()).select(
         "seq",
         "broker_ts",
         epoch_to_date_text(F.col("env.after.hos_opinion_date")).alias("business_date"),
@@ -124,15 +125,14 @@ def doctor_insert_rows(spark: SparkSession, tables: str) -> DataFrame:
 
 def prescription_daily_metrics(spark: SparkSession, tables: str) -> DataFrame:
     """Distinct prescriptions per business date, in total and per organisation."""
-    rows = prescription_insert_rows(spark, tables).where(F.col("id").isNotNull())
     return daily_distinct_metrics(
-        rows, ["id"], "prescription", "prescription_cnt_1d", "prescription_org_cnt_1d"
+        prescription_insert_rows(spark, tables), ["id"], "prescription", "prescription_cnt_1d", "prescription_org_cnt_1d"
     )
 
 
 def therapy_daily_metrics(spark: SparkSession, tables: str) -> DataFrame:
     """Distinct online visits per business date, in total and per organisation."""
-    rows = visit_insert_rows(spark, tables).where(F.col("id").isNotNull())
+    rows = visit_insert_rows(spark, tables)
     return daily_distinct_metrics(rows, ["id"], "therapy", "therapy_cnt_1d", "therapy_org_cnt_1d")
 
 
@@ -146,6 +146,7 @@ def doctor_daily_metrics(spark: SparkSession, tables: str) -> DataFrame:
         "doctor_cnt_1d",
         "doctor_org_cnt_1d",
         total_ids_include_org=True,
+        count_nulls=True,
     )
 
 
@@ -164,7 +165,7 @@ def prescription_daily_distinct_approx(spark: SparkSession, tables: str, lg_k: i
     """Sketch form of :func:`prescription_daily_metrics` with fixed state per
     group; ``lg_k`` 14 keeps the error near 0.6 %, so a 5 % bound is several
     standard errors away."""
-    rows = prescription_insert_rows(spark, tables).where(F.col("id").isNotNull())
+    rows = prescription_insert_rows(spark, tables)
     return daily_distinct_metrics_approx(
         rows, "id", "prescription", "prescription_cnt_1d", "prescription_org_cnt_1d", lg_k
     )
@@ -184,7 +185,7 @@ def _local_date_text(instant_col, offset_hours: int = 8):
 def arrival_day_prescription_metrics(spark: SparkSession, tables: str, offset_hours: int = 8) -> DataFrame:
     """Distinct prescriptions per (arrival day, business date): the one-day
     arrival windows start at local midnight of the UTC+8 business zone."""
-    rows = prescription_insert_rows(spark, tables).where(F.col("id").isNotNull())
+    rows = prescription_insert_rows(spark, tables)
     return (
         rows.select(
             _local_date_text(F.col("broker_ts"), offset_hours).alias("arrival_day"),
@@ -193,7 +194,7 @@ def arrival_day_prescription_metrics(spark: SparkSession, tables: str, offset_ho
         )
         .distinct()
         .groupBy("arrival_day", "business_date")
-        .agg(F.count(F.lit(1)).alias("distinct_ids"))
+        .agg(F.count("id").alias("distinct_ids"))
     )
 
 
@@ -205,7 +206,7 @@ def today_rows_of(log: DataFrame, as_of_date: str) -> DataFrame:
     """Ids of the usable inserts of ``as_of_date``'s monthly shard dated that day."""
     day = _dt.date.fromisoformat(as_of_date)
     shard = f"{RX_SHARD_PREFIX}{day:%Y%m}"
-    env = parse_envelopes(log, envelope_schema(row_fields(PRESCRIPTION_ROW, ["id", "pres_time"])))
+    env = parse_envelopes(log, envelope_schema(row_fields(PRESCRIPTION_ROW, ["id", "pres_time"]), before_as_text=True))
     return env.where(
         insert_images()
         & (F.col("env.source.table") == shard)
@@ -279,12 +280,9 @@ def visit_running_distinct(spark: SparkSession, tables: str) -> DataFrame:
 
 def shards_for_window(as_of_date: str, days_back: int) -> list[str]:
     """Monthly shard names covering ``days_back`` days up to ``as_of_date``."""
-    day = _dt.date.fromisoformat(as_of_date)
-    names = [f"{RX_SHARD_PREFIX}{day:%Y%m}"]
-    start = day - _dt.timedelta(days=days_back)
-    if (start.year, start.month) != (day.year, day.month):
-        names.append(f"{RX_SHARD_PREFIX}{start:%Y%m}")
-    return names
+    last = _dt.date.fromisoformat(as_of_date)
+    days = (last - _dt.timedelta(days=n) for n in range(days_back + 1))
+    return list(dict.fromkeys(f"{RX_SHARD_PREFIX}{day:%Y%m}" for day in days))
 
 
 def recent_shard_changes(
@@ -311,8 +309,12 @@ def prescription_changes_of(log: DataFrame) -> DataFrame:
     """Usable prescription changes of a log (batch or stream): ``seq``,
     ``op``, ``source_table``, ``change_ts`` and ``img``, the image the
     operation needs (``before`` for deletes, else ``after``)."""
-    env = parse_envelopes(log, envelope_schema(row_fields(PRESCRIPTION_ROW, _DECODE_FIELDS), source_ddl="table STRING"))
+    # A number in a text field isn't a text: read the type along with the value.
+    row = row_fields(PRESCRIPTION_ROW, _DECODE_FIELDS).replace("org_code STRING", "org_code VARIANT")
+    env = parse_envelopes(log, envelope_schema(row, source_ddl="table STRING"))
     image = F.when(F.col("env.op") == "d", F.col("env.before")).otherwise(F.col("env.after"))
+    org_code = F.when(F.schema_of_variant(image["org_code"]) == "STRING", image["org_code"].cast("string"))
+    image = image.withField("org_code", org_code).withField("pres_time", whole_number(image["pres_time"]))
     return env.where((F.col("status") == "ok") & needed_image_present()).select(
         "seq",
         F.col("env.op").alias("op"),
@@ -375,7 +377,7 @@ def changelog_rejects(spark: SparkSession, tables: str, logs=("rx_log", "visit_l
 
 def prescription_inserts(spark: SparkSession, tables: str) -> DataFrame:
     """Messages with an ``after`` object and no ``before`` image, op as written."""
-    env = _parsed(spark, tables, "rx_log", PRESCRIPTION_ROW, ["id"])
+    env = _parsed(spark, tables, "rx_log", PRESCRIPTION_ROW, ["id"], before_as_text=True)
     return (
         env.where(insert_images())
         .select("seq", F.col("env.op").alias("op"), F.col("env.after.id").alias("id"))

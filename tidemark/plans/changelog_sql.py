@@ -55,10 +55,10 @@ def _metric_sql(log: str, inserts: str, btype: str, total: str, per_org: str) ->
     return _with(log, inserts) + f"""
 SELECT business_date, '{btype}' AS business_type, NULL::VARCHAR AS org_code, 'count' AS target_type,
        '{total}' AS target_name, count(DISTINCT id) AS target_value
-FROM rows WHERE id IS NOT NULL GROUP BY business_date
+FROM rows GROUP BY business_date
 UNION ALL
 SELECT business_date, '{btype}', org_code, 'count', '{per_org}', count(DISTINCT id)
-FROM rows WHERE id IS NOT NULL GROUP BY business_date, org_code
+FROM rows GROUP BY business_date, org_code
 """
 
 
@@ -90,7 +90,7 @@ SELECT business_date, count(DISTINCT seq) AS row_count FROM rows GROUP BY busine
 ARRIVAL_DAY_PRESCRIPTION_METRICS_SQL = _with("rx_log", _RX_INSERTS) + """
 SELECT strftime(epoch_ms(epoch_ms(broker_ts) + 28800000), '%Y-%m-%d') AS arrival_day, business_date,
        count(DISTINCT id) AS distinct_ids
-FROM rows WHERE id IS NOT NULL GROUP BY ALL
+FROM rows GROUP BY ALL
 """
 
 TODAY_PRESCRIPTION_COUNT_SQL = _with("rx_log") + f"""

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.asof import as_of_join
-from tidemark.operators.joins import broadcast_if_small, lookup_static
+from tidemark.operators.joins import lookup_static
 from tidemark.operators.scan import Measure, prefix_scan
 from tidemark.sources import lines as L
 from tidemark.sources.messages import parse_profile_messages as _parse_profiles
@@ -124,10 +124,10 @@ def city_join_arrival_time(spark: SparkSession, tables: str) -> DataFrame:
     """User lines joined with the city version current at their arrival, in
     arrival order ``(arrival_ts, seq)``; users without one are dropped."""
     users, cities = _users_and_cities(spark, tables)
-    u = users.select("seq", "name", "city_id", F.unix_micros("arrival_ts").alias("__arr"))
-    c = cities.select("city_id", F.unix_micros("arrival_ts").alias("__varr"), F.col("seq").alias("v_seq"), "city_name")
+    # Lines are numbered as they arrive: an earlier ``seq`` never arrives later.
+    c = cities.select("city_id", F.col("seq").alias("v_seq"), "city_name")
     out = as_of_join(
-        u, c, ["city_id"], "__arr", "__varr", "v_seq", ["city_name"], fact_tiebreak="seq", how="inner", tie_first=True
+        users.select("seq", "name", "city_id"), c, ["city_id"], "seq", "v_seq", "v_seq", ["city_name"], how="inner", strict=True
     )
     return out.select("seq", "name", "city_id", "city_name")
 
@@ -159,7 +159,7 @@ def city_lookup_external(spark: SparkSession, tables: str) -> DataFrame:
     """
     users, cities = _users_and_cities(spark, tables)
     first = cities.groupBy("city_id").agg(F.min(F.struct("seq", "city_name")).alias("__first"))
-    joined = users.select("seq", "name", "city_id").join(broadcast_if_small(first), ["city_id"], "left")
+    joined = users.select("seq", "name", "city_id").join(first, ["city_id"], "left")
     return joined.select(
         "seq", "name", "city_id", F.when(F.col("__first.seq") < F.col("seq"), F.col("__first.city_name")).alias("city_name")
     )

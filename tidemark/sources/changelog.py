@@ -20,7 +20,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Wire schemas of the three source rows, in source column order.
+from tidemark.functions.json import parse_objects, whole_object
+
+# Wire schemas of the three source rows, in source column order. Business times
+# are read as any JSON number: some writers add a decimal point.
 PRESCRIPTION_ROW = (
     "id BIGINT, pres_no STRING, pres_class_code STRING, pres_class_name STRING, pt_id STRING, "
     "pt_no STRING, ge_code STRING, ge_name STRING, pt_age INT, birthday BIGINT, "
@@ -28,7 +31,7 @@ PRESCRIPTION_ROW = (
     "pt_district STRING, ins_class_code STRING, ins_class_name STRING, med_rd_no STRING, "
     "med_class_code STRING, med_class_name STRING, org_code STRING, org_name STRING, "
     "visit_dept_code STRING, visit_dept_name STRING, pres_dept_code STRING, "
-    "pres_dept_name STRING, pres_time BIGINT, pres_doc_code STRING, pres_doc_name STRING, "
+    "pres_dept_name STRING, pres_time DOUBLE, pres_doc_code STRING, pres_doc_name STRING, "
     "pres_doc_phote_data STRING, review_time BIGINT, review_doc_code STRING, "
     "review_doc_name STRING, trial_time BIGINT, trial_doc_code STRING, trial_doc_name STRING, "
     "diag_code_type STRING, diseases_code STRING, diseases_name STRING, diseases_type INT, "
@@ -37,7 +40,7 @@ PRESCRIPTION_ROW = (
 )
 
 VISIT_ROW = (
-    "id BIGINT, org_code STRING, org_name STRING, visit_time BIGINT, visit_finish_time STRING, "
+    "id BIGINT, org_code STRING, org_name STRING, visit_time DOUBLE, visit_finish_time STRING, "
     "visit_dept_code STRING, visit_dept_name STRING, visit_doc_code STRING, "
     "visit_doc_name STRING, pt_id STRING, med_rd_no STRING, revisit_flag INT, "
     "first_visit_org_code STRING, first_visit_org_name STRING, med_class_code STRING, "
@@ -59,7 +62,7 @@ DOCTOR_ROW = (
     "title_no STRING, title_rec_date BIGINT, prac_type STRING, prac_scope_approval STRING, "
     "qualify_or_not STRING, professional STRING, agree_terms STRING, "
     "doc_multi_sited_date_start BIGINT, doc_multi_sited_date_end BIGINT, hos_opinion STRING, "
-    "hos_opinion_date BIGINT, record_flag INT, hos_confirm_flag INT, pres_record_flag INT, "
+    "hos_opinion_date DOUBLE, record_flag INT, hos_confirm_flag INT, pres_record_flag INT, "
     "doc_birthdate BIGINT, doc_postal_code STRING, health_condition STRING, "
     "appraisal_content STRING, punish_content STRING, other_content STRING, "
     "prac_level STRING, org_reg_no STRING, org_address STRING, org_postal_code STRING, "
@@ -67,12 +70,6 @@ DOCTOR_ROW = (
     "update_date BIGINT"
 )
 
-SOURCE_FIELDS = (
-    "version STRING, connector STRING, name STRING, ts_ms BIGINT, snapshot STRING, db STRING, "
-    "sequence STRING, table STRING, server_id BIGINT, gtid STRING, file STRING, pos BIGINT, "
-    "row INT, thread BIGINT, query STRING"
-)
-
 OPERATIONS = ("r", "c", "u", "d")
 
 
@@ -89,14 +86,15 @@ def row_fields(row_schema: str, names: Sequence[str] | None = None) -> str:
     return ", ".join(kept)
 
 
-def envelope_schema(row_ddl: str, before_ddl: str | None = None, source_ddl: str = "table STRING, ts_ms BIGINT, snapshot STRING") -> str:
+def envelope_schema(row_ddl: str, before_as_text: bool = False, source_ddl: str = "table STRING, ts_ms BIGINT, snapshot STRING") -> str:
     """DDL of a change envelope whose images hold ``row_ddl``.
 
-    ``before_ddl`` narrows the before image (by default the same fields).
+    With ``before_as_text`` any value of ``before`` but null is kept as text, for
+    jobs that only ask whether there is one.
     """
-    before = before_ddl or row_ddl
+    before = "STRING" if before_as_text else f"STRUCT<{row_ddl}>"
     return (
-        f"before STRUCT<{before}>, after STRUCT<{row_ddl}>, source STRUCT<{source_ddl}>, "
+        f"before {before}, after STRUCT<{row_ddl}>, source STRUCT<{source_ddl}>, "
         "op STRING, ts_ms BIGINT"
     )
 
@@ -107,12 +105,13 @@ def parse_envelopes(log: DataFrame, schema: str, keep: Sequence[str] = ("seq", "
     Adds ``status``: ``tombstone`` for a null value, ``unreadable`` for text
     that is not a JSON object with ``op`` one of r, c, u, d, else ``ok``.
     """
-    env = F.from_json(F.col("value"), schema)
+    parsed = parse_objects(F.col("value"), schema)
     # Parsing inside a one-element generator keeps the parse in one place:
     # filters on the parsed fields cannot be pushed below a generator, whereas
     # through a projection the optimizer would copy from_json into every
     # predicate and parse each message once per predicate.
-    parsed = log.select(*keep, F.col("value"), F.explode(F.array(env)).alias("env"))
+    parsed = log.select(*keep, F.col("value"), F.explode(F.array(parsed)).alias("env"))
+    parsed = parsed.withColumn("env", whole_object(F.col("env")))
     status = (
         F.when(F.col("value").isNull(), F.lit("tombstone"))
         .when(F.col("env.op").isin(*OPERATIONS), F.lit("ok"))
@@ -143,6 +142,11 @@ def needed_image_present() -> Column:
     )
 
 
+def whole_number(col: Column) -> Column:
+    """A JSON number as ``BIGINT``; null where it has no such value."""
+    return col.try_cast("bigint")
+
+
 def epoch_to_wall_clock(col: Column) -> Column:
     """Epoch milliseconds holding a local wall-clock time, as ``TIMESTAMP_NTZ``.
 
@@ -150,7 +154,7 @@ def epoch_to_wall_clock(col: Column) -> Column:
     in UTC with no shift.
     """
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestamp_add("MILLISECOND", col, epoch)
+    return F.timestamp_add("MILLISECOND", whole_number(col), epoch)
 
 
 def epoch_to_date_text(col: Column) -> Column:
@@ -159,15 +163,18 @@ def epoch_to_date_text(col: Column) -> Column:
 
 
 def iso_instant(col: Column) -> Column:
-    """An ISO-8601 instant such as ``2024-01-20T11:31:41Z`` as a ``TIMESTAMP``."""
-    return F.try_to_timestamp(col, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSS]XXX"))
+    """An ISO-8601 instant such as ``2024-01-20T11:31:41.5Z`` as a ``TIMESTAMP``;
+    null for any other text."""
+    instant = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d([.]\d{1,9})?(Z|[+-]\d\d:\d\d)$"
+    return F.when(col.rlike(instant), col.try_cast("timestamp"))
 
 
 def snapshot_as_changes(snapshot: DataFrame, table: str, seq_col: str | None = None) -> DataFrame:
     """Rows of a table snapshot (for instance a parallel JDBC read) as change
     messages with ``op = 'r'``, so they can be unioned with a streamed log and
-    parsed by the same jobs. ``seq`` is taken from ``seq_col`` or left null
-    (snapshot reads come before every streamed change)."""
+    parsed by the same jobs. ``seq`` is taken from ``seq_col``, or else
+    numbers the rows below zero, so that each is a message of its own and comes
+    before every streamed change."""
     after = F.to_json(F.struct(*[F.col(c) for c in snapshot.columns]))
     value = F.concat(
         F.lit('{"before":null,"after":'),
@@ -176,7 +183,7 @@ def snapshot_as_changes(snapshot: DataFrame, table: str, seq_col: str | None = N
         F.to_json(F.array(F.lit(table))).substr(F.lit(2), F.length(F.to_json(F.array(F.lit(table)))) - 2),
         F.lit(',"snapshot":"true"},"op":"r","ts_ms":0}'),
     )
-    seq = F.col(seq_col).cast("long") if seq_col else F.lit(None).cast("long")
+    seq = F.col(seq_col).cast("long") if seq_col else F.monotonically_increasing_id() + F.lit(-(2**63))
     return snapshot.select(
         seq.alias("seq"),
         F.lit(None).cast("string").alias("msg_key"),
@@ -227,11 +234,11 @@ def write_log_by_shard(log: DataFrame, path: str, max_rows_per_file: int | None
     (``shard=...``), so jobs that need some shards read only their folders.
 
     Only ``source.table`` is parsed; the message text is kept as it is.
-    Within each shard, rows are clustered by ``seq`` for range pruning.
+    Ranges of ``seq`` are written side by side, so a large month takes many tasks.
     """
     shard = F.from_json(F.col("value"), "source STRUCT<table: STRING>")["source"]["table"]
     laid = log.select("seq", "msg_key", "value", "broker_ts", F.coalesce(shard, F.lit("__unknown__")).alias("shard"))
-    writer = laid.repartition("shard").sortWithinPartitions("seq").write.mode("errorifexists").partitionBy("shard")
+    writer = laid.repartitionByRange("shard", "seq").sortWithinPartitions("shard", "seq").write.mode("errorifexists").partitionBy("shard")
     if max_rows_per_file:
         writer = writer.option("maxRecordsPerFile", max_rows_per_file)
     writer.parquet(path)

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.operators.alerts import alert_on_signal
-from tidemark.operators.joins import broadcast_if_small
 from tidemark.streaming.outputs import append_batch
 
 
@@ -50,7 +49,7 @@ def start_refreshing_lookup(
     ``on``; a miss gives ``default``. Rows are appended per batch id."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        dim = broadcast_if_small(dimension.get())
+        dim = dimension.get()
         joined = batch.join(dim, [on], "left").withColumn(value_col, F.coalesce(F.col(value_col), F.lit(default)))
         append_batch(joined, out_path, batch_id)
 
