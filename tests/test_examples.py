@@ -2,6 +2,7 @@
 
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidemark.operators import alerts, asof, joins, lateness, running, windows
@@ -271,17 +272,48 @@ def test_calendar_helpers():
     assert local_midnight_epoch_ms("2024-02-05 12:00:00", 8) == wall_clock_epoch_ms("2024-02-04 16:00:00")
 
 
-def test_merge_statement_shape():
-    from tidemark.sinks.jdbc import merge_statement
+def test_upsert_statements():
+    from tidemark.sinks.jdbc import upsert_statements
 
-    sql = merge_statement("metrics", "stage", ["d", "k"], ["d", "k", "v"])
-    assert sql == (
-        "MERGE INTO metrics t USING stage s ON t.d = s.d AND t.k = s.k "
+    assert upsert_statements("jdbc:postgresql://h/d", "metrics", "stage", ["d", "k"], ["d", "k", "v"]) == [
+        "MERGE INTO metrics t USING (SELECT DISTINCT d, k, v FROM stage) s "
+        "ON (t.d = s.d OR (t.d IS NULL AND s.d IS NULL)) AND (t.k = s.k OR (t.k IS NULL AND s.k IS NULL)) "
         "WHEN MATCHED THEN UPDATE SET v = s.v "
         "WHEN NOT MATCHED THEN INSERT (d, k, v) VALUES (s.d, s.k, s.v)"
-    )
-    append_only = merge_statement("clicks", "stage", ["seq"], ["seq", "user"], update=False)
-    assert "WHEN MATCHED" not in append_only
+    ]
+    assert upsert_statements("jdbc:mysql://h/d", "metrics", "stage", ["d", "k"], ["d", "k", "v"], newer="v") == [
+        "UPDATE metrics t JOIN (SELECT DISTINCT d, k, v FROM stage) s ON t.d <=> s.d AND t.k <=> s.k SET t.v = s.v WHERE s.v > t.v",
+        "INSERT INTO metrics (d, k, v) SELECT s.d, s.k, s.v FROM (SELECT DISTINCT d, k, v FROM stage) s "
+        "WHERE NOT EXISTS (SELECT 1 FROM metrics t WHERE t.d <=> s.d AND t.k <=> s.k)",
+    ]
+    for url in ("jdbc:postgresql://h/d", "jdbc:mysql://h/d"):
+        (append_only,) = upsert_statements(url, "clicks", "stage", ["seq"], ["seq", "user"], update=False)
+        assert "WHEN MATCHED" not in append_only and "UPDATE" not in append_only
+
+
+def test_failed_batches_are_tried_again():
+    from tidemark.sinks.jdbc import with_retries
+
+    calls = []
+
+    def attempt(failures):
+        calls.append(1)
+        if len(calls) <= failures:
+            raise ConnectionError
+
+    with_retries(lambda: attempt(5), pause=0)
+    assert len(calls) == 6
+    calls.clear()
+    with pytest.raises(ConnectionError):
+        with_retries(lambda: attempt(6), pause=0)
+    assert len(calls) == 6
+
+
+def test_mirror_rows_remember_deletes(spark):
+    from tidemark.sinks.jdbc import mirror_rows
+
+    changes = spark.createDataFrame([(1, "a", 5, "u"), (2, None, 7, "d")], "id int, v string, last_seq long, op string")
+    assert [tuple(r) for r in mirror_rows(changes, ["id"], ["v"]).collect()] == [(1, "a", 0, 5), (2, None, 1, 7)]
 
 
 def test_clean_nulls_and_time_normalization(spark):
