@@ -490,3 +490,15 @@ def test_latest_lookup_batches_equal_batch(spark, sf01, tmp_path):
     _run([q])
     got = read_unique(spark, out, ["seq"]).select("seq", "name", "city_id", "city_name")
     assert rows_of_spark(got) == rows_of_spark(city_lookup_latest(spark, sf01))
+
+
+def test_a_repeated_batch_leaves_one_state(spark, tmp_path):
+    from tidemark.streaming.outputs import append_batch, batch_before
+
+    path = str(tmp_path / "state")
+    assert batch_before(spark, path, 0) is None
+    for batch_id, value in ((0, 1), (1, 2), (1, 3)):
+        append_batch(spark.createDataFrame([(value,)], "v long"), path, batch_id)
+    assert [tuple(r) for r in batch_before(spark, path, 2).collect()] == [(3,)]
+    assert [tuple(r) for r in batch_before(spark, path, 1).collect()] == [(1,)]
+    assert batch_before(spark, path, 0) is None

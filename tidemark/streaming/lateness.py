@@ -9,23 +9,17 @@ reads the same starting value and writes the same rows.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.operators.scan import Measure, prefix_scan
-from tidemark.streaming.outputs import append_batch
+from tidemark.streaming.outputs import append_batch, batch_before
 
 
 def _max_before(spark: SparkSession, state_path: str, batch_id: int):
-    try:
-        state = spark.read.parquet(state_path).where(F.col("batch_id") < batch_id)
-    except AnalysisException:
-        # No batch has completed yet, so no state was written.
-        return None
-    row = state.agg(F.max("max_ts")).first()
-    return row[0] if row else None
+    state = batch_before(spark, state_path, batch_id)
+    return None if state is None else state.agg(F.max("max_ts")).first()[0]
 
 
 def start_late_split(
@@ -73,15 +67,8 @@ _WINDOW_STATE = "k STRING, window_start LONG, window_end LONG, on_time LONG, lat
 
 def _state_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
     """The window state written by the latest batch before ``batch_id``."""
-    empty = spark.createDataFrame([], _WINDOW_STATE)
-    try:
-        versions = spark.read.parquet(path)
-    except AnalysisException:
-        return empty
-    last = versions.where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
-    if last is None:
-        return empty
-    return versions.where(F.col("batch_id") == last).drop("batch_id")
+    state = batch_before(spark, path, batch_id)
+    return spark.createDataFrame([], _WINDOW_STATE) if state is None else state
 
 
 def start_window_revisions(

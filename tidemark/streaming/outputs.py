@@ -1,20 +1,34 @@
 """Micro-batch outputs that stay correct when a batch is retried.
 
-``foreachBatch`` runs at least once per batch id. The writers here append each
-batch's rows tagged with its id; readers keep one row per key, so a replayed
-batch changes nothing that is read back.
+``foreachBatch`` runs at least once per batch id. The writers here give each batch
+a folder of its own, which a replayed batch replaces, so nothing is there twice.
+Readers see the folder's number as the column ``batch_id``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
 def append_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(path)
+    """Write the rows of one batch, in place of what an earlier try has left."""
+    df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+
+
+def batch_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
+    """The rows of the latest batch before ``batch_id``; None if there is none.
+    Only that batch's folder is read."""
+    try:
+        written = spark.read.parquet(path)
+    except AnalysisException:
+        # No batch has completed yet.
+        return None
+    last = written.where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
+    return None if last is None else written.where(F.col("batch_id") == last).drop("batch_id")
 
 
 def split_writer(
