@@ -22,6 +22,8 @@ def test_round_trip(spark):
     got = [(r["page_id"], r["payload_bytes"], r["payload_digest"], r["record_type"], r["refers_to"] and r["refers_to"]["page_id"]) for r in rows]
     assert sorted(got, key=str) == sorted(expected, key=str)
     assert read_records(spark, folder).count() == 3 * len(ids)
+    sizes = [(r["page_id"], r["payload_bytes"], r["payload"]) for r in read_captures(spark, folder, payloads=False).collect()]
+    assert sorted(sizes, key=str) == sorted([(i, n, None) for i, n, *_ in expected], key=str)
 
 
 def test_equal_rows_and_no_rows(spark):

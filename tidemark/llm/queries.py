@@ -62,7 +62,7 @@ def page_captures(spark: SparkSession, tables: str) -> DataFrame:
     WARC files."""
     folder = scratch_path(spark, "warc")
     warc.write_captures(read_table(spark, tables, "pages"), folder, least_shared=1000)
-    return warc.read_captures(spark, folder).select(
+    return warc.read_captures(spark, folder, payloads=False).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", F.col("refers_to.page_id").alias("refers_to")
     )
 

@@ -104,7 +104,7 @@ def write_captures(pages: DataFrame, folder: str, least_shared: int = 1000) -> N
     rows.mapInArrow(write, "captures long").agg(F.sum("captures")).collect()
 
 
-def _records(content: io.BufferedReader) -> Iterator[dict[str, object]]:
+def _records(content: io.BufferedReader, payloads: bool) -> Iterator[dict[str, object]]:
     while line := content.readline():
         if not line.strip():
             continue
@@ -117,16 +117,19 @@ def _records(content: io.BufferedReader) -> Iterator[dict[str, object]]:
         if kind == "metadata" and body.startswith(b"page-id:"):
             page_id = int(body.partition(b":")[2])
         payload = body.partition(b"\r\n\r\n")[2] if kind == "response" else None
+        if payload is not None and _digest(payload) != digest:
+            raise ValueError(f"damaged payload of {fields['warc-record-id']}")
         yield {
             "record_id": fields["warc-record-id"], "kind": kind, "concurrent_to": fields.get("warc-concurrent-to"),
             "refers_to": fields.get("warc-refers-to"), "url": fields.get("warc-target-uri"),
             "payload_digest": base64.b32decode(digest.partition(":")[2]).hex() if digest else None,
-            "payload": payload, "payload_bytes": None if payload is None else len(payload), "page_id": page_id,
+            "payload": payload if payloads else None, "payload_bytes": None if payload is None else len(payload), "page_id": page_id,
         }
 
 
-def read_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Every record of the WARC files in ``folder``."""
+def read_records(spark: SparkSession, folder: str, payloads: bool = True) -> DataFrame:
+    """Every record of the WARC files in ``folder``. Payloads are checked against
+    their digests; without ``payloads`` only their sizes are kept."""
     names = [x.split()[0] for x in _RECORD.split(", ")]
     kinds = {"string": pa.string(), "binary": pa.binary(), "long": pa.int64()}
     schema = pa.schema([(n, kinds[x.split()[1]]) for n, x in zip(names, _RECORD.split(", "))])
@@ -136,7 +139,7 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
             for content in batch["content"]:
                 held = []
                 with gzip.open(io.BytesIO(content.as_buffer())) as file:
-                    for record in _records(file):
+                    for record in _records(file, payloads):
                         held.append(record)
                         if len(held) == 300:
                             yield pa.RecordBatch.from_pylist(held, schema)
@@ -147,18 +150,18 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
     return files.select("content").mapInArrow(parse, _RECORD)
 
 
-def read_captures(spark: SparkSession, folder: str) -> DataFrame:
+def read_captures(spark: SparkSession, folder: str, payloads: bool = True) -> DataFrame:
     """One row per capture: ``page_id``, ``url``, ``record_type`` (``response`` or
     ``revisit``), ``payload_digest`` (SHA-1 in hex) and ``payload_bytes`` of the
-    full payload, ``payload`` (null for a revisit), ``refers_to`` (``record_id``
+    full payload, ``payload`` (null for a revisit, and without ``payloads``), ``refers_to`` (``record_id``
     and ``page_id`` of the response that a revisit repeats) and ``records``, the
     ids of its three records.
 
     A revisit whose response isn't in ``folder`` has no size. The files are read
-    once, into a table of records, whose payloads only those who want them load.
+    once, into a table of records.
     """
     with Scratch(spark) as scratch:
-        records = scratch.keep(read_records(spark, folder), "records")
+        records = scratch.keep(read_records(spark, folder, payloads), "records")
     requests = records.where("kind = 'request'").select(F.col("record_id").alias("request"), "url")
     answers = records.where("kind in ('response', 'revisit')").select(
         F.col("concurrent_to").alias("request"), F.col("record_id").alias("answer"), F.col("kind").alias("record_type"),
