@@ -8,7 +8,7 @@ import pytest
 
 from tests.compare import assert_same, duckdb_over
 
-MODULES = ["changelog", "stream", "line", "join", "window", "sink", "document"]
+MODULES = ["changelog", "stream", "line", "join", "window", "sink", "document", "supervision"]
 
 
 def _cases():

@@ -5,11 +5,13 @@ import json
 from pyspark.sql import functions as F
 
 from tidemark.operators import documents as D
+from tidemark.operators.alerts import sustained_rise_alerts
 from tidemark.operators.layout import distribute_evenly
 from tidemark.operators.metrics import daily_distinct_metrics
 from tidemark.plans import changelog_jobs as C
 from tidemark.sources.changelog import read_changelog
 from tidemark.sources.messages import number_records, parse_profile_messages
+from tidemark.streaming.metrics import PRESCRIPTION, metric_streams
 
 LOG = "seq long, msg_key string, value string, broker_ts timestamp"
 DAY = 1706745600000
@@ -93,3 +95,18 @@ def _by_id(frame):
     for r in frame.collect():
         rows.setdefault(r["doc_id"], []).append(r)
     return rows.items()
+
+
+def test_streamed_metrics_show_groups_without_ids_as_zero(spark):
+    log = log_of(spark, [message(ident="null"), message(org='"B"'), message(org='"B"', ident="null")])
+    for approximate in (False, True):
+        totals, per_org = metric_streams(log, PRESCRIPTION, approximate)
+        assert [r["target_value"] for r in totals.collect()] == [1]
+        assert {r["org_code"]: r["target_value"] for r in per_org.collect()} == {"A": 0, "B": 1}
+
+
+def test_one_value_for_long_adds_nothing_to_a_rise(spark):
+    readings = [(0, 1.0), (1, 2.0), *[(n, 2.0) for n in range(2, 40)], (40, 3.0), (41, 1.0)]
+    rows = spark.createDataFrame([(n, "s", 100 * n, v) for n, v in readings], "seq long, sensor string, ts long, value double")
+    alerts = sustained_rise_alerts(rows, "sensor", "value", "ts", "seq", 1000)
+    assert [r["alert_ts"] for r in alerts.collect()] == [1100]

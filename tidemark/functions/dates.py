@@ -44,17 +44,15 @@ def add_calendar_columns(df: DataFrame, ts: str, ts_ms: str, as_of: str, offset_
     )
 
 
-# Input formats tried, in order, when the format of a date text is unknown.
-GUESSED_FORMATS = (
-    "yyyy-MM-dd HH:mm:ss",
-    "yyyy-MM-dd'T'HH:mm:ss",
-    "yyyy/MM/dd HH:mm:ss",
-    "yyyy-MM-dd",
-    "yyyyMMdd",
-    "yyyy/MM/dd",
+_WRITTEN_TIME = (
+    r"^(\d{4}-\d\d-\d\d( \d\d:\d\d(:\d\d)?|T\d\d:\d\d:\d\d)|\d{4}/\d\d/\d\d \d\d:\d\d:\d\d|\d{14})\z"
 )
 
 
-def parse_any_format(text: Column, formats: tuple[str, ...] = GUESSED_FORMATS) -> Column:
-    """A wall-clock timestamp from text in the first of ``formats`` that parses."""
-    return F.coalesce(*[F.try_to_timestamp(text, F.lit(f)).cast("timestamp_ntz") for f in formats])
+def parse_any_format(text: Column) -> Column:
+    """A wall-clock time written as ``yyyy-MM-dd HH:mm:ss``, ``yyyy-MM-dd HH:mm``,
+    ``yyyy-MM-ddTHH:mm:ss``, ``yyyy/MM/dd HH:mm:ss`` or ``yyyyMMddHHmmss``, with
+    spaces around it or not; null for other texts and impossible dates."""
+    digits = F.rpad(F.regexp_replace(text, r"\D", ""), 14, "0")
+    usual = F.regexp_replace(digits, r"^(....)(..)(..)(..)(..)(..)$", "$1-$2-$3 $4:$5:$6")
+    return F.when(F.trim(text).rlike(_WRITTEN_TIME), usual.try_cast("timestamp_ntz"))

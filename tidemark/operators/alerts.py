@@ -9,7 +9,8 @@ from tidemark.operators.asof import as_of_join
 from tidemark.operators.scan import Measure, order_splits, prefix_scan
 
 # Folds one run of non-falling readings, in arrival order, into the times of
-# the alerts its timers raise. State: the pending timer's due time (or null)
+# the alerts its timers raise. Readings that repeat a value come as one, with the
+# latest of their times: it alone decides whether the timer fires there. State: the pending timer's due time (or null)
 # and the alerts so far. A timer due at or before a reading fires before the
 # reading is handled; a rise with no pending timer sets one at ts + hold.
 _RUN_FOLD = """
@@ -42,7 +43,8 @@ def sustained_rise_alerts(df: DataFrame, key: str, value: str, time: str, seq: s
     fall and are independent of each other. The previous value and the run
     number come from two keyed two-level scans; each run is then folded in
     order, together with the time of the fall that ends it (the only reading
-    of the next run that can still fire the last timer).
+    of the next run that can still fire the last timer). What is held per run
+    grows with its rises only: a sensor stuck at one value adds nothing.
     """
     rows = df.where(F.col(value).isNotNull()).select(key, value, time, seq)
     splits = order_splits(rows, seq)
@@ -58,16 +60,21 @@ def sustained_rise_alerts(df: DataFrame, key: str, value: str, time: str, seq: s
         "__fall", F.coalesce(F.col(value) < F.col("__prev.v"), F.lit(False))
     )
     runs = prefix_scan(
-        flagged, [Measure("__run", "sum", F.col("__fall").cast("int"))], [seq], [key], materialize=True, splits=splits
+        flagged,
+        [Measure("__run", "sum", F.col("__fall").cast("int")), Measure("__rises", "sum", F.col("__rise").cast("int"))],
+        [seq],
+        [key],
+        materialize=True,
+        splits=splits,
     )
-    per_run = runs.groupBy(key, "__run").agg(
-        F.array_sort(
-            F.collect_list(F.struct(F.col(seq).alias("s"), F.col(time).cast("long").alias("ts"), F.col("__rise").alias("rise")))
-        ).alias("events"),
+    steps = runs.groupBy(key, "__run", "__rises", "__rise").agg(
+        F.max(F.col(time).cast("long")).alias("ts"), F.min(F.struct(F.col(seq).alias("s"), F.col(time).cast("long").alias("ts"))).alias("first")
     )
-    starts = per_run.select(
-        F.col(key).alias("__k"), (F.col("__run") - 1).alias("__prev_run"), F.col("events")[0]["ts"].alias("next_ts")
+    per_run = steps.groupBy(key, "__run").agg(
+        F.array_sort(F.collect_list(F.struct("__rises", (~F.col("__rise")).alias("after"), "ts", F.col("__rise").alias("rise")))).alias("events"),
+        F.min("first").alias("first"),
     )
+    starts = per_run.select(F.col(key).alias("__k"), (F.col("__run") - 1).alias("__prev_run"), F.col("first.ts").alias("next_ts"))
     joined = per_run.join(
         starts, (F.col(key).eqNullSafe(F.col("__k"))) & (F.col("__run") == F.col("__prev_run")), "left"
     )

@@ -236,3 +236,49 @@ def flatten_keep_arrays(parsed: DataFrame, max_depth: int = DEFAULT_MAX_DEPTH) -
     rebuilt = assemble(kept.unionByName(markers))
     empty_docs = parsed.select("doc_id").join(rebuilt.select("doc_id"), ["doc_id"], "left_anti").withColumn("doc", F.lit("{}"))
     return rebuilt.unionByName(empty_docs).select("doc_id", F.col("doc").alias("flat"))
+
+
+def dotted_key(path: Column) -> Column:
+    """Member names and array positions joined by dots: ``a.b.0.c``."""
+    return F.array_join(F.transform(path, lambda s: F.coalesce(s["key"], s["pos"].cast("string"))), ".")
+
+
+def has_dotted_name(path: Column) -> Column:
+    """Whether a member name on ``path`` has a dot, so that :func:`dotted_key` is ambiguous."""
+    return F.exists(path, lambda s: F.coalesce(s["key"].contains("."), F.lit(False)))
+
+
+def plain_number(value: Column) -> Column:
+    """JSON text with a number written out, without trailing zeros after the
+    point, so that equal numbers have equal texts; other values as they are."""
+    whole = F.when(value.rlike("[eE]"), F.coalesce(value.try_cast("decimal(38,10)").cast("string"), value)).otherwise(value)
+    return F.when(value.rlike("^-?[0-9]"), F.regexp_replace(whole, r"[.]0+$|([.][0-9]*[1-9])0+$", "$1")).otherwise(value)
+
+
+def leaf_text(value: Column) -> Column:
+    """The text of a leaf: a string without quotes and escapes, null for JSON null."""
+    return F.when(value.startswith('"'), F.get_json_object(F.concat(F.lit("["), value, F.lit("]")), "$[0]")).when(value != "null", value)
+
+
+def document_updates(leaves: DataFrame, versions: DataFrame) -> DataFrame:
+    """``set_fields`` and ``unset_fields`` that turn each version's previous
+    document into it.
+
+    ``versions`` has ``doc_id`` and ``previous_id``, null for a first version;
+    ``leaves`` has ``doc_id``, ``key`` and ``value`` as JSON text. All leaves of a
+    first version are set; an unchanged document has empty collections.
+    """
+    own = leaves.select("doc_id", "key", F.col("value").alias("now"), F.lit(None).cast("string").alias("before"))
+    last = leaves.withColumnRenamed("doc_id", "previous_id").join(versions.where("previous_id is not null"), "previous_id")
+    last = last.select("doc_id", "key", F.lit(None).cast("string").alias("now"), F.col("value").alias("before"))
+    # Laid out by document, both groupings need no further shuffle.
+    both = own.unionByName(last).repartition("doc_id").groupBy("doc_id", "key").agg(F.max("now").alias("now"), F.max("before").alias("before"))
+    changed = F.col("now").isNotNull() & ~F.col("now").eqNullSafe(F.col("before"))
+    changes = both.groupBy("doc_id").agg(
+        F.map_from_entries(F.collect_list(F.when(changed, F.struct("key", leaf_text(F.col("now")))))).alias("set_fields"),
+        F.array_sort(F.collect_list(F.when(F.col("now").isNull(), F.col("key")))).alias("unset_fields"),
+    )
+    empty = F.create_map().cast("map<string,string>"), F.array().cast("array<string>")
+    return versions.join(changes, "doc_id", "left").select(
+        *versions.columns, F.coalesce("set_fields", empty[0]).alias("set_fields"), F.coalesce("unset_fields", empty[1]).alias("unset_fields")
+    )

@@ -61,24 +61,14 @@ def window_revisions(classified: DataFrame, keys: Sequence[str], seq: str) -> Da
     count so far (``is_update`` true). A window with only late rows reports its
     first late row as the first result.
     """
-    accepted = classified.where(F.col("tier") != TOO_LATE)
-    per_window = Window.partitionBy(*keys, "window_start")
-    so_far = per_window.orderBy(seq).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    is_late = F.col("tier") == LATE
-    ranked = accepted.withColumn(
-        "__on_time", F.count(F.when(F.col("tier") == ON_TIME, 1)).over(per_window)
-    ).withColumn("__late_rank", F.sum(F.when(is_late, 1).otherwise(0)).over(so_far))
-    first = (
-        accepted.where(F.col("tier") == ON_TIME)
-        .groupBy(*keys, "window_start", "window_end")
-        .agg(F.count(F.lit(1)).cast("long").alias("count"))
-        .withColumn("is_update", F.lit(False))
-    )
-    updates = ranked.where(is_late).select(
-        *keys,
-        "window_start",
-        "window_end",
-        (F.col("__on_time") + F.col("__late_rank")).cast("long").alias("count"),
-        ((F.col("__on_time") > 0) | (F.col("__late_rank") > 1)).alias("is_update"),
+    window = F.struct(*keys, "window_start", "window_end").alias("__window")
+    on_time = classified.where(F.col("tier") == ON_TIME).groupBy(window).agg(F.count(F.lit(1)).alias("__on_time"))
+    # Only late rows need an order; the on-time ones are counted before they are shuffled.
+    late = classified.where(F.col("tier") == LATE).select(window, seq)
+    ranked = late.withColumn("__rank", F.row_number().over(Window.partitionBy("__window").orderBy(seq)))
+    before = F.coalesce("__on_time", F.lit(0))
+    updates = ranked.join(on_time, "__window", "left").select(
+        "__window.*", (before + F.col("__rank")).alias("count"), ((before > 0) | (F.col("__rank") > 1)).alias("is_update")
     )
+    first = on_time.select("__window.*", F.col("__on_time").alias("count"), F.lit(False).alias("is_update"))
     return first.unionByName(updates)

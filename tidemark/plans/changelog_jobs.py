@@ -41,7 +41,9 @@ from tidemark.sources.changelog import (
     parse_envelopes,
     read_log_shards,
     row_fields,
+    text_of,
     whole_number,
+    with_types,
 )
 from tidemark.sources.tables import read_table
 
@@ -309,12 +311,10 @@ def prescription_changes_of(log: DataFrame) -> DataFrame:
     """Usable prescription changes of a log (batch or stream): ``seq``,
     ``op``, ``source_table``, ``change_ts`` and ``img``, the image the
     operation needs (``before`` for deletes, else ``after``)."""
-    # A number in a text field isn't a text: read the type along with the value.
-    row = row_fields(PRESCRIPTION_ROW, _DECODE_FIELDS).replace("org_code STRING", "org_code VARIANT")
+    row = row_fields(with_types(PRESCRIPTION_ROW, "VARIANT", ["org_code"]), _DECODE_FIELDS)
     env = parse_envelopes(log, envelope_schema(row, source_ddl="table STRING"))
     image = F.when(F.col("env.op") == "d", F.col("env.before")).otherwise(F.col("env.after"))
-    org_code = F.when(F.schema_of_variant(image["org_code"]) == "STRING", image["org_code"].cast("string"))
-    image = image.withField("org_code", org_code).withField("pres_time", whole_number(image["pres_time"]))
+    image = image.withField("org_code", text_of(image["org_code"])).withField("pres_time", whole_number(image["pres_time"]))
     return env.where((F.col("status") == "ok") & needed_image_present()).select(
         "seq",
         F.col("env.op").alias("op"),

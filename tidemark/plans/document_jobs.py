@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from tidemark.operators import documents as D
 from tidemark.operators.hierarchy import build_hierarchy as _build_hierarchy
 from tidemark.operators.hierarchy import path_nodes, render_nested
+from tidemark.operators.scan import Measure, prefix_scan
+from tidemark.session import checkpoint_dir
 from tidemark.sources.tables import read_table
 
 
@@ -92,3 +94,31 @@ def hierarchy_json(spark: SparkSession, tables: str, max_depth: int = 64) -> Dat
         "path", keyed["name"], "first_seq"
     )
     return render_nested(ordered, F.struct("first_seq", "name"), max_depth=None)
+
+
+def api_doc_updates(spark: SparkSession, tables: str) -> DataFrame:
+    """The fields to set and unset that turn an endpoint's previous response into
+    the next one, keyed like ``data.records.0.id``. Responses that are no JSON
+    objects, or have a dot in a member name, go to :func:`api_doc_update_rejects`."""
+    return updates_of(read_table(spark, tables, "api_docs"))
+
+
+def updates_of(docs: DataFrame) -> DataFrame:
+    """:func:`api_doc_updates` of ``(doc_id, endpoint, body)`` rows."""
+    checkpoint_dir(docs.sparkSession)
+    accepted = D.parse_documents(docs, "doc_id", "body")[0]
+    leaves = D.all_leaves(accepted).select(
+        "doc_id", D.dotted_key(F.col("path")).alias("key"), D.plain_number(F.col("value")).alias("value"), D.has_dotted_name(F.col("path")).alias("dotted")
+    ).checkpoint(eager=True)
+    dotted = leaves.where("dotted").select("doc_id").distinct()
+    usable = docs.select("doc_id", "endpoint").join(accepted.select("doc_id"), "doc_id", "left_semi").join(dotted, "doc_id", "left_anti")
+    versions = prefix_scan(usable, [Measure("previous_id", "max", F.col("doc_id"))], ["doc_id"], ["endpoint"], inclusive=False, materialize=True)
+    return D.document_updates(leaves.join(dotted, "doc_id", "left_anti").select("doc_id", "key", "value"), versions)
+
+
+def api_doc_update_rejects(spark: SparkSession, tables: str) -> DataFrame:
+    """Responses that :func:`api_doc_updates` leaves out: ``(doc_id, body)``."""
+    docs = read_table(spark, tables, "api_docs")
+    accepted, rejected = D.parse_documents(docs, "doc_id", "body")
+    dotted = D.all_leaves(accepted).where(D.has_dotted_name(F.col("path"))).select("doc_id").distinct()
+    return rejected.unionByName(docs.join(dotted, "doc_id", "left_semi").select("doc_id", "body"))

@@ -20,6 +20,7 @@ from tidemark.operators.running import (
     running_min_max_by,
     running_sum,
 )
+from tidemark.operators.scan import Measure, prefix_scan
 from tidemark.operators.windows import count_by_period
 from tidemark.sources.tables import read_table
 
@@ -155,3 +156,18 @@ def arrival_time_followups(spark: SparkSession, tables: str, after: int = 10_000
     """Each view on arrival, plus one follow-up per distinct (user, arrival + after)."""
     rows = _views(spark, tables).where(F.col("user").isNotNull())
     return _followups(rows, F.unix_millis(F.col("arrival_ts")), after)
+
+
+def card_fraud_alerts(
+    spark: SparkSession, tables: str, small: float = 1.0, large: float = 500.0, within: int = 60_000
+) -> DataFrame:
+    """Charges above ``large`` made less than ``within`` ms after one below
+    ``small``, with no other transaction of the account between the two. Late
+    rows take their place by time."""
+    txns = read_table(spark, tables, "card_txns").select("account_id", "txn_id", "ts", "amount")
+    before = Measure("before", "max", F.struct("ts", "txn_id", "amount"))
+    rows = prefix_scan(txns, [before], ["ts", "txn_id"], ["account_id"], inclusive=False)
+    tested = (F.col("amount") > large) & (F.col("before.amount") < small) & (F.col("ts") - F.col("before.ts") < within)
+    return rows.where(tested).select(
+        "account_id", F.col("before.txn_id").alias("small_txn_id"), F.col("txn_id").alias("large_txn_id"), "amount", F.col("ts").alias("alert_ts")
+    )

@@ -86,3 +86,10 @@ SELECT 'arrival' AS kind, seq, user, epoch_ms(arrival_ts) AS at FROM page_views
 UNION ALL
 SELECT DISTINCT 'timer', NULL::BIGINT, user, epoch_ms(arrival_ts) + 10000 FROM page_views WHERE user IS NOT NULL
 """
+
+CARD_FRAUD_ALERTS_SQL = """
+SELECT account_id, p.txn_id AS small_txn_id, txn_id AS large_txn_id, amount, ts AS alert_ts
+FROM (
+  SELECT *, lag({'txn_id': txn_id, 'amount': amount, 'ts': ts}) OVER (PARTITION BY account_id ORDER BY ts, txn_id) AS p FROM card_txns
+) WHERE amount > 500 AND p.amount < 1 AND ts - p.ts < 60000
+"""

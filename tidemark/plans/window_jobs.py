@@ -13,13 +13,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.operators.asof import as_of_join
 from tidemark.operators.lateness import ON_TIME, TOO_LATE, classify, window_revisions, with_watermark
+from tidemark.operators.scan import Measure, prefix_scan
 from tidemark.operators.windows import (
     cumulative_window,
     early_and_final,
     views_per_visitor as _views_per_visitor,
     window_count,
     window_distinct,
+    window_start,
 )
 from tidemark.plans.line_jobs import parse_tick_lines
 from tidemark.sources.tables import read_table
@@ -133,3 +136,34 @@ def too_late_url_views(
         .select("seq", "url", "ts", "window_start", "window_end")
     )
 
+
+def _views_with_markers(spark: SparkSession, tables: str, marker: str, size: int) -> DataFrame:
+    """Views with their window and ``seen``, the largest ``ts`` of the earlier
+    rows of user ``marker``, which alone move the watermark."""
+    views = _views(spark, tables).where(F.col("user").isNotNull()).select("seq", "user", "url", "ts")
+    seen = prefix_scan(views, [Measure("seen", "max", F.when(F.col("user") == marker, F.col("ts")))], ["seq"], inclusive=False)
+    start = window_start(F.col("ts"), size)
+    return seen.withColumn("window_start", start).withColumn("window_end", start + size)
+
+
+def marker_window_counts(spark: SparkSession, tables: str, marker: str = "tavi_hot", size: int = 10_000) -> DataFrame:
+    """Views per user in windows that only a marker row can close, with the
+    watermark that closed them; null where the end of the input does. Views of
+    windows closed before go to :func:`marker_window_side_output`."""
+    rows = _views_with_markers(spark, tables, marker, size)
+    in_time = rows.where(F.col("seen").isNull() | (F.col("seen") < F.col("window_end")))
+    counts = in_time.groupBy("user", "window_start", "window_end").agg(F.count(F.lit(1)).alias("views"))
+    # Markers that raise the watermark come in order of time, so the first to
+    # close a window is the earliest of them from its end on: with times negated,
+    # the latest version up to it.
+    raising = rows.where((F.col("user") == marker) & (F.col("seen").isNull() | (F.col("ts") > F.col("seen"))))
+    closing = raising.select((-F.col("ts")).alias("back"), (F.col("ts") - 1).alias("closing_watermark"))
+    ends = counts.withColumn("back", -F.col("window_end"))
+    closed = as_of_join(ends, closing.withColumnRenamed("back", "marker_back"), [], "back", "marker_back", "marker_back", ["closing_watermark"], materialize=True)
+    return closed.select("user", "window_start", "window_end", "views", "closing_watermark")
+
+
+def marker_window_side_output(spark: SparkSession, tables: str, marker: str = "tavi_hot", size: int = 10_000) -> DataFrame:
+    """Views whose window a marker row had closed when they arrived."""
+    rows = _views_with_markers(spark, tables, marker, size)
+    return rows.where(F.col("seen") >= F.col("window_end")).select("seq", "user", "url", "ts", "window_start", "window_end")

@@ -129,3 +129,19 @@ TOO_LATE_URL_VIEWS_SQL = (
     + _tiers("v", "url", 10000, 2000, 60000).strip()
     + "\nSELECT seq, k AS url, ts, ws AS window_start, we AS window_end FROM t WHERE tier = 'too_late'"
 )
+
+_MARKED = f"""
+WITH v AS (SELECT seq, user, url, ts, {_ws(10000)} AS ws, {_ws(10000)} + 10000 AS we FROM page_views WHERE user IS NOT NULL),
+s AS (
+  SELECT *, max(ts) FILTER (WHERE user = 'tavi_hot') OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen FROM v
+)"""
+
+MARKER_WINDOW_COUNTS_SQL = _MARKED + """
+, c AS (SELECT user, ws, we, count(*) AS views FROM s WHERE seen IS NULL OR seen < we GROUP BY ALL),
+e AS (SELECT we, (SELECT arg_min(ts, seq) - 1 FROM v WHERE user = 'tavi_hot' AND ts >= d.we) AS closing FROM (SELECT DISTINCT we FROM c) d)
+SELECT user, ws AS window_start, we AS window_end, views, closing AS closing_watermark FROM c JOIN e USING (we)
+"""
+
+MARKER_WINDOW_SIDE_OUTPUT_SQL = _MARKED + """
+SELECT seq, user, url, ts, ws AS window_start, we AS window_end FROM s WHERE seen >= we
+"""

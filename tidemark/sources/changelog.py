@@ -86,6 +86,17 @@ def row_fields(row_schema: str, names: Sequence[str] | None = None) -> str:
     return ", ".join(kept)
 
 
+def with_types(row_schema: str, kind: str, names: Sequence[str]) -> str:
+    """``row_schema`` with ``names`` read as ``kind``."""
+    return ", ".join(f"{name} {kind if name in names else own}" for name, own in (p.split(" ") for p in row_schema.split(", ")))
+
+
+def text_of(value: Column) -> Column:
+    """A JSON string read as ``VARIANT``; null for values of other types, which
+    reading them as ``STRING`` would turn into text."""
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+
+
 def envelope_schema(row_ddl: str, before_as_text: bool = False, source_ddl: str = "table STRING, ts_ms BIGINT, snapshot STRING") -> str:
     """DDL of a change envelope whose images hold ``row_ddl``.
 

@@ -77,13 +77,13 @@ def metric_streams(log: DataFrame, spec: MetricSpec, approximate: bool = False,
     """``(totals, per_org)`` streaming aggregates of a change-log stream."""
     rows = spec.inserts(log)
     ids = list(spec.ids)
-    if spec.drop_null_ids:
-        rows = rows.where(F.col(ids[0]).isNotNull())
+    # A group whose ids are all null shows 0.
+    identified = F.col(ids[0]).isNotNull() | F.lit(not spec.drop_null_ids)
     total_ids = ["org_code", *ids] if spec.total_includes_org else ids
     if approximate:
         # One text identity per row: null-safe, so null parts count as values.
         def ident(cols):
-            return F.to_json(F.array(*[F.col(c).cast("string") for c in cols]))
+            return F.when(identified, F.to_json(F.array(*[F.col(c).cast("string") for c in cols])))
 
         keyed = rows.withColumn("__id", ident(ids)).withColumn("__total_id", ident(total_ids))
         per_org = keyed.groupBy("business_date", "org_code").agg(approx_distinct("__id", lg_k).alias("target_value"))
@@ -93,13 +93,13 @@ def metric_streams(log: DataFrame, spec: MetricSpec, approximate: bool = False,
             rows.select("business_date", "org_code", *ids)
             .dropDuplicates(["business_date", "org_code", *ids])
             .groupBy("business_date", "org_code")
-            .agg(F.count(F.lit(1)).alias("target_value"))
+            .agg(F.count_if(identified).alias("target_value"))
         )
         totals = (
             rows.select("business_date", *total_ids)
             .dropDuplicates(["business_date", *total_ids])
             .groupBy("business_date")
-            .agg(F.count(F.lit(1)).alias("target_value"))
+            .agg(F.count_if(identified).alias("target_value"))
         )
     return _shape(totals, spec, spec.total_name, False), _shape(per_org, spec, spec.org_name, True)
 
@@ -173,11 +173,11 @@ def arrival_day_stream(log: DataFrame, offset_hours: int = 8) -> DataFrame:
     arrival windows that start at local midnight (``offset_hours`` east of
     UTC), as a streaming aggregate to run in update mode with a 10-second
     trigger, so each open day's running totals are re-emitted as they change."""
-    rows = prescription_inserts_of(log).where(F.col("id").isNotNull())
+    rows = prescription_inserts_of(log)
     start = f"{(24 - offset_hours) % 24} hours"
     day = F.window("broker_ts", "1 day", "1 day", start)
     deduped = rows.select(day.alias("w"), "business_date", "id").dropDuplicates(["w", "business_date", "id"])
-    counted = deduped.groupBy("w", "business_date").agg(F.count(F.lit(1)).alias("distinct_ids"))
+    counted = deduped.groupBy("w", "business_date").agg(F.count("id").alias("distinct_ids"))
     local_day = epoch_to_date_text(F.unix_millis(F.col("w.start")) + F.lit(offset_hours * 3_600_000))
     return counted.select(local_day.alias("arrival_day"), "business_date", "distinct_ids")
 
