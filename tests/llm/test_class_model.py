@@ -17,7 +17,6 @@ def grammar(seed):
 
 def test_scores_follow_their_definition_and_learn_word_order(spark, monkeypatch):
     monkeypatch.setattr(class_model, "FREQUENT", 60)
-    monkeypatch.setattr(class_model, "CLUSTERED", 60)
     texts = [grammar(i) for i in range(150)] + [None, "", "Never seen Words", "the0 THE0\x85 é"]
     rows = class_model.score_documents(documents(spark, texts), held_out=F.col("doc_id") % 5 == 1).orderBy("doc_id").collect()
     tokens = [[*"".join(c.lower() if c.isascii() else c for c in t or "").split(), None] for t in texts]
@@ -35,9 +34,9 @@ def test_scores_follow_their_definition_and_learn_word_order(spark, monkeypatch)
 def test_word_probabilities_add_up_to_one(spark):
     docs = documents(spark, ["a b a c", "b b d"]).withColumn("held_out", F.lit(False))
     with class_model.Scratch(spark) as scratch:
-        model, tokens = class_model.train(docs, class_model.count_words(docs), 2, scratch)
+        model, _, tokens = class_model.train(docs, class_model.count_words(docs), 2, scratch)
     assert tokens == 9
-    unseen = 0.5 / model.rare_size
+    unseen = 0.5 / model.sizes[class_model.RARE]
     for before in (class_model.END, class_model.RARE):
         chances = 10 ** (model.transitions[before][model.classes] + model.emissions)
         used = set(model.classes) | {class_model.RARE}
@@ -45,6 +44,18 @@ def test_word_probabilities_add_up_to_one(spark):
         assert abs(chances.sum() + 10 ** model.transitions[before][class_model.RARE] * unseen - reach) < 1e-9
 
 
+def test_words_too_many_to_send_have_classes_too(spark, monkeypatch):
+    monkeypatch.setattr(class_model, "FREQUENT", 20)
+    docs = documents(spark, [grammar(i) for i in range(150)]).withColumn("held_out", F.lit(False))
+    with class_model.Scratch(spark) as scratch:
+        model, others, _ = class_model.train(docs, class_model.count_words(docs), 150, scratch)
+        classes = {r["word"].decode(): r["class"] for r in others.collect()}
+    assert len(model.index) < 20 and len(model.index) + len(classes) == 48
+    assert class_model.RARE not in classes.values()
+    kinds = [{c for w, c in classes.items() if w.startswith(k)} for k in ("the", "old", "dog", "ran")]
+    assert sum(map(len, kinds)) == len(set().union(*kinds))
+
+
 def test_nothing_to_learn_from(spark):
     docs = documents(spark, ["a b", None])
     rows = class_model.score_documents(docs, held_out=F.lit(True)).orderBy("doc_id").collect()

@@ -2,13 +2,13 @@
 
 A word's probability is that of its class after the class before it, times that
 of the word within its class. Classes come from exchange clustering: round by
-round, each word moves to the class that explains its neighbours best. Words too
-rare to say much about their neighbours share one class, in which each keeps its
-own probability.
+round, each word moves to the class that explains its neighbours best. Every word
+of the training texts takes part; only words never seen there share a class.
 
 Words are counted over the whole training text. The frequent ones go to the
 executors, and they are few by definition: no more than ``1 / f`` words can make
-up a share ``f`` of all tokens each. The rest are looked up by a join.
+up a share ``f`` of all tokens each. Counts and classes of the rest are in tables
+and looked up by joins.
 """
 
 from __future__ import annotations
@@ -16,9 +16,11 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,12 +29,14 @@ from tidemark.llm.text import lower_words, pieces
 
 #: At most this many words are frequent in training, and as many in all texts.
 FREQUENT = 1 << 19
-#: At most this many words have classes of their own choice.
-CLUSTERED = 1 << 17
 CLASSES = 64
 ROUNDS = 5
-#: The end of a text and the rare words have classes, and ids among the clustered words, of their own.
+#: The end of a text and the words unseen in training have classes of their own. The end's is its id, too.
 END, RARE, FIRST = 0, 1, 2
+#: Stands for a class that is yet to be looked up.
+_OPEN = 255
+#: Ids from here on are digests.
+_DIGESTS = 1 << 61
 _BIGRAMS_AT_ONCE = 4_000_000
 _WORDS_AT_ONCE = 400_000
 
@@ -60,22 +64,27 @@ def count_words(rows: DataFrame) -> DataFrame:
     return counted.groupBy("word").agg(F.sum("n").alias("n"), F.sum("seen").alias("seen"))
 
 
-def _id_bigrams(rows: DataFrame, ids: dict[bytes, int]) -> DataFrame:
+def _digest(word: bytes) -> int:
+    """The id of a word that isn't frequent. Should two words ever have the same,
+    they move between the classes as one."""
+    return _DIGESTS | int.from_bytes(blake2b(word, digest_size=8).digest(), "little") >> 3
+
+
+def _id_bigrams(rows: DataFrame, ids: Broadcast[dict[bytes, int]]) -> DataFrame:
     """``(a, b, n)``: neighbouring ids in training texts, each text between two ends."""
-    shared = rows.sparkSession.sparkContext.broadcast(ids)
 
     def emit(runs: list[np.ndarray]) -> pa.RecordBatch:
-        run = np.concatenate(runs)
+        found, run = np.unique(np.concatenate(runs), return_inverse=True)
         pairs, n = np.unique(run[:-1] << 32 | run[1:], return_counts=True)
-        real = pairs != (END << 32 | END)  # between two texts
-        pairs, n = pairs[real], n[real]
-        return pa.RecordBatch.from_arrays([pa.array(pairs >> 32), pa.array(pairs & 0xFFFFFFFF), pa.array(n)], ["a", "b", "n"])
+        a, b = found[pairs >> 32], found[pairs & 0xFFFFFFFF]
+        real = (a != END) | (b != END)  # not between two texts
+        return pa.RecordBatch.from_arrays([pa.array(a[real]), pa.array(b[real]), pa.array(n[real])], ["a", "b", "n"])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        get, runs, size = shared.value.get, [], 0
+        get, runs, size = ids.value.get, [], 0
         for batch in pieces(batches):
             for text in batch["text"].to_pylist():
-                found = [END, *(get(w, RARE) for w in lower_words(text)), END]
+                found = [END, *(get(w) or _digest(w) for w in lower_words(text)), END]
                 if len(found) > 2:
                     runs.append(np.array(found, dtype=np.int64))
                     size += len(found)
@@ -89,112 +98,95 @@ def _id_bigrams(rows: DataFrame, ids: dict[bytes, int]) -> DataFrame:
     return counted.groupBy("a", "b").agg(F.sum("n").alias("n"))
 
 
-def _neighbours(bigrams: DataFrame) -> DataFrame:
-    """The bigrams of each word side by side, in both directions, packed by task.
-    A word has at most two rows for each clustered word, so none is too large."""
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches, schema=pa.schema([(c, pa.int64()) for c in ("word", "other", "n")]))
-        if table.num_rows:
-            columns = [table[c].to_numpy() for c in ("word", "other", "n")]
-            yield pa.RecordBatch.from_arrays([pa.array([c.astype("<i8").tobytes()], pa.binary()) for c in columns], ["word", "other", "n"])
-
-    after = bigrams.select(F.col("a").alias("word"), F.col("b").alias("other"), "n")
-    before = bigrams.select(F.col("b").alias("word"), (-F.col("a") - 1).alias("other"), "n")
-    return after.unionByName(before).repartition("word").mapInArrow(pack, "word binary, other binary, n binary")
+def _with_classes(bigrams: DataFrame, classes: DataFrame) -> DataFrame:
+    """``bigrams`` with the classes ``of_a`` and ``of_b`` of their words."""
+    of_a, of_b = (classes.select(F.col("id").alias(x), F.col("class").alias(f"of_{x}")) for x in "ab")
+    return bigrams.join(of_a, "a").join(of_b, "b")
 
 
-def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
-    for batch in batches:
-        for row in range(batch.num_rows):
-            yield [np.frombuffer(batch[c][row].as_buffer(), dtype="<i8") for c in ("word", "other", "n")]
-
-
-def class_bigrams(neighbours: DataFrame, classes: np.ndarray) -> np.ndarray:
+def class_bigrams(bigrams: DataFrame, classes: DataFrame) -> np.ndarray:
     """How often each class follows each other one."""
-    shared = neighbours.sparkSession.sparkContext.broadcast(classes)
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(CLASSES * CLASSES)
-        for word, other, n in _unpacked(batches):
-            ahead = other >= 0
-            cells = shared.value[word[ahead]] * CLASSES + shared.value[other[ahead]]
-            total += np.bincount(cells, weights=n[ahead], minlength=len(total))
-        at = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["cell", "n"])
-
-    found = neighbours.mapInArrow(scan, "cell long, n double").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    total = np.zeros(CLASSES * CLASSES)
-    total[found["cell"].to_numpy()] = found["n"].to_numpy()
-    return total.reshape(CLASSES, CLASSES)
+    found = _with_classes(bigrams, classes).groupBy("of_a", "of_b").agg(F.sum("n").alias("n")).toArrow()
+    total = np.zeros((CLASSES, CLASSES))
+    total[found["of_a"].to_numpy(), found["of_b"].to_numpy()] = found["n"].to_numpy()
+    return total
 
 
 def transition_logs(bigrams: np.ndarray) -> np.ndarray:
     return np.log10(bigrams + 0.5) - np.log10((bigrams + 0.5).sum(axis=1, keepdims=True))
 
 
-def best_classes(word: np.ndarray, other: np.ndarray, n: np.ndarray, classes: np.ndarray, bigrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The words, and for each the class under which its neighbours are likeliest."""
-    words, row = np.unique(word, return_inverse=True)
-    ahead, logs = other >= 0, transition_logs(bigrams)
-    cell = row * CLASSES + classes[np.where(ahead, other, -other - 1)]
-    size = len(words) * CLASSES
-    after = np.bincount(cell[ahead], weights=n[ahead], minlength=size).reshape(-1, CLASSES)
-    before = np.bincount(cell[~ahead], weights=n[~ahead], minlength=size).reshape(-1, CLASSES)
+def best_classes(row: np.ndarray, cell: np.ndarray, n: np.ndarray, size: int, bigrams: np.ndarray) -> np.ndarray:
+    """For each of ``size`` words the class under which its neighbours are likeliest.
+    ``n`` neighbours of word ``row`` have class ``cell``, plus ``CLASSES`` for those before it."""
+    logs = transition_logs(bigrams)
+    counts = np.bincount(row * 2 * CLASSES + cell, weights=n, minlength=size * 2 * CLASSES).reshape(size, 2, CLASSES)
+    after, before = counts[:, 0], counts[:, 1]
     gain = after @ logs.T + before @ logs - before.sum(axis=1, keepdims=True) * np.log10(bigrams.sum(axis=0) + 1)
-    return words, gain[:, FIRST:].argmax(axis=1) + FIRST
+    return gain[:, FIRST:].argmax(axis=1) + FIRST
 
 
-def exchange(neighbours: DataFrame, size: int, rounds: int = ROUNDS) -> np.ndarray:
-    """The class of each of ``size`` ids. Ids are by falling frequency, and start
-    out dealt over the classes; in each round every other word may move."""
-    classes = np.arange(size) % (CLASSES - FIRST) + FIRST
-    classes[:FIRST] = [END, RARE][: len(classes[:FIRST])]
+def exchange(bigrams: DataFrame, scratch: Scratch, rounds: int = ROUNDS) -> DataFrame:
+    """``(id, class)`` of the end and of every word in ``bigrams``. Words start out
+    dealt over the classes by their ids; in each round every other one may move."""
+    dealt = F.when(F.col("id") == END, END).otherwise(F.col("id") % (CLASSES - FIRST) + FIRST).cast("int")
+    classes = scratch.write(bigrams.select(F.col("a").alias("id")).distinct().withColumn("class", dealt), "classes")
     for turn in range(rounds):
-        shared = neighbours.sparkSession.sparkContext.broadcast((classes, class_bigrams(neighbours, classes)))
+        shared = bigrams.sparkSession.sparkContext.broadcast(class_bigrams(bigrams, classes))
 
         def scan(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            for columns in _unpacked(batches):
-                words, best = best_classes(*columns, *shared.value)
-                yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(best)], ["word", "best"])
-
-        moves = neighbours.mapInArrow(scan, "word long, best long").toArrow()
-        words, best = moves["word"].to_numpy(), moves["best"].to_numpy()
-        free = (words >= FIRST) & ((words + words // (CLASSES - FIRST) + turn) % 2 == 0)
-        classes = classes.copy()
-        classes[words[free]] = best[free]
+            for batch in batches:
+                row = np.repeat(np.arange(batch.num_rows), batch["cells"].value_lengths().to_numpy())
+                cell, n = (batch["cells"].flatten().field(c).to_numpy() for c in ("cell", "n"))
+                yield pa.RecordBatch.from_arrays([batch["id"], pa.array(best_classes(row, cell, n, batch.num_rows, shared.value))], ["id", "best"])
+
+        # Summed by class first, a word has few rows however many neighbours it has.
+        after = F.struct(F.col("a").alias("id"), F.col("of_b").alias("cell"))
+        before = F.struct(F.col("b").alias("id"), (F.col("of_a") + CLASSES).alias("cell"))
+        cells = _with_classes(bigrams, classes).select("n", F.inline(F.array(after, before))).where(F.col("id") != END).groupBy("id", "cell").agg(F.sum("n").alias("n"))
+        best = cells.groupBy("id").agg(F.collect_list(F.struct("cell", "n")).alias("cells")).mapInArrow(scan, "id long, best long")
+        free = F.expr(f"(id + id div {CLASSES - FIRST} + {turn}) % 2 = 0")
+        moved = F.when(free & F.col("best").isNotNull(), F.col("best")).otherwise(F.col("class")).cast("int")
+        classes = scratch.write(classes.join(best, "id", "left").select("id", moved.alias("class")), "classes")
     return classes
 
 
 @dataclass(frozen=True)
 class ClassModel:
-    """What a task needs to score texts but for the rare words' own counts."""
+    """What a task needs to score texts but for the other words' counts and classes."""
 
     index: dict[bytes, int]
     counts: np.ndarray
     classes: np.ndarray
     emissions: np.ndarray
     transitions: np.ndarray
-    rare_size: float
+    sizes: np.ndarray
     all_size: float
 
-    def score(self, text: str | None, ends: int) -> tuple[int, int, float, float, list[bytes]]:
-        """Tokens, known frequent ones, their base and model scores, and the
-        other words. Those still lack the log of their count in both scores."""
+    def look_up(self, text: str | None, ends: int) -> tuple[int, int, float, float, bytes, list[bytes]]:
+        """Tokens, known frequent ones, their base score and their chances within
+        their classes, the classes of all tokens between two ends, and the words
+        whose classes are open. Those still lack the log of their count in both scores."""
         words = lower_words(text)
         found = list(map(self.index.get, words))
-        rare = [w for w, at in zip(words, found) if at is None]
-        at = np.array([x for x in found if x is not None], dtype=np.int64)
-        classes = np.full(len(words) + 2, RARE)
+        others = [w for w, at in zip(words, found) if at is None]
+        at = np.array([x - FIRST for x in found if x is not None], dtype=np.int64)
+        classes = np.full(len(words) + 2, _OPEN, dtype=np.uint8)
         classes[0] = classes[-1] = END
         classes[1:-1][[x is not None for x in found]] = self.classes[at]
         base = np.log10(self.counts[at] + 0.5).sum() + np.log10(ends + 0.5) - (len(words) + 1) * np.log10(self.all_size)
-        model = self.transitions[classes[:-1], classes[1:]].sum() + self.emissions[at].sum() - len(rare) * np.log10(self.rare_size)
-        return len(words) + 1, int((self.counts[at] > 0).sum()) + (ends > 0), float(base), float(model), rare
+        return len(words) + 1, int((self.counts[at] > 0).sum()) + (ends > 0), float(base), float(self.emissions[at].sum()), classes.tobytes(), others
+
+    def chances(self, classes: bytes, others: np.ndarray) -> float:
+        """What the classes add to the model score, the open ones being ``others``."""
+        path = np.frombuffer(classes, dtype=np.uint8).copy()
+        path[path == _OPEN] = others
+        return float(self.transitions[path[:-1], path[1:]].sum() - np.log10(self.sizes[others]).sum())
 
 
-def train(rows: DataFrame, counts: DataFrame, ends: int, scratch: Scratch) -> tuple[ClassModel, int]:
-    """The model, and the number of training tokens."""
+def train(rows: DataFrame, counts: DataFrame, ends: int, scratch: Scratch) -> tuple[ClassModel, DataFrame, int]:
+    """The model, ``(word, n, class)`` of the words that it lacks, and the number of training tokens."""
+    context = rows.sparkSession.sparkContext
     sums = counts.agg(F.sum("n"), F.sum("seen"), F.count_if(F.col("n") > 0)).first()
     tokens, seen, types = (sums[0] or 0) + ends, (sums[1] or 0), sums[2] + (ends > 0)
     often = (F.col("n") * FREQUENT >= tokens) | (F.col("seen") * FREQUENT >= seen)
@@ -202,20 +194,28 @@ def train(rows: DataFrame, counts: DataFrame, ends: int, scratch: Scratch) -> tu
     n, words = table["n"].to_numpy(), table["word"].to_pylist()
     order = sorted(range(len(words)), key=lambda i: (-n[i], words[i]))
     words, n = [words[i] for i in order], n[order].astype(np.int64)
-    clustered = int((n * CLUSTERED >= max(1, tokens)).sum())
-    ids = {w: i + FIRST for i, w in enumerate(words[:clustered])}
-    neighbours = scratch.write(_neighbours(scratch.write(_id_bigrams(rows, ids), "bigrams")), "neighbours")
-    classes = exchange(neighbours, clustered + FIRST)
-    transitions = transition_logs(class_bigrams(neighbours, classes))
+    index = {w: i + FIRST for i, w in enumerate(words)}
+    bigrams = scratch.write(_id_bigrams(rows, context.broadcast(index)), "bigrams")
+    classes = exchange(bigrams, scratch)
+    transitions = transition_logs(class_bigrams(bigrams, classes))
+
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([batch["word"], batch["n"], pa.array(map(_digest, batch["word"].to_pylist()), pa.int64())], ["word", "n", "id"])
+
+    others = counts.where(~often).select("word", "n").mapInArrow(digests, "word binary, n long, id long").join(classes, "id", "left")
+    own_class = F.when(F.col("n") > 0, F.col("class")).otherwise(RARE).alias("class")
+    others = scratch.write(others.select("word", "n", own_class), "others")
     own = np.full(len(words), RARE)
-    own[:clustered] = classes[FIRST:]
-    # Words and occurrences of each class; the rare class also holds what was never seen.
+    known = classes.where((F.col("id") >= FIRST) & (F.col("id") < _DIGESTS)).toArrow()
+    own[known["id"].to_numpy() - FIRST] = known["class"].to_numpy()
+    # Words and occurrences of each class; the rare one has just what was never seen.
     sizes = np.bincount(own, weights=n + 0.5, minlength=CLASSES)
-    inside = np.delete(sizes, RARE).sum()
-    sizes[RARE] = tokens - ends + 0.5 * (types - (ends > 0)) - inside + 0.5
+    for row in others.where("n > 0").groupBy("class").agg(F.sum(F.col("n") + 0.5).alias("size")).collect():
+        sizes[row["class"]] += row["size"]
+    sizes[RARE] = 0.5
     emissions = np.log10(n + 0.5) - np.log10(sizes[own])
-    index = {w: i for i, w in enumerate(words)}
-    return ClassModel(index, n, own, emissions, transitions, float(sizes[RARE]), tokens + 0.5 * (types + 1)), tokens
+    return ClassModel(index, n, own, emissions, transitions, sizes, tokens + 0.5 * (types + 1)), others, tokens
 
 
 def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -233,27 +233,42 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     with Scratch(spark) as scratch:
         counts = scratch.write(count_words(rows), "words")
         ends = rows.where(~F.col("held_out")).count()
-        model, tokens = train(rows, counts, ends, scratch)
+        model, others, tokens = train(rows, counts, ends, scratch)
         shared = spark.sparkContext.broadcast(model)
-        names = ["doc_id", "held_out", "n_tokens", "known", "base", "model", "rare"]
+        names = ["doc_id", "held_out", "n_tokens", "known", "base", "model", "classes", "others"]
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.binary())]
+            kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.binary(), pa.list_(pa.binary())]
             for batch in pieces(batches):
-                found = list(zip(*(shared.value.score(t, ends) for t in batch["text"].to_pylist())))
+                found = list(zip(*(shared.value.look_up(t, ends) for t in batch["text"].to_pylist())))
                 columns = [pa.array(x, kind) for x, kind in zip(found, kinds)]
                 yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["held_out"], *columns], names)
 
+        def add_classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                added = [shared.value.chances(c, np.array(o, dtype=np.int64)) for c, o in zip(batch["classes"].to_pylist(), batch["found"].to_pylist())]
+                score = pa.array(batch["model"].to_numpy() + np.array(added))
+                yield pa.RecordBatch.from_arrays([*(batch[c] for c in kept), score], [*kept, "score"])
+
         kind = rows.dtypes[0][1]
-        scored = rows.mapInArrow(scan, f"doc_id {kind}, held_out boolean, n_tokens long, known long, base double, model double, rare array<binary>")
+        common = f"doc_id {kind}, held_out boolean, n_tokens long"
+        scored = rows.mapInArrow(scan, f"{common}, known long, base double, model double, classes binary, others array<binary>")
         scored = scratch.write(scored.withColumn("row", F.monotonically_increasing_id()), "scores")
-        rare = scored.select("row", F.explode("rare").alias("word")).join(counts.select("word", "n"), "word")
-        sums = rare.groupBy("row").agg(F.sum(F.log10(F.col("n") + 0.5)).alias("logs"), F.count_if(F.col("n") > 0).alias("rare_known"))
-        joined = scored.drop("rare").join(sums, "row", "left").na.fill(0, ["logs", "rare_known"])
-        score = F.col("model") + F.col("logs")
+        found = scored.select("row", F.posexplode("others").alias("at", "word")).join(others, "word")
+        sums = found.groupBy("row").agg(
+            F.sum(F.log10(F.col("n") + 0.5)).alias("logs"), F.count_if(F.col("n") > 0).alias("others_known"),
+            F.array_sort(F.collect_list(F.struct("at", "class")))["class"].alias("found"),
+        )
+        joined = scored.drop("others").join(sums, "row", "left").na.fill(0, ["logs", "others_known"])
+        kept = ["doc_id", "held_out", "n_tokens", "n_known", "base_score"]
+        joined = joined.select(
+            "doc_id", "held_out", "n_tokens", (F.col("known") + F.col("others_known")).alias("n_known"), (F.col("base") + F.col("logs")).alias("base_score"),
+            (F.col("model") + F.col("logs")).alias("model"), "classes", F.coalesce("found", F.array().cast("array<int>")).alias("found"),
+        )
+        scores = joined.mapInArrow(add_classes, f"{common}, n_known long, base_score double, score double")
         return scratch.keep(
-            joined.select(
-                "doc_id", "held_out", "n_tokens", (F.col("known") + F.col("rare_known")).alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
-                (F.col("base") + F.col("logs")).alias("base_score"), score.alias("score"), F.pow(F.lit(10.0), -score / F.col("n_tokens")).alias("perplexity"),
+            scores.select(
+                "doc_id", "held_out", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score",
+                F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")).alias("perplexity"),
             )
         )
