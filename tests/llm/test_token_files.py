@@ -5,6 +5,7 @@ import zlib
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 from tests.llm.helpers import documents, prose
 from tidemark.llm import huffman
@@ -14,13 +15,20 @@ from tidemark.session import scratch_path
 BPE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 with open(BPE, encoding="utf-8") as file:
     CHUNKED = ChunkTokenizer(file.read())
+PLAIN = Tokenizer.from_file(BPE)
 
 
 @settings(max_examples=600, deadline=None)
-@given(st.text(alphabet="ab é'st\n\t\r\x1c\x85 　 .1<|>", max_size=30))
+@given(st.lists(st.sampled_from([*"ab é'st\n\t\r\x1c\x85 　 .1<|>", "<|endoftext|>"]), max_size=30).map("".join))
 def test_chunks_give_the_ids_of_the_whole_text(text):
     ids = np.frombuffer(CHUNKED.encode([text])[0], dtype=CHUNKED.kind).tolist()
-    assert ids == CHUNKED.tokenizer.encode(text, add_special_tokens=False).ids
+    assert ids == PLAIN.encode(text, add_special_tokens=False).ids
+
+
+def test_special_tokens_written_out_are_one_id():
+    ids = np.frombuffer(CHUNKED.encode(["a <|endoftext|> b"])[0], dtype=CHUNKED.kind).tolist()
+    assert ids == PLAIN.encode("a <|endoftext|> b", add_special_tokens=False).ids
+    assert PLAIN.token_to_id("<|endoftext|>") in ids
 
 
 @settings(max_examples=300, deadline=None)
@@ -52,7 +60,7 @@ def test_files_round_trip(spark):
     order = sorted(zip(ids, texts), key=lambda x: (x[0] is not None, x[0] or 0, x[1] or ""))
     rows = read_token_files(spark, folder).orderBy("start").collect()
     for (doc_id, text), row in zip(order, rows, strict=True):
-        expected = [*CHUNKED.tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
+        expected = [*PLAIN.encode(text or "", add_special_tokens=False).ids, 2]
         assert (row["doc_id"], row["start"], row["n_tokens"]) == (doc_id, start, len(expected))
         assert zlib.crc32(row["ids"]) == zlib.crc32(np.array(expected, dtype="<u4").tobytes())
         start += len(expected)

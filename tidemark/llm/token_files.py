@@ -53,7 +53,8 @@ class ChunkTokenizer(dict):
 
     The tokenizer never joins a character and the white space after it, nor a
     letter and a mark, so a text's ids are those of its chunks, cut before each
-    run of white space. Special tokens written out in a text are ordinary text.
+    run of white space. Texts in which special tokens are written out are left
+    to the tokenizer as a whole, since those may span or join chunks.
 
     As a dictionary it has the ids of a chunk by its key: the chunk without its
     leading space, the chunk itself if it begins with a line break, or a zero
@@ -66,7 +67,7 @@ class ChunkTokenizer(dict):
 
         super().__init__()
         self.tokenizer = Tokenizer.from_str(description)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.model = self.tokenizer.model
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.characters = _byte_characters()
@@ -109,12 +110,19 @@ class ChunkTokenizer(dict):
         self[key] = found
         return found
 
+    def _text(self, text: str | None) -> bytes:
+        if not text:
+            return b""
+        if any(token in text for token in self.added):
+            return self._packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
+        return b"".join(map(self.__getitem__, self.keys_of(text)))
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Little-endian ids of each text, of type ``kind``."""
         if len(self) > _REMEMBERED:
             self.earlier = dict(self)
             self.clear()
-        return [b"".join(map(self.__getitem__, self.keys_of(t))) if t else b"" for t in texts]
+        return [self._text(t) for t in texts]
 
 
 @functools.lru_cache(maxsize=1)
