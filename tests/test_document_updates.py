@@ -39,6 +39,16 @@ def test_small_changes(spark):
     }
 
 
+def test_numbers_with_exponents_are_written_out(spark):
+    numbers = ["1.5e-12", "2.5e-12", "1.2345678901234e-4", "-1.25e28", "1e30", "6.02214076e23", "1.2345678e4", "0e5", "-7.5E+1"]
+    rows = [(i, "/a", f'{{"n":{n}}}') for i, n in enumerate(numbers)]
+    got = updates_of(spark.createDataFrame(rows, "doc_id long, endpoint string, body string")).orderBy("doc_id").collect()
+    assert [r.set_fields["n"] for r in got] == [
+        "0.0000000000015", "0.0000000000025", "0.00012345678901234", "-12500000000000000000000000000", "1" + 30 * "0",
+        "602214076000000000000000", "12345.678", "0", "-75",
+    ]
+
+
 def test_updates_lead_to_the_next_response(spark, sf01):
     rows = spark.read.parquet(f"{sf01}/api_docs.parquet").where("endpoint is not null")
     bodies = {r.doc_id: r.body for r in rows.collect()}

@@ -248,10 +248,23 @@ def has_dotted_name(path: Column) -> Column:
     return F.exists(path, lambda s: F.coalesce(s["key"].contains("."), F.lit(False)))
 
 
+def _without_exponent(number: Column) -> Column:
+    """The text of a number with its point moved by its exponent, all digits kept."""
+    part = lambda i: F.regexp_extract(number, r"^(-?)([0-9]+)[.]?([0-9]*)[eE]([-+]?[0-9]+)$", i)
+    digits = F.concat(part(2), part(3))
+    point = F.length(part(2)) + part(4).try_cast("int")
+    moved = (
+        F.when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
+        .when(point >= F.length(digits), F.rpad(digits, point, "0"))
+        .otherwise(F.concat(F.substring(digits, F.lit(1), point), F.lit("."), F.substring(digits, point + 1, F.length(digits))))
+    )
+    return F.concat(part(1), F.regexp_replace(moved, r"^0+(?=[0-9])", ""))
+
+
 def plain_number(value: Column) -> Column:
     """JSON text with a number written out, without trailing zeros after the
     point, so that equal numbers have equal texts; other values as they are."""
-    whole = F.when(value.rlike("[eE]"), F.coalesce(value.try_cast("decimal(38,10)").cast("string"), value)).otherwise(value)
+    whole = F.when(value.rlike("^-?[0-9.]+[eE]"), _without_exponent(value)).otherwise(value)
     return F.when(value.rlike("^-?[0-9]"), F.regexp_replace(whole, r"[.]0+$|([.][0-9]*[1-9])0+$", "$1")).otherwise(value)
 
 
