@@ -18,7 +18,9 @@ from tidemark.llm import (
     mixing,
     quality_model,
     quality_rules,
+    search,
     secrets,
+    sharding,
     simhash,
     token_files,
     warc,
@@ -94,3 +96,20 @@ def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Quality score of every document, learnt from the labelled ones of four folds."""
     docs, labels = read_table(spark, tables, "documents"), read_table(spark, tables, "labels")
     return quality_model.score_documents(docs, labels, held_out=_fold(5, 0))
+
+
+def curve_shards(spark: SparkSession, tables: str, shards: int = 24) -> DataFrame:
+    """Shard of every document: runs of equally many documents along a curve
+    through their languages, sources and sizes."""
+    size = (F.coalesce(F.octet_length("text"), F.lit(0)) + 8).cast("long").alias("size")
+    docs = read_table(spark, tables, "documents").select("doc_id", "lang", "source", size, F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"))
+    placed = sharding.shard(docs, ["lang", "source", "size"], shards)
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", F.col("slot").cast("long").alias("slot"),
+        F.lit(None).cast("int").alias("grown_shard"), "lang", "source",
+    )
+
+
+def best_matches(spark: SparkSession, tables: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return search.best_documents(read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark"), top=50)
