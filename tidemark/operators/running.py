@@ -21,15 +21,24 @@ def running_count(df: DataFrame, key: str, seq: str, out: str = "count_so_far")
     return prefix_scan(df, [Measure(out, "count", F.lit(1))], [seq], [key])
 
 
+def min_max_measures(col: str, seq: str, first_cols: tuple[str, ...] = ()) -> list[Measure]:
+    """``min_so_far`` and ``max_so_far`` of ``col``; ``first`` has the key's first row's ``first_cols``."""
+    measures = [Measure("min_so_far", "min", F.col(col)), Measure("max_so_far", "max", F.col(col))]
+    return measures + [Measure("first", "min", F.struct(seq, *first_cols))] * bool(first_cols)
+
+
 def running_min_max(df: DataFrame, key: str, col: str, seq: str, first_cols: tuple[str, ...] = ()) -> DataFrame:
     """Running min and max of ``col``; ``first_cols`` keep the key's first row's values."""
-    measures = [Measure("min_so_far", "min", F.col(col)), Measure("max_so_far", "max", F.col(col))]
-    if first_cols:
-        measures.append(Measure("__first", "min", F.struct(F.col(seq), *[F.col(c) for c in first_cols])))
-    out = prefix_scan(df, measures, [seq], [key])
-    for c in first_cols:
-        out = out.withColumn(f"first_{c}", F.col(f"__first.{c}"))
-    return out.drop("__first") if first_cols else out
+    out = prefix_scan(df, min_max_measures(col, seq, first_cols), [seq], [key])
+    return out.withColumns({f"first_{c}": F.col(f"first.{c}") for c in first_cols}).drop("first") if first_cols else out
+
+
+def min_max_by_measures(col: str, seq: str, carry: tuple[str, ...]) -> list[Measure]:
+    """``min_row`` and ``max_row``: the rows with the lowest and highest ``col`` so
+    far, the earliest of equals."""
+    low = F.struct(F.col(col).alias("v"), F.col(seq).alias("seq"), *carry)
+    high = F.struct(F.col(col).alias("v"), (-F.col(seq)).alias("neg_seq"), F.col(seq).alias("seq"), *carry)
+    return [Measure("min_row", "min", low), Measure("max_row", "max", high)]
 
 
 def running_min_max_by(df: DataFrame, key: str, col: str, seq: str, carry: tuple[str, ...]) -> DataFrame:
@@ -39,10 +48,7 @@ def running_min_max_by(df: DataFrame, key: str, col: str, seq: str, carry: tuple
     Adds struct columns ``min_row`` and ``max_row`` with ``col``, ``seq`` and
     ``carry`` fields.
     """
-    fields = [F.col(c) for c in carry]
-    lo = F.struct(F.col(col).alias("v"), F.col(seq).alias("seq"), *fields)
-    hi = F.struct(F.col(col).alias("v"), (-F.col(seq)).alias("neg_seq"), F.col(seq).alias("seq"), *fields)
-    return prefix_scan(df, [Measure("min_row", "min", lo), Measure("max_row", "max", hi)], [seq], [key])
+    return prefix_scan(df, min_max_by_measures(col, seq, carry), [seq], [key])
 
 
 def running_leader(df: DataFrame, key: str, seq: str) -> DataFrame:

@@ -42,7 +42,8 @@ class Measure:
     expr: Column
 
 
-def _agg(kind: str, expr: Column) -> Column:
+def aggregate(kind: str, expr: Column) -> Column:
+    """The total of a measure over a group of rows."""
     if kind == "sum":
         return F.sum(expr)
     if kind == "count":
@@ -54,7 +55,8 @@ def _agg(kind: str, expr: Column) -> Column:
     raise ValueError(f"unsupported running aggregate: {kind}")
 
 
-def _combine(kind: str, before: Column, inside: Column) -> Column:
+def combine(kind: str, before: Column, inside: Column) -> Column:
+    """The total of a measure over rows from the totals of both halves."""
     if kind == "count":
         return F.coalesce(before, F.lit(0)) + F.coalesce(inside, F.lit(0))
     if kind == "sum":
@@ -136,7 +138,7 @@ def prefix_scan(
         splits = _bucket_splits(df, first, buckets, bounds)
     if splits is None:
         # No rows to order: keep the columns and the measures' result types.
-        typed = [F.lit(None).cast(df.select(_agg(m.kind, m.expr)).schema[0].dataType).alias(m.name) for m in measures]
+        typed = [F.lit(None).cast(df.select(aggregate(m.kind, m.expr)).schema[0].dataType).alias(m.name) for m in measures]
         return df.select("*", *typed)
     if len(splits) < 3:
         bucketed = df.withColumn(_BUCKET, F.lit(0).cast("long"))
@@ -157,18 +159,18 @@ def prefix_scan(
 
     upto = Window.unboundedPreceding, (Window.currentRow if inclusive else -1)
     inner = Window.partitionBy(*keys, _BUCKET).orderBy(*order_by).rowsBetween(*upto)
-    inside_cols = [_agg(m.kind, m.expr).over(inner).alias(f"__in_{m.name}") for m in measures]
+    inside_cols = [aggregate(m.kind, m.expr).over(inner).alias(f"__in_{m.name}") for m in measures]
     with_inside = spread.select("*", *inside_cols)
 
     totals = base.groupBy(*keys, _BUCKET).agg(
-        *[_agg(m.kind, m.expr).alias(f"__tot_{m.name}") for m in measures]
+        *[aggregate(m.kind, m.expr).alias(f"__tot_{m.name}") for m in measures]
     )
     earlier = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     before = totals.select(
         *[F.col(k).alias(f"__key{i}") for i, k in enumerate(keys)],
         F.col(_BUCKET).alias("__pre_bucket"),
         *[
-            _agg("sum" if m.kind == "count" else m.kind, F.col(f"__tot_{m.name}"))
+            aggregate("sum" if m.kind == "count" else m.kind, F.col(f"__tot_{m.name}"))
             .over(earlier)
             .alias(f"__pre_{m.name}")
             for m in measures
@@ -183,6 +185,6 @@ def prefix_scan(
     joined = with_inside.join(before, cond, "left")
     out_cols = [F.col(c) for c in df.columns]
     for m in measures:
-        combined = _combine(m.kind, F.col(f"__pre_{m.name}"), F.col(f"__in_{m.name}"))
+        combined = combine(m.kind, F.col(f"__pre_{m.name}"), F.col(f"__in_{m.name}"))
         out_cols.append(combined.alias(m.name))
     return joined.select(*out_cols)

@@ -158,16 +158,24 @@ def arrival_time_followups(spark: SparkSession, tables: str, after: int = 10_000
     return _followups(rows, F.unix_millis(F.col("arrival_ts")), after)
 
 
+def transaction_before() -> Measure:
+    """The transaction just before each one on its account."""
+    return Measure("before", "max", F.struct("ts", "txn_id", "amount"))
+
+
+def fraud_alerts(txns: DataFrame, small: float = 1.0, large: float = 500.0, within: int = 60_000) -> DataFrame:
+    """Alerts among transactions with the one ``before`` each."""
+    tested = (F.col("amount") > large) & (F.col("before.amount") < small) & (F.col("ts") - F.col("before.ts") < within)
+    return txns.where(tested).select(
+        "account_id", F.col("before.txn_id").alias("small_txn_id"), F.col("txn_id").alias("large_txn_id"), "amount", F.col("ts").alias("alert_ts")
+    )
+
+
 def card_fraud_alerts(
     spark: SparkSession, tables: str, small: float = 1.0, large: float = 500.0, within: int = 60_000
 ) -> DataFrame:
     """Charges above ``large`` made less than ``within`` ms after one below
     ``small``, with no other transaction of the account between the two. Late
-    rows take their place by time."""
+    rows take their place by time. :mod:`tidemark.streaming.alerts` has the stream."""
     txns = read_table(spark, tables, "card_txns").select("account_id", "txn_id", "ts", "amount")
-    before = Measure("before", "max", F.struct("ts", "txn_id", "amount"))
-    rows = prefix_scan(txns, [before], ["ts", "txn_id"], ["account_id"], inclusive=False)
-    tested = (F.col("amount") > large) & (F.col("before.amount") < small) & (F.col("ts") - F.col("before.ts") < within)
-    return rows.where(tested).select(
-        "account_id", F.col("before.txn_id").alias("small_txn_id"), F.col("txn_id").alias("large_txn_id"), "amount", F.col("ts").alias("alert_ts")
-    )
+    return fraud_alerts(prefix_scan(txns, [transaction_before()], ["ts", "txn_id"], ["account_id"], inclusive=False), small, large, within)

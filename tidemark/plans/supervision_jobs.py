@@ -3,10 +3,11 @@ and histories built from them."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.dates import parse_any_format
+from tidemark.operators.history import validity_periods
 from tidemark.plans.changelog_jobs import (
     doctor_latest_registration,
     prescription_current_state,
@@ -77,26 +78,6 @@ def _changes(log: DataFrame, row: str, fields: list[str]) -> DataFrame:
     return usable.select("seq", "broker_ts", F.col("env.op").alias("op"), image.alias("img"))
 
 
-def validity_periods(changes: DataFrame, keys: list[str], value: str) -> DataFrame:
-    """Periods in which each key held one ``value``, from changes with ``seq``,
-    ``broker_ts`` and ``op`` (``d`` ends what the key holds).
-
-    Null is a value like any other, and repeated values change nothing. The last
-    period of a key that still exists has no end.
-    """
-    in_order = Window.partitionBy(*keys).orderBy("seq")
-    gone = F.col("op") == "d"
-    held = F.lag(F.struct(F.col("op").alias("op"), F.col(value).alias("value"))).over(in_order)
-    states = changes.withColumn("__held", held)
-    unknown = F.col("__held").isNull() | (F.col("__held.op") == "d")
-    turns = states.where(gone | unknown | ~F.col(value).eqNullSafe(F.col("__held.value")))
-    following = F.lead(F.struct("seq", "broker_ts")).over(in_order)
-    return turns.withColumn("__next", following).where(~gone).select(
-        *keys, value, F.col("seq").alias("from_seq"), F.col("broker_ts").alias("valid_from"),
-        F.col("__next.seq").alias("to_seq"), F.col("__next.broker_ts").alias("valid_to"),
-    )
-
-
 def doctor_titles_of(log: DataFrame) -> DataFrame:
     """The title each usable message of a doctor log gives, replayed copies once."""
     row = with_types(DOCTOR_ROW, "VARIANT", ["title_code"])

@@ -1,9 +1,9 @@
-"""Event-time temporal join on streams: each fact with the version of its key
-that was valid at the fact's event time."""
+"""Joins of two streams by event time: pairs within an interval or a window, and
+each fact with the version of its key that was valid at the fact's event time."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pandas as pd
 
@@ -13,6 +13,42 @@ from pyspark.sql.streaming.stateful_processor import StatefulProcessor, Stateful
 
 from tidemark.streaming.stateful import _ordered, _text, use_rocksdb_state
 
+
+
+def _timed(stream: DataFrame, ts: str, name: str, delay: int) -> DataFrame:
+    return stream.withColumn(name, F.timestamp_millis(ts)).withWatermark(name, f"{delay} milliseconds")
+
+
+def interval_join_stream(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], left_ts: str, right_ts: str, lower: int, upper: int, delay: int
+) -> DataFrame:
+    """Stream form of :func:`tidemark.operators.joins.join_interval`, with both
+    sides at most ``delay`` ms out of order.
+
+    Each side's rows are kept until the other side's time is past all that they could
+    pair with. As in a table join, a busy key is spread over buckets of time. The key
+    columns of the left side stay; other clashing names have to be renamed first.
+    """
+    width = max(upper - lower + 1, 1)
+    bucket = lambda ts, by: F.floor((F.col(ts) + by) / width)
+    probes = _timed(left, left_ts, "__left_time", delay).withColumn("__probe", F.explode(F.sequence(bucket(left_ts, lower), bucket(left_ts, upper))))
+    stored = _timed(right, right_ts, "__right_time", delay).withColumn("__bucket", bucket(right_ts, 0))
+    stored = stored.withColumnsRenamed({k: f"__right_{k}" for k in keys})
+    same = " AND ".join([f"`{k}` = `__right_{k}`" for k in keys] + ["__probe = __bucket"])
+    near = f"__right_time BETWEEN __left_time + INTERVAL {lower / 1000:.3f} SECOND AND __left_time + INTERVAL {upper / 1000:.3f} SECOND"
+    return probes.join(stored, F.expr(f"{same} AND {near}")).drop("__left_time", "__right_time", "__probe", "__bucket", *(f"__right_{k}" for k in keys))
+
+
+def window_join_stream(left: DataFrame, right: DataFrame, keys: Sequence[str], left_ts: str, right_ts: str, size: int, delay: int) -> DataFrame:
+    """Stream form of :func:`tidemark.operators.joins.join_window`, with both sides at
+    most ``delay`` ms out of order. A window's rows are dropped once time has passed it."""
+    window = lambda name: F.window(name, f"{size} milliseconds")
+    l = _timed(left, left_ts, "__left_time", delay).withColumn("__window", window("__left_time")).drop("__left_time")
+    r = _timed(right, right_ts, "__right_time", delay).withColumn("__window", window("__right_time")).drop("__right_time")
+    joined = l.join(r, [*keys, "__window"])
+    return joined.withColumns({"window_start": F.unix_millis("__window.start"), "window_end": F.unix_millis("__window.end")}).drop("__window")
+
+
 _OUT = "seq LONG, user_name STRING, city_id INT, ts LONG, city_name STRING"
 
 

@@ -57,3 +57,8 @@ def read_unique(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFram
     cols = [c for c in written.columns if c not in keys and c != "batch_id"]
     latest = written.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("__r"))
     return latest.select(*keys, *[F.col(f"__r.{c}").alias(c) for c in cols])
+
+
+def read_batches(spark: SparkSession, path: str) -> DataFrame:
+    """All rows written by :func:`append_batch`."""
+    return spark.read.parquet(path).drop("batch_id")
