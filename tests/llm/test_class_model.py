@@ -36,6 +36,8 @@ def test_word_probabilities_add_up_to_one(spark):
     with class_model.Scratch(spark) as scratch:
         model, _, tokens = class_model.train(docs, class_model.count_words(docs), 2, scratch)
     assert tokens == 9
+    # "c" and "d" occur once, "a" twice: one word is likely to be missing.
+    assert model.sizes[class_model.RARE] == 0.5
     unseen = 0.5 / model.sizes[class_model.RARE]
     for before in (class_model.END, class_model.RARE):
         chances = 10 ** (model.transitions[before][model.classes] + model.emissions)
@@ -61,3 +63,15 @@ def test_nothing_to_learn_from(spark):
     rows = class_model.score_documents(docs, held_out=F.lit(True)).orderBy("doc_id").collect()
     assert [(r["n_tokens"], r["n_known"], r["train_tokens"]) for r in rows] == [(3, 0, 0), (1, 0, 0)]
     assert class_model.score_documents(docs.limit(0), held_out=F.lit(False)).count() == 0
+
+
+def test_made_up_words_are_less_likely_than_held_out_prose(spark):
+    """As many words as a held-out text has, none of them ever seen."""
+    rng = random.Random(3)
+    syllables = ["ba", "ri", "to", "len", "sha", "mok", "ur"]
+    names = ["".join(rng.choices(syllables, k=4)) for _ in range(3000)]
+    texts = [grammar(i) + " " + " ".join(names[int(rng.paretovariate(0.5)) % 3000] for _ in range(6)) for i in range(200)]
+    texts += [" ".join("".join(rng.choices("qxzvkj", k=7)) for _ in range(46)) for _ in range(10)]
+    rows = class_model.score_documents(documents(spark, texts), held_out=(F.col("doc_id") % 5 == 1) | (F.col("doc_id") >= 200)).collect()
+    prose = [r["perplexity"] for r in rows if r["held_out"] and r["doc_id"] < 200]
+    assert min(r["perplexity"] for r in rows if r["doc_id"] >= 200) > max(prose)

@@ -3,12 +3,14 @@
 A word's probability is that of its class after the class before it, times that
 of the word within its class. Classes come from exchange clustering: round by
 round, each word moves to the class that explains its neighbours best. Every word
-of the training texts takes part; only words never seen there share a class.
+of the training texts takes part.
 
-Words are counted over the whole training text. The frequent ones go to the
-executors, and they are few by definition: no more than ``1 / f`` words can make
-up a share ``f`` of all tokens each. Counts and classes of the rest are in tables
-and looked up by joins.
+Words never seen there share a class. It follows and precedes the others as words do
+that occur once, and its probability is spread over as many words as are likely to be
+missing from the training texts.
+
+The most frequent words go to the executors, up to a fixed number. Counts and classes
+of the rest are in tables and looked up by joins.
 """
 
 from __future__ import annotations
@@ -27,7 +29,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.scratch import Scratch
 from tidemark.llm.text import lower_words, pieces
 
-#: At most this many words are frequent in training, and as many in all texts.
+#: At most this many words are sent to the executors.
 FREQUENT = 1 << 19
 CLASSES = 64
 ROUNDS = 5
@@ -37,7 +39,7 @@ END, RARE, FIRST = 0, 1, 2
 _OPEN = 255
 #: Ids from here on are digests.
 _DIGESTS = 1 << 61
-_BIGRAMS_AT_ONCE = 4_000_000
+_WORDS_A_CHUNK = 1_000_000
 _WORDS_AT_ONCE = 400_000
 
 
@@ -70,15 +72,19 @@ def _digest(word: bytes) -> int:
     return _DIGESTS | int.from_bytes(blake2b(word, digest_size=8).digest(), "little") >> 3
 
 
-def _id_bigrams(rows: DataFrame, ids: Broadcast[dict[bytes, int]]) -> DataFrame:
-    """``(a, b, n)``: neighbouring ids in training texts, each text between two ends."""
+def _chunks(rows: DataFrame, ids: Broadcast[dict[bytes, int]]) -> DataFrame:
+    """Neighbouring words of training texts, each text between two ends, in chunks.
+
+    ``n`` times ``words[a]`` stands before ``words[b]``. The columns hold arrays of
+    integers as bytes: 64 bits for the ids in ``words``, 32 bits for the others.
+    """
 
     def emit(runs: list[np.ndarray]) -> pa.RecordBatch:
-        found, run = np.unique(np.concatenate(runs), return_inverse=True)
+        words, run = np.unique(np.concatenate(runs), return_inverse=True)
         pairs, n = np.unique(run[:-1] << 32 | run[1:], return_counts=True)
-        a, b = found[pairs >> 32], found[pairs & 0xFFFFFFFF]
-        real = (a != END) | (b != END)  # not between two texts
-        return pa.RecordBatch.from_arrays([pa.array(a[real]), pa.array(b[real]), pa.array(n[real])], ["a", "b", "n"])
+        a, b = pairs >> 32, pairs & 0xFFFFFFFF
+        real = (words[a] != END) | (words[b] != END)  # not between two texts
+        return pa.RecordBatch.from_arrays([pa.array([x.tobytes()]) for x in (words, *(x[real].astype(np.int32) for x in (a, b, n)))], ["words", "a", "b", "n"])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         get, runs, size = ids.value.get, [], 0
@@ -88,27 +94,84 @@ def _id_bigrams(rows: DataFrame, ids: Broadcast[dict[bytes, int]]) -> DataFrame:
                 if len(found) > 2:
                     runs.append(np.array(found, dtype=np.int64))
                     size += len(found)
-            if size > _BIGRAMS_AT_ONCE:
-                yield emit(runs)
-                runs, size = [], 0
+                if size > _WORDS_A_CHUNK:
+                    yield emit(runs)
+                    runs, size = [], 0
         if runs:
             yield emit(runs)
 
-    counted = rows.where(~F.col("held_out")).select("text").mapInArrow(scan, "a long, b long, n long")
-    return counted.groupBy("a", "b").agg(F.sum("n").alias("n"))
+    return rows.where(~F.col("held_out")).select("text").mapInArrow(scan, "words binary, a binary, b binary, n binary")
+
+
+def _unpacked(chunks: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+    for batch in chunks:
+        for row in range(batch.num_rows):
+            yield tuple(np.frombuffer(batch[c][row].as_buffer(), dtype=np.int64 if c == "words" else np.int32) for c in ("words", "a", "b", "n"))
+
+
+def _beside_others(chunks: DataFrame) -> DataFrame:
+    """``(id, other, side, n)``: neighbours ``other`` that the executors don't know,
+    after the word (``side`` 0) or before it (``side`` 1)."""
 
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words, a, b, n in _unpacked(batches):
+            for side, (own, other) in enumerate([(a, b), (b, a)]):
+                at = np.flatnonzero(words[other] >= _DIGESTS)
+                columns = words[own[at]], words[other[at]], np.full(len(at), side), n[at].astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["id", "other", "side", "n"])
+
+    return chunks.mapInArrow(scan, "id long, other long, side long, n long")
+
+
+def _neighbour_classes(chunks: DataFrame, beside_others: DataFrame, classes: DataFrame) -> DataFrame:
+    """For each word its ``class`` and ``cells``: ``n`` neighbours have the class
+    ``cell``, plus ``CLASSES`` for those before it."""
+    known = classes.where(F.col("id") < _DIGESTS).toArrow()
+    own = np.zeros(max(known["id"].to_numpy(), default=0) + 1, dtype=np.int64)
+    own[known["id"].to_numpy()] = known["class"].to_numpy()
+    shared = chunks.sparkSession.sparkContext.broadcast(own)
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words, a, b, n in _unpacked(batches):
+            frequent = words < _DIGESTS
+            class_of = shared.value[np.where(frequent, words, 0)]
+            for side, (word, other) in enumerate([(a, b), (b, a)]):
+                at = frequent[other]
+                counts = np.bincount(word[at].astype(np.int64) * CLASSES + class_of[other[at]], weights=n[at])
+                found = np.flatnonzero(counts)
+                columns = words[found // CLASSES], found % CLASSES + side * CLASSES, counts[found].astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["id", "cell", "n"])
 
-def _with_classes(bigrams: DataFrame, classes: DataFrame) -> DataFrame:
-    """``bigrams`` with the classes ``of_a`` and ``of_b`` of their words."""
-    of_a, of_b = (classes.select(F.col("id").alias(x), F.col("class").alias(f"of_{x}")) for x in "ab")
-    return bigrams.join(of_a, "a").join(of_b, "b")
+    near = chunks.mapInArrow(scan, "id long, cell long, n long")
+    far = beside_others.join(classes.withColumnRenamed("id", "other"), "other").select("id", (F.col("class") + CLASSES * F.col("side")).alias("cell"), "n")
+    cells = near.unionByName(far).groupBy("id", "cell").agg(F.sum("n").alias("n"))
+    return cells.groupBy("id").agg(F.collect_list(F.struct("cell", "n")).alias("cells")).join(classes, "id")
 
 
-def class_bigrams(bigrams: DataFrame, classes: DataFrame) -> np.ndarray:
-    """How often each class follows each other one."""
-    found = _with_classes(bigrams, classes).groupBy("of_a", "of_b").agg(F.sum("n").alias("n")).toArrow()
+def _cells(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    row = np.repeat(np.arange(batch.num_rows), batch["cells"].value_lengths().to_numpy())
+    return row, *(batch["cells"].flatten().field(c).to_numpy() for c in ("cell", "n"))
+
+
+def class_bigrams(neighbours: DataFrame) -> np.ndarray:
+    """How often each class follows each other one. Words that occur once count for
+    the class of unseen words as well."""
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((CLASSES, CLASSES), dtype=np.int64)
+        for batch in batches:
+            row, cell, n = _cells(batch)
+            before, own = cell >= CLASSES, batch["class"].to_numpy()[row]
+            np.add.at(total, (cell[before] - CLASSES, own[before]), n[before])
+            once = (np.bincount(row[before], weights=n[before], minlength=batch.num_rows) == 1)[row]
+            np.add.at(total, (cell[before & once] - CLASSES, RARE), 1)
+            np.add.at(total, (RARE, cell[~before & once]), 1)
+        a, b = np.nonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (a, b, total[a, b])], ["a", "b", "n"])
+
+    found = neighbours.mapInArrow(scan, "a long, b long, n long").groupBy("a", "b").agg(F.sum("n").alias("n")).toArrow()
     total = np.zeros((CLASSES, CLASSES))
-    total[found["of_a"].to_numpy(), found["of_b"].to_numpy()] = found["n"].to_numpy()
+    total[found["a"].to_numpy(), found["b"].to_numpy()] = found["n"].to_numpy()
     return total
 
 
@@ -126,29 +189,30 @@ def best_classes(row: np.ndarray, cell: np.ndarray, n: np.ndarray, size: int, bi
     return gain[:, FIRST:].argmax(axis=1) + FIRST
 
 
-def exchange(bigrams: DataFrame, scratch: Scratch, rounds: int = ROUNDS) -> DataFrame:
-    """``(id, class)`` of the end and of every word in ``bigrams``. Words start out
-    dealt over the classes by their ids; in each round every other one may move."""
+def exchange(counts: DataFrame, chunks: DataFrame, scratch: Scratch, rounds: int = ROUNDS) -> tuple[DataFrame, np.ndarray]:
+    """``(id, class)`` of the end and of every word with ``counts``, and how often
+    classes follow each other. Words start out dealt over the classes by their ids; in
+    each round every other one may move."""
+    ids = counts.select("id").distinct().unionByName(counts.sparkSession.createDataFrame([(END,)], "id long"))
     dealt = F.when(F.col("id") == END, END).otherwise(F.col("id") % (CLASSES - FIRST) + FIRST).cast("int")
-    classes = scratch.write(bigrams.select(F.col("a").alias("id")).distinct().withColumn("class", dealt), "classes")
-    for turn in range(rounds):
-        shared = bigrams.sparkSession.sparkContext.broadcast(class_bigrams(bigrams, classes))
-
-        def scan(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                row = np.repeat(np.arange(batch.num_rows), batch["cells"].value_lengths().to_numpy())
-                cell, n = (batch["cells"].flatten().field(c).to_numpy() for c in ("cell", "n"))
-                yield pa.RecordBatch.from_arrays([batch["id"], pa.array(best_classes(row, cell, n, batch.num_rows, shared.value))], ["id", "best"])
-
-        # Summed by class first, a word has few rows however many neighbours it has.
-        after = F.struct(F.col("a").alias("id"), F.col("of_b").alias("cell"))
-        before = F.struct(F.col("b").alias("id"), (F.col("of_a") + CLASSES).alias("cell"))
-        cells = _with_classes(bigrams, classes).select("n", F.inline(F.array(after, before))).where(F.col("id") != END).groupBy("id", "cell").agg(F.sum("n").alias("n"))
-        best = cells.groupBy("id").agg(F.collect_list(F.struct("cell", "n")).alias("cells")).mapInArrow(scan, "id long, best long")
-        free = F.expr(f"(id + id div {CLASSES - FIRST} + {turn}) % 2 = 0")
-        moved = F.when(free & F.col("best").isNotNull(), F.col("best")).otherwise(F.col("class")).cast("int")
-        classes = scratch.write(classes.join(best, "id", "left").select("id", moved.alias("class")), "classes")
-    return classes
+    classes = scratch.write(ids.withColumn("class", dealt), "classes")
+    beside_others = scratch.write(_beside_others(chunks), "others")
+    for turn in range(rounds + 1):
+        with Scratch(counts.sparkSession) as step:
+            neighbours = step.write(_neighbour_classes(chunks, beside_others, classes), "neighbours")
+            bigrams = class_bigrams(neighbours)
+            if turn == rounds:
+                return classes, bigrams
+            shared = counts.sparkSession.sparkContext.broadcast(bigrams)
+
+            def scan(batches: Iterator[pa.RecordBatch], shared=shared, turn=turn) -> Iterator[pa.RecordBatch]:
+                for batch in batches:
+                    ids, own = batch["id"].to_numpy(), batch["class"].to_numpy()
+                    free = ((ids + ids // (CLASSES - FIRST) + turn) % 2 == 0) & (ids != END)
+                    moved = np.where(free, best_classes(*_cells(batch), batch.num_rows, shared.value), own)
+                    yield pa.RecordBatch.from_arrays([batch["id"], pa.array(moved, pa.int32())], ["id", "class"])
+
+            classes = scratch.write(neighbours.mapInArrow(scan, "id long, class int"), "classes")
 
 
 @dataclass(frozen=True)
@@ -184,38 +248,57 @@ class ClassModel:
         return float(self.transitions[path[:-1], path[1:]].sum() - np.log10(self.sizes[others]).sum())
 
 
+def _unseen_words(once: int, twice: int) -> float:
+    """How many words the training texts lack, estimated from those that occur once
+    and twice (Chao's lower bound)."""
+    return max(1.0, once * (once - 1) / (2 * (twice + 1)))
+
+
+def _least_seen(counts: DataFrame) -> int:
+    """The lowest power of two that at most ``FREQUENT`` words are seen as often as."""
+    power = F.floor(F.log2("seen")).cast("int").alias("power")
+    least, words = 62, 0
+    for row in sorted(counts.where("seen > 0").groupBy(power).count().collect(), reverse=True):
+        words += row["count"]
+        if words > FREQUENT:
+            break
+        least = row["power"]
+    return 1 << least
+
+
 def train(rows: DataFrame, counts: DataFrame, ends: int, scratch: Scratch) -> tuple[ClassModel, DataFrame, int]:
     """The model, ``(word, n, class)`` of the words that it lacks, and the number of training tokens."""
     context = rows.sparkSession.sparkContext
-    sums = counts.agg(F.sum("n"), F.sum("seen"), F.count_if(F.col("n") > 0)).first()
-    tokens, seen, types = (sums[0] or 0) + ends, (sums[1] or 0), sums[2] + (ends > 0)
-    often = (F.col("n") * FREQUENT >= tokens) | (F.col("seen") * FREQUENT >= seen)
-    table = counts.where(often & (F.col("seen") > 0)).select("word", "n").toArrow()
+    total, types, once, twice = counts.agg(F.sum("n"), *(F.count_if(c) for c in (F.col("n") > 0, F.col("n") == 1, F.col("n") == 2))).first()
+    tokens, types = (total or 0) + ends, types + (ends > 0)
+    often = F.col("seen") >= _least_seen(counts)
+    table = counts.where(often).select("word", "n").toArrow()
     n, words = table["n"].to_numpy(), table["word"].to_pylist()
     order = sorted(range(len(words)), key=lambda i: (-n[i], words[i]))
     words, n = [words[i] for i in order], n[order].astype(np.int64)
     index = {w: i + FIRST for i, w in enumerate(words)}
-    bigrams = scratch.write(_id_bigrams(rows, context.broadcast(index)), "bigrams")
-    classes = exchange(bigrams, scratch)
-    transitions = transition_logs(class_bigrams(bigrams, classes))
+    shared = context.broadcast(index)
+    chunks = scratch.write(_chunks(rows, shared), "chunks")
 
-    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def with_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch["word"], batch["n"], pa.array(map(_digest, batch["word"].to_pylist()), pa.int64())], ["word", "n", "id"])
+            ids = [shared.value.get(w) or _digest(w) for w in batch["word"].to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch["word"], batch["n"], pa.array(ids, pa.int64())], ["word", "n", "id"])
 
-    others = counts.where(~often).select("word", "n").mapInArrow(digests, "word binary, n long, id long").join(classes, "id", "left")
+    counted = scratch.write(counts.select("word", "n").mapInArrow(with_ids, "word binary, n long, id long"), "ids")
+    classes, bigrams = exchange(counted.where("n > 0"), chunks, scratch)
     own_class = F.when(F.col("n") > 0, F.col("class")).otherwise(RARE).alias("class")
-    others = scratch.write(others.select("word", "n", own_class), "others")
+    others = scratch.write(counted.where(F.col("id") >= _DIGESTS).join(classes, "id", "left").select("word", "n", own_class), "others")
     own = np.full(len(words), RARE)
     known = classes.where((F.col("id") >= FIRST) & (F.col("id") < _DIGESTS)).toArrow()
     own[known["id"].to_numpy() - FIRST] = known["class"].to_numpy()
-    # Words and occurrences of each class; the rare one has just what was never seen.
+    # Words and occurrences of each class. An unseen word counts half, like any other's addition.
     sizes = np.bincount(own, weights=n + 0.5, minlength=CLASSES)
     for row in others.where("n > 0").groupBy("class").agg(F.sum(F.col("n") + 0.5).alias("size")).collect():
         sizes[row["class"]] += row["size"]
-    sizes[RARE] = 0.5
+    sizes[RARE] = 0.5 * _unseen_words(once, twice)
     emissions = np.log10(n + 0.5) - np.log10(sizes[own])
-    return ClassModel(index, n, own, emissions, transitions, sizes, tokens + 0.5 * (types + 1)), others, tokens
+    return ClassModel(index, n, own, emissions, transition_logs(bigrams), sizes, tokens + 0.5 * (types + 1)), others, tokens
 
 
 def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
