@@ -8,6 +8,7 @@ from collections import Counter
 import pandas as pd
 import pytest
 
+from tidemark.operators import documents as D
 from tidemark.plans import document_jobs as J
 
 
@@ -189,3 +190,20 @@ def test_hierarchy_depth_limit_fails_clearly(spark):
 
     with pytest.raises(Exception, match="max_depth 3"):
         build_hierarchy(edges, max_depth=3).collect()
+
+
+def test_depth_costs_no_shuffles(spark):
+    """Documents of 150 levels are rebuilt in one shuffle, like shallow ones."""
+    deep = value = {}
+    for level in range(150):
+        value["b"] = [level, {"a.c": None}, {}] if level % 3 else {"x": "é"}
+        value = value["b"][2] if level % 3 else value["b"]
+    docs = spark.createDataFrame([(1, json.dumps(deep)), (2, "{}"), (3, '{"a": {"b": []}}')], "doc_id long, body string")
+    accepted = D.parse_documents(docs, "doc_id", "body")[0]
+    leaves = D.all_leaves(accepted)
+    rebuilt = D.assemble(leaves)
+    plan = rebuilt._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    assert {r["doc_id"]: json.loads(r["doc"]) for r in rebuilt.collect()} == {1: deep, 3: {"a": {"b": []}}}
+    whole = D.with_empty_documents(rebuilt, accepted)
+    assert {r["doc_id"]: r["doc"] for r in whole.where("doc_id > 1").collect()} == {2: "{}", 3: '{"a":{"b":[]}}'}

@@ -191,8 +191,8 @@ def test_parse_lines_reject_malformed(spark):
     assert [(r.user, r.url, r.ts) for r in clicks.orderBy("seq").collect()] == [("Mary", "./home", 1000), ("a", "b", 5)]
     assert sorted(r.seq for r in bad.collect()) == [2, 3]
     ticks, bad_ticks = L.parse_ticks(_lines(spark, ["a 1", "b  2", "c", "d 3 "]))
-    assert [(r.key, r.ts) for r in ticks.collect()] == [("a", 1000)]
-    assert bad_ticks.count() == 3
+    assert [(r.key, r.ts) for r in ticks.orderBy("seq").collect()] == [("a", 1000), ("d", 3000)]
+    assert bad_ticks.count() == 2
 
 
 def test_profile_messages(spark):

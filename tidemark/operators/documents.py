@@ -7,14 +7,13 @@ a single task or the Spark driver. Paths travel as arrays of segments
 ``struct<key: string, pos: int>`` (``key`` for object members, ``pos`` for
 array elements), so a key that contains a dot stays one segment.
 
-Rebuilding runs the other way: leaves are grouped by their parent path, the
-deepest level first, and each group renders its container's JSON text, which
-becomes a child of the next level up.
+Rebuilding sorts a document's leaves by path and writes the brackets that open
+and close between neighbours.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.json import enclosed
@@ -148,37 +147,45 @@ def json_string(text: Column) -> Column:
     return F.regexp_replace(F.to_json(F.array(text)), r"^\[|\]$", "")
 
 
-def assemble(leaves: DataFrame, max_depth: int | None = None) -> DataFrame:
+def joined_in_order(pieces: DataFrame, key: str, order: str, text: Column) -> DataFrame:
+    """The ``text`` of each ``key``'s rows, one after another."""
+    sorted_texts = F.array_sort(F.collect_list(F.struct(F.col(order).alias("at"), text.alias("text"))))["text"]
+    return pieces.groupBy(key).agg(F.array_join(sorted_texts, "").alias("doc"))
+
+
+def assemble(leaves: DataFrame) -> DataFrame:
     """Rebuild one JSON text per document from ``(doc_id, path, value)`` leaves.
 
-    Leaves are processed from the deepest level up: the children of each
-    parent path render its JSON text (an array in ``pos`` order when the
-    children are elements, else an object), which joins the next level.
-    A leaf with an empty path is the whole document. The depth is read from
-    the data with one small aggregate; the leaf table is checkpointed first
-    so every level reads it without recomputing the walk.
+    In the order of their paths, leaves of the same object or array are neighbours.
+    So each leaf can tell from the paths beside it which brackets open before it and
+    which close after it, and the document is these pieces in a row. It takes one
+    shuffle, however deep the documents are. A leaf with an empty path is the whole
+    document.
     """
-    spark = leaves.sparkSession
-    checkpoint_dir(spark)
-    data = leaves.select("doc_id", "path", "value", F.size("path").alias("depth")).checkpoint(eager=True)
-    depth = max_depth if max_depth is not None else (data.agg(F.max("depth")).first()[0] or 0)
-    level = data.where(F.col("depth") == depth).select("doc_id", "path", "value")
-    for d in range(depth, 0, -1):
-        grouped = level.groupBy("doc_id", F.slice("path", 1, d - 1).alias("path")).agg(
-            F.collect_list(F.struct(F.element_at("path", d).alias("seg"), F.col("value"))).alias("kids")
-        )
-        is_array = F.col("kids")[0]["seg"]["key"].isNull()
-        elements = F.transform(
-            F.array_sort(F.transform("kids", lambda k: F.struct(k["seg"]["pos"].alias("p"), k["value"].alias("v")))),
-            lambda k: k["v"],
-        )
-        members = F.transform("kids", lambda k: F.concat(json_string(k["seg"]["key"]), F.lit(":"), k["value"]))
-        text = F.when(is_array, F.concat(F.lit("["), F.array_join(elements, ","), F.lit("]"))).otherwise(
-            F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}"))
-        )
-        parents = grouped.select("doc_id", "path", text.alias("value"))
-        level = parents.unionByName(data.where(F.col("depth") == d - 1).select("doc_id", "path", "value"))
-    return level.select("doc_id", F.col("value").alias("doc"))
+    order = Window.partitionBy("doc_id").orderBy("path")
+    beside = {"__before": F.lag("path").over(order), "__after": F.lead("path").over(order), "__at": F.row_number().over(order)}
+
+    def parting(other: str) -> Column:
+        """The number of the segment in which the path leaves the ``other`` one, from 1; 0 without another."""
+        differs = F.array_position(F.zip_with("path", other, lambda a, b: a.eqNullSafe(b)), F.lit(False))
+        return F.coalesce(F.nullif(differs, F.lit(0)), F.when(F.col(other).isNotNull(), F.size("path")), F.lit(0)).cast("int")
+
+    def label(segment: Column) -> Column:
+        return F.when(segment["key"].isNull(), "").otherwise(F.concat(json_string(segment["key"]), F.lit(":")))
+
+    is_array = lambda segment: segment["key"].isNull()
+    below = lambda parting: F.slice("path", F.col(parting) + 1, F.size("path"))
+    opened = F.transform(below("__opens_at"), lambda s: F.concat(F.when(is_array(s), "[").otherwise("{"), label(s)))
+    closed = F.transform(F.reverse(below("__closes_at")), lambda s: F.when(is_array(s), "]").otherwise("}"))
+    sibling = F.when(F.col("__opens_at") > 0, F.concat(F.lit(","), label(F.get("path", F.col("__opens_at") - 1)))).otherwise("")
+    text = F.concat(sibling, F.array_join(opened, ""), F.col("value"), F.array_join(closed, ""))
+    placed = leaves.withColumns(beside).withColumns({"__opens_at": parting("__before"), "__closes_at": parting("__after")})
+    return joined_in_order(placed, "doc_id", "__at", text)
+
+
+def with_empty_documents(rebuilt: DataFrame, parsed: DataFrame) -> DataFrame:
+    """``rebuilt`` with ``{}`` for each parsed document that has no leaves."""
+    return rebuilt.unionByName(parsed.select("doc_id").join(rebuilt, "doc_id", "left_anti").withColumn("doc", F.lit("{}")))
 
 
 def merge_key_runs(path: Column) -> Column:
@@ -234,8 +241,7 @@ def flatten_keep_arrays(parsed: DataFrame, max_depth: int = DEFAULT_MAX_DEPTH) -
     )
     markers = emptied.join(filled.distinct(), ["doc_id", "path"], "left_anti").withColumn("value", F.lit("{}"))
     rebuilt = assemble(kept.unionByName(markers))
-    empty_docs = parsed.select("doc_id").join(rebuilt.select("doc_id"), ["doc_id"], "left_anti").withColumn("doc", F.lit("{}"))
-    return rebuilt.unionByName(empty_docs).select("doc_id", F.col("doc").alias("flat"))
+    return with_empty_documents(rebuilt, parsed).select("doc_id", F.col("doc").alias("flat"))
 
 
 def dotted_key(path: Column) -> Column:

@@ -2,40 +2,45 @@
 
 Reachability runs as a recursive CTE: each step attaches one more level of
 children to every reached node at once, so the work is spread by edge, not
-by tree. Rendering runs bottom-up, one level per step, grouping children by
-their parent's path; no tree is collected to one task beyond its own root row.
+by tree. Rendering sorts each tree's nodes once and writes the brackets between
+neighbours.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.operators.documents import json_string
-from tidemark.session import checkpoint_dir
+from tidemark.operators.documents import joined_in_order, json_string
 
 DEFAULT_MAX_DEPTH = 64
 
 
-def build_hierarchy(edges: DataFrame, name: str = "name", parent: str = "parent", max_depth: int = DEFAULT_MAX_DEPTH) -> DataFrame:
+def build_hierarchy(
+    edges: DataFrame, name: str = "name", parent: str = "parent", max_depth: int = DEFAULT_MAX_DEPTH, rank: Column | None = None
+) -> DataFrame:
     """Every path of names reachable from a root (a name with a null parent),
     with ``node``, ``root`` and ``depth`` (0 for a root). An edge ``(c, p)``
     attaches ``c`` under every reached node named ``p``. Orphans and cycles
     not reachable from a root give nothing; a path deeper than ``max_depth``
-    edges fails the job with an error naming the limit."""
+    edges fails the job with an error naming the limit.
+
+    With a ``rank``, ``ranks`` has the lowest rank of each edge on the path, with
+    the name behind it."""
     spark = edges.sparkSession
     spark.conf.set("spark.sql.cteRecursionRowLimit", "-1")
-    clean = edges.select(F.col(name).alias("name"), F.col(parent).alias("parent")).where(F.col("name").isNotNull()).distinct()
-    return spark.sql(
+    named = edges.select(F.col(name).alias("name"), F.col(parent).alias("parent"), (F.lit(0) if rank is None else rank).alias("rank"))
+    clean = named.where(F.col("name").isNotNull()).groupBy("name", "parent").agg(F.min("rank").alias("rank"))
+    found = spark.sql(
         f"""
-        WITH RECURSIVE h(path, node, root, depth) MAX RECURSION LEVEL {max_depth + 2} AS (
-          SELECT array(name), name, name, 0 FROM (SELECT DISTINCT name FROM {{e}} WHERE parent IS NULL)
+        WITH RECURSIVE h(path, ranks, node, root, depth) MAX RECURSION LEVEL {max_depth + 2} AS (
+          SELECT array(name), array(struct(rank, name)), name, name, 0 FROM {{e}} WHERE parent IS NULL
           UNION ALL
-          SELECT concat(h.path, array(e.name)), e.name, h.root, h.depth + 1
+          SELECT concat(h.path, array(e.name)), concat(h.ranks, array(struct(e.rank, e.name))), e.name, h.root, h.depth + 1
           FROM h JOIN {{e}} e ON e.parent = h.node
           WHERE h.depth <= {max_depth}
         )
-        SELECT DISTINCT path, node, root,
+        SELECT path, ranks, node, root,
                CASE WHEN depth > {max_depth}
                     THEN raise_error(concat('hierarchy deeper than max_depth {max_depth}: ',
                                             array_join(slice(path, 1, 5), ' > '), ' > ...'))
@@ -44,6 +49,7 @@ def build_hierarchy(edges: DataFrame, name: str = "name", parent: str = "parent"
         """,
         e=clean,
     )
+    return found.drop("ranks") if rank is None else found
 
 
 def path_nodes(key_lists: DataFrame, keys_col: str = "keys") -> DataFrame:
@@ -58,34 +64,19 @@ def path_nodes(key_lists: DataFrame, keys_col: str = "keys") -> DataFrame:
     )
 
 
-def render_nested(nodes: DataFrame, order: Column, max_depth: int | None = None) -> DataFrame:
-    """Render ``(path ARRAY<STRING>, name)`` nodes as nested
-    ``{"name": ..., "children": [...]}`` JSON, children sorted by ``order``
-    (any sortable expression over the node's columns). Returns ``(root, doc)``,
-    one row per top-level path.
+def render_nested(nodes: DataFrame) -> DataFrame:
+    """Render ``(root, ranks, name)`` nodes as nested ``{"name": ..., "children":
+    [...]}`` JSON: ``(root, doc)``, one row per root.
 
-    The nodes are checkpointed first, so the levels read them without
-    recomputing their lineage; the depth is read with one small aggregate;
-    each level then groups the rendered children by their parent path and
-    joins them to it.
+    ``ranks`` has a sortable value for the node and each one above it. In this order
+    children follow their parent, so each node can tell from the depth of its
+    neighbours which brackets close between them. The nodes of a tree are shuffled
+    once, however deep it is.
     """
-    checkpoint_dir(nodes.sparkSession)
-    data = nodes.select("path", "name", order.alias("__order"), (F.size("path") - 1).alias("__depth")).checkpoint(eager=True)
-    depth = max_depth if max_depth is not None else (data.agg(F.max("__depth")).first()[0] or 0)
-    empty = F.array().cast(f"array<struct<o: {data.schema['__order'].dataType.simpleString()}, t: string>>")
-    texts = None
-    for d in range(depth, -1, -1):
-        level = data.where(F.col("__depth") == d)
-        if texts is None:
-            level = level.withColumn("__kids", empty)
-        else:
-            kids = texts.groupBy(F.slice("path", 1, d + 1).alias("__parent")).agg(
-                F.collect_list(F.struct(F.col("__order").alias("o"), F.col("text").alias("t"))).alias("__kids")
-            )
-            level = level.join(kids, level["path"] == kids["__parent"], "left").drop("__parent")
-        kid_texts = F.transform(F.array_sort(F.coalesce(F.col("__kids"), empty)), lambda k: k["t"])
-        text = F.concat(
-            F.lit('{"name":'), json_string(F.col("name")), F.lit(',"children":['), F.array_join(kid_texts, ","), F.lit("]}")
-        )
-        texts = level.select("path", "__order", text.alias("text"))
-    return texts.select(F.element_at("path", 1).alias("root"), F.col("text").alias("doc"))
+    order = Window.partitionBy("root").orderBy("ranks")
+    depth = F.size("ranks")
+    before, after = F.lag(depth, 1, 0).over(order), F.lead(depth, 1, 1).over(order)
+    placed = nodes.select("root", "name", F.row_number().over(order).alias("at"), (before >= depth).alias("sibling"), (depth - after + 1).alias("closed"))
+    comma = F.when(F.col("sibling"), ",").otherwise("")
+    text = F.concat(comma, F.lit('{"name":'), json_string(F.col("name")), F.lit(',"children":['), F.repeat(F.lit("]}"), F.col("closed")))
+    return joined_in_order(placed, "root", "at", text)

@@ -48,9 +48,9 @@ def flatten_keep_arrays(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def unflatten_api_docs(spark: SparkSession, tables: str) -> DataFrame:
-    """Nested documents rebuilt from the indexed leaf rows."""
-    rows = flatten_api_indexed(spark, tables)
-    return unflatten(rows)
+    """Nested documents rebuilt from the indexed leaf rows; a document without
+    leaves is ``{}``."""
+    return D.with_empty_documents(unflatten(flatten_api_indexed(spark, tables)), _api_docs(spark, tables)[0])
 
 
 def unflatten(rows: DataFrame) -> DataFrame:
@@ -72,8 +72,8 @@ def api_key_tree_edges(spark: SparkSession, tables: str) -> DataFrame:
 
 def api_key_hierarchy_json(spark: SparkSession, tables: str) -> DataFrame:
     """The field-path tree as nested JSON per top-level key, children by name."""
-    nodes = api_key_tree_edges(spark, tables).select(F.col("node_path").alias("path"), "name")
-    return render_nested(nodes, F.col("name"))
+    nodes = api_key_tree_edges(spark, tables)
+    return render_nested(nodes.select(F.get("node_path", F.lit(0)).alias("root"), F.col("node_path").alias("ranks"), "name"))
 
 
 def build_hierarchy(spark: SparkSession, tables: str, max_depth: int = 64) -> DataFrame:
@@ -85,15 +85,8 @@ def build_hierarchy(spark: SparkSession, tables: str, max_depth: int = 64) -> Da
 def hierarchy_json(spark: SparkSession, tables: str, max_depth: int = 64) -> DataFrame:
     """One nested JSON document per root; children in the order their edge was
     first recorded, ties by name."""
-    edges = read_table(spark, tables, "node_edges").where(F.col("name").isNotNull())
-    nodes = _build_hierarchy(edges, max_depth=max_depth)
-    first_seen = edges.groupBy("name", "parent").agg(F.min("seq").alias("first_seq"))
-    parent_name = F.when(F.size("path") > 1, F.element_at("path", -2))
-    keyed = nodes.select("path", F.col("node").alias("name"), parent_name.alias("parent"))
-    ordered = keyed.join(first_seen, (keyed["name"] == first_seen["name"]) & keyed["parent"].eqNullSafe(first_seen["parent"]), "left").select(
-        "path", keyed["name"], "first_seq"
-    )
-    return render_nested(ordered, F.struct("first_seq", "name"), max_depth=None)
+    nodes = _build_hierarchy(read_table(spark, tables, "node_edges"), max_depth=max_depth, rank=F.col("seq"))
+    return render_nested(nodes.select("root", "ranks", F.col("node").alias("name")))
 
 
 def api_doc_updates(spark: SparkSession, tables: str) -> DataFrame:

@@ -11,7 +11,7 @@ WHERE regexp_full_match(ts_text, '[+-]?[0-9]+') AND TRY_CAST(ts_text AS BIGINT)
 """
 
 PARSE_TICK_LINES_SQL = """
-WITH l AS (SELECT seq, string_split(line, ' ') AS p FROM raw_lines WHERE feed = 'ticks')
+WITH l AS (SELECT seq, string_split(rtrim(line, ' '), ' ') AS p FROM raw_lines WHERE feed = 'ticks')
 SELECT seq, p[1] AS key, TRY_CAST(p[2] AS BIGINT) * 1000 AS ts FROM l
 WHERE len(p) = 2 AND regexp_full_match(p[2], '[+-]?[0-9]+') AND TRY_CAST(p[2] AS BIGINT) IS NOT NULL
 """

@@ -72,7 +72,7 @@ SELECT seq, user, url, ts, watermark, coalesce(ts < watermark, false) AS is_late
 _TICKS = """
 ticks AS (
   SELECT seq, p[1] AS key, TRY_CAST(p[2] AS BIGINT) * 1000 AS ts
-  FROM (SELECT seq, string_split(line, ' ') AS p FROM raw_lines WHERE feed = 'ticks')
+  FROM (SELECT seq, string_split(rtrim(line, ' '), ' ') AS p FROM raw_lines WHERE feed = 'ticks')
   WHERE len(p) = 2 AND regexp_full_match(p[2], '[+-]?[0-9]+') AND TRY_CAST(p[2] AS BIGINT) IS NOT NULL
 )"""
 

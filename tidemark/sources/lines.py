@@ -81,9 +81,9 @@ def parse_clicks(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def parse_ticks(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``key seconds`` lines: exactly two fields split on single spaces; the
-    seconds become milliseconds."""
-    parts = _fields(F.col("line"), " ")
+    """``key seconds`` lines: exactly two fields split on single spaces, with any
+    number of spaces behind them; the seconds become milliseconds."""
+    parts = _fields(F.rtrim("line"), " ")
     secs = _long_or_null(parts.getItem(1))
     ms = F.try_multiply(secs, F.lit(1000))
     return _split(
