@@ -39,7 +39,7 @@ END, RARE, FIRST = 0, 1, 2
 _OPEN = 255
 #: Ids from here on are digests.
 _DIGESTS = 1 << 61
-_WORDS_A_CHUNK = 1_000_000
+_WORDS_A_CHUNK = 500_000
 _WORDS_AT_ONCE = 400_000
 
 
@@ -123,6 +123,24 @@ def _beside_others(chunks: DataFrame) -> DataFrame:
     return chunks.mapInArrow(scan, "id long, other long, side long, n long")
 
 
+_CELLS = "id long, class int, cells array<tinyint>, n array<long>"
+
+
+def _cell_rows(ids: np.ndarray, classes: np.ndarray | None, counts: np.ndarray) -> pa.RecordBatch:
+    """A row for each word with those of its ``2 * CLASSES`` counts that aren't 0."""
+    row, cell = np.nonzero(counts)
+    starts = pa.array(np.searchsorted(row, np.arange(len(ids) + 1)), pa.int32())
+    lists = [pa.ListArray.from_arrays(starts, pa.array(x)) for x in (cell.astype(np.int8), counts[row, cell].astype(np.int64))]
+    own = pa.nulls(len(ids), pa.int32()) if classes is None else pa.array(classes, pa.int32())
+    return pa.RecordBatch.from_arrays([pa.array(ids), own, *lists], ["id", "class", "cells", "n"])
+
+
+def _counts(batch: pa.RecordBatch, row: np.ndarray, rows: int) -> np.ndarray:
+    """The counts of the batch's words, added up by ``row``."""
+    at = np.repeat(row, batch["cells"].value_lengths().to_numpy()) * 2 * CLASSES + batch["cells"].flatten().to_numpy()
+    return np.bincount(at, weights=batch["n"].flatten().to_numpy(), minlength=rows * 2 * CLASSES).reshape(rows, -1)
+
+
 def _neighbour_classes(chunks: DataFrame, beside_others: DataFrame, classes: DataFrame) -> DataFrame:
     """For each word its ``class`` and ``cells``: ``n`` neighbours have the class
     ``cell``, plus ``CLASSES`` for those before it."""
@@ -131,26 +149,40 @@ def _neighbour_classes(chunks: DataFrame, beside_others: DataFrame, classes: Dat
     own[known["id"].to_numpy()] = known["class"].to_numpy()
     shared = chunks.sparkSession.sparkContext.broadcast(own)
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words, a, b, n in _unpacked(batches):
             frequent = words < _DIGESTS
             class_of = shared.value[np.where(frequent, words, 0)]
-            for side, (word, other) in enumerate([(a, b), (b, a)]):
-                at = frequent[other]
-                counts = np.bincount(word[at].astype(np.int64) * CLASSES + class_of[other[at]], weights=n[at])
-                found = np.flatnonzero(counts)
-                columns = words[found // CLASSES], found % CLASSES + side * CLASSES, counts[found].astype(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["id", "cell", "n"])
-
-    near = chunks.mapInArrow(scan, "id long, cell long, n long")
-    far = beside_others.join(classes.withColumnRenamed("id", "other"), "other").select("id", (F.col("class") + CLASSES * F.col("side")).alias("cell"), "n")
-    cells = near.unionByName(far).groupBy("id", "cell").agg(F.sum("n").alias("n"))
-    return cells.groupBy("id").agg(F.collect_list(F.struct("cell", "n")).alias("cells")).join(classes, "id")
-
-
-def _cells(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    row = np.repeat(np.arange(batch.num_rows), batch["cells"].value_lengths().to_numpy())
-    return row, *(batch["cells"].flatten().field(c).to_numpy() for c in ("cell", "n"))
+            keys = [word[frequent[other]].astype(np.int64) * 2 * CLASSES + side * CLASSES + class_of[other[frequent[other]]] for side, (word, other) in enumerate([(a, b), (b, a)])]
+            weights = np.concatenate([n[frequent[b]], n[frequent[a]]])
+            counts = np.bincount(np.concatenate(keys), weights=weights, minlength=len(words) * 2 * CLASSES).reshape(len(words), -1)
+            for start in range(0, len(words), 10_000):
+                yield _cell_rows(words[start : start + 10_000], None, counts[start : start + 10_000])
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rows of a word follow each other; its last ones may be in the next batch."""
+        last = None
+        for batch in batches:
+            ids, row = np.unique(batch["id"].to_numpy(), return_inverse=True)
+            counts = _counts(batch, row, len(ids))
+            own = np.full(len(ids), -1)
+            np.maximum.at(own, row, batch["class"].fill_null(-1).to_numpy())
+            if last is not None:
+                if last[0][0] == ids[0]:
+                    counts[0] += last[2][0]
+                    own[0] = max(own[0], last[1][0])
+                else:
+                    yield _cell_rows(*last)
+            yield _cell_rows(ids[:-1], own[:-1], counts[:-1])
+            last = ids[-1:], own[-1:], counts[-1:].copy()
+        if last is not None:
+            yield _cell_rows(*last)
+
+    near = chunks.mapInArrow(count, _CELLS)
+    cell = (F.col("class") + CLASSES * F.col("side")).cast("tinyint")
+    far = beside_others.join(classes.withColumnRenamed("id", "other"), "other").select("id", F.lit(None).cast("int").alias("class"), F.array(cell).alias("cells"), F.array("n").alias("n"))
+    none = classes.select("id", "class", F.array().cast("array<tinyint>").alias("cells"), F.array().cast("array<long>").alias("n"))
+    return near.unionByName(far).unionByName(none).repartition("id").sortWithinPartitions("id").mapInArrow(merge, _CELLS)
 
 
 def class_bigrams(neighbours: DataFrame) -> np.ndarray:
@@ -158,16 +190,16 @@ def class_bigrams(neighbours: DataFrame) -> np.ndarray:
     the class of unseen words as well."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((CLASSES, CLASSES), dtype=np.int64)
+        total = np.zeros((CLASSES, CLASSES))
         for batch in batches:
-            row, cell, n = _cells(batch)
-            before, own = cell >= CLASSES, batch["class"].to_numpy()[row]
-            np.add.at(total, (cell[before] - CLASSES, own[before]), n[before])
-            once = (np.bincount(row[before], weights=n[before], minlength=batch.num_rows) == 1)[row]
-            np.add.at(total, (cell[before & once] - CLASSES, RARE), 1)
-            np.add.at(total, (RARE, cell[~before & once]), 1)
+            counts = _counts(batch, np.arange(batch.num_rows), batch.num_rows)
+            after, before = counts[:, :CLASSES], counts[:, CLASSES:]
+            np.add.at(total.T, batch["class"].to_numpy(), before)
+            once = before.sum(axis=1) == 1
+            total[:, RARE] += before[once].sum(axis=0)
+            total[RARE] += after[once].sum(axis=0)
         a, b = np.nonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (a, b, total[a, b])], ["a", "b", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (a, b, total[a, b].astype(np.int64))], ["a", "b", "n"])
 
     found = neighbours.mapInArrow(scan, "a long, b long, n long").groupBy("a", "b").agg(F.sum("n").alias("n")).toArrow()
     total = np.zeros((CLASSES, CLASSES))
@@ -179,12 +211,10 @@ def transition_logs(bigrams: np.ndarray) -> np.ndarray:
     return np.log10(bigrams + 0.5) - np.log10((bigrams + 0.5).sum(axis=1, keepdims=True))
 
 
-def best_classes(row: np.ndarray, cell: np.ndarray, n: np.ndarray, size: int, bigrams: np.ndarray) -> np.ndarray:
-    """For each of ``size`` words the class under which its neighbours are likeliest.
-    ``n`` neighbours of word ``row`` have class ``cell``, plus ``CLASSES`` for those before it."""
-    logs = transition_logs(bigrams)
-    counts = np.bincount(row * 2 * CLASSES + cell, weights=n, minlength=size * 2 * CLASSES).reshape(size, 2, CLASSES)
-    after, before = counts[:, 0], counts[:, 1]
+def best_classes(counts: np.ndarray, bigrams: np.ndarray) -> np.ndarray:
+    """For each word the class under which its neighbours are likeliest. ``counts``
+    has the classes after a word, then those before it."""
+    logs, after, before = transition_logs(bigrams), counts[:, :CLASSES], counts[:, CLASSES:]
     gain = after @ logs.T + before @ logs - before.sum(axis=1, keepdims=True) * np.log10(bigrams.sum(axis=0) + 1)
     return gain[:, FIRST:].argmax(axis=1) + FIRST
 
@@ -209,7 +239,7 @@ def exchange(counts: DataFrame, chunks: DataFrame, scratch: Scratch, rounds: int
                 for batch in batches:
                     ids, own = batch["id"].to_numpy(), batch["class"].to_numpy()
                     free = ((ids + ids // (CLASSES - FIRST) + turn) % 2 == 0) & (ids != END)
-                    moved = np.where(free, best_classes(*_cells(batch), batch.num_rows, shared.value), own)
+                    moved = np.where(free, best_classes(_counts(batch, np.arange(batch.num_rows), batch.num_rows), shared.value), own)
                     yield pa.RecordBatch.from_arrays([batch["id"], pa.array(moved, pa.int32())], ["id", "class"])
 
             classes = scratch.write(neighbours.mapInArrow(scan, "id long, class int"), "classes")

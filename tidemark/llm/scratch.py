@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemark.session import scratch_path
 
 
+_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 class Scratch:
     """Writes steps and removes them when the job has written its result.
 
@@ -47,5 +50,11 @@ class Scratch:
         return self._store(df, scratch_path(self.spark, name))
 
     def _store(self, df: DataFrame, path: str) -> DataFrame:
-        df.write.parquet(path)
+        # The table replaces the shuffle files behind it, which would stay much longer.
+        before = self.spark.conf.get(_DROP_SHUFFLES, "false")
+        self.spark.conf.set(_DROP_SHUFFLES, "true")
+        try:
+            df.write.parquet(path)
+        finally:
+            self.spark.conf.set(_DROP_SHUFFLES, before)
         return self.spark.read.schema(df.schema).parquet(path)
