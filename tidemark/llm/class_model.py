@@ -39,7 +39,9 @@ END, RARE, FIRST = 0, 1, 2
 _OPEN = 255
 #: Ids from here on are digests.
 _DIGESTS = 1 << 61
-_WORDS_A_CHUNK = 500_000
+_WORDS_A_CHUNK = 200_000
+#: Neighbours that are added up at once.
+_ENTRIES_AT_ONCE = 1_000_000
 _WORDS_AT_ONCE = 400_000
 
 
@@ -110,35 +112,43 @@ def _unpacked(chunks: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ..
 
 
 def _beside_others(chunks: DataFrame) -> DataFrame:
-    """``(id, other, side, n)``: neighbours ``other`` that the executors don't know,
-    after the word (``side`` 0) or before it (``side`` 1)."""
+    """For each word ``other`` that the executors don't know, the words that it stands
+    after (``side`` 0) or before (``side`` 1). They are few, as it is rare."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words, a, b, n in _unpacked(batches):
             for side, (own, other) in enumerate([(a, b), (b, a)]):
                 at = np.flatnonzero(words[other] >= _DIGESTS)
-                columns = words[own[at]], words[other[at]], np.full(len(at), side), n[at].astype(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["id", "other", "side", "n"])
+                columns = words[other[at]], words[own[at]], np.full(len(at), side, dtype=np.int32), n[at]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["other", "id", "side", "n"])
 
-    return chunks.mapInArrow(scan, "id long, other long, side long, n long")
+    links = chunks.mapInArrow(scan, "other long, id long, side int, n int")
+    return links.groupBy("other").agg(*(F.collect_list(c).alias(c) for c in ("id", "side", "n")))
 
 
-_CELLS = "id long, class int, cells array<tinyint>, n array<long>"
+#: ``cells`` has a byte for each class beside a word, ``n`` 32 bits for how often it is there.
+_CELLS = "id long, class int, cells binary, n binary"
 
 
-def _cell_rows(ids: np.ndarray, classes: np.ndarray | None, counts: np.ndarray) -> pa.RecordBatch:
-    """A row for each word with those of its ``2 * CLASSES`` counts that aren't 0."""
-    row, cell = np.nonzero(counts)
-    starts = pa.array(np.searchsorted(row, np.arange(len(ids) + 1)), pa.int32())
-    lists = [pa.ListArray.from_arrays(starts, pa.array(x)) for x in (cell.astype(np.int8), counts[row, cell].astype(np.int64))]
+def _packed(values: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """An array of bytes for each run of ``values``."""
+    offsets = (starts * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(starts) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))])
+
+
+def _cell_rows(ids: np.ndarray, classes: np.ndarray | None, row: np.ndarray, cell: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+    """A row for each word, from counts in the order of their ``row``."""
+    starts = np.searchsorted(row, np.arange(len(ids) + 1))
     own = pa.nulls(len(ids), pa.int32()) if classes is None else pa.array(classes, pa.int32())
-    return pa.RecordBatch.from_arrays([pa.array(ids), own, *lists], ["id", "class", "cells", "n"])
+    columns = [pa.array(ids), own, _packed(cell.astype(np.uint8), starts), _packed(n.astype(np.int32), starts)]
+    return pa.RecordBatch.from_arrays(columns, ["id", "class", "cells", "n"])
 
 
 def _counts(batch: pa.RecordBatch, row: np.ndarray, rows: int) -> np.ndarray:
     """The counts of the batch's words, added up by ``row``."""
-    at = np.repeat(row, batch["cells"].value_lengths().to_numpy()) * 2 * CLASSES + batch["cells"].flatten().to_numpy()
-    return np.bincount(at, weights=batch["n"].flatten().to_numpy(), minlength=rows * 2 * CLASSES).reshape(rows, -1)
+    cells, n = (batch[c].to_pylist() for c in ("cells", "n"))
+    at = np.repeat(row, list(map(len, cells))) * 2 * CLASSES + np.frombuffer(b"".join(cells), dtype=np.uint8)
+    return np.bincount(at, weights=np.frombuffer(b"".join(n), dtype=np.int32), minlength=rows * 2 * CLASSES).reshape(rows, -1)
 
 
 def _neighbour_classes(chunks: DataFrame, beside_others: DataFrame, classes: DataFrame) -> DataFrame:
@@ -149,15 +159,35 @@ def _neighbour_classes(chunks: DataFrame, beside_others: DataFrame, classes: Dat
     own[known["id"].to_numpy()] = known["class"].to_numpy()
     shared = chunks.sparkSession.sparkContext.broadcast(own)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add_up(words: np.ndarray, row: np.ndarray, cell: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+        found, at = np.unique(row * 2 * CLASSES + cell, return_inverse=True)
+        return _cell_rows(words, None, found // (2 * CLASSES), found % (2 * CLASSES), np.bincount(at, weights=n))
+
+    def beside_known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words, a, b, n in _unpacked(batches):
             frequent = words < _DIGESTS
             class_of = shared.value[np.where(frequent, words, 0)]
-            keys = [word[frequent[other]].astype(np.int64) * 2 * CLASSES + side * CLASSES + class_of[other[frequent[other]]] for side, (word, other) in enumerate([(a, b), (b, a)])]
-            weights = np.concatenate([n[frequent[b]], n[frequent[a]]])
-            counts = np.bincount(np.concatenate(keys), weights=weights, minlength=len(words) * 2 * CLASSES).reshape(len(words), -1)
-            for start in range(0, len(words), 10_000):
-                yield _cell_rows(words[start : start + 10_000], None, counts[start : start + 10_000])
+            after, before = frequent[b], frequent[a]
+            row = np.concatenate([a[after], b[before]]).astype(np.int64)
+            yield add_up(words, row, np.concatenate([class_of[b[after]], class_of[a[before]] + CLASSES]), np.concatenate([n[after], n[before]]))
+
+    def beside_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept, size = [], 0
+        for batch in batches:
+            own = np.repeat(batch["class"].to_numpy(), batch["id"].value_lengths().to_numpy())
+            ids, side, n = (batch[c].flatten().to_numpy() for c in ("id", "side", "n"))
+            kept.append((ids.copy(), own + CLASSES * side, n.copy()))
+            size += len(ids)
+            if size > _ENTRIES_AT_ONCE:
+                yield rare_rows(kept)
+                kept, size = [], 0
+        if kept:
+            yield rare_rows(kept)
+
+    def rare_rows(kept: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        ids, cell, n = map(np.concatenate, zip(*kept))
+        words, row = np.unique(ids, return_inverse=True)
+        return add_up(words, row, cell, n)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Rows of a word follow each other; its last ones may be in the next batch."""
@@ -172,16 +202,20 @@ def _neighbour_classes(chunks: DataFrame, beside_others: DataFrame, classes: Dat
                     counts[0] += last[2][0]
                     own[0] = max(own[0], last[1][0])
                 else:
-                    yield _cell_rows(*last)
-            yield _cell_rows(ids[:-1], own[:-1], counts[:-1])
+                    yield dense_rows(*last)
+            yield dense_rows(ids[:-1], own[:-1], counts[:-1])
             last = ids[-1:], own[-1:], counts[-1:].copy()
         if last is not None:
-            yield _cell_rows(*last)
+            yield dense_rows(*last)
+
+    def dense_rows(ids: np.ndarray, own: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        row, cell = np.nonzero(counts)
+        return _cell_rows(ids, own, row, cell, counts[row, cell])
 
-    near = chunks.mapInArrow(count, _CELLS)
-    cell = (F.col("class") + CLASSES * F.col("side")).cast("tinyint")
-    far = beside_others.join(classes.withColumnRenamed("id", "other"), "other").select("id", F.lit(None).cast("int").alias("class"), F.array(cell).alias("cells"), F.array("n").alias("n"))
-    none = classes.select("id", "class", F.array().cast("array<tinyint>").alias("cells"), F.array().cast("array<long>").alias("n"))
+    near = chunks.mapInArrow(beside_known, _CELLS)
+    far = beside_others.join(classes.withColumnRenamed("id", "other"), "other").select("class", "id", "side", "n").mapInArrow(beside_rare, _CELLS)
+    empty = F.lit(b"")
+    none = classes.select("id", "class", empty.alias("cells"), empty.alias("n"))
     return near.unionByName(far).unionByName(none).repartition("id").sortWithinPartitions("id").mapInArrow(merge, _CELLS)
 
 
@@ -228,7 +262,7 @@ def exchange(counts: DataFrame, chunks: DataFrame, scratch: Scratch, rounds: int
     classes = scratch.write(ids.withColumn("class", dealt), "classes")
     beside_others = scratch.write(_beside_others(chunks), "others")
     for turn in range(rounds + 1):
-        with Scratch(counts.sparkSession) as step:
+        with Scratch(counts.sparkSession, drop_shuffles=True) as step:
             neighbours = step.write(_neighbour_classes(chunks, beside_others, classes), "neighbours")
             bigrams = class_bigrams(neighbours)
             if turn == rounds:
@@ -343,7 +377,7 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     """
     spark = docs.sparkSession
     rows = docs.select("doc_id", held_out.alias("held_out"), "text")
-    with Scratch(spark) as scratch:
+    with Scratch(spark, drop_shuffles=True) as scratch:
         counts = scratch.write(count_words(rows), "words")
         ends = rows.where(~F.col("held_out")).count()
         model, others, tokens = train(rows, counts, ends, scratch)

@@ -23,11 +23,12 @@ class Scratch:
     ...     result = scratch.keep(step.groupBy("k").count())
 
     ``write`` gives tables that last until the block ends; ``keep`` gives ones
-    that outlast it. Only folders made here are removed.
+    that outlast it. Only folders made here are removed. With ``drop_shuffles``, the
+    shuffle files behind a table go as soon as it is written; Spark keeps them longer.
     """
 
-    def __init__(self, spark: SparkSession):
-        self.spark = spark
+    def __init__(self, spark: SparkSession, drop_shuffles: bool = False):
+        self.spark, self.drop_shuffles = spark, drop_shuffles
         self._made: list[str] = []
 
     def __enter__(self) -> Scratch:
@@ -50,9 +51,8 @@ class Scratch:
         return self._store(df, scratch_path(self.spark, name))
 
     def _store(self, df: DataFrame, path: str) -> DataFrame:
-        # The table replaces the shuffle files behind it, which would stay much longer.
         before = self.spark.conf.get(_DROP_SHUFFLES, "false")
-        self.spark.conf.set(_DROP_SHUFFLES, "true")
+        self.spark.conf.set(_DROP_SHUFFLES, "true" if self.drop_shuffles else before)
         try:
             df.write.parquet(path)
         finally:
