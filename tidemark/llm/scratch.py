@@ -51,10 +51,13 @@ class Scratch:
         return self._store(df, scratch_path(self.spark, name))
 
     def _store(self, df: DataFrame, path: str) -> DataFrame:
-        before = self.spark.conf.get(_DROP_SHUFFLES, "false")
-        self.spark.conf.set(_DROP_SHUFFLES, "true" if self.drop_shuffles else before)
-        try:
+        if self.drop_shuffles:
+            before = self.spark.conf.get(_DROP_SHUFFLES)
+            self.spark.conf.set(_DROP_SHUFFLES, "true")
+            try:
+                df.write.parquet(path)
+            finally:
+                self.spark.conf.set(_DROP_SHUFFLES, before)
+        else:
             df.write.parquet(path)
-        finally:
-            self.spark.conf.set(_DROP_SHUFFLES, before)
         return self.spark.read.schema(df.schema).parquet(path)
