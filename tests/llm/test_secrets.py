@@ -37,6 +37,14 @@ def test_a_short_value_uses_up_its_text():
     assert SCANNER.find("secret=abc token:abcdefgh") == [(11, 0, 25)]
 
 
+def test_long_texts_take_time_in_proportion():
+    """Matches that begin inside the one before them, a million characters long."""
+    assert SCANNER.find("secret=token:" + "z" * 1_000_000) == plain("secret=token:" + "z" * 1_000_000)
+    assert SCANNER.find("é secret=token:" + "b" * 1_000_000 + " token=abcdefgh") == plain("é secret=token:" + "b" * 1_000_000 + " token=abcdefgh")
+    many = "é token=abcdefgh;" * 60_000
+    assert SCANNER.find(many)[-1] == (len(many) - 15, 0, len(many) - 1)
+
+
 def test_table(spark):
     texts = ["é password = 'hunter22x'", None, "", "AKIA" + "A" * 16 + " " + "0f" * 12, "x" * 200_000 + " token=abcdef"]
     rows = scan_documents(documents(spark, texts)).collect()

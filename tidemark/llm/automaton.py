@@ -163,17 +163,29 @@ class Automaton:
                 break
         return best
 
+    def first_end(self, data: bytes, start: int) -> int:
+        """The last byte of the first match to end from ``start`` on; the length of ``data`` if none does."""
+        state = 0
+        for at in range(start, len(data)):
+            state = self.table[state + data[at]]
+            if state >= self.accepting:
+                return at
+        return len(data)
+
 
 class Scanner:
     """Leftmost, longest, non-overlapping matches of each pattern, in one pass.
 
     One floating automaton for all patterns tells where a match has come to an
     end; the pattern's own backward automaton then finds its start, and its
-    forward one how far it reaches.
+    forward one how far it reaches. A match that began inside the pattern's last one
+    doesn't count: the pattern is then looked for alone, from where that one ended. No
+    byte is searched for a pattern twice, so the time grows with the length.
     """
 
     def __init__(self, patterns: list[bytes]):
         self.all = Automaton(patterns, floating=True)
+        self.alone = [Automaton([p], floating=True) for p in patterns]
         self.back = [Automaton([p], backwards=True) for p in patterns]
         self.ahead = [Automaton([p]) for p in patterns]
 
@@ -186,11 +198,17 @@ class Scanner:
             if state >= accepting:
                 for k in ends[state]:
                     if at >= done[k]:
-                        length = self.back[k].longest(_Reversed(data, at, done[k]))
-                        if length:
-                            start = at + 1 - length
-                            done[k] = start + self.ahead[k].longest(memoryview(data)[start:])
-                            found.append((start, k, done[k]))
+                        last = at
+                        length = self.back[k].longest(_Reversed(data, last, done[k]))
+                        if not length:
+                            last = self.alone[k].first_end(data, done[k])
+                            if last == len(data):
+                                done[k] = last
+                                continue
+                            length = self.back[k].longest(_Reversed(data, last, done[k]))
+                        start = last + 1 - length
+                        done[k] = start + self.ahead[k].longest(memoryview(data)[start:])
+                        found.append((start, k, done[k]))
         return sorted(found)
 
 

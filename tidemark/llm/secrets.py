@@ -55,8 +55,11 @@ class SecretScanner:
         ]
         if data.isascii():
             return found
-        at = lambda offset: len(data[:offset].decode("utf-8", "surrogatepass"))
-        return [(at(start), k, at(end)) for start, k, end in found]
+        places, before, characters = {}, 0, 0
+        for offset in sorted({x for start, _, end in found for x in (start, end)}):
+            characters += len(data[before:offset].decode("utf-8", "surrogatepass"))
+            places[offset], before = characters, offset
+        return [(places[start], k, places[end]) for start, k, end in found]
 
 
 def _spans(found: list[tuple[int, int, int]], rules: tuple[Rule, ...]) -> str:
