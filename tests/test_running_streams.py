@@ -11,8 +11,8 @@ from tests.compare import rows_of_spark
 from tests.test_streaming import _run, _split
 from tidemark.operators.running import min_max_by_measures, min_max_measures, running_distinct
 from tidemark.operators.scan import Measure
-from tidemark.plans import join_jobs, stream_jobs, supervision_jobs
-from tidemark.streaming import carried, joins
+from tidemark.plans import join_jobs, stream_jobs, supervision_jobs, window_jobs
+from tidemark.streaming import carried, joins, reports
 from tidemark.streaming.alerts import start_fraud_alerts
 from tidemark.streaming.history import current_history, start_history
 from tidemark.streaming.outputs import read_batches
@@ -170,3 +170,36 @@ def test_window_join_of_two_streams(spark, sf01, tmp_path):
     expected = join_jobs.window_pair_join(spark, sf01)
     assert rows_of_spark(found.select(expected.columns)) == rows_of_spark(expected)
     assert kept < 20
+
+
+@pytest.mark.parametrize(
+    "report, size, batch_job",
+    [
+        (reports.cumulative_reports, 10_000, window_jobs.cumulative_url_counts),
+        (reports.early_and_final_reports, 5_000, window_jobs.early_and_final_url_counts),
+    ],
+)
+def test_reports_equal_the_batch_job(spark, sf01, tmp_path, replay, report, size, batch_job):
+    views = spark.read.parquet(f"{sf01}/page_views.parquet")
+    far = views.agg(F.max("ts")).first()[0] + 30 * 86_400_000
+    # A made-up view far in the future, which ends all windows before it.
+    last = views.limit(1).withColumns({"ts": F.lit(far).cast("long"), "url": F.lit("later")})
+    out, checkpoint = str(tmp_path / "out"), str(tmp_path / "checkpoint")
+
+    def start(stream):
+        found = report(stream.where("url IS NOT NULL"), "url", "ts", size, 1_000, delay_ms=86_400_000)
+        return found.writeStream.format("parquet").option("checkpointLocation", checkpoint).trigger(**NOW).start(out)
+
+    replay("page_views", "seq", start, last)
+    expected = batch_job(spark, sf01)
+    got = spark.read.parquet(out).where("url <> 'later'").select(expected.columns)
+    assert rows_of_spark(got) == rows_of_spark(expected)
+    if "is_final" in got.columns:
+        finals = got.where("is_final").groupBy("url", "window_start").count()
+        assert finals.where("count <> 1").isEmpty()
+        assert finals.count() == got.select("url", "window_start").distinct().count()
+
+
+def test_steps_must_fill_the_window(spark):
+    with pytest.raises(ValueError, match="steps of 3 ms"):
+        reports.cumulative_reports(spark.range(1), "id", "id", 10, 3)
