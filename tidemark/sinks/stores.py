@@ -13,13 +13,18 @@ Client protocol, kept small so real clients need only a thin adapter:
 * wide-column: ``put_cells(cells)`` with ``(row_key, family, qualifier, value)``
 
 Clients may offer ``close()``.
+
+With ``commit=True`` a write becomes visible as a whole or not at all. Clients then also
+need what :mod:`tidemark.sinks.committed` describes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
+
+from tidemark.sinks.committed import write_committed
 
 
 def _chunks(rows: Iterable, size: int) -> Iterator[list]:
@@ -39,51 +44,54 @@ def _close(client) -> None:
         close()
 
 
-def write_kv_hash(df: DataFrame, client_factory: Callable, batch_size: int = 1_000) -> None:
-    """Set ``field -> value`` in hash ``hash_name`` for each row."""
+def _write(df: DataFrame, put: Callable[[object, list[Row]], None], client_factory: Callable, batch_size: int, commit: bool) -> None:
+    def send(client, rows: Iterable[Row]) -> None:
+        for batch in _chunks(rows, batch_size):
+            put(client, batch)
 
-    def run(rows):
+    def run(rows: Iterator[Row]) -> None:
         client = client_factory()
         try:
-            for batch in _chunks(rows, batch_size):
-                by_name: dict[str, dict] = {}
-                for r in batch:
-                    by_name.setdefault(r["hash_name"], {})[r["field"]] = r["value"]
-                for name, mapping in by_name.items():
-                    client.hset(name, mapping)
+            send(client, rows)
         finally:
             _close(client)
 
-    df.select("hash_name", "field", "value").foreachPartition(run)
+    if commit:
+        write_committed(df, send, client_factory)
+    else:
+        df.foreachPartition(run)
+
+
+def write_kv_hash(df: DataFrame, client_factory: Callable, batch_size: int = 1_000, commit: bool = False) -> None:
+    """Set ``field -> value`` in hash ``hash_name`` for each row."""
+
+    def put(client, batch: list[Row]) -> None:
+        by_name: dict[str, dict] = {}
+        for r in batch:
+            by_name.setdefault(r["hash_name"], {})[r["field"]] = r["value"]
+        for name, mapping in by_name.items():
+            client.hset(name, mapping)
+
+    _write(df.select("hash_name", "field", "value"), put, client_factory, batch_size, commit)
 
 
-def write_search_docs(df: DataFrame, client_factory: Callable, batch_size: int = 500) -> None:
+def write_search_docs(df: DataFrame, client_factory: Callable, batch_size: int = 500, commit: bool = False) -> None:
     """Index ``(doc_id, index_name, source)`` rows; a re-sent id replaces its document."""
 
-    def run(rows):
-        client = client_factory()
-        try:
-            for batch in _chunks(rows, batch_size):
-                by_index: dict[str, list] = {}
-                for r in batch:
-                    by_index.setdefault(r["index_name"], []).append((r["doc_id"], r["source"]))
-                for index, docs in by_index.items():
-                    client.bulk_index(index, docs)
-        finally:
-            _close(client)
+    def put(client, batch: list[Row]) -> None:
+        by_index: dict[str, list] = {}
+        for r in batch:
+            by_index.setdefault(r["index_name"], []).append((r["doc_id"], r["source"]))
+        for index, docs in by_index.items():
+            client.bulk_index(index, docs)
 
-    df.select("doc_id", "index_name", "source").foreachPartition(run)
+    _write(df.select("doc_id", "index_name", "source"), put, client_factory, batch_size, commit)
 
 
-def write_wide_cells(df: DataFrame, client_factory: Callable, batch_size: int = 1_000) -> None:
+def write_wide_cells(df: DataFrame, client_factory: Callable, batch_size: int = 1_000, commit: bool = False) -> None:
     """Put ``(row_key, family, qualifier, value)`` cells."""
 
-    def run(rows):
-        client = client_factory()
-        try:
-            for batch in _chunks(rows, batch_size):
-                client.put_cells([(r["row_key"], r["family"], r["qualifier"], r["value"]) for r in batch])
-        finally:
-            _close(client)
+    def put(client, batch: list[Row]) -> None:
+        client.put_cells([(r["row_key"], r["family"], r["qualifier"], r["value"]) for r in batch])
 
-    df.select("row_key", "family", "qualifier", "value").foreachPartition(run)
+    _write(df.select("row_key", "family", "qualifier", "value"), put, client_factory, batch_size, commit)
