@@ -21,6 +21,9 @@ ORDERS = (1, 2, 3)
 #: Odd multipliers that spread the characters of an n-gram over 32 bits.
 _SPREAD = np.array([2654435761, 2246822519, 3266489917], dtype=np.uint32)
 _ROWS = 64
+#: What a task works on at once, so that its memory doesn't grow with the texts.
+_CHARACTERS_AT_ONCE = 1 << 17
+_CELLS_AT_ONCE = 1 << 21
 
 
 def _plain(codes: np.ndarray) -> np.ndarray:
@@ -30,24 +33,29 @@ def _plain(codes: np.ndarray) -> np.ndarray:
     return np.where(letter | (codes > 127) | (codes == 0), codes, 32)
 
 
-def gram_buckets(texts: list[str | None], buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """The bucket of each n-gram of each order, one row an order, and where each
-    text's n-grams start. N-grams that run past a text's end are in bucket
-    ``buckets``."""
+def gram_buckets(texts: list[str | None], buckets: int, size: int) -> Iterator[tuple[np.ndarray, int, np.ndarray]]:
+    """The bucket of each n-gram of each order, one row an order, for ``size``
+    characters at a time, however long the texts are. With them comes the number of the
+    text that these start in, and where its part and those of the next texts start.
+    N-grams that run past a text's end are in bucket ``buckets``."""
     padded = [f" {(t or '').lower()} ".replace("\0", " ") for t in texts]
-    joined = "\0\0".join([*padded, ""]).encode("utf-32-le", "surrogatepass")
-    codes = _plain(np.frombuffer(joined, dtype="<u4"))
+    joined = "\0\0".join([*padded, ""])
     starts = np.concatenate([[0], np.cumsum([len(t) + 2 for t in padded])])[:-1].astype(np.int64)
-    found = np.full((len(ORDERS), len(codes)), buckets, dtype=np.int64)
-    for row, order in enumerate(ORDERS):
-        size = len(codes) - order + 1
-        mixed, inside = np.full(size, order * 40503, dtype=np.uint32), np.ones(size, dtype=bool)
-        for k in range(order):
-            part = codes[k : k + size]
-            mixed = (mixed ^ (mixed >> np.uint32(15))) * _SPREAD[2] + part * _SPREAD[k]
-            inside &= part != 0
-        found[row, :size] = np.where(inside, (mixed >> np.uint32(8)) % np.uint32(buckets), buckets)
-    return found, starts
+    for low in range(0, len(joined), size):
+        # N-grams that start here may end in the next characters.
+        ahead = joined[low : low + size + max(ORDERS) - 1].encode("utf-32-le", "surrogatepass")
+        codes = _plain(np.frombuffer(ahead, dtype="<u4"))
+        found = np.full((len(ORDERS), min(size, len(joined) - low)), buckets, dtype=np.int64)
+        for row, order in enumerate(ORDERS):
+            n = max(0, min(found.shape[1], len(codes) - order + 1))
+            mixed, inside = np.full(n, order * 40503, dtype=np.uint32), np.ones(n, dtype=bool)
+            for k in range(order):
+                part = codes[k : k + n]
+                mixed = (mixed ^ (mixed >> np.uint32(15))) * _SPREAD[2] + part * _SPREAD[k]
+                inside &= part != 0
+            found[row, :n] = np.where(inside, (mixed >> np.uint32(8)) % np.uint32(buckets), buckets)
+        first, end = np.searchsorted(starts, low, "right") - 1, np.searchsorted(starts, low + found.shape[1])
+        yield found, int(first), np.maximum(starts[first:end] - low, 0)
 
 
 @dataclass(frozen=True)
@@ -62,8 +70,10 @@ class LanguageModel:
         without letters or a model without languages."""
         if not texts or not self.languages:
             return [(UNDETERMINED, 0.0)] * len(texts)
-        buckets, starts = gram_buckets(texts, len(self.weights) - 1)
-        logs = sum(np.add.reduceat(self.weights[row], starts, axis=0, dtype=np.float64) for row in buckets)
+        logs = np.zeros((len(texts), len(self.languages)))
+        for found, first, starts in gram_buckets(texts, len(self.weights) - 1, max(1, _CELLS_AT_ONCE // len(self.languages))):
+            for row in found:
+                logs[first : first + len(starts)] += np.add.reduceat(self.weights[row], starts, axis=0, dtype=np.float64)
         odds = np.exp(logs - logs.max(axis=1, keepdims=True))
         best = logs.argmax(axis=1)
         chance = 1 / odds.sum(axis=1)
@@ -93,8 +103,8 @@ def train(labelled: DataFrame) -> LanguageModel:
                 own = counts.setdefault(index[lang], np.zeros(buckets + 1, dtype=np.int64))
                 chosen = [t for t, x in zip(texts, langs) if x == lang]
                 for start in range(0, len(chosen), _ROWS):
-                    found, _ = gram_buckets(chosen[start : start + _ROWS], buckets)
-                    own += np.bincount(found.ravel(), minlength=buckets + 1)
+                    for found, *_ in gram_buckets(chosen[start : start + _ROWS], buckets, _CHARACTERS_AT_ONCE):
+                        own += np.bincount(found.ravel(), minlength=buckets + 1)
         for lang, own in counts.items():
             at = np.flatnonzero(own[:buckets])
             yield pa.RecordBatch.from_arrays(
