@@ -28,6 +28,8 @@ RADIUS = 19
 BLOCKS = 10
 #: Items that are looked for in one pass, and so sent to the executors at once.
 ITEMS_AT_ONCE = 20_000
+#: Windows times items that are compared at once, however long the text is.
+_PAIRS_AT_ONCE = 1 << 22
 
 _EDGES = np.linspace(0, 64, BLOCKS + 1).astype(int)
 _PLAIN = bytes.maketrans((string.punctuation + string.ascii_uppercase).encode(), (" " * len(string.punctuation) + string.ascii_lowercase).encode())
@@ -75,12 +77,15 @@ class _SameSize:
 
     def candidates(self, prints: np.ndarray) -> Iterator[tuple[int, int]]:
         """Pairs of a window and an item within the radius."""
-        found = np.zeros((len(prints), len(self.ids)), dtype=bool)
-        for near, low, high in zip(self.near, _EDGES, _EDGES[1:]):
-            found |= near[self._block(prints, low, high).astype(int)]
-        windows, items = np.nonzero(found)
-        close = np.bitwise_count(prints[windows] ^ self.prints[items]) <= RADIUS
-        return zip(windows[close].tolist(), items[close].tolist())
+        at_once = max(1, _PAIRS_AT_ONCE // len(self.ids))
+        for start in range(0, len(prints), at_once):
+            part = prints[start : start + at_once]
+            found = np.zeros((len(part), len(self.ids)), dtype=bool)
+            for near, low, high in zip(self.near, _EDGES, _EDGES[1:]):
+                found |= near[self._block(part, low, high).astype(int)]
+            windows, items = np.nonzero(found)
+            close = np.bitwise_count(part[windows] ^ self.prints[items]) <= RADIUS
+            yield from zip((start + windows[close]).tolist(), items[close].tolist())
 
 
 class Benchmark:
