@@ -3,8 +3,9 @@
 Documents whose statistics lie far from those of their language and source are
 rejected. What is usual there is the minimum-covariance-determinant estimate:
 the mean and covariance of the three quarters of the group's documents that lie
-closest together, found by repeated concentration steps from the medians. Junk
-in the group therefore can't widen the limits that should catch it.
+closest together. Concentration steps find them from several starts, and the estimate
+with the smallest determinant counts. Junk in the group therefore can't widen the
+limits that should catch it.
 """
 
 from __future__ import annotations
@@ -30,10 +31,12 @@ from tidemark.llm.statistics import (
 
 _SIZE = len(VECTOR_SPREAD)
 _NAMES = [f"v{k}" for k in range(_SIZE)]
-_GROUP = "struct<lang:string,source:string>"
+_GROUP = "struct<lang:string,source:string,start:int>"
 _ESTIMATE = f"group {_GROUP}, mean array<double>, factor array<double>"
 #: The kept share's covariance is smaller than that of the whole group by about this.
 _TRIMMED = 1.6
+#: The first start is from the medians of all documents, each other one from those of an eighth.
+STARTS = 4
 
 
 def base_failed(least_words: int = 10, most_repeated: int = 20) -> Column:
@@ -77,10 +80,14 @@ def _from_moments(means: list[float], products: list[float], weight: int):
 
 
 def robust_estimates(rows: DataFrame, scratch: Scratch, steps: int, share: float, weight: int) -> DataFrame:
-    """``(group, mean, factor)`` for each group of ``rows`` by concentration steps."""
+    """``(group, mean, factor)`` for each group of ``rows``: of the estimates that
+    concentration steps reach from ``STARTS`` starts, the one with the smallest determinant."""
+    every = F.explode(F.sequence(F.lit(0), F.lit(STARTS - 1))).alias("start")
+    rows = rows.select("group", "text_key", *_NAMES, every).withColumn("group", F.struct("group.lang", "group.source", "start"))
+    chosen = (F.col("start") == 0) | (F.pmod("text_key", F.lit(8)) == F.col("start"))
     vector = [F.col(v) for v in _NAMES]
     quartiles = F.array(*[F.percentile_approx(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.lit(1000)) for v in vector])
-    start = rows.groupBy("group").agg(quartiles.alias("quartiles"))
+    start = rows.where(chosen).groupBy("group").agg(quartiles.alias("quartiles"))
     current = scratch.write(start.mapInPandas(_from_medians, _ESTIMATE), "estimates")
     for _ in range(steps):
         near = rows.join(current, "group").withColumn("distance", _distance())
@@ -93,7 +100,10 @@ def robust_estimates(rows: DataFrame, scratch: Scratch, steps: int, share: float
         if overall[0] is None:
             break
         current = scratch.write(groups.mapInPandas(_from_moments(overall[:_SIZE], overall[_SIZE:], weight), _ESTIMATE), "estimates")
-    return current
+    # The factor is that of the inverse: the larger its diagonal, the smaller the determinant.
+    inverse = sum(F.log(F.get("factor", F.lit(k * (_SIZE + 1)))) for k in range(_SIZE))
+    best = F.max_by(F.struct("mean", "factor"), F.struct(inverse, -F.col("group.start"))).alias("best")
+    return current.groupBy(F.struct("group.lang", "group.source").alias("group")).agg(best).select("group", "best.*")
 
 
 def judge(docs: DataFrame, most_distance: float = 40.0, steps: int = 3, share: float = 0.75, weight: int = 100) -> DataFrame:
