@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.documents import joined_in_order, json_string
+from tidemark.session import checkpoint_dir
 
 DEFAULT_MAX_DEPTH = 64
 
@@ -52,6 +53,34 @@ def build_hierarchy(
     return found.drop("ranks") if rank is None else found
 
 
+def build_forest(edges: DataFrame, name: str = "name", parent: str = "parent", max_depth: int = DEFAULT_MAX_DEPTH) -> DataFrame:
+    """:func:`build_hierarchy` for deep trees in which each name has one parent.
+
+    Every node knows the path up to some ancestor, at first just itself. Each round
+    adds that ancestor's own path in front, which doubles its length, so that the number of
+    rounds grows with the logarithm of the depth. A name with several parents fails the
+    job, as does a path deeper than ``max_depth`` edges.
+    """
+    checkpoint_dir(edges.sparkSession)
+    named = edges.select(F.col(name).alias("node"), F.col(parent).alias("up")).where("node IS NOT NULL").distinct()
+    single = F.when(F.count("*") > 1, F.raise_error(F.concat(F.lit("more than one parent: "), "node")).cast("string")).otherwise(F.max("up"))
+    state = named.groupBy("node").agg(single.alias("up")).select("node", "up", F.array("node").alias("path"), F.lit(1).cast("long").alias("size"))
+    state = state.checkpoint(eager=True)
+    nodes, reach, below_root = state.count(), 1, F.col("up").isNotNull()
+    # A path with more nodes than there are runs in a circle.
+    while reach <= nodes and not state.where(below_root).isEmpty():
+        above = state.select(F.col("node").alias("up"), F.col("up").alias("next"), F.col("path").alias("front"), F.col("size").alias("more"))
+        size = F.col("size") + F.col("more")
+        # Paths beyond the limit are only counted.
+        path = F.when(size <= max_depth + 1, F.concat("front", "path")).otherwise(F.array().cast("array<string>"))
+        longer = state.where(below_root).join(above, "up").select("node", F.col("next").alias("up"), path.alias("path"), size.alias("size"))
+        state = state.where(~below_root).unionByName(longer).checkpoint(eager=True)
+        reach *= 2
+    too_deep = F.raise_error(F.concat(F.lit(f"hierarchy deeper than max_depth {max_depth}: ... > "), "node")).cast("int")
+    depth = F.when(F.col("size") > max_depth + 1, too_deep).otherwise((F.col("size") - 1).cast("int"))
+    return state.where(~below_root).select("path", "node", F.get("path", F.lit(0)).alias("root"), depth.alias("depth"))
+
+
 def path_nodes(key_lists: DataFrame, keys_col: str = "keys") -> DataFrame:
     """Distinct tree nodes of all non-empty prefixes of the key lists:
     ``(node_path, name, parent_path)``, the parent null for a top-level node."""
