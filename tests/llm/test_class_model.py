@@ -31,16 +31,21 @@ def test_scores_follow_their_definition_and_learn_word_order(spark, monkeypatch)
     assert sum(r["score"] for r in held) > sum(r["base_score"] for r in held) + 10 * len(held)
 
 
+def trained(docs, scratch):
+    encoded = scratch.write(class_model.encode(docs).withColumn("row", F.monotonically_increasing_id()))
+    return class_model.train(encoded, class_model.count_words(encoded), scratch)
+
+
 def test_word_probabilities_add_up_to_one(spark):
     docs = documents(spark, ["a b a c", "b b d"]).withColumn("held_out", F.lit(False))
     with class_model.Scratch(spark) as scratch:
-        model, _, tokens = class_model.train(docs, class_model.count_words(docs), 2, scratch)
-    assert tokens == 9
-    # "c" and "d" occur once, "a" twice: one word is likely to be missing.
+        model, others = trained(docs, scratch)
+    assert model.tokens == 9 and others is None
+    # "c" and "d" occur once, "a" and the end twice: half a word is likely to be missing, counted as one.
     assert model.sizes[class_model.RARE] == 0.5
     unseen = 0.5 / model.sizes[class_model.RARE]
     for before in (class_model.END, class_model.RARE):
-        chances = 10 ** (model.transitions[before][model.classes] + model.emissions)
+        chances = 10 ** (model.transitions[before][model.classes] + model.emissions(model.vocabulary.n, model.classes))
         used = set(model.classes) | {class_model.RARE}
         reach = (10 ** model.transitions[before])[sorted(used)].sum()
         assert abs(chances.sum() + 10 ** model.transitions[before][class_model.RARE] * unseen - reach) < 1e-9
@@ -49,13 +54,25 @@ def test_word_probabilities_add_up_to_one(spark):
 def test_words_too_many_to_send_have_classes_too(spark, monkeypatch):
     monkeypatch.setattr(class_model, "FREQUENT", 20)
     docs = documents(spark, [grammar(i) for i in range(150)]).withColumn("held_out", F.lit(False))
+    names = {class_model.xxh3_64_intdigest(f"{k}{i}".encode()): k for k in ("the", "old", "dog", "ran") for i in range(12)}
     with class_model.Scratch(spark) as scratch:
-        model, others, _ = class_model.train(docs, class_model.count_words(docs), 150, scratch)
-        classes = {r["word"].decode(): r["class"] for r in others.collect()}
-    assert len(model.index) < 20 and len(model.index) + len(classes) == 48
-    assert class_model.RARE not in classes.values()
-    kinds = [{c for w, c in classes.items() if w.startswith(k)} for k in ("the", "old", "dog", "ran")]
-    assert sum(map(len, kinds)) == len(set().union(*kinds))
+        model, others = trained(docs, scratch)
+        classes = {names[r["id"] % 2**64]: set() for r in others.collect()}
+        for r in others.collect():
+            classes[names[r["id"] % 2**64]].add(r["class"])
+        assert len(model.vocabulary.ids) <= 20 and len(model.vocabulary.ids) + others.count() == 49
+    assert class_model.RARE not in set().union(*classes.values())
+    assert sum(map(len, classes.values())) == len(set().union(*classes.values()))
+
+
+def test_where_classes_are_kept_does_not_change_scores(spark, monkeypatch):
+    docs = documents(spark, [grammar(i) for i in range(60)] + ["never seen", None])
+    found = []
+    for frequent in (1 << 22, 30):
+        monkeypatch.setattr(class_model, "FREQUENT", frequent)
+        rows = class_model.score_documents(docs, held_out=F.col("doc_id") % 5 == 1).orderBy("doc_id").collect()
+        found.append([(r["n_tokens"], r["n_known"], round(r["base_score"], 6)) for r in rows])
+    assert found[0] == found[1]
 
 
 def test_nothing_to_learn_from(spark):

@@ -2,243 +2,205 @@
 
 A word's probability is that of its class after the class before it, times that
 of the word within its class. Classes come from exchange clustering: round by
-round, each word moves to the class that explains its neighbours best. Every word
+round, words move to the class that explains their neighbours best. Every word
 of the training texts takes part.
 
 Words never seen there share a class. It follows and precedes the others as words do
 that occur once, and its probability is spread over as many words as are likely to be
 missing from the training texts.
 
-The most frequent words go to the executors, up to a fixed number. Counts and classes
-of the rest are in tables and looked up by joins.
+Texts are read once and kept as numbers. Counts and classes of the most frequent
+words, up to a fixed number, go to the executors as plain arrays. Those of the rest are
+in tables and looked up by joins. Words are told apart by 64-bit digests, and the end of
+a text counts as an empty word.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from tidemark.llm.scratch import Scratch
-from tidemark.llm.text import lower_words, pieces
+from tidemark.llm.text import lower_tokens, pieces
 
-#: At most this many words are sent to the executors.
-FREQUENT = 1 << 19
+#: At most this many words are sent to the executors, with 17 bytes each.
+FREQUENT = 1 << 22
 CLASSES = 64
 ROUNDS = 5
-#: The end of a text and the words unseen in training have classes of their own. The end's is its id, too.
+#: The end of a text and the words unseen in training have classes of their own.
 END, RARE, FIRST = 0, 1, 2
+END_ID = int(np.uint64(xxh3_64_intdigest(b"")).astype(np.int64))
 #: Stands for a class that is yet to be looked up.
 _OPEN = 255
-#: Ids from here on are digests.
-_DIGESTS = 1 << 61
-_WORDS_A_CHUNK = 200_000
-#: Neighbours that are added up at once.
-_ENTRIES_AT_ONCE = 1_000_000
-_WORDS_AT_ONCE = 400_000
+#: Links of words with at least one in so many tokens are spread over all blocks.
+_HOT_SHARE = 1000
+_BYTES_AT_ONCE = 8_000_000
+_TOKENS_A_BLOCK = 1_000_000
+_WORDS_AT_ONCE = 50_000
 
 
-def count_words(rows: DataFrame) -> DataFrame:
-    """``(word, n, seen)``: how often each word occurs in training texts and in all."""
+def _numbers(value: pa.Scalar, kind: type = np.int32) -> np.ndarray:
+    return np.frombuffer(value.as_buffer(), dtype=kind)
 
-    def emit(trained: Counter, other: Counter) -> pa.RecordBatch:
-        words = list(trained.keys() | other.keys())
-        n = np.array([trained[w] for w in words], dtype=np.int64)
-        seen = n + np.array([other[w] for w in words], dtype=np.int64)
-        return pa.RecordBatch.from_arrays([pa.array(words, pa.binary()), pa.array(n), pa.array(seen)], ["word", "n", "seen"])
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trained, other = Counter(), Counter()
-        for batch in pieces(batches):
-            for held_out, text in zip(batch["held_out"].to_pylist(), batch["text"].to_pylist()):
-                (other if held_out else trained).update(lower_words(text))
-            if len(trained) + len(other) > _WORDS_AT_ONCE:
-                yield emit(trained, other)
-                trained, other = Counter(), Counter()
-        yield emit(trained, other)
-
-    counted = rows.select("held_out", "text").mapInArrow(scan, "word binary, n long, seen long")
-    return counted.groupBy("word").agg(F.sum("n").alias("n"), F.sum("seen").alias("seen"))
-
-
-def _digest(word: bytes) -> int:
-    """The id of a word that isn't frequent. Should two words ever have the same,
-    they move between the classes as one."""
-    return _DIGESTS | int.from_bytes(blake2b(word, digest_size=8).digest(), "little") >> 3
+def _row(values: list[object], names: list[str]) -> pa.RecordBatch:
+    """One row; arrays of numbers become bytes."""
+    return pa.RecordBatch.from_arrays([v if isinstance(v, pa.Array) else pa.array([v.tobytes() if isinstance(v, np.ndarray) else v]) for v in values], names)
 
 
-def _chunks(rows: DataFrame, ids: Broadcast[dict[bytes, int]]) -> DataFrame:
-    """Neighbouring words of training texts, each text between two ends, in chunks.
+def encode(rows: DataFrame) -> DataFrame:
+    """Texts as numbers, many to a row: lists of their ``doc_id``, ``held_out`` and number
+    of ``tokens``, the distinct ``words`` (64-bit digests), and each token's place among
+    these in ``codes`` (32 bits)."""
+    names = ["doc_id", "held_out", "tokens", "words", "codes"]
 
-    ``n`` times ``words[a]`` stands before ``words[b]``. The columns hold arrays of
-    integers as bytes: 64 bits for the ids in ``words``, 32 bits for the others.
-    """
-
-    def emit(runs: list[np.ndarray]) -> pa.RecordBatch:
-        words, run = np.unique(np.concatenate(runs), return_inverse=True)
-        pairs, n = np.unique(run[:-1] << 32 | run[1:], return_counts=True)
-        a, b = pairs >> 32, pairs & 0xFFFFFFFF
-        real = (words[a] != END) | (words[b] != END)  # not between two texts
-        return pa.RecordBatch.from_arrays([pa.array([x.tobytes()]) for x in (words, *(x[real].astype(np.int32) for x in (a, b, n)))], ["words", "a", "b", "n"])
+    def emit(kept: list[pa.RecordBatch]) -> pa.RecordBatch:
+        table = pa.Table.from_batches(kept).combine_chunks().to_batches()[0]
+        tokens, sizes = lower_tokens(table["text"])
+        found = tokens.dictionary_encode()
+        words = found.dictionary.to_numpy(zero_copy_only=False)
+        ids = np.fromiter(map(xxh3_64_intdigest, words), dtype=np.uint64, count=len(words))
+        bounds = pa.array([0, len(sizes)], pa.int32())
+        lists = [pa.ListArray.from_arrays(bounds, x) for x in (table["doc_id"], table["held_out"], pa.array(sizes, pa.int64()))]
+        return _row([*lists, ids, found.indices.to_numpy().astype(np.int32)], names)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        get, runs, size = ids.value.get, [], 0
+        kept, size = [], 0
         for batch in pieces(batches):
-            for text in batch["text"].to_pylist():
-                found = [END, *(get(w) or _digest(w) for w in lower_words(text)), END]
-                if len(found) > 2:
-                    runs.append(np.array(found, dtype=np.int64))
-                    size += len(found)
-                if size > _WORDS_A_CHUNK:
-                    yield emit(runs)
-                    runs, size = [], 0
-        if runs:
-            yield emit(runs)
+            if batch.num_rows:
+                kept.append(batch)
+                size += batch["text"].nbytes
+            if size > _BYTES_AT_ONCE:
+                yield emit(kept)
+                kept, size = [], 0
+        if kept:
+            yield emit(kept)
 
-    return rows.where(~F.col("held_out")).select("text").mapInArrow(scan, "words binary, a binary, b binary, n binary")
+    kind = rows.schema["doc_id"].dataType.simpleString()
+    return rows.select("doc_id", "held_out", "text").mapInArrow(scan, f"doc_id array<{kind}>, held_out array<boolean>, tokens array<long>, words binary, codes binary")
 
 
-def _unpacked(chunks: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
-    for batch in chunks:
-        for row in range(batch.num_rows):
-            yield tuple(np.frombuffer(batch[c][row].as_buffer(), dtype=np.int64 if c == "words" else np.int32) for c in ("words", "a", "b", "n"))
+def _encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    for batch in batches:
+        for i in range(batch.num_rows):
+            held = batch["held_out"][i].values.to_numpy(zero_copy_only=False).astype(bool)
+            yield batch["doc_id"][i].values, held, batch["tokens"][i].values.to_numpy(), _numbers(batch["words"][i], np.int64), _numbers(batch["codes"][i])
 
 
-def _beside_others(chunks: DataFrame) -> DataFrame:
-    """For each word ``other`` that the executors don't know, the words that it stands
-    after (``side`` 0) or before (``side`` 1). They are few, as it is rare."""
+def count_words(encoded: DataFrame) -> DataFrame:
+    """``(id, n, seen)``: how often each word occurs in training texts and in all."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for words, a, b, n in _unpacked(batches):
-            for side, (own, other) in enumerate([(a, b), (b, a)]):
-                at = np.flatnonzero(words[other] >= _DIGESTS)
-                columns = words[other[at]], words[own[at]], np.full(len(at), side, dtype=np.int32), n[at]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["other", "id", "side", "n"])
-
-    links = chunks.mapInArrow(scan, "other long, id long, side int, n int")
-    return links.groupBy("other").agg(*(F.collect_list(c).alias(c) for c in ("id", "side", "n")))
+        for _, held, tokens, words, codes in _encoded(batches):
+            seen = np.bincount(codes, minlength=len(words))
+            n = np.bincount(codes[np.repeat(~held, tokens)], minlength=len(words))
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (words, n, seen)], ["id", "n", "seen"])
 
+    return encoded.select("doc_id", "held_out", "tokens", "words", "codes").mapInArrow(scan, "id long, n long, seen long").groupBy("id").agg(F.sum("n").alias("n"), F.sum("seen").alias("seen"))
 
-#: ``cells`` has a byte for each class beside a word, ``n`` 32 bits for how often it is there.
-_CELLS = "id long, class int, cells binary, n binary"
 
+@dataclass(frozen=True)
+class Vocabulary:
+    """The most frequent words, in the order of their ids."""
 
-def _packed(values: np.ndarray, starts: np.ndarray) -> pa.Array:
-    """An array of bytes for each run of ``values``."""
-    offsets = (starts * values.itemsize).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(starts) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))])
+    ids: np.ndarray
+    n: np.ndarray
 
+    def find(self, ids: np.ndarray) -> np.ndarray:
+        """The place of each word; for one that isn't here, the number of places."""
+        if not len(self.ids):
+            return np.zeros(len(ids), dtype=np.int64)
+        at = np.searchsorted(self.ids, ids)
+        return np.where(self.ids[np.minimum(at, len(self.ids) - 1)] == ids, at, len(self.ids))
 
-def _cell_rows(ids: np.ndarray, classes: np.ndarray | None, row: np.ndarray, cell: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-    """A row for each word, from counts in the order of their ``row``."""
-    starts = np.searchsorted(row, np.arange(len(ids) + 1))
-    own = pa.nulls(len(ids), pa.int32()) if classes is None else pa.array(classes, pa.int32())
-    columns = [pa.array(ids), own, _packed(cell.astype(np.uint8), starts), _packed(n.astype(np.int32), starts)]
-    return pa.RecordBatch.from_arrays(columns, ["id", "class", "cells", "n"])
 
+def _training_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+    """``n`` times ``words[a]`` stands before ``words[b]``."""
+    for _, held, tokens, words, codes in _encoded(batches):
+        codes = codes[np.repeat(~held, tokens)].astype(np.int64)
+        if len(codes):
+            # Every text ends with an empty word, and so does what comes before the first one.
+            pairs, n = np.unique(np.concatenate([codes[-1:], codes[:-1]]) << 32 | codes, return_counts=True)
+            yield words, pairs >> 32, pairs & 0xFFFFFFFF, n
 
-def _counts(batch: pa.RecordBatch, row: np.ndarray, rows: int) -> np.ndarray:
-    """The counts of the batch's words, added up by ``row``."""
-    cells, n = (batch[c].to_pylist() for c in ("cells", "n"))
-    at = np.repeat(row, list(map(len, cells))) * 2 * CLASSES + np.frombuffer(b"".join(cells), dtype=np.uint8)
-    return np.bincount(at, weights=np.frombuffer(b"".join(n), dtype=np.int32), minlength=rows * 2 * CLASSES).reshape(rows, -1)
 
+def link_blocks(encoded: DataFrame, vocabulary: Broadcast[Vocabulary], tokens: int) -> DataFrame:
+    """The neighbours of frequent words, in blocks of bounded size.
 
-def _neighbour_classes(chunks: DataFrame, beside_others: DataFrame, classes: DataFrame) -> DataFrame:
-    """For each word its ``class`` and ``cells``: ``n`` neighbours have the class
-    ``cell``, plus ``CLASSES`` for those before it."""
-    known = classes.where(F.col("id") < _DIGESTS).toArrow()
-    own = np.zeros(max(known["id"].to_numpy(), default=0) + 1, dtype=np.int64)
-    own[known["id"].to_numpy()] = known["class"].to_numpy()
-    shared = chunks.sparkSession.sparkContext.broadcast(own)
+    A row has the places of its words in ``own`` and how many links each of them has in
+    ``sizes``. A link is twice the ``other`` word's place, plus one if that stands before,
+    and ``n``. All links of a word are in one block but for those of hot words. The place
+    after the last one stands for any word that isn't frequent.
+    """
+    blocks = tokens // _TOKENS_A_BLOCK + 1
+    hot = max(tokens // _HOT_SHARE, 1)
+    names = ["block", "own", "sizes", "other", "n"]
 
-    def add_up(words: np.ndarray, row: np.ndarray, cell: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-        found, at = np.unique(row * 2 * CLASSES + cell, return_inverse=True)
-        return _cell_rows(words, None, found // (2 * CLASSES), found % (2 * CLASSES), np.bincount(at, weights=n))
+    def pack(block: int, own: np.ndarray, other: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+        starts = np.flatnonzero(np.diff(own, prepend=-1))
+        sizes = np.diff(starts, append=len(own))
+        return _row([block, *(x.astype(np.int32) for x in (own[starts], sizes, other, n))], names)
 
-    def beside_known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for words, a, b, n in _unpacked(batches):
-            frequent = words < _DIGESTS
-            class_of = shared.value[np.where(frequent, words, 0)]
-            after, before = frequent[b], frequent[a]
-            row = np.concatenate([a[after], b[before]]).astype(np.int64)
-            yield add_up(words, row, np.concatenate([class_of[b[after]], class_of[a[before]] + CLASSES]), np.concatenate([n[after], n[before]]))
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = vocabulary.value
+        spread = np.append(known.n >= hot, False)
+        for words, a, b, n in _training_pairs(batches):
+            at = known.find(words)
+            own, other = at[np.concatenate([a, b])], at[np.concatenate([b, a])] * 2
+            other[len(a) :] += 1
+            block = np.where(spread[own], other, own) % blocks
+            order = np.argsort(block * (len(known.ids) + 1) + own)
+            order = order[own[order] < len(known.ids)]
+            block, own, other, n = block[order], own[order], other[order], np.concatenate([n, n])[order]
+            ends = [*np.flatnonzero(np.diff(block)) + 1, len(block)]
+            for start, end in zip([0, *ends], ends):
+                if end > start:
+                    yield pack(int(block[start]), own[start:end], other[start:end], n[start:end])
 
-    def beside_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept, size = [], 0
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        width, block, kept = 2 * len(vocabulary.value.ids) + 2, None, []
         for batch in batches:
-            own = np.repeat(batch["class"].to_numpy(), batch["id"].value_lengths().to_numpy())
-            ids, side, n = (batch[c].flatten().to_numpy() for c in ("id", "side", "n"))
-            kept.append((ids.copy(), own + CLASSES * side, n.copy()))
-            size += len(ids)
-            if size > _ENTRIES_AT_ONCE:
-                yield rare_rows(kept)
-                kept, size = [], 0
+            for i, found in enumerate(batch["block"].to_pylist()):
+                if found != block and kept:
+                    yield added_up(block, kept, width)
+                    kept = []
+                block = found
+                own, sizes, other, n = (_numbers(batch[c][i]) for c in names[1:])
+                kept.append((np.repeat(own, sizes).astype(np.int64) * width + other, n.copy()))
         if kept:
-            yield rare_rows(kept)
+            yield added_up(block, kept, width)
 
-    def rare_rows(kept: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-        ids, cell, n = map(np.concatenate, zip(*kept))
-        words, row = np.unique(ids, return_inverse=True)
-        return add_up(words, row, cell, n)
+    def added_up(block: int, kept: list[tuple[np.ndarray, ...]], width: int) -> pa.RecordBatch:
+        links, n = map(np.concatenate, zip(*kept))
+        order = np.argsort(links)
+        links = links[order]
+        starts = np.flatnonzero(np.diff(links, prepend=-1))
+        return pack(block, links[starts] // width, links[starts] % width, np.add.reduceat(n[order], starts))
 
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows of a word follow each other; its last ones may be in the next batch."""
-        last = None
-        for batch in batches:
-            ids, row = np.unique(batch["id"].to_numpy(), return_inverse=True)
-            counts = _counts(batch, row, len(ids))
-            own = np.full(len(ids), -1)
-            np.maximum.at(own, row, batch["class"].fill_null(-1).to_numpy())
-            if last is not None:
-                if last[0][0] == ids[0]:
-                    counts[0] += last[2][0]
-                    own[0] = max(own[0], last[1][0])
-                else:
-                    yield dense_rows(*last)
-            yield dense_rows(ids[:-1], own[:-1], counts[:-1])
-            last = ids[-1:], own[-1:], counts[-1:].copy()
-        if last is not None:
-            yield dense_rows(*last)
-
-    def dense_rows(ids: np.ndarray, own: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        row, cell = np.nonzero(counts)
-        return _cell_rows(ids, own, row, cell, counts[row, cell])
-
-    near = chunks.mapInArrow(beside_known, _CELLS)
-    far = beside_others.join(classes.withColumnRenamed("id", "other"), "other").select("class", "id", "side", "n").mapInArrow(beside_rare, _CELLS)
-    empty = F.lit(b"")
-    none = classes.select("id", "class", empty.alias("cells"), empty.alias("n"))
-    return near.unionByName(far).unionByName(none).repartition("id").sortWithinPartitions("id").mapInArrow(merge, _CELLS)
-
-
-def class_bigrams(neighbours: DataFrame) -> np.ndarray:
-    """How often each class follows each other one. Words that occur once count for
-    the class of unseen words as well."""
+    schema = "block long, own binary, sizes binary, other binary, n binary"
+    return encoded.mapInArrow(scan, schema).repartition("block").sortWithinPartitions("block").mapInArrow(merge, schema)
+
+
+def links_of_others(encoded: DataFrame, vocabulary: Broadcast[Vocabulary]) -> DataFrame:
+    """``(id, other, side, n)`` for links with a word that isn't frequent: ``other``
+    stands after ``id`` (``side`` 0) or before it (1)."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((CLASSES, CLASSES))
-        for batch in batches:
-            counts = _counts(batch, np.arange(batch.num_rows), batch.num_rows)
-            after, before = counts[:, :CLASSES], counts[:, CLASSES:]
-            np.add.at(total.T, batch["class"].to_numpy(), before)
-            once = before.sum(axis=1) == 1
-            total[:, RARE] += before[once].sum(axis=0)
-            total[RARE] += after[once].sum(axis=0)
-        a, b = np.nonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (a, b, total[a, b].astype(np.int64))], ["a", "b", "n"])
-
-    found = neighbours.mapInArrow(scan, "a long, b long, n long").groupBy("a", "b").agg(F.sum("n").alias("n")).toArrow()
-    total = np.zeros((CLASSES, CLASSES))
-    total[found["a"].to_numpy(), found["b"].to_numpy()] = found["n"].to_numpy()
-    return total
+        for words, a, b, n in _training_pairs(batches):
+            rare = vocabulary.value.find(words) == len(vocabulary.value.ids)
+            at = np.flatnonzero(rare[a] | rare[b])
+            for side, (own, other) in enumerate([(a, b), (b, a)]):
+                columns = words[own[at]], words[other[at]], np.full(len(at), side, dtype=np.int32), n[at]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["id", "other", "side", "n"])
+
+    return encoded.mapInArrow(scan, "id long, other long, side int, n long").groupBy("id", "other", "side").agg(F.sum("n").alias("n"))
 
 
 def transition_logs(bigrams: np.ndarray) -> np.ndarray:
@@ -253,63 +215,175 @@ def best_classes(counts: np.ndarray, bigrams: np.ndarray) -> np.ndarray:
     return gain[:, FIRST:].argmax(axis=1) + FIRST
 
 
-def exchange(counts: DataFrame, chunks: DataFrame, scratch: Scratch, rounds: int = ROUNDS) -> tuple[DataFrame, np.ndarray]:
-    """``(id, class)`` of the end and of every word with ``counts``, and how often
-    classes follow each other. Words start out dealt over the classes by their ids; in
-    each round every other one may move."""
-    ids = counts.select("id").distinct().unionByName(counts.sparkSession.createDataFrame([(END,)], "id long"))
-    dealt = F.when(F.col("id") == END, END).otherwise(F.col("id") % (CLASSES - FIRST) + FIRST).cast("int")
-    classes = scratch.write(ids.withColumn("class", dealt), "classes")
-    beside_others = scratch.write(_beside_others(chunks), "others")
-    for turn in range(rounds + 1):
-        with Scratch(counts.sparkSession, drop_shuffles=True) as step:
-            neighbours = step.write(_neighbour_classes(chunks, beside_others, classes), "neighbours")
-            bigrams = class_bigrams(neighbours)
-            if turn == rounds:
-                return classes, bigrams
-            shared = counts.sparkSession.sparkContext.broadcast(bigrams)
-
-            def scan(batches: Iterator[pa.RecordBatch], shared=shared, turn=turn) -> Iterator[pa.RecordBatch]:
-                for batch in batches:
-                    ids, own = batch["id"].to_numpy(), batch["class"].to_numpy()
-                    free = ((ids + ids // (CLASSES - FIRST) + turn) % 2 == 0) & (ids != END)
-                    moved = np.where(free, best_classes(_counts(batch, np.arange(batch.num_rows), batch.num_rows), shared.value), own)
-                    yield pa.RecordBatch.from_arrays([batch["id"], pa.array(moved, pa.int32())], ["id", "class"])
-
-            classes = scratch.write(neighbours.mapInArrow(scan, "id long, class int"), "classes")
+def _bigrams(own: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """How often each class follows each other one, by the words' classes and those
+    beside them. Words that occur once count for the class of unseen words as well."""
+    after, before = counts[:, :CLASSES], counts[:, CLASSES:]
+    total = np.zeros((CLASSES, CLASSES))
+    for c in np.unique(own):
+        total[:, c] += before[own == c].sum(axis=0)
+    once = before.sum(axis=1) == 1
+    total[:, RARE] += before[once].sum(axis=0)
+    total[RARE] += after[once].sum(axis=0)
+    return total
 
 
-@dataclass(frozen=True)
-class ClassModel:
-    """What a task needs to score texts but for the other words' counts and classes."""
+def _moved(ids: np.ndarray, own: np.ndarray, counts: np.ndarray, bigrams: np.ndarray, turn: int) -> np.ndarray:
+    """The words' next classes. Every other word may move in a round; the end never does."""
+    free = (((ids >> 7) + turn) % 2 == 0) & (ids != END_ID)
+    moved = own.copy()
+    moved[free] = best_classes(counts[free], bigrams)
+    return moved
 
-    index: dict[bytes, int]
-    counts: np.ndarray
-    classes: np.ndarray
-    emissions: np.ndarray
-    transitions: np.ndarray
-    sizes: np.ndarray
-    all_size: float
 
-    def look_up(self, text: str | None, ends: int) -> tuple[int, int, float, float, bytes, list[bytes]]:
-        """Tokens, known frequent ones, their base score and their chances within
-        their classes, the classes of all tokens between two ends, and the words
-        whose classes are open. Those still lack the log of their count in both scores."""
-        words = lower_words(text)
-        found = list(map(self.index.get, words))
-        others = [w for w, at in zip(words, found) if at is None]
-        at = np.array([x - FIRST for x in found if x is not None], dtype=np.int64)
-        classes = np.full(len(words) + 2, _OPEN, dtype=np.uint8)
-        classes[0] = classes[-1] = END
-        classes[1:-1][[x is not None for x in found]] = self.classes[at]
-        base = np.log10(self.counts[at] + 0.5).sum() + np.log10(ends + 0.5) - (len(words) + 1) * np.log10(self.all_size)
-        return len(words) + 1, int((self.counts[at] > 0).sum()) + (ends > 0), float(base), float(self.emissions[at].sum()), classes.tobytes(), others
-
-    def chances(self, classes: bytes, others: np.ndarray) -> float:
-        """What the classes add to the model score, the open ones being ``others``."""
-        path = np.frombuffer(classes, dtype=np.uint8).copy()
-        path[path == _OPEN] = others
-        return float(self.transitions[path[:-1], path[1:]].sum() - np.log10(self.sizes[others]).sum())
+class Exchange:
+    """Exchange clustering of all training words.
+
+    ``classes`` has those of the frequent words by their place, ``others`` is a table
+    ``(id, class)`` of the rest, or None if there are none.
+    """
+
+    def __init__(self, encoded: DataFrame, vocabulary: Vocabulary, shared: Broadcast[Vocabulary], others: DataFrame | None, tokens: int, scratch: Scratch):
+        self.spark, self.vocabulary, self.shared, self.scratch = encoded.sparkSession, vocabulary, shared, scratch
+        self.blocks = scratch.write(link_blocks(encoded, shared, tokens), "links")
+        self.hot = max(tokens // _HOT_SHARE, 1)
+        self.classes = np.full(len(vocabulary.ids), RARE, dtype=np.uint8)
+        trained = np.flatnonzero(vocabulary.n > 0)
+        self.classes[trained[np.argsort(-vocabulary.n[trained], kind="stable")]] = np.arange(len(trained)) % (CLASSES - FIRST) + FIRST
+        self.classes[vocabulary.ids == END_ID] = END
+        self.others = self.far = None
+        if others is not None:
+            self.far = scratch.write(links_of_others(encoded, shared), "far-links")
+            dealt = (F.pmod("id", F.lit(CLASSES - FIRST)) + FIRST).cast("int").alias("class")
+            self.others = scratch.write(others.where("n > 0").select("id", dealt), "classes")
+
+    def _beside(self, classes: Broadcast[np.ndarray], whole: bool):
+        """Reads blocks into places of words and counts of the classes beside them:
+        of the words whose links are all in the block, or of those with links elsewhere."""
+        shared, hot = self.shared, self.hot
+
+        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+            known, end = shared.value, 2 * len(shared.value.ids)
+            cells = np.append(classes.value, 0).astype(np.int64)
+            for batch in batches:
+                for i in range(batch.num_rows):
+                    own, sizes, other, n = (_numbers(batch[c][i]) for c in ("own", "sizes", "other", "n"))
+                    starts = np.concatenate([[0], np.cumsum(sizes)])
+                    far = np.logical_or.reduceat(other >= end, starts[:-1])
+                    wanted = (far | (known.n[own] >= hot)) != whole
+                    for first in range(0, len(own), _WORDS_AT_ONCE):
+                        part = slice(starts[first], starts[min(first + _WORDS_AT_ONCE, len(own))])
+                        some = slice(first, first + _WORDS_AT_ONCE)
+                        if not wanted[some].any():
+                            continue
+                        at = np.repeat(np.arange(len(own[some])) * 2 * CLASSES, sizes[some]) + cells[other[part] >> 1] + CLASSES * (other[part] & 1)
+                        weights = np.where(other[part] < end, n[part], 0)
+                        counts = np.bincount(at, weights=weights, minlength=len(own[some]) * 2 * CLASSES).reshape(-1, 2 * CLASSES)
+                        yield own[some][wanted[some]], counts[wanted[some]]
+
+        return read
+
+    def _spread_words(self, classes: Broadcast[np.ndarray]) -> DataFrame:
+        """``(id, class, cells)`` of words with links in several places. ``cells`` has how
+        often each class stands after them, then before them."""
+        shared, read = self.shared, self._beside(classes, whole=False)
+
+        def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for own, counts in read(batches):
+                row, cell = np.nonzero(counts)
+                columns = shared.value.ids[own[row]], cell.astype(np.int32), counts[row, cell].astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["id", "cell", "n"])
+
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in pieces(batches, _WORDS_AT_ONCE):
+                ids, own = batch["id"].to_numpy(), batch["class"].fill_null(_OPEN).to_numpy()
+                at = shared.value.find(ids)
+                own = np.where(at < len(classes.value), np.append(classes.value, 0)[at], own)
+                row = np.repeat(np.arange(len(ids)), batch["cells"].value_lengths().to_numpy())
+                found = batch["cells"].flatten()
+                counts = np.zeros((len(ids), 2 * CLASSES))
+                counts[row, found.field("cell").to_numpy()] = found.field("n").to_numpy()
+                lists = pa.ListArray.from_arrays(pa.array(np.arange(len(ids) + 1) * 2 * CLASSES, pa.int32()), pa.array(counts.ravel()))
+                yield pa.RecordBatch.from_arrays([batch["id"], pa.array(own, pa.int32()), lists], ["id", "class", "cells"])
+
+        links = self.blocks.mapInArrow(near, "id long, cell int, n long")
+        if self.far is not None:
+            known = self._table(classes).unionByName(self.others).withColumnRenamed("id", "other")
+            far = self.far.join(known, "other").select("id", (F.col("class") + CLASSES * F.col("side")).alias("cell"), "n")
+            links = links.unionByName(far)
+        cells = links.groupBy("id", "cell").agg(F.sum("n").alias("n")).groupBy("id").agg(F.collect_list(F.struct("cell", "n")).alias("cells"))
+        own = F.lit(None).cast("int").alias("class")
+        cells = cells.select("id", own, "cells") if self.others is None else cells.join(self.others, "id", "left").select("id", "class", "cells")
+        return cells.mapInArrow(pack, "id long, class int, cells array<double>")
+
+    def _table(self, classes: Broadcast[np.ndarray]) -> DataFrame:
+        """``(id, class)`` of the frequent words."""
+        shared = self.shared
+
+        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                at = batch["id"].to_numpy()
+                yield pa.RecordBatch.from_arrays([pa.array(shared.value.ids[at]), pa.array(classes.value[at], pa.int32())], ["id", "class"])
+
+        return self.spark.range(len(self.classes)).mapInArrow(scan, "id long, class int")
+
+    @staticmethod
+    def _counts(batch: pa.RecordBatch) -> np.ndarray:
+        return batch["cells"].flatten().to_numpy().reshape(-1, 2 * CLASSES)
+
+    def _count_bigrams(self, spread: DataFrame, classes: Broadcast[np.ndarray]) -> np.ndarray:
+        read, counts_of = self._beside(classes, whole=True), self._counts
+
+        def rows(total: np.ndarray) -> pa.RecordBatch:
+            a, b = np.nonzero(total)
+            return pa.RecordBatch.from_arrays([pa.array(x) for x in (a, b, total[a, b].astype(np.int64))], ["a", "b", "n"])
+
+        def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield rows(sum((_bigrams(classes.value[own], counts) for own, counts in read(batches)), np.zeros((CLASSES, CLASSES))))
+
+        def far(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield rows(sum((_bigrams(b["class"].to_numpy(), counts_of(b)) for b in batches), np.zeros((CLASSES, CLASSES))))
+
+        schema = "a long, b long, n long"
+        found = self.blocks.mapInArrow(near, schema).unionByName(spread.mapInArrow(far, schema)).groupBy("a", "b").agg(F.sum("n").alias("n")).toArrow()
+        total = np.zeros((CLASSES, CLASSES))
+        total[found["a"].to_numpy(), found["b"].to_numpy()] = found["n"].to_numpy()
+        return total
+
+    def run(self, rounds: int = ROUNDS) -> np.ndarray:
+        """Moves words round by round, and returns how often classes follow each other."""
+        context = self.spark.sparkContext
+        for turn in range(rounds + 1):
+            classes = context.broadcast(self.classes)
+            spread = self.scratch.write(self._spread_words(classes), "spread-words")
+            bigrams = self._count_bigrams(spread, classes)
+            if turn < rounds:
+                self._move(spread, classes, bigrams, turn)
+        return bigrams
+
+    def _move(self, spread: DataFrame, classes: Broadcast[np.ndarray], bigrams: np.ndarray, turn: int) -> None:
+        shared, read, counts_of = self.shared, self._beside(classes, whole=True), self._counts
+
+        def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for own, counts in read(batches):
+                moved = _moved(shared.value.ids[own], classes.value[own], counts, bigrams, turn)
+                yield _row([own, moved], ["own", "classes"])
+
+        def far(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                moved = _moved(batch["id"].to_numpy(), batch["class"].to_numpy(), counts_of(batch), bigrams, turn)
+                at = shared.value.find(batch["id"].to_numpy())
+                yield pa.RecordBatch.from_arrays([batch["id"], pa.array(at), pa.array(moved, pa.int32())], ["id", "at", "class"])
+
+        after = self.classes.copy()
+        for row in self.blocks.mapInArrow(near, "own binary, classes binary").collect():
+            after[np.frombuffer(row["own"], dtype=np.int32)] = np.frombuffer(row["classes"], dtype=np.uint8)
+        moved = spread.mapInArrow(far, "id long, at long, class int")
+        frequent = moved.where(F.col("at") < len(after)).toArrow()
+        after[frequent["at"].to_numpy()] = frequent["class"].to_numpy()
+        if self.others is not None:
+            self.others = self.scratch.write(moved.where(F.col("at") == len(after)).select("id", "class"), "classes")
+        self.classes = after
 
 
 def _unseen_words(once: int, twice: int) -> float:
@@ -322,7 +396,7 @@ def _least_seen(counts: DataFrame) -> int:
     """The lowest power of two that at most ``FREQUENT`` words are seen as often as."""
     power = F.floor(F.log2("seen")).cast("int").alias("power")
     least, words = 62, 0
-    for row in sorted(counts.where("seen > 0").groupBy(power).count().collect(), reverse=True):
+    for row in sorted(counts.groupBy(power).count().collect(), reverse=True):
         words += row["count"]
         if words > FREQUENT:
             break
@@ -330,39 +404,68 @@ def _least_seen(counts: DataFrame) -> int:
     return 1 << least
 
 
-def train(rows: DataFrame, counts: DataFrame, ends: int, scratch: Scratch) -> tuple[ClassModel, DataFrame, int]:
-    """The model, ``(word, n, class)`` of the words that it lacks, and the number of training tokens."""
-    context = rows.sparkSession.sparkContext
-    total, types, once, twice = counts.agg(F.sum("n"), *(F.count_if(c) for c in (F.col("n") > 0, F.col("n") == 1, F.col("n") == 2))).first()
-    tokens, types = (total or 0) + ends, types + (ends > 0)
+@dataclass(frozen=True)
+class ClassModel:
+    """What a task needs to score texts but for the other words' counts and classes."""
+
+    vocabulary: Vocabulary
+    classes: np.ndarray
+    transitions: np.ndarray
+    sizes: np.ndarray
+    tokens: int
+    all_size: float
+
+    def emissions(self, n: np.ndarray, classes: np.ndarray) -> np.ndarray:
+        """The log chances of words within their classes."""
+        return np.log10(n + 0.5) - np.log10(self.sizes[classes])
+
+    def score(self, texts: np.ndarray, tokens: np.ndarray, n: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Known tokens, base score and model score of each text. ``texts`` has the
+        number of ``tokens`` of each, the others their words' counts and classes."""
+        starts = np.cumsum(texts) - texts
+        before = np.concatenate([[END], classes[tokens][:-1]])
+        known, base = n > 0, np.log10(n + 0.5) - np.log10(self.all_size)
+        steps = self.transitions[before, classes[tokens]] + self.emissions(n, classes)[tokens]
+        return tuple(np.add.reduceat(x, starts) for x in (known[tokens].astype(np.int64), base[tokens], steps))
+
+
+def train(encoded: DataFrame, counts: DataFrame, scratch: Scratch) -> tuple[ClassModel, DataFrame | None]:
+    """The model, and ``(id, n, class)`` of the words that it lacks, if there are any."""
+    context = encoded.sparkSession.sparkContext
+    words, total, types, once, twice = counts.agg(F.count("*"), F.sum("n"), *(F.count_if(c) for c in (F.col("n") > 0, F.col("n") == 1, F.col("n") == 2))).first()
     often = F.col("seen") >= _least_seen(counts)
-    table = counts.where(often).select("word", "n").toArrow()
-    n, words = table["n"].to_numpy(), table["word"].to_pylist()
-    order = sorted(range(len(words)), key=lambda i: (-n[i], words[i]))
-    words, n = [words[i] for i in order], n[order].astype(np.int64)
-    index = {w: i + FIRST for i, w in enumerate(words)}
-    shared = context.broadcast(index)
-    chunks = scratch.write(_chunks(rows, shared), "chunks")
-
-    def with_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = [shared.value.get(w) or _digest(w) for w in batch["word"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch["word"], batch["n"], pa.array(ids, pa.int64())], ["word", "n", "id"])
-
-    counted = scratch.write(counts.select("word", "n").mapInArrow(with_ids, "word binary, n long, id long"), "ids")
-    classes, bigrams = exchange(counted.where("n > 0"), chunks, scratch)
-    own_class = F.when(F.col("n") > 0, F.col("class")).otherwise(RARE).alias("class")
-    others = scratch.write(counted.where(F.col("id") >= _DIGESTS).join(classes, "id", "left").select("word", "n", own_class), "others")
-    own = np.full(len(words), RARE)
-    known = classes.where((F.col("id") >= FIRST) & (F.col("id") < _DIGESTS)).toArrow()
-    own[known["id"].to_numpy() - FIRST] = known["class"].to_numpy()
+    table = counts.where(often).select("id", "n").toArrow()
+    order = np.argsort(table["id"].to_numpy())
+    vocabulary = Vocabulary(table["id"].to_numpy()[order], table["n"].to_numpy()[order])
+    others = counts.where(~often).select("id", "n") if len(order) < words else None
+    clusters = Exchange(encoded, vocabulary, context.broadcast(vocabulary), others, total or 0, scratch)
+    bigrams = clusters.run()
     # Words and occurrences of each class. An unseen word counts half, like any other's addition.
-    sizes = np.bincount(own, weights=n + 0.5, minlength=CLASSES)
-    for row in others.where("n > 0").groupBy("class").agg(F.sum(F.col("n") + 0.5).alias("size")).collect():
-        sizes[row["class"]] += row["size"]
+    sizes = np.bincount(clusters.classes, weights=vocabulary.n + 0.5, minlength=CLASSES)
+    if others is not None:
+        own = F.coalesce("class", F.lit(RARE)).alias("class")
+        others = scratch.write(others.join(clusters.others, "id", "left").select("id", "n", own), "others")
+        for row in others.groupBy("class").agg(F.sum(F.col("n") + 0.5).alias("size")).collect():
+            sizes[row["class"]] += row["size"]
     sizes[RARE] = 0.5 * _unseen_words(once, twice)
-    emissions = np.log10(n + 0.5) - np.log10(sizes[own])
-    return ClassModel(index, n, own, emissions, transition_logs(bigrams), sizes, tokens + 0.5 * (types + 1)), others, tokens
+    return ClassModel(vocabulary, clusters.classes, transition_logs(bigrams), np.maximum(sizes, 0.5), total or 0, (total or 0) + 0.5 * (types + 1)), others
+
+
+def _with_others(encoded: DataFrame, others: DataFrame, shared: Broadcast[ClassModel]) -> DataFrame:
+    """``encoded`` with the counts and classes of each row's words that the model lacks,
+    as ``found`` (place among ``words``, ``n``, ``class``)."""
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = shared.value.vocabulary
+        for batch in batches:
+            for row, value in zip(batch["row"].to_pylist(), batch["words"]):
+                words = _numbers(value, np.int64)
+                at = np.flatnonzero(known.find(words) == len(known.ids))
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(at), row)), pa.array(at), pa.array(words[at])], ["row", "at", "id"])
+
+    asked = encoded.select("row", "words").mapInArrow(scan, "row long, at long, id long")
+    found = asked.join(others, "id").groupBy("row").agg(F.collect_list(F.struct("at", "n", "class")).alias("found"))
+    return encoded.join(found, "row", "left")
 
 
 def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -371,51 +474,33 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     ``base_score`` (log10 probability under smoothed word counts), ``score`` (the
     same under the class model) and ``perplexity`` of the latter.
 
-    Learns from all rows that aren't ``held_out``. A null or empty text is just
-    its end; without training rows every word is unknown. Only ``doc_id`` and
-    ``text`` are read.
+    Learns from all rows that aren't ``held_out`` (null counts as held out). A null or
+    empty text is just its end; without training rows every word is unknown. Repeated
+    rows count and are returned as often as they occur, and an empty table gives no
+    rows. Only ``doc_id`` and ``text`` are read. Memory grows with the longest text.
     """
     spark = docs.sparkSession
-    rows = docs.select("doc_id", held_out.alias("held_out"), "text")
+    rows = docs.select("doc_id", F.coalesce(held_out, F.lit(True)).alias("held_out"), "text")
     with Scratch(spark, drop_shuffles=True) as scratch:
-        counts = scratch.write(count_words(rows), "words")
-        ends = rows.where(~F.col("held_out")).count()
-        model, others, tokens = train(rows, counts, ends, scratch)
-        shared = spark.sparkContext.broadcast(model)
-        names = ["doc_id", "held_out", "n_tokens", "known", "base", "model", "classes", "others"]
+        encoded = scratch.write(encode(rows).withColumn("row", F.monotonically_increasing_id()), "encoded")
+        model, others = train(encoded, scratch.write(count_words(encoded), "words"), scratch)
+        shared, looked_up = spark.sparkContext.broadcast(model), others is not None
+        names = ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity"]
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.binary(), pa.list_(pa.binary())]
-            for batch in pieces(batches):
-                found = list(zip(*(shared.value.look_up(t, ends) for t in batch["text"].to_pylist())))
-                columns = [pa.array(x, kind) for x, kind in zip(found, kinds)]
-                yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["held_out"], *columns], names)
-
-        def add_classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            known = shared.value.vocabulary
             for batch in batches:
-                added = [shared.value.chances(c, np.array(o, dtype=np.int64)) for c, o in zip(batch["classes"].to_pylist(), batch["found"].to_pylist())]
-                score = pa.array(batch["model"].to_numpy() + np.array(added))
-                yield pa.RecordBatch.from_arrays([*(batch[c] for c in kept), score], [*kept, "score"])
-
-        kind = rows.dtypes[0][1]
-        common = f"doc_id {kind}, held_out boolean, n_tokens long"
-        scored = rows.mapInArrow(scan, f"{common}, known long, base double, model double, classes binary, others array<binary>")
-        scored = scratch.write(scored.withColumn("row", F.monotonically_increasing_id()), "scores")
-        found = scored.select("row", F.posexplode("others").alias("at", "word")).join(others, "word")
-        sums = found.groupBy("row").agg(
-            F.sum(F.log10(F.col("n") + 0.5)).alias("logs"), F.count_if(F.col("n") > 0).alias("others_known"),
-            F.array_sort(F.collect_list(F.struct("at", "class")))["class"].alias("found"),
-        )
-        joined = scored.drop("others").join(sums, "row", "left").na.fill(0, ["logs", "others_known"])
-        kept = ["doc_id", "held_out", "n_tokens", "n_known", "base_score"]
-        joined = joined.select(
-            "doc_id", "held_out", "n_tokens", (F.col("known") + F.col("others_known")).alias("n_known"), (F.col("base") + F.col("logs")).alias("base_score"),
-            (F.col("model") + F.col("logs")).alias("model"), "classes", F.coalesce("found", F.array().cast("array<int>")).alias("found"),
-        )
-        scores = joined.mapInArrow(add_classes, f"{common}, n_known long, base_score double, score double")
-        return scratch.keep(
-            scores.select(
-                "doc_id", "held_out", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score",
-                F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")).alias("perplexity"),
-            )
-        )
+                for i, (ids, held, texts, words, codes) in enumerate(_encoded([batch])):
+                    at = known.find(words)
+                    n, classes = np.append(known.n, 0)[at], np.append(shared.value.classes, RARE)[at]
+                    if looked_up and batch["found"][i].is_valid:
+                        place, seen, own = (x.to_numpy() for x in batch["found"][i].values.flatten())
+                        n[place], classes[place] = seen, own
+                    n_known, base, score = shared.value.score(texts, codes, n, classes)
+                    columns = ids, held, texts, n_known, np.full(len(ids), shared.value.tokens), base, score, 10 ** (-score / texts)
+                    yield pa.RecordBatch.from_arrays([x if isinstance(x, pa.Array) else pa.array(x) for x in columns], names)
+
+        kind = rows.schema["doc_id"].dataType.simpleString()
+        schema = f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double, perplexity double"
+        ready = encoded if others is None else _with_others(encoded, others, shared)
+        return scratch.keep(ready.mapInArrow(scan, schema))
