@@ -43,7 +43,9 @@ _OPEN = 255
 _HOT_SHARE = 1000
 _BYTES_AT_ONCE = 8_000_000
 _TOKENS_A_BLOCK = 1_000_000
-_WORDS_AT_ONCE = 50_000
+_WORDS_AT_ONCE = 20_000
+#: A row of numbers may take megabytes, so tasks get few of them at once.
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
 
 
 def _numbers(value: pa.Scalar, kind: type = np.int32) -> np.ndarray:
@@ -152,11 +154,13 @@ def link_blocks(encoded: DataFrame, vocabulary: Broadcast[Vocabulary], tokens: i
         known = vocabulary.value
         spread = np.append(known.n >= hot, False)
         for words, a, b, n in _training_pairs(batches):
-            at = known.find(words)
-            own, other = at[np.concatenate([a, b])], at[np.concatenate([b, a])] * 2
+            at = known.find(words).astype(np.int32)
+            own, other = np.concatenate([at[a], at[b]]), np.concatenate([at[b], at[a]]) * 2
             other[len(a) :] += 1
+            n = n.astype(np.int32)
+            del a, b
             block = np.where(spread[own], other, own) % blocks
-            order = np.argsort(block * (len(known.ids) + 1) + own)
+            order = np.argsort(block.astype(np.int64) * (len(known.ids) + 1) + own)
             order = order[own[order] < len(known.ids)]
             block, own, other, n = block[order], own[order], other[order], np.concatenate([n, n])[order]
             ends = [*np.flatnonzero(np.diff(block)) + 1, len(block)]
@@ -479,6 +483,17 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     rows count and are returned as often as they occur, and an empty table gives no
     rows. Only ``doc_id`` and ``text`` are read. Memory grows with the longest text.
     """
+    spark = docs.sparkSession
+    setting, size = _BATCH_BYTES
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, size)
+    try:
+        return _score_documents(docs, held_out)
+    finally:
+        spark.conf.set(setting, before)
+
+
+def _score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     spark = docs.sparkSession
     rows = docs.select("doc_id", F.coalesce(held_out, F.lit(True)).alias("held_out"), "text")
     with Scratch(spark, drop_shuffles=True) as scratch:
