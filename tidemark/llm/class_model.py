@@ -41,8 +41,8 @@ END_ID = int(np.uint64(xxh3_64_intdigest(b"")).astype(np.int64))
 _OPEN = 255
 #: Links of words with at least one in so many tokens are spread over all blocks.
 _HOT_SHARE = 1000
-_BYTES_AT_ONCE = 8_000_000
-_TOKENS_A_BLOCK = 1_000_000
+_BYTES_AT_ONCE = 4_000_000
+_TOKENS_A_BLOCK = 250_000
 _WORDS_AT_ONCE = 20_000
 #: A row of numbers may take megabytes, so tasks get few of them at once.
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
