@@ -2,6 +2,7 @@ import math
 import random
 from collections import Counter
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tests.llm.helpers import documents
@@ -92,3 +93,32 @@ def test_made_up_words_are_less_likely_than_held_out_prose(spark):
     rows = class_model.score_documents(documents(spark, texts), held_out=(F.col("doc_id") % 5 == 1) | (F.col("doc_id") >= 200)).collect()
     prose = [r["perplexity"] for r in rows if r["held_out"] and r["doc_id"] < 200]
     assert min(r["perplexity"] for r in rows if r["doc_id"] >= 200) > max(prose)
+
+
+def test_large_rows_are_stored_and_read_a_few_at_a_time(spark, monkeypatch):
+    """Texts of 1.2 MB, each a row of its own as numbers."""
+    pages, read = [], []
+    write = class_model.Scratch.write
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], ["n"])
+
+    def measured(self, df, name="step"):
+        table = write(self, df, name)
+        if name == "encoded":
+            parquet, conf = spark._jvm.org.apache.parquet.hadoop, spark._jsc.hadoopConfiguration()
+            for path in table.inputFiles():
+                file = parquet.ParquetFileReader.open(parquet.util.HadoopInputFile.fromPath(spark._jvm.org.apache.hadoop.fs.Path(path), conf))
+                columns = [c for block in file.getFooter().getBlocks() for c in block.getColumns()]
+                pages.extend(c.getTotalUncompressedSize() / file.readOffsetIndex(c).getPageCount() for c in columns)
+                file.close()
+            read.extend(r["n"] for r in table.mapInArrow(sizes, "n long").collect())
+        return table
+
+    monkeypatch.setattr(class_model.Scratch, "write", measured)
+    monkeypatch.setattr(class_model, "_BYTES_AT_ONCE", 1_000_000)
+    rng = random.Random(5)
+    docs = documents(spark, [" ".join(rng.choices(["abc", "def", "ghi"], k=300_000)) for _ in range(8)]).coalesce(1)
+    assert class_model.score_documents(docs, held_out=F.lit(False)).agg(F.sum("n_tokens")).first()[0] == 8 * 300_001
+    assert max(pages) < 2_500_000 and max(read) < 2_500_000
